@@ -1,4 +1,4 @@
-"""Small helpers for conditions and whole numbers."""
+"""Small helpers for building expressions."""
 
 import operator
 from collections.abc import Iterable
@@ -8,6 +8,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def column(name_or_column: Column | str) -> Column:
+    return F.col(name_or_column) if isinstance(name_or_column, str) else name_or_column
+
+
+def once(value: Column) -> Column:
+    """``value`` as a generator of one row, which the optimizer cannot copy into each later use of it."""
+    return F.explode_outer(F.array(value))
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 

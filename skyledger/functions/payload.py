@@ -11,11 +11,13 @@ Both tiers give the same fields. The first is several times faster and takes nea
 
 import re
 from collections.abc import Collection, Mapping, Sequence
+from functools import cache
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.logic import column, once
 from skyledger.functions.text import json_string
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -123,6 +125,27 @@ def _capture(text: Column, paths: Sequence[str], as_json: Collection[str]) -> Co
     return F.regexp_replace(text, pattern, _SEPARATOR.join(f"${n + 1}" for n in range(len(paths) + 1)))
 
 
+@cache
+def _reading_steps(paths: tuple[str, ...], as_json: frozenset[str]) -> tuple[dict[str, Column], dict[str, Column]]:
+    """Working columns to derive from ``_text`` one after another, and each path's value in terms of them."""
+    if any(inner.startswith(f"{outer}.") for outer, inner in pairwise(paths)):
+        raise ValueError("Read an object and the fields inside it in separate calls.")
+    text, matched = F.col("_text"), F.col("_captured").endswith("}")
+    steps = {
+        "_captured": _capture(text, paths, as_json),
+        "_parsed": F.when(~matched & _parses(text), _parse(text, paths, as_json)),
+        "_valid": text.isNull() | matched | F.isnotnull("_parsed"),
+        "_tokens": once(F.split("_captured", _SEPARATOR)),
+    }
+
+    def value(position: int, path: str) -> Column:
+        token = F.get("_tokens", position)
+        captured = F.when(~token.isin("", "null"), token if path in as_json else F.replace(token, F.lit('"')))
+        return F.when(matched, captured).otherwise(F.get("_parsed", position))
+
+    return steps, {path: value(position, path) for position, path in enumerate(paths)}
+
+
 def with_fields(
     rows: DataFrame,
     fields: Mapping[str, str],
@@ -139,40 +162,26 @@ def with_fields(
     Paths listed in ``as_json`` stay JSON text whatever they hold, so strings keep their quotes.
     ``drop_invalid`` removes rows with an invalid payload in the same pass.
     """
-    text = F.col(source) if isinstance(source, str) else source
-    paths = sorted(set(fields.values()), key=lambda path: path.split("."))
-    if any(inner.startswith(f"{outer}.") for outer, inner in pairwise(paths)):
-        raise ValueError("Read an object and the fields inside it in separate calls.")
-
-    matched, parsed = F.col("_captured").endswith("}"), F.col("_parsed")
-    read = (
-        rows.withColumn("_captured", _capture(text, paths, as_json))
-        .withColumn("_parsed", F.when(~matched & _parses(text), _parse(text, paths, as_json)))
-        .withColumn("_tokens", F.explode_outer(F.array(F.split("_captured", _SEPARATOR))))
-    )
-
-    def value(path: str) -> Column:
-        token = F.get("_tokens", paths.index(path))
-        captured = F.when(~token.isin("", "null"), token if path in as_json else F.replace(token, F.lit('"')))
-        return F.when(matched, captured).otherwise(F.get(parsed, paths.index(path)))
-
-    values = [value(path).alias(name) for name, path in fields.items()]
-    valid = (text.isNull() | matched | parsed.isNotNull()).alias("_valid")
-    # Generators keep the optimizer from copying the parse into every later filter on a field.
-    read = read.select(*rows.columns, F.inline_outer(F.array(F.struct(*values, valid))))
+    paths = tuple(sorted(set(fields.values()), key=lambda path: path.split(".")))
+    steps, values = _reading_steps(paths, frozenset(as_json))
+    read = rows.withColumn("_text", column(source))
+    for name, step in steps.items():
+        read = read.withColumn(name, step)
+    found = F.struct(*(values[path].alias(name) for name, path in fields.items()), "_valid")
+    read = read.select(*rows.columns, F.inline_outer(F.array(found)))
     return (read.where("_valid") if drop_invalid else read).drop("_valid")
 
 
 def number(field: Column | str) -> Column:
     """The field as a double if its text is a finite JSON number, else null."""
-    text = F.col(field) if isinstance(field, str) else field
+    text = column(field)
     value = text.try_cast("double")
     return F.when(text.rlike(rf"\A{_NUMBER}\z") & (F.abs(value) < float("inf")), value)
 
 
 def small_integer(field: Column | str) -> Column:
     """The field as an int if it is up to nine digits with an optional minus sign, else null."""
-    text = F.col(field) if isinstance(field, str) else field
+    text = column(field)
     return F.when(text.rlike(r"\A-?\d{1,9}\z"), text.try_cast("int"))
 
 
@@ -228,9 +237,13 @@ def explode_numbers(rows: DataFrame, source: str = "msg") -> DataFrame:
 
     Spelling does not matter here, so Spark's own parser serves.
     """
-    members = "map<string,variant>"
-    outer = rows.select("*", F.explode_outer(F.try_parse_json(source).try_cast(members)).alias("_key", "_value"))
-    inner = outer.select("*", F.explode_outer(F.col("_value").try_cast(members)).alias("_inner_key", "_inner"))
-    value = number(F.coalesce("_inner", "_value").try_cast("string"))
-    leaves = inner.select(*rows.columns, F.concat_ws(".", "_key", "_inner_key").alias("field"), F.explode_outer(F.array(value)).alias("value"))
-    return leaves.where(F.isnotnull("value"))
+
+    def members(value: Column, *names: str) -> Column:
+        return F.explode_outer(value.try_cast("map<string,variant>")).alias(*names)
+
+    outer = rows.select("*", members(F.try_parse_json(source), "_key", "_outer"))
+    inner = outer.select("*", members(F.col("_outer"), "_inner_key", "_inner"))
+    value = F.coalesce("_inner", "_outer").try_cast("string").try_cast("double")
+    field = F.concat_ws(".", "_key", "_inner_key").alias("field")
+    leaves = inner.select(*rows.columns, field, once(value).alias("value"))
+    return leaves.where(F.abs("value") < float("inf"))

@@ -1,8 +1,12 @@
-"""Stretches in which a numeric payload field strays far from what is normal for its emitter."""
+"""Stretches in which a numeric payload field strays far from what is normal for its emitter.
+
+The telemetry is read once, into a few numbers per series and ten-minute bin. Both learning and flagging
+work on those, so a chatty device weighs no more than a quiet one.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import floor_to, micros
@@ -12,55 +16,59 @@ from skyledger.runtime import checkpoint
 
 SERIES = ("device", "ec", "field")
 BIN = timedelta(minutes=10)
-MIN_BINS = 30
-# A field with fewer distinct values is a switch or a mode, for which distance means nothing.
-MIN_DISTINCT_VALUES = 20
+# A field with fewer distinct values is a switch, a mode, or too rarely sent to have a normal range.
+MIN_DISTINCT_VALUES = 30
 # The distance from the 10th to the 90th percentile of a normal distribution, in standard deviations.
 NORMAL_DECILE_RANGE = 2.563
 
 
-def binned_levels(telemetry: DataFrame) -> DataFrame:
-    """The ``level``, or mean, of every numeric field per emitter and bin. No list of fields is needed."""
+def binned_numbers(telemetry: DataFrame) -> DataFrame:
+    """Per numeric field, emitter and bin: the first, lowest and highest value. No list of fields is needed."""
     numbers = explode_numbers(telemetry.dropna(subset=["ts", "device"]))
     return numbers.groupBy(*SERIES, floor_to("ts", BIN).alias("bin_start")).agg(
         F.count("*").alias("n_readings"),
-        F.avg("value").alias("level"),
-        F.max("value").alias("highest"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
+        F.min_by("value", "ts").alias("opening"),
+        F.min("value").alias("lowest"),
+        F.min_by("ts", "value").alias("lowest_at"),
+        F.max("value").alias("highest"),
+        F.max_by("ts", "value").alias("highest_at"),
     )
 
 
-def fit_baselines(levels: DataFrame) -> DataFrame:
-    """Each series' ``normal_level`` and ``normal_spread``, from quantiles that the anomalies hardly move."""
-    deciles = F.percentile_approx("level", [0.1, 0.5, 0.9])
-    baselines = levels.groupBy(*SERIES).agg(
-        deciles[1].alias("normal_level"),
+def fit_baselines(bins: DataFrame) -> DataFrame:
+    """Each series' ``normal_value`` and ``normal_spread``, from quantiles that the anomalies hardly move."""
+    deciles = F.percentile_approx("opening", [0.1, 0.5, 0.9])
+    baselines = bins.groupBy(*SERIES).agg(
+        deciles[1].alias("normal_value"),
         ((deciles[2] - deciles[0]) / NORMAL_DECILE_RANGE).alias("normal_spread"),
-        ((F.count("*") >= MIN_BINS) & (F.approx_count_distinct("highest") >= MIN_DISTINCT_VALUES)).alias("sound"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("opening"))).alias("variety"),
     )
-    return baselines.where(F.col("sound") & (F.col("normal_spread") > 0)).drop("sound")
+    varied = (F.col("variety") >= MIN_DISTINCT_VALUES) & (F.col("normal_spread") > 0)
+    return baselines.where(varied).drop("variety")
+
+
+def unusual_stretches(bins: DataFrame, baselines: DataFrame, threshold: float) -> DataFrame:
+    """Bins with a value over ``threshold`` spreads from normal, merged where at most one bin parts them."""
 
+    def departure(extreme: str) -> Column:
+        score = F.abs(F.col(extreme) - F.col("normal_value")) / F.col("normal_spread")
+        return F.struct(score.alias("score"), F.col(extreme).alias("value"), F.col(f"{extreme}_at").alias("ts"))
 
-def unusual_stretches(levels: DataFrame, baselines: DataFrame, threshold: float = 4) -> DataFrame:
-    """Bins more than ``threshold`` spreads from normal, merged where at most one bin lies between them."""
-    score = (F.col("level") - F.col("normal_level")) / F.col("normal_spread")
-    flagged = lookup(levels, baselines, SERIES, "inner").withColumn("score", score).where(F.abs("score") > threshold)
-    peak = F.max(F.struct(F.abs("score"), "score", "level"))
+    scored = lookup(bins, baselines, SERIES, "inner").withColumn("peak", F.greatest(departure("lowest"), departure("highest")))
     stretch = F.session_window("bin_start", f"{micros(2 * BIN)} microseconds")
-    stretches = flagged.groupBy(*SERIES, stretch).agg(
+    stretches = scored.where(F.col("peak.score") > threshold).groupBy(*SERIES, stretch).agg(
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
         F.sum("n_readings").alias("n_readings"),
-        peak["level"].alias("peak_level"),
-        peak["score"].alias("peak_score"),
-        F.first("normal_level").alias("normal_level"),
-        F.first("normal_spread").alias("normal_spread"),
+        *(F.max("peak")[part].alias(f"peak_{part}") for part in ("ts", "value", "score")),
+        *(F.max(name).alias(name) for name in ("normal_value", "normal_spread")),
     )
     return stretches.drop("session_window")
 
 
-def find_anomalies(telemetry: DataFrame, threshold: float = 4) -> DataFrame:
+def find_anomalies(telemetry: DataFrame, threshold: float = 6) -> DataFrame:
     """Learn every series' normal behaviour from the telemetry itself, and list the departures from it."""
-    levels = checkpoint(binned_levels(telemetry))
-    return unusual_stretches(levels, fit_baselines(levels), threshold)
+    bins = checkpoint(binned_numbers(telemetry))
+    return unusual_stretches(bins, fit_baselines(bins), threshold)

@@ -1,79 +1,89 @@
-"""Recurring themes in operator comments, learned by latent Dirichlet allocation."""
+"""Recurring themes in operator comments, found by spectral clustering of the words they use together.
+
+Comments are a sentence or two long, too short for mixture models such as LDA to tell themes apart.
+Spark counts how often the common terms occur together. That matrix has a fixed size, and its leading
+eigenvectors sort the terms into themes. Each comment then goes to the theme that has most of its terms.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA, LDAModel
+import numpy as np
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import lookup
 from skyledger.reports.events import comments
 from skyledger.runtime import checkpoint
 
-MAX_VOCABULARY = 5000
+MAX_VOCABULARY = 1000
 # A term must be in this share of the comments. That leaves out the names of single targets.
 MIN_TERM_SHARE = 0.005
+# Added to every term's weight, as a share of the mean, so that a stray phrase does not become a theme.
+REGULARIZATION = 0.1
 LABEL_TERMS = 4
-TRAINING_STEPS = 20
-COMMENTS_PER_STEP = 2000
+
+
+def _word_array(words: list[str]) -> Column:
+    return F.split(F.lit(" ".join(words)), " ")
 
 
 def with_terms(rows: DataFrame) -> DataFrame:
     """Add ``terms``: the distinct lower-case words of ``message``, in any script, without stop words."""
     words = F.regexp_extract_all(F.lower("message"), F.lit(r"\p{L}{3,}"), 0)
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    return rows.withColumn("terms", F.sort_array(F.array_except(words, stop_words)))
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    return rows.withColumn("terms", F.filter(F.array_distinct(words), lambda word: ~word.isin(stop_words)))
+
+
+def _cluster_terms(together: np.ndarray, themes: int) -> np.ndarray:
+    """A theme number per term, by the pivoting method of Damle, Minden and Ying, which needs no random start."""
+    weight = together.sum(axis=1)
+    scale = 1 / np.sqrt(weight + REGULARIZATION * weight.mean())
+    embedding = np.linalg.eigh(together * np.outer(scale, scale)).eigenvectors[:, -themes:]
+    residual, pivots = embedding.copy(), []
+    for _ in range(embedding.shape[1]):
+        pivots.append(np.linalg.norm(residual, axis=1).argmax())
+        direction = residual[pivots[-1]] / np.linalg.norm(residual[pivots[-1]])
+        residual -= np.outer(residual @ direction, direction)
+    left, _, right = np.linalg.svd(embedding[pivots].T)
+    return np.abs(embedding @ left @ right).argmax(axis=1)
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    vectorizer: CountVectorizerModel
-    allocation: LDAModel
+    """The terms of each theme, the most frequent first."""
+
+    themes: list[list[str]]
 
     @classmethod
-    def fit(cls, documents: DataFrame, topics: int, seed: int = 0) -> "TopicModel | None":
-        """Learn from rows with ``terms``. There is no model if no term is common enough."""
-        size = documents.count()
+    def fit(cls, documents: DataFrame, themes: int) -> "TopicModel":
+        """Learn up to ``themes`` themes from rows with ``terms``."""
         frequencies = documents.select(F.explode("terms").alias("term")).groupBy("term").count()
-        common = frequencies.where(F.col("count") >= MIN_TERM_SHARE * size)
+        common = frequencies.where(F.col("count") >= MIN_TERM_SHARE * documents.count())
         vocabulary = [row.term for row in common.orderBy(F.desc("count"), "term").take(MAX_VOCABULARY)]
         if not vocabulary:
-            return None
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-        lda = LDA(
-            k=topics,
-            seed=seed,
-            maxIter=TRAINING_STEPS,
-            subsamplingRate=min(1.0, COMMENTS_PER_STEP / size),
-            learningOffset=1,
-            optimizeDocConcentration=False,
-        )
-        return cls(vectorizer, lda.fit(vectorizer.transform(documents)))
-
-    def labels(self) -> list[str]:
-        """Each topic's most probable terms."""
-        terms, weights = self.vectorizer.vocabulary, self.allocation.topicsMatrix().toArray().T
-        return [", ".join(terms[i] for i in (-topic).argsort(stable=True)[:LABEL_TERMS]) for topic in weights]
+            return cls([])
+        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="vector")
+        vectors = MLUtils.convertVectorColumnsFromML(vectorizer.transform(documents).select("vector"))
+        together = RowMatrix(vectors, numCols=len(vocabulary)).computeGramianMatrix().toArray()
+        grouped: dict[int, list[str]] = {}
+        for term, theme in zip(vocabulary, _cluster_terms(together, themes)):
+            grouped.setdefault(theme, []).append(term)
+        return cls(list(grouped.values()))
 
     def tag(self, documents: DataFrame) -> DataFrame:
-        """Add each row's leading topic and its share. Rows with equal terms are inferred only once."""
-        known = F.arrays_overlap("terms", F.split(F.lit(" ".join(self.vectorizer.vocabulary)), " "))
-        inferred = self.allocation.transform(self.vectorizer.transform(documents.select("terms").distinct().where(known)))
-        shares = inferred.select("terms", vector_to_array(F.col("topicDistribution")).alias("shares"))
-        topic = (F.array_position("shares", F.array_max("shares")) - 1).cast("int")
-        tags = shares.select(
-            "terms", topic.alias("topic_id"), F.lit(self.labels())[topic].alias("topic_label"), F.array_max("shares").alias("topic_share")
-        )
-        return lookup(documents, tags, ["terms"])
-
-
-def tag_comments(user_log: DataFrame, topics: int = 6) -> DataFrame:
-    """Every comment with its leading topic. A comment without any common term has none."""
+        """Add ``topic_id``, ``topic_label`` and ``topic_share``, the theme's part of the row's known terms."""
+        hits = F.array(*(F.size(F.array_intersect(_word_array(theme), "terms")) for theme in self.themes))
+        labels = F.lit([", ".join(theme[:LABEL_TERMS]) for theme in self.themes]).cast("array<string>")
+        most = F.nullif(F.array_max("_hits"), F.lit(0))
+        topic = (F.array_position("_hits", most) - 1).cast("int")
+        known = F.aggregate("_hits", F.lit(0), lambda total, count: total + count)
+        tags = {"topic_id": topic, "topic_label": F.get(labels, topic), "topic_share": F.try_divide(most, known)}
+        return documents.withColumn("_hits", hits.cast("array<int>")).withColumns(tags).drop("_hits")
+
+
+def tag_comments(user_log: DataFrame, themes: int = 6) -> DataFrame:
+    """Every comment with its leading theme. A comment without any common term has none."""
     documents = checkpoint(with_terms(comments(user_log)))
-    model = TopicModel.fit(documents, topics)
-    if model:
-        return model.tag(documents).drop("terms")
-    untagged = {"topic_id": "int", "topic_label": "string", "topic_share": "double"}
-    return documents.drop("terms").withColumns({name: F.lit(None).cast(kind) for name, kind in untagged.items()})
+    return TopicModel.fit(documents, themes).tag(documents).drop("terms")

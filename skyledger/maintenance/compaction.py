@@ -2,14 +2,11 @@
 
 import math
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import Moment
 from skyledger.functions.months import month_of
-from skyledger.operators.ordering import cluster_by
 from skyledger.tables.monthly import MONTH, MonthlyTable
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -37,10 +34,7 @@ def compact(table: MonthlyTable, as_of: Moment, target_bytes: int = TARGET_FILE_
     table.finish_rewrite()
     usage = file_usage(table)
     needed = {month: math.ceil(used.n_bytes / target_bytes) for month, used in usage.items()}
-    months = [month for month in usage if month < month_of(as_of) and usage[month].n_files > needed[month]]
-    if months:
-        stored = table.stored()
-        order = table.clustered_by or [table.time]
-        arranged = [cluster_by(stored.where(F.col(MONTH) == month), order, needed[month]) for month in months]
-        table.rewrite(months, reduce(DataFrame.unionByName, arranged))
+    closed = [month for month in table.months() if month in usage and month < month_of(as_of)]
+    if scattered := {month: needed[month] for month in closed if usage[month].n_files > needed[month]}:
+        table.rewrite(scattered)
     return usage

@@ -52,12 +52,12 @@ def dated(events: DataFrame) -> DataFrame:
 
 
 def require_any(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows with a value in at least one of the columns. An empty string is a value.
+    """Rows with a value in at least one of some text columns. An empty string is a value.
 
     This is a generator, not a filter: from a filter on n computed columns the optimizer derives 2^n
     constraints, and planning a report of 23 settings would take minutes.
     """
-    once_if_any = F.when(any_of(map(F.isnotnull, columns)), F.lit([True]))
+    once_if_any = F.when(F.isnotnull(F.coalesce(*columns)), F.lit([True]))
     return rows.withColumn("_kept", F.explode(once_if_any)).drop("_kept")
 
 

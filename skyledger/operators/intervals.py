@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import TICK, shifted
 from skyledger.operators.filters import dated
-from skyledger.operators.joins import lookup
-from skyledger.operators.multiset import COPIES, repeat_rows
-from skyledger.operators.ordering import chronological
+from skyledger.operators.joins import lookup, narrow_to
+from skyledger.operators.multiset import COPIES, count_copies, repeat_rows
 from skyledger.operators.timeline import running_sum
+from skyledger.runtime import checkpoint
 
 
 def within_periods(
@@ -24,7 +24,7 @@ def within_periods(
     open_end: bool = False,
     bounds: tuple[str, str] = ("observing_start", "observing_end"),
 ) -> DataFrame:
-    """Each event once for every period that contains its ``ts``, in time order.
+    """Each event once for every period that contains its ``ts``.
 
     ``closed="left"`` excludes a period's end. A period without an end contains nothing, or with
     ``open_end`` everything from its start on. Periods may overlap and repeat.
@@ -40,19 +40,21 @@ def within_periods(
     changes = usable.select(F.inline(steps)).unionByName(events.select("ts", F.lit(0).alias(COPIES)))
     depth = running_sum(dated(changes).groupBy("ts").agg(F.sum(COPIES).alias(COPIES)))
     covered = events.join(depth.select("ts", COPIES), "ts").select(*events.columns, COPIES)
-    return repeat_rows(covered, chronological)
+    return repeat_rows(covered)
 
 
 def between_markers(events: DataFrame, markers: DataFrame) -> DataFrame:
     """``within_periods`` for closed periods that run from each marker to the next, with no window at all.
 
-    Such periods cover every instant from the first marker to the last once, and each marker adds one
-    at its own instant, except the very first and the very last.
+    Such periods cover every instant strictly between the first and the last marker once. On top of
+    that, each marker adds one at its own instant, less one if no period leads to or from that instant.
+    Only the events at marked instants need a join.
     """
-    instants = dated(markers).groupBy("ts").agg(F.count("*").alias("_markers"))
-    span = instants.agg(F.struct(F.min("ts").alias("first"), F.max("ts").alias("last"))).scalar()
-    ts = F.col("ts")
-    outer_ends = (ts == span["first"]).cast("int") + (ts == span["last"]).cast("int")
-    inside = lookup(events.where(ts.between(span["first"], span["last"])), instants, ["ts"])
-    counted = inside.withColumn(COPIES, 1 + F.zeroifnull("_markers") - outer_ends).drop("_markers")
-    return repeat_rows(counted, chronological)
+    instants = checkpoint(count_copies(dated(markers).select("ts")))
+    ends = instants.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first()
+    if ends[0] == ends[1]:
+        instants = instants.withColumn(COPIES, F.col(COPIES) - 1)
+    first, last = (F.timestamp_micros(F.lit(end).cast("long")) for end in ends)
+    inside = events.where((F.col("ts") > first) & (F.col("ts") < last))
+    on_markers = lookup(narrow_to(events, instants, ["ts"]), instants, ["ts"], "inner")
+    return inside.unionByName(repeat_rows(on_markers))

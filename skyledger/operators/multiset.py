@@ -1,12 +1,13 @@
 """Counting, repeating and subtracting rows where exact copies are legal and must be preserved."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.runtime import shuffle_partitions
+
 COPIES = "n_copies"
-COPIES_PER_CHUNK = 50_000
+COPIES_IN_PLACE = 32
+COPIES_PER_CHUNK = 20_000
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
@@ -14,23 +15,23 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
 
 
-def _scatter(chunks: DataFrame) -> DataFrame:
-    return chunks.repartition(chunks.sparkSession.sparkContext.defaultParallelism, *chunks.columns)
+def _expand(counted: DataFrame) -> DataFrame:
+    copy = F.explode(F.array_repeat(F.lit(True), F.col(COPIES).cast("int")))
+    return counted.withColumn("_copy", copy).drop(COPIES, "_copy")
 
 
-def repeat_rows(counted: DataFrame, arrange: Callable[[DataFrame], DataFrame] = _scatter) -> DataFrame:
+def repeat_rows(counted: DataFrame) -> DataFrame:
     """Each row ``n_copies`` times: the inverse of ``count_copies``.
 
-    A large count is cut into chunks, which ``arrange`` shuffles before they are expanded, so that no
-    single task has to produce all the copies of one row.
+    A few copies are made in place. Larger counts are cut into chunks and scattered first, so that no
+    single task has to produce a hot row's copies.
     """
     copies = F.col(COPIES)
-    chunks = counted.where(copies > 0).withColumn(
-        "_skipped", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_CHUNK)))
-    )
-    size = F.least(copies - F.col("_skipped"), F.lit(COPIES_PER_CHUNK))
-    expanded = arrange(chunks).withColumn("_copy", F.explode(F.sequence(F.lit(1), size)))
-    return expanded.drop(COPIES, "_skipped", "_copy")
+    offsets = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_CHUNK)))
+    chunks = counted.where(copies > COPIES_IN_PLACE).withColumn("_offset", offsets)
+    scattered = chunks.repartition(shuffle_partitions(counted.sparkSession), *chunks.columns)
+    sized = scattered.withColumn(COPIES, F.least(copies - F.col("_offset"), F.lit(COPIES_PER_CHUNK)))
+    return _expand(counted.where(copies <= COPIES_IN_PLACE).unionByName(sized.drop("_offset")))
 
 
 def shortfall(wanted: DataFrame, held: DataFrame) -> DataFrame:

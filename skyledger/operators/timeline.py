@@ -9,9 +9,8 @@ most ten million instants, a day 8,640 cells, and the last step sees a row or tw
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -100,59 +99,48 @@ def runs(rows: DataFrame, same: Sequence[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, settled)
 
 
-@dataclass(frozen=True)
-class _Fold:
-    """An associative aggregate: over a window frame, over a whole cell, and over two partial results."""
-
-    running: Callable[[str], Column]
-    total: Callable[[str], Column]
-    combine: Callable[[Column, Column], Column]
-
-
-_LATEST = _Fold(
-    running=lambda column: F.last(column, ignorenulls=True),
-    total=lambda column: F.max_by(column, F.when(F.isnotnull(column), F.col("ts"))),
-    combine=lambda earlier, later: F.coalesce(later, earlier),
-)
-_SUM = _Fold(F.sum, F.sum, lambda earlier, later: F.coalesce(earlier + later, earlier, later))
-
+def _scan(
+    rows: DataFrame, running: Callable[[str], Column], combine: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """Apply an associative aggregate from the beginning of time, given as a window function and for two values.
 
-def _scan(rows: DataFrame, fold: _Fold) -> DataFrame:
+    The last row of each cell holds the cell's total. The totals are scanned in the same way, one span
+    further up, and every cell is then told what came before it and which instant follows it.
+    """
     columns = rows.drop("ts").columns
     window = _within_cell()
-    until = F.lead("ts").over(window).alias("until")
-    totals = [fold.total(column).alias(column) for column in columns]
-    combined = [fold.combine(F.col(f"_before.{column}"), F.col(column)).alias(column) for column in columns]
-
-    def running(last_row: int) -> list[Column]:
-        frame = window.rowsBetween(Window.unboundedPreceding, last_row)
-        return [fold.running(column).over(frame).alias(column) for column in columns]
-
-    through_this_row, before_this_row = running(0), running(-1)
-
-    def level(parts: DataFrame, name: str, values: list[Column], spans: Sequence[timedelta]) -> DataFrame:
-        parts = parts.withColumn("_cell", _cell(spans[0] if spans else None))
-        local = parts.select(name, "_cell", until, *values)
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = {
+        "_state": F.struct(*(running(column).over(so_far).alias(column) for column in columns)),
+        "_cell_start": F.first("ts").over(so_far),
+        "until": F.lead("ts").over(window),
+    }
+    completed = {
+        "_state": F.struct(*(combine(F.col(f"_before.{c}"), F.col(f"_state.{c}")).alias(c) for c in columns)),
+        "until": F.coalesce("until", "_next_cell_start"),
+    }
+
+    def scan(parts: DataFrame, spans: Sequence[timedelta], exclusive: bool) -> DataFrame:
+        parts = parts.withColumn("_cell", _cell(spans[0] if spans else None)).withColumns(local)
+        result = parts.withColumn("_state", F.lag("_state").over(window)) if exclusive else parts
         if not spans:
-            return local
-        cells = parts.groupBy(F.col("_cell").alias("_part")).agg(F.min("ts").alias("ts"), *totals)
-        before = level(cells, "_part", before_this_row, spans[1:]).select(
-            F.col("_part").alias("_cell"), F.struct("until", *columns).alias("_before")
-        )
-        next_instant = F.coalesce("until", "_before.until").alias("until")
-        return local.join(before.hint("merge"), "_cell").select(name, next_instant, *combined)
+            return result
+        totals = parts.where(F.isnull("until")).select(F.col("_cell_start").alias("ts"), "_state.*")
+        context = scan(totals, spans[1:], exclusive=True).select(_cell(spans[0]), "_state", "until")
+        context = context.toDF("_cell", "_before", "_next_cell_start")
+        return result.join(context.hint("merge"), "_cell").withColumns(completed)
 
-    return level(rows, "ts", through_this_row, SPANS)
+    return scan(rows, SPANS, exclusive=False).select("ts", "until", "_state.*")
 
 
 def carry_forward(rows: DataFrame) -> DataFrame:
     """Fill the nulls of every column with its latest earlier value, and add ``until``, the next instant."""
-    return _scan(rows, _LATEST)
+    return _scan(rows, partial(F.last, ignorenulls=True), lambda earlier, later: F.coalesce(later, earlier))
 
 
 def running_sum(rows: DataFrame) -> DataFrame:
     """Replace every column by its sum up to and including ``ts``, and add ``until``, the next instant."""
-    return _scan(rows, _SUM)
+    return _scan(rows, F.sum, lambda earlier, later: F.coalesce(earlier + later, earlier, later))
 
 
 def greatest_per_instant(reports: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

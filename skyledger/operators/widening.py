@@ -1,6 +1,7 @@
 """Turning device payloads into settings, as sparse columns or as one row per reported value."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ def _fields(settings: Sequence[Setting]) -> dict[str, str]:
     return {_field_name(path): path for setting in settings for path in setting.paths}
 
 
-def _values(settings: Sequence[Setting]) -> dict[str, Column]:
+@cache
+def _values(*settings: Setting) -> dict[str, Column]:
     senders = {emitter: sent_by([emitter]) for emitter in {setting.emitter for setting in settings}}
 
     def value(setting: Setting) -> Column:
@@ -44,19 +46,19 @@ def widen(
     """
     wanted = F.when(sent_by(setting.emitter for setting in settings), F.col("msg"))
     read = with_fields(telemetry, _fields(settings), "msg" if drop_invalid else wanted, (), drop_invalid)
-    return read.select("ts", *(value.alias(name) for name, value in _values(settings).items()))
+    return read.select("ts", *(value.alias(name) for name, value in _values(*settings).items()))
 
 
 def setting_rows(telemetry: DataFrame, settings: Sequence[Setting] = SETTINGS) -> DataFrame:
     """The rows of ``widen`` that have a time and at least one setting."""
-    values = _values(settings)
+    values = _values(*settings)
     wide = _from_reporters(telemetry, settings).select("ts", *(values[name].alias(name) for name in values))
     return require_any(wide, list(values))
 
 
 def setting_reports(telemetry: DataFrame, settings: Sequence[Setting] = SETTINGS) -> DataFrame:
     """``setting``, ``ts`` and ``setting_value`` for every value that a dated event reports."""
-    values = _values(settings)
+    values = _values(*settings)
     by_device: dict[str, list[Column]] = {}
     for setting in settings:
         report = F.struct(F.lit(setting.name).alias("setting"), values[setting.name].alias("setting_value"))

@@ -12,6 +12,9 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 AREAS = (loads, live, observing, conditions, quality, upkeep, models)
 
+_SQL = files(__package__) / "sql"
+_SHARED_VIEWS = "shared_views.sql"
+
 
 def jobs() -> dict[str, Job]:
     """The public functions of every area, in the order in which they are defined."""
@@ -23,14 +26,18 @@ def jobs() -> dict[str, Job]:
     }
 
 
+def with_shared_views(query: str) -> str:
+    """A DuckDB query over the raw tables, made from one that uses the views of ``shared_views.sql``."""
+    return f"{(_SQL / _SHARED_VIEWS).read_text(encoding='utf-8')}SELECT * FROM (\n{query}\n)"
+
+
 def specifications() -> dict[str, str]:
     """For each job whose result is exact, a DuckDB query over the raw tables that states that result.
 
     The queries use global windows and range joins freely. They are written to be read, not to scale.
     """
-    texts = {
-        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for file in (files(__package__) / "sql").iterdir()
+    return {
+        file.name.removesuffix(".sql"): with_shared_views(file.read_text(encoding="utf-8"))
+        for file in _SQL.iterdir()
+        if file.name != _SHARED_VIEWS
     }
-    shared = texts.pop("shared_views")
-    return {name: f"{shared}SELECT * FROM (\n{text})" for name, text in sorted(texts.items())}

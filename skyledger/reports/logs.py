@@ -34,18 +34,14 @@ def comment_entries(user_log: DataFrame) -> DataFrame:
     return _comment_column(user_log).where(F.isnotnull(COMMENT))
 
 
-def _as_report(ordered: DataFrame, drop_invalid: bool) -> DataFrame:
-    # Payloads are read after the sort, whose sampling pass would otherwise read them all a second time.
-    wide = widen(ordered, (OBSERVATION_NAME, *SETTINGS), drop_invalid)
-    return wide.select(utc_text().alias("ts_utc"), *wide.drop("ts").columns)
-
-
 def instrument_report(telemetry: DataFrame, drop_invalid: bool = False) -> DataFrame:
     """Every event as a row of 25 columns, in time order.
 
     ``drop_invalid`` leaves out malformed payloads, which spares raw input a validation pass of its own.
     """
-    return _as_report(chronological(telemetry), drop_invalid)
+    # Payloads are read after the sort, whose sampling pass would otherwise read them all a second time.
+    wide = widen(chronological(telemetry), (OBSERVATION_NAME, *SETTINGS), drop_invalid)
+    return wide.select(utc_text().alias("ts_utc"), *wide.columns[1:])
 
 
 def report_while_observing(
@@ -56,7 +52,7 @@ def report_while_observing(
     Both ends of a period are included. With ``marker_month``, only that month's markers count.
     """
     marking = telemetry if marker_month is None else routable(telemetry, [marker_month])
-    return _as_report(between_markers(marking, markers(marking)), drop_invalid)
+    return instrument_report(between_markers(marking, markers(marking)), drop_invalid)
 
 
 def stacked_sources(user_log: DataFrame, heartbeats: DataFrame, telemetry: DataFrame) -> DataFrame:

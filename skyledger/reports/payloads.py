@@ -1,19 +1,18 @@
 """How varied and how repetitive the payloads are, from sketches and samples."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import month_key
 from skyledger.operators.joins import lookup
 from skyledger.operators.sampling import sample_per_key
-from skyledger.runtime import small_frame
+from skyledger.runtime import checkpoint, shuffle_partitions
 from skyledger.tables.base import ManagedTable
 from skyledger.tables.warehouse import Warehouse
 
 # 2^14 HyperLogLog registers give a standard error of 0.8% in at most 16 kB.
 SKETCH_PRECISION = 14
+BUCKETS_PER_FREQUENT_PAIR = 16
 
 
 class PayloadSketches(ManagedTable):
@@ -23,11 +22,15 @@ class PayloadSketches(ManagedTable):
         super().__init__(warehouse, "payload_sketches", "device string, n_rows bigint, sketch binary", "month_key string")
 
     def replace_months(self, telemetry: DataFrame) -> None:
-        """Summarize whole months of telemetry, replacing any earlier summaries of them."""
+        """Summarize whole months of telemetry, replacing any earlier summaries of them.
+
+        Every task makes a sketch per group, so the tasks are limited to what the cluster is sized for.
+        """
         # Payloads go in as hashes because the sketch ignores empty strings.
         sketch = F.hll_sketch_agg(F.xxhash64("msg"), SKETCH_PRECISION)
         summaries = (
             telemetry.dropna(subset=["ts", "device", "msg"])
+            .coalesce(shuffle_partitions(self.spark))
             .groupBy("device", month_key().alias("month_key"))
             .agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
         )
@@ -49,18 +52,18 @@ def _estimate(sketch: Column) -> Column:
 def frequent_payloads(telemetry: DataFrame, one_in: int = 1000) -> DataFrame:
     """The pairs of device and payload that fill at least one row in ``one_in``, with their counts.
 
-    Most payloads are unique, so grouping by them would shuffle the whole table. A frequent-items sketch
-    names a fixed number of candidates instead, and a second pass counts just those. The sketch errs by
-    under a fifth of the threshold, so no frequent pair can be missing among twice ``one_in`` candidates.
+    Most payloads are unique, so grouping by them would shuffle the whole table. A first pass counts
+    rows per hash bucket instead. Only a bucket that reaches the threshold can hold a frequent pair, at
+    most ``one_in`` buckets can, and a second pass counts the pairs in those. No error remains.
     """
-    pairs = telemetry.select("device", "msg").dropna().withColumn("item", F.xxhash64("device", "msg"))
-    top = F.call_function("approx_top_k", F.col("item"), F.lit(2 * one_in), F.lit(20 * one_in))
-    total, items = pairs.agg(F.count("*"), top["item"]).first()
-    candidates = small_frame(telemetry.sparkSession, [(item,) for item in items], "item bigint")
-    suspects = pairs.join(F.broadcast(candidates), "item", "left_semi")
-    counted = suspects.groupBy("device", "msg").agg(F.count("*").alias("approx_rows"))
-    frequent = counted.where(F.col("approx_rows") >= math.ceil(total / one_in))
-    return frequent.withColumn("total_rows", F.lit(total).cast("long"))
+    bucket = F.pmod(F.xxhash64("device", "msg"), F.lit(BUCKETS_PER_FREQUENT_PAIR * one_in))
+    pairs = telemetry.select("device", "msg").dropna().withColumn("bucket", bucket)
+    buckets = checkpoint(pairs.groupBy("bucket").count())
+    (total,) = buckets.agg(F.zeroifnull(F.sum("count"))).first()
+    frequent = F.col("count") * one_in >= total
+    suspects = pairs.join(F.broadcast(buckets.where(frequent)), "bucket", "left_semi")
+    counted = suspects.groupBy("device", "msg").count().where(frequent)
+    return counted.withColumnRenamed("count", "approx_rows").withColumn("total_rows", F.lit(total).cast("long"))
 
 
 def sample_of_devices(telemetry: DataFrame, size: int = 50, seed: int = 0) -> DataFrame:

@@ -11,7 +11,7 @@ from skyledger.operators.multiset import COPIES, count_copies
 from skyledger.operators.quantiles import medians
 from skyledger.operators.timeline import as_of_join, trailing_sums
 from skyledger.reports.events import OBSERVING, readings, seeing_rows, status_reports, with_seeing
-from skyledger.runtime import checkpoint, small_frame
+from skyledger.runtime import checkpoint, shuffle_partitions, small_frame
 
 # Margins by which a value must pass a threshold, so that rounding never decides an exact tie.
 SPIKE_MARGIN = 1e-9
@@ -70,7 +70,8 @@ def spikes(telemetry: DataFrame, lookback: timedelta = timedelta(minutes=30), fa
 def approximate_quantiles(telemetry: DataFrame, accuracy: int = 1000) -> DataFrame:
     """The 10th, 50th and 90th percentile per night, per month and overall, to a rank error of 1/accuracy.
 
-    Every task condenses its readings into sketches, and only those are shuffled.
+    Every task condenses its readings into sketches, and only those are shuffled. The tasks are limited
+    to what the cluster is sized for, so the sketches to be merged do not grow in number with the input.
     """
     labels = {"night": night().cast("string"), "month": month_key(), "all": F.lit("all")}
     groups = [F.struct(F.lit(grain).alias("grain"), label.alias("label")) for grain, label in labels.items()]
@@ -78,6 +79,7 @@ def approximate_quantiles(telemetry: DataFrame, accuracy: int = 1000) -> DataFra
     estimates = F.percentile_approx("seeing", list(levels.values()), accuracy)
     return (
         readings(telemetry)
+        .coalesce(shuffle_partitions(telemetry.sparkSession))
         .select("seeing", F.inline(F.array(*groups)))
         .groupBy("grain", "label")
         .agg(F.count("*").alias("n_readings"), *(estimates[i].alias(name) for i, name in enumerate(levels)))

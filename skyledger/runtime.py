@@ -23,6 +23,7 @@ def build_session(name: str = "skyledger") -> SparkSession:
     return (
         SparkSession.builder.appName(name)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
@@ -54,6 +55,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the cluster is sized for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few local rows as a DataFrame. Sent as Arrow they become part of the plan, and Spark knows their size."""
     struct = StructType.fromDDL(schema)

@@ -1,5 +1,8 @@
 """Managed Parquet tables, and appends that can be repeated after a crash."""
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +38,24 @@ class ManagedTable:
         """Remove all rows. Partitions stay."""
         self.spark.sql(f"TRUNCATE TABLE {self.identifier}")
 
+    def partitions(self) -> list[str]:
+        """The partition values that the catalog lists, as text."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
+        return sorted(row.partition.partition("=")[2] for row in listed)
+
+    def drop(self, partitions: Iterable[str]) -> None:
+        """Remove partitions together with their rows."""
+        if clauses := ", ".join(map(self._partition_clause, partitions)):
+            self._alter(f"DROP IF EXISTS {clauses}")
+
+    def _partition_clause(self, value: str) -> str:
+        if not re.fullmatch(r"[\w+-]+", value):
+            raise ValueError(f"{value!r} cannot name a partition.")
+        return f"PARTITION ({self._layout[-1]} = '{value}')"
+
+    def _alter(self, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.identifier} {change}")
+
     def _insert(self, rows: DataFrame, replace_partitions: bool = False) -> None:
         rows.select(*self._layout).write.insertInto(self.identifier, overwrite=replace_partitions)
 

@@ -1,7 +1,7 @@
 """Event tables with one partition per UTC month."""
 
-import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import Moment, instant, month_key
 from skyledger.functions.months import month_of
 from skyledger.operators.footprint import Footprint
-from skyledger.operators.ordering import cluster_by
+from skyledger.operators.ordering import cluster_by, split_by_range
 from skyledger.tables.base import LOAD_ID, AppendTable
 from skyledger.tables.warehouse import Warehouse
 
@@ -20,12 +20,6 @@ UNDATED = "undated"
 _STAND_IN = "_rewritten"
 
 
-def _partition(month: str) -> str:
-    if not re.fullmatch(r"[\w+]+", month):
-        raise ValueError(f"{month!r} is not a month key.")
-    return f"PARTITION ({MONTH} = '{month}')"
-
-
 class MonthlyTable(AppendTable):
     """A month is provisioned while the catalog has a partition for it, even an empty one.
 
@@ -56,7 +50,7 @@ class MonthlyTable(AppendTable):
         return overlapping.where(F.col(self.time).between(instant(start), instant(end))).select(*self.columns)
 
     def months(self) -> list[str]:
-        return [name for name in self._partitions() if name != UNDATED and not name.endswith(_STAND_IN)]
+        return [name for name in self.partitions() if name != UNDATED and not name.endswith(_STAND_IN)]
 
     def row_counts(self) -> dict[str, int]:
         """The number of rows of every provisioned month."""
@@ -64,47 +58,40 @@ class MonthlyTable(AppendTable):
         return {month: counted.get(month, 0) for month in self.months()}
 
     def provision(self, months: Iterable[str]) -> None:
-        if partitions := " ".join(map(_partition, months)):
-            self.spark.sql(f"ALTER TABLE {self.identifier} ADD IF NOT EXISTS {partitions}")
-
-    def drop(self, months: Iterable[str]) -> None:
-        """Remove the months together with their rows."""
-        if partitions := ", ".join(map(_partition, months)):
-            self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {partitions}")
+        if clauses := " ".join(map(self._partition_clause, months)):
+            self._alter(f"ADD IF NOT EXISTS {clauses}")
 
     def reset(self, months: Iterable[str]) -> None:
         """Leave the table with exactly these months, all empty."""
-        self.drop(self._partitions())
+        self.drop(self.partitions())
         self.provision(months)
 
     def replace_months(self, rows: DataFrame, load_id: str) -> None:
         """Replace the months that ``rows`` fall in. Other months are not touched."""
         self._insert(self._laid_out(rows.withColumn(LOAD_ID, F.lit(load_id))), replace_partitions=True)
 
-    def rewrite(self, months: Sequence[str], arranged: DataFrame) -> None:
-        """Swap the months' files for ``arranged``, which holds their stored rows in another layout.
+    def rewrite(self, files: Mapping[str, int]) -> None:
+        """Rewrite each of some months, in order, into at most the given number of files.
 
         The rows go to stand-in partitions, which the catalog lists only once they are complete. Each
         month is dropped after that, so a whole copy of it exists at every moment.
         """
-        self._insert(arranged.withColumn(MONTH, F.concat(MONTH, F.lit(_STAND_IN))), replace_partitions=True)
-        self.drop(months)
+        stored, order = self.stored(), self.clustered_by or [self.time]
+        months = [split_by_range(stored.where(F.col(MONTH) == month), order, files[month]) for month in files]
+        stand_ins = reduce(DataFrame.unionByName, months).withColumn(MONTH, F.concat(MONTH, F.lit(_STAND_IN)))
+        self._insert(stand_ins.sortWithinPartitions(MONTH, *order), replace_partitions=True)
+        self.drop(files)
         self.finish_rewrite()
 
     def finish_rewrite(self) -> None:
         """Give each stand-in its month's name, or discard it if the month was never dropped."""
-        partitions = self._partitions()
+        partitions = self.partitions()
         for stand_in in (name for name in partitions if name.endswith(_STAND_IN)):
             month = stand_in.removesuffix(_STAND_IN)
             if month in partitions:
                 self.drop([stand_in])
             else:
-                renaming = f"{_partition(stand_in)} RENAME TO {_partition(month)}"
-                self.spark.sql(f"ALTER TABLE {self.identifier} {renaming}")
-
-    def _partitions(self) -> list[str]:
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
-        return sorted(row.partition.removeprefix(f"{MONTH}=") for row in listed)
+                self._alter(f"{self._partition_clause(stand_in)} RENAME TO {self._partition_clause(month)}")
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         rows = rows.withColumn(MONTH, F.coalesce(month_key(self.time), F.lit(UNDATED)))

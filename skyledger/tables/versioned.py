@@ -9,10 +9,15 @@ from skyledger.operators.ordering import first_per_key
 from skyledger.tables.base import ManagedTable
 from skyledger.tables.warehouse import Warehouse
 
-VERSION = "version"
+LAYER = "layer"
 RETRACTED = "retracted"
 
 
+def _layer(version: int) -> int:
+    """Updates take the even partitions, which leaves room for a snapshot in front of each."""
+    return 2 * version
+
+
 class VersionedTable(ManagedTable):
     """Each update is a partition holding only the rows it changed, and readers take a key's newest row.
 
@@ -21,7 +26,7 @@ class VersionedTable(ManagedTable):
     """
 
     def __init__(self, warehouse: Warehouse, name: str, schema: str, keys: Sequence[str]):
-        super().__init__(warehouse, name, f"{schema}, {RETRACTED} boolean", f"{VERSION} bigint")
+        super().__init__(warehouse, name, f"{schema}, {RETRACTED} boolean", f"{LAYER} bigint")
         self.keys = keys
 
     def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
@@ -32,14 +37,32 @@ class VersionedTable(ManagedTable):
         """
         history = self.stored()
         if before is not None:
-            history = history.where(F.col(VERSION) < before)
+            history = history.where(F.col(LAYER) < _layer(before))
         if where is not None:
             history = history.where(where)
-        newest = first_per_key(history, self.keys, [F.desc(VERSION)])
-        return newest.where(~F.col(RETRACTED)).drop(VERSION, RETRACTED)
+        newest = first_per_key(history, self.keys, [F.desc(LAYER)])
+        return newest.where(~F.col(RETRACTED)).drop(LAYER, RETRACTED)
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Store at most one row per key. A row whose optional ``retracted`` is true removes its key."""
-        if RETRACTED not in changes.columns:
-            changes = changes.withColumn(RETRACTED, F.lit(False))
-        self._insert(changes.withColumn(VERSION, F.lit(version)), replace_partitions=True)
+        self._write_layer(changes, _layer(version))
+
+    def squash(self) -> None:
+        """Fold old updates into one snapshot, to keep reads quick. The newest stays, as it may be replayed.
+
+        They are dropped oldest first, so that a retraction never goes before the row it hides.
+        """
+        layers = sorted(map(int, self.partitions()))
+        if len(layers) < 3:
+            return
+        snapshot = layers[-1] - 1
+        if snapshot not in layers:
+            self._write_layer(self.read(before=layers[-1] // 2), snapshot)
+        for layer in layers:
+            if layer < snapshot:
+                self.drop([str(layer)])
+
+    def _write_layer(self, rows: DataFrame, layer: int) -> None:
+        if RETRACTED not in rows.columns:
+            rows = rows.withColumn(RETRACTED, F.lit(False))
+        self._insert(rows.withColumn(LAYER, F.lit(layer)), replace_partitions=True)

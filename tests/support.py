@@ -1,12 +1,16 @@
 """Comparing results, and building small inputs."""
 
+import itertools
+import json
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from skyledger.runtime import small_frame
 from skyledger.sources.archive import SCHEMAS
 
 ORIGIN = datetime(2024, 11, 18)
@@ -53,3 +57,62 @@ def raw_tables(folder) -> duckdb.DuckDBPyConnection:
     for table in SCHEMAS:
         connection.sql(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
     return connection
+
+
+def frame(spark, rows, schema: str) -> DataFrame:
+    """A DataFrame of local rows, whose zoneless times are UTC. ``schema`` may name a raw table."""
+    return small_frame(spark, rows, SCHEMAS.get(schema, schema))
+
+
+def status(ts, observing=True, name="A", observer="ann") -> tuple:
+    return ts, "observers", json.dumps({"observing": observing, "obsName": name, "observer": observer}), None
+
+
+def reading(ts, seeing) -> tuple:
+    return ts, "tcsi", json.dumps({"dimm_fwhm_corr": seeing}), "telem_telsee"
+
+
+def loop_state(ts, state=2, ec="telem_loopgain") -> tuple:
+    return ts, "holoop", json.dumps({"state": state}), ec
+
+
+def comment(ts, message, desk="desk") -> tuple:
+    return ts, desk, "user_log", json.dumps({"message": message})
+
+
+@contextmanager
+def settings(spark, values: dict[str, str]):
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def executed_plan(result: DataFrame) -> str:
+    """Compute the result, and return the physical plan that adaptive execution ended up with."""
+    with settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        result.toArrow()
+        return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+
+
+class Crash(Exception):
+    """Stands for the process dying at some point of a job."""
+
+
+def crash_once(monkeypatch, target, method: str, on_call: int = 1, after: bool = False) -> None:
+    """Make one call of a method raise ``Crash``, before it has done its work or after."""
+    original, calls = getattr(target, method), itertools.count(1)
+
+    def fragile(*arguments, **options):
+        fails = next(calls) == on_call
+        result = original(*arguments, **options) if after or not fails else None
+        if fails:
+            raise Crash(method)
+        return result
+
+    monkeypatch.setattr(target, method, fragile)
