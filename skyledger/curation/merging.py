@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.curation.rules import KEY_TIE_BREAK, one_per_instant
+from skyledger.functions.clock import Moment
+from skyledger.operators.filters import filter_between
 from skyledger.operators.footprint import Footprint
 from skyledger.operators.joins import lookup, narrow_to
 from skyledger.operators.multiset import COPIES, count_copies, repeat_rows, shortfall, subtract
@@ -22,27 +24,24 @@ def _stored_copies(table: MonthlyTable, events: DataFrame) -> DataFrame:
     return narrow_to(table.stored().where(F.col(MONTH).isin(months)), events, table.columns)
 
 
-def top_up(table: MonthlyTable, wanted: DataFrame, load_id: str) -> None:
-    """Append copies until a keyless table holds each ``wanted`` event at least ``n_copies`` times.
+def merge_backfill(table: MonthlyTable, events: DataFrame, start: Moment, end: Moment, load_id: str) -> None:
+    """Make a keyless table hold each event of a closed time range as often as ``events`` has it.
 
-    Nothing is removed and nothing is doubled, so the merge can be repeated at will.
+    Only missing copies are added and nothing is removed, so the merge can be repeated at will.
     """
-    wanted = checkpoint(wanted)
-    table.append(repeat_rows(shortfall(wanted, _stored_copies(table, wanted))), load_id)
-
-
-def merge_backfill(table: MonthlyTable, events: DataFrame, load_id: str) -> None:
-    """Store each event as often as ``events`` has it, counting the copies already there."""
-    top_up(table, count_copies(events.select(*table.columns)), load_id)
+    wanted = filter_between(events, start, end).select(*table.columns)
+    table.append(subtract(wanted, table.read_between(start, end)), load_id)
 
 
 def merge_resent(table: MonthlyTable, deliveries: DataFrame, load_id: str) -> None:
-    """Store each event as often as any single batch has it.
+    """Make a keyless table hold each event as often as any single batch has it.
 
-    Copies within a batch are true repeats. Copies in different batches are one event sent twice.
+    Copies within a batch are true repeats, while copies in different batches are one event sent twice.
+    Only missing copies are added, so the order of batches does not matter, and neither does a rerun.
     """
     per_batch = count_copies(deliveries.select("batch_id", *table.columns))
-    top_up(table, per_batch.groupBy(*table.columns).agg(F.max(COPIES).alias(COPIES)), load_id)
+    wanted = checkpoint(per_batch.groupBy(*table.columns).agg(F.max(COPIES).alias(COPIES)))
+    table.append(repeat_rows(shortfall(wanted, _stored_copies(table, wanted))), load_id)
 
 
 def copies_gained(table: MonthlyTable, load_id: str) -> DataFrame:

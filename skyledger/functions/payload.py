@@ -24,7 +24,7 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _UNESCAPED = r'[^"\\\x00-\x1f]*'
 _CHARACTERS = rf'{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u\p{{XDigit}}{{4}}){_UNESCAPED})*+'
-_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+_NUMBER = r"-?(?!0\d)\d+(?:\.\d+)?(?:[eE][+-]?\d+)?"
 _BARE_SCALAR = f"{_NUMBER}|true|false|null"
 
 # How deeply a payload may nest and still be read by the first tier.
@@ -190,7 +190,7 @@ def skeleton(text: Column) -> Column:
 
     An emitter has few skeletons, so grouping by them leaves little to parse.
     """
-    kept = rf'(?:[^"\d-]|"{_CHARACTERS}"\s*:)*+'
+    kept = rf'(?:[^"\d-]+|"{_CHARACTERS}"\s*:)*+'
     blanked = rf'("){_CHARACTERS}"|{_NUMBER}(?![-+.eE\d])'
     return F.regexp_replace(text, rf"\G({kept})(?:{blanked})", r"$1$2\0$2")
 
@@ -243,7 +243,6 @@ def explode_numbers(rows: DataFrame, source: str = "msg") -> DataFrame:
 
     outer = rows.select("*", members(F.try_parse_json(source), "_key", "_outer"))
     inner = outer.select("*", members(F.col("_outer"), "_inner_key", "_inner"))
-    value = F.coalesce("_inner", "_outer").try_cast("string").try_cast("double")
+    leaves = inner.withColumn("_leaf", once(F.coalesce("_inner", "_outer").try_cast("string")))
     field = F.concat_ws(".", "_key", "_inner_key").alias("field")
-    leaves = inner.select(*rows.columns, field, once(value).alias("value"))
-    return leaves.where(F.abs("value") < float("inf"))
+    return leaves.select(*rows.columns, field, once(number("_leaf")).alias("value")).where(F.isnotnull("value"))

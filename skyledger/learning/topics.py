@@ -25,8 +25,8 @@ REGULARIZATION = 0.1
 LABEL_TERMS = 4
 
 
-def _word_array(words: list[str]) -> Column:
-    return F.split(F.lit(" ".join(words)), " ")
+def _among(words: list[str]) -> Column:
+    return F.filter("terms", lambda term: term.isin(words))
 
 
 def with_terms(rows: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ class TopicModel:
 
     def tag(self, documents: DataFrame) -> DataFrame:
         """Add ``topic_id``, ``topic_label`` and ``topic_share``, the theme's part of the row's known terms."""
-        hits = F.array(*(F.size(F.array_intersect(_word_array(theme), "terms")) for theme in self.themes))
+        hits = F.array(*(F.size(_among(theme)) for theme in self.themes))
         labels = F.lit([", ".join(theme[:LABEL_TERMS]) for theme in self.themes]).cast("array<string>")
         most = F.nullif(F.array_max("_hits"), F.lit(0))
         topic = (F.array_position("_hits", most) - 1).cast("int")

@@ -2,11 +2,13 @@
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import Moment
 from skyledger.functions.months import month_of
+from skyledger.runtime import concurrently
 from skyledger.tables.monthly import MONTH, MonthlyTable
 
 TARGET_FILE_BYTES = 128 * 2**20
@@ -31,10 +33,10 @@ def compact(table: MonthlyTable, as_of: Moment, target_bytes: int = TARGET_FILE_
     Months that are compact already are left alone, and so is the change feed. If the job is stopped at
     any point, running it again finishes the work without losing or doubling a row.
     """
-    table.finish_rewrite()
+    table.finish_rewrites()
     usage = file_usage(table)
     needed = {month: math.ceil(used.n_bytes / target_bytes) for month, used in usage.items()}
     closed = [month for month in table.months() if month in usage and month < month_of(as_of)]
-    if scattered := {month: needed[month] for month in closed if usage[month].n_files > needed[month]}:
-        table.rewrite(scattered)
+    scattered = [month for month in closed if usage[month].n_files > needed[month]]
+    concurrently(table.spark, [partial(table.rewrite, month, needed[month]) for month in scattered])
     return usage

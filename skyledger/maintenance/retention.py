@@ -35,7 +35,7 @@ def plan_retention(months: Iterable[str], as_of: Moment, sweep: bool = False) ->
 def roll_retention(table: MonthlyTable, as_of: Moment, sweep: bool = False, dry_run: bool = False) -> dict[str, str]:
     """Carry out ``plan_retention`` on a table and return the actions. No row is read or rewritten."""
     if not dry_run:
-        table.finish_rewrite()
+        table.finish_rewrites()
     actions = plan_retention(table.months(), as_of, sweep)
     if not dry_run:
         table.drop(month for month, action in actions.items() if action == DROPPED)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import TICK, shifted
 from skyledger.operators.filters import dated
-from skyledger.operators.joins import lookup, narrow_to
-from skyledger.operators.multiset import COPIES, count_copies, repeat_rows
+from skyledger.operators.joins import lookup
+from skyledger.operators.multiset import COPIES, count_copies, repeat_in_place, repeat_rows
 from skyledger.operators.timeline import running_sum
 from skyledger.runtime import checkpoint
 
@@ -46,15 +46,14 @@ def within_periods(
 def between_markers(events: DataFrame, markers: DataFrame) -> DataFrame:
     """``within_periods`` for closed periods that run from each marker to the next, with no window at all.
 
-    Such periods cover every instant strictly between the first and the last marker once. On top of
-    that, each marker adds one at its own instant, less one if no period leads to or from that instant.
-    Only the events at marked instants need a join.
+    Such periods cover every instant from the first marker to the last once, and each marker adds one
+    at its own instant, except the very first and the very last. Markers are events too, so an instant
+    that needs many copies has as many rows, which spreads the copying over tasks by itself.
     """
     instants = checkpoint(count_copies(dated(markers).select("ts")))
     ends = instants.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first()
-    if ends[0] == ends[1]:
-        instants = instants.withColumn(COPIES, F.col(COPIES) - 1)
     first, last = (F.timestamp_micros(F.lit(end).cast("long")) for end in ends)
-    inside = events.where((F.col("ts") > first) & (F.col("ts") < last))
-    on_markers = lookup(narrow_to(events, instants, ["ts"]), instants, ["ts"], "inner")
-    return inside.unionByName(repeat_rows(on_markers))
+    ts = F.col("ts")
+    copies = 1 + F.zeroifnull(COPIES) - (ts == first).cast("int") - (ts == last).cast("int")
+    covered = lookup(events.where(ts.between(first, last)), instants, ["ts"])
+    return repeat_in_place(covered.withColumn(COPIES, copies))

@@ -15,7 +15,8 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
 
 
-def _expand(counted: DataFrame) -> DataFrame:
+def repeat_in_place(counted: DataFrame) -> DataFrame:
+    """Each row ``n_copies`` times, in the task that holds it."""
     copy = F.explode(F.array_repeat(F.lit(True), F.col(COPIES).cast("int")))
     return counted.withColumn("_copy", copy).drop(COPIES, "_copy")
 
@@ -31,7 +32,7 @@ def repeat_rows(counted: DataFrame) -> DataFrame:
     chunks = counted.where(copies > COPIES_IN_PLACE).withColumn("_offset", offsets)
     scattered = chunks.repartition(shuffle_partitions(counted.sparkSession), *chunks.columns)
     sized = scattered.withColumn(COPIES, F.least(copies - F.col("_offset"), F.lit(COPIES_PER_CHUNK)))
-    return _expand(counted.where(copies <= COPIES_IN_PLACE).unionByName(sized.drop("_offset")))
+    return repeat_in_place(counted.where(copies <= COPIES_IN_PLACE).unionByName(sized.drop("_offset")))
 
 
 def shortfall(wanted: DataFrame, held: DataFrame) -> DataFrame:

@@ -34,15 +34,12 @@ def chronological(events: DataFrame) -> DataFrame:
     return _with_origin(events).orderBy(F.asc_nulls_last("ts"), "_origin").drop("_origin")
 
 
-def split_by_range(rows: DataFrame, keys: Sequence[str], parts: int | None = None) -> DataFrame:
-    """Give each task a range of the keys. Two ranges share a key only where it is on their border."""
-    count = [] if parts is None else [parts]
-    return _with_origin(rows).repartitionByRange(*count, *keys, "_origin").drop("_origin")
-
-
-def cluster_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def cluster_by(rows: DataFrame, keys: Sequence[str], files: int | None = None) -> DataFrame:
     """Arrange rows so that each written file covers a range of the keys of its own, in order.
 
-    Parquet's statistics then let a filter on the leading keys skip files, as an index would.
+    Parquet's statistics then let a filter on the leading keys skip files, as an index would. Two files
+    share a key only where it lies on their border.
     """
-    return split_by_range(rows, keys).sortWithinPartitions(*keys)
+    count = [] if files is None else [files]
+    ranges = _with_origin(rows).repartitionByRange(*count, *keys, "_origin")
+    return ranges.drop("_origin").sortWithinPartitions(*keys)

@@ -68,7 +68,7 @@ def backfill_live_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     curated = campaign.curated_telemetry(Archive(spark, data_dir))
     table = MonthlyTable(Warehouse.for_run(spark), TELEMETRY.name, TELEMETRY.schema)
     table.append(filter_allowlist(filter_since(curated, campaign.LIVE_SINCE), LIVE_ALLOWLIST), "live")
-    merging.merge_backfill(table, curated, "backfill")
+    merging.merge_backfill(table, curated, *campaign.BACKFILL_RANGE, "backfill")
     return table.stored().groupBy(MONTH, "device").agg(
         F.count_if(F.col(LOAD_ID) == "live").alias("n_before"),
         F.count_if(F.col(LOAD_ID) == "backfill").alias("n_added"),

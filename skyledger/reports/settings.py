@@ -18,16 +18,12 @@ from skyledger.instrument import (
     Setting,
 )
 from skyledger.operators.filters import filter_allowlist
-from skyledger.operators.timeline import (
-    CELL,
-    as_of_join,
-    carry_forward,
-    greatest_per_instant,
-    with_next,
-    with_previous,
-)
+from skyledger.operators.joins import lookup
+from skyledger.operators.snapshots import snapshots_at
+from skyledger.operators.timeline import CELL, carry_forward, greatest_per_instant, with_next, with_previous
 from skyledger.operators.widening import setting_reports, setting_rows
 from skyledger.reports.events import OBSERVATION, OBSERVING, observation_starts, status_reports
+from skyledger.runtime import checkpoint
 
 CAMERA_SCHEMA = (
     "ts timestamp, device string, exptime double, em_gain double, adc_speed double, "
@@ -54,8 +50,9 @@ def filled_state(telemetry: DataFrame, settings: Sequence[Setting] = SETTINGS) -
 
 def setup_at_start(heartbeats: DataFrame, telemetry: DataFrame, settings: Sequence[Setting] = SETTINGS) -> DataFrame:
     """The value of every setting at the moment each observation first began."""
-    setups = as_of_join(observation_starts(heartbeats), setting_rows(telemetry, settings))
-    return setups.select(*OBSERVATION, F.col("ts").alias("started_at"), *(setting.name for setting in settings))
+    starts, names = checkpoint(observation_starts(heartbeats)), [setting.name for setting in settings]
+    setups = lookup(starts, snapshots_at(starts, setting_reports(telemetry, settings), names), ["ts"])
+    return setups.select(*OBSERVATION, F.col("ts").alias("started_at"), *names)
 
 
 def dwell_times(telemetry: DataFrame, settings: Sequence[Setting] = CONTROLS) -> DataFrame:

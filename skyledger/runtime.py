@@ -1,9 +1,11 @@
 """The Spark session, the cluster's shared folder, and running independent jobs side by side."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -15,8 +17,11 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_JOBS = 8
 
+_setting_lock = threading.Lock()
+
 
 def build_session(name: str = "skyledger") -> SparkSession:
     """A session for the command line. The master and all sizing come from ``spark-submit``."""
@@ -57,7 +62,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the cluster is sized for."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
+
+
+@contextmanager
+def shuffle_partitions_of(spark: SparkSession, count: int) -> Iterator[None]:
+    """A stream started in this block keeps ``count`` partitions. The session gets its own number back."""
+    with _setting_lock:
+        usual = shuffle_partitions(spark)
+        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS_SETTING, usual)
 
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

@@ -11,17 +11,24 @@ from skyledger.instrument import SETTING_NAMES
 from skyledger.operators.widening import setting_reports, setting_rows
 from skyledger.reports.events import OBSERVATION, comment_rows, observation_starts, readings
 from skyledger.reports.logs import COMMENT, LOG_COLUMNS, comment_entries, stack
+from skyledger.runtime import shuffle_partitions_of
 from skyledger.streaming.deliveries import Delivery, Trigger, for_each_delivery
 from skyledger.tables.monthly import MonthlyTable
 from skyledger.tables.versioned import VersionedTable
 from skyledger.tables.warehouse import Warehouse
 
 
+# Tasks condense their rows before the shuffle and these aggregations have few keys, so a few state
+# stores are enough on any cluster. Each further one would write files of its own for every delivery.
+STATE_PARTITIONS = 4
+
+
 def _keep_current(aggregation: DataFrame, table: VersionedTable, trigger: Trigger) -> StreamingQuery:
     def upsert(delivery: Delivery) -> None:
-        table.upsert(delivery.rows.hint("rebalance"), delivery.number)
+        table.upsert(delivery.rows, delivery.number)
 
-    return for_each_delivery(aggregation, table, upsert, trigger, mode="update")
+    with shuffle_partitions_of(aggregation.sparkSession, STATE_PARTITIONS):
+        return for_each_delivery(aggregation, table, upsert, trigger, mode="update")
 
 
 class InstrumentState(VersionedTable):

@@ -1,7 +1,6 @@
 """Event tables with one partition per UTC month."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import Moment, instant, month_key
 from skyledger.functions.months import month_of
 from skyledger.operators.footprint import Footprint
-from skyledger.operators.ordering import cluster_by, split_by_range
+from skyledger.operators.ordering import cluster_by
 from skyledger.tables.base import LOAD_ID, AppendTable
 from skyledger.tables.warehouse import Warehouse
 
@@ -61,37 +60,39 @@ class MonthlyTable(AppendTable):
         if clauses := " ".join(map(self._partition_clause, months)):
             self._alter(f"ADD IF NOT EXISTS {clauses}")
 
-    def reset(self, months: Iterable[str]) -> None:
+    def reset(self, months: Sequence[str]) -> None:
         """Leave the table with exactly these months, all empty."""
-        self.drop(self.partitions())
+        self.drop(name for name in self.partitions() if name not in months)
+        self.clear()
         self.provision(months)
 
     def replace_months(self, rows: DataFrame, load_id: str) -> None:
         """Replace the months that ``rows`` fall in. Other months are not touched."""
         self._insert(self._laid_out(rows.withColumn(LOAD_ID, F.lit(load_id))), replace_partitions=True)
 
-    def rewrite(self, files: Mapping[str, int]) -> None:
-        """Rewrite each of some months, in order, into at most the given number of files.
+    def rewrite(self, month: str, files: int) -> None:
+        """Rewrite a month, in order, into at most that many files. Different months may go at the same time.
 
-        The rows go to stand-in partitions, which the catalog lists only once they are complete. Each
-        month is dropped after that, so a whole copy of it exists at every moment.
+        The rows go to a stand-in partition, which the catalog lists only once it is complete. The month
+        is dropped after that, so a whole copy of it exists at every moment.
         """
-        stored, order = self.stored(), self.clustered_by or [self.time]
-        months = [split_by_range(stored.where(F.col(MONTH) == month), order, files[month]) for month in files]
-        stand_ins = reduce(DataFrame.unionByName, months).withColumn(MONTH, F.concat(MONTH, F.lit(_STAND_IN)))
-        self._insert(stand_ins.sortWithinPartitions(MONTH, *order), replace_partitions=True)
-        self.drop(files)
-        self.finish_rewrite()
-
-    def finish_rewrite(self) -> None:
-        """Give each stand-in its month's name, or discard it if the month was never dropped."""
+        rows = self.stored().where(F.col(MONTH) == month).withColumn(MONTH, F.concat(MONTH, F.lit(_STAND_IN)))
+        order = [MONTH, *(self.clustered_by or [self.time])]
+        self._insert(cluster_by(rows, order, files), replace_partitions=True)
+        self.drop([month])
+        self._promote_stand_in(month)
+
+    def finish_rewrites(self) -> None:
+        """After a crash, give each stand-in its month's name, or discard it if the month is still there."""
         partitions = self.partitions()
-        for stand_in in (name for name in partitions if name.endswith(_STAND_IN)):
-            month = stand_in.removesuffix(_STAND_IN)
+        for month in (name.removesuffix(_STAND_IN) for name in partitions if name.endswith(_STAND_IN)):
             if month in partitions:
-                self.drop([stand_in])
+                self.drop([month + _STAND_IN])
             else:
-                self._alter(f"{self._partition_clause(stand_in)} RENAME TO {self._partition_clause(month)}")
+                self._promote_stand_in(month)
+
+    def _promote_stand_in(self, month: str) -> None:
+        self._alter(f"{self._partition_clause(month + _STAND_IN)} RENAME TO {self._partition_clause(month)}")
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         rows = rows.withColumn(MONTH, F.coalesce(month_key(self.time), F.lit(UNDATED)))

@@ -120,8 +120,9 @@ def test_resent_events_are_neither_doubled_nor_lost(spark, warehouse):
     for load_id in ("merge", "merge again"):
         merging.merge_resent(table, deliveries, load_id)
         assert_same_rows(contents(table), [known, repeated, undated] * 2)
-    merging.merge_backfill(table, frame(spark, [known, repeated, repeated, repeated], "telem"), "backfill")
-    assert_same_rows(merging.copies_gained(table, "backfill"), [(*repeated, 2, 3)])
+    for _ in range(2):
+        merging.merge_backfill(table, frame(spark, [known, *[repeated] * 3], "telem"), at(), at(2), "backfill")
+        assert_same_rows(merging.copies_gained(table, "backfill"), [(*repeated, 2, 3)])
 
 
 def test_the_merged_log_keeps_stored_rows_and_sets_conflicts_aside(spark, warehouse):

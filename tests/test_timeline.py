@@ -6,7 +6,7 @@ from itertools import accumulate, groupby
 
 import pytest
 
-from skyledger.operators import timeline
+from skyledger.operators import snapshots, timeline
 from skyledger.operators.intervals import between_markers, within_periods
 from tests.odd_tables import ANCHORS
 from tests.support import assert_same_rows, at, frame
@@ -82,6 +82,23 @@ def test_as_of_join_takes_the_greatest_of_the_latest_reports(spark, chance, inst
     assert_same_rows(joined, [(ts, number, in_force(ts)) for ts, number in events])
 
 
+@pytest.mark.parametrize("listed", [1000, 5])
+def test_snapshots_are_the_same_for_few_and_many_instants(spark, chance, instants, monkeypatch, listed):
+    monkeypatch.setattr(snapshots, "MAX_LISTED_INSTANTS", listed)
+    reports = [(chance.choice("ab"), ts, chance.choice("xyz")) for ts in chance.choices(instants[20:], k=300)]
+    asked = chance.choices(instants[:-20], k=80)
+
+    def in_force(name, moment):
+        return max(((ts, value) for setting, ts, value in reports if setting == name and ts <= moment), default=[None])[-1]
+
+    found = snapshots.snapshots_at(
+        frame(spark, list(zip([None, *asked])), "ts timestamp"),
+        frame(spark, reports, "setting string, ts timestamp, setting_value string"),
+        ["a", "b", "c"],
+    )
+    assert_same_rows(found, [(ts, in_force("a", ts), in_force("b", ts), None) for ts in set(asked)])
+
+
 def test_trailing_sums_include_their_start_and_survive_a_huge_value(spark, chance, instants):
     width = timedelta(minutes=30)
     rows = [(ts, 1, 1e200 if n == 30 else chance.random()) for n, ts in enumerate(instants)]
