@@ -72,7 +72,7 @@ def repeated_events(telemetry: DataFrame) -> DataFrame:
 
 def key_profile(telemetry: DataFrame) -> DataFrame:
     """Per emitter, every payload key and its JSON type, with how often and when it was sent."""
-    shapes = telemetry.groupBy("device", "ec", skeleton(F.col("msg")).alias("shape")).agg(
+    shapes = telemetry.groupBy("device", "ec", skeleton().alias("shape")).agg(
         F.count("*").alias("n_rows"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
     return (

@@ -138,8 +138,8 @@ def load_batches_atomically(
     concurrently(
         deliveries.sparkSession,
         [
-            lambda: curated.table.append_loads(accepted, resume=True),
-            lambda: curated.rejects.append_loads(bad_rows, resume=True),
+            lambda: curated.table.append_loads(accepted),
+            lambda: curated.rejects.append_loads(bad_rows),
         ],
     )
     stored = curated.table.stored().groupBy(LOAD_ID).agg(F.count("*").alias("n_stored"))

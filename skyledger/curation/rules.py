@@ -40,7 +40,7 @@ def faults(rules: TableRules) -> dict[str, Column]:
         "no_ts": F.isnull("ts"),
         "long_device": holds(F.length("device") > rules.max_device_length),
         "long_ec": holds(F.length("ec") > rules.max_ec_length),
-        "bad_json": is_invalid_json(F.col("msg")),
+        "bad_json": is_invalid_json(),
     }
 
 
@@ -63,5 +63,5 @@ def one_per_instant(events: DataFrame) -> DataFrame:
 
 def storable(events: DataFrame, rules: TableRules, months: Iterable[str]) -> DataFrame:
     """The rows that an empty table with these months would store."""
-    valid = fitting(events, rules, months).where(~is_invalid_json(F.col("msg")))
+    valid = fitting(events, rules, months).where(~is_invalid_json())
     return one_per_instant(valid) if rules.keyed else valid

@@ -3,13 +3,12 @@
 Spark's JSON functions accept trailing garbage and respell numbers: an exposure of ``0.00001`` comes
 back as ``1.0E-5``. The expressions here do neither, and they run in the JVM in two tiers:
 
-* A payload laid out the way serializers write it is checked and read by one regular expression.
-* Any other goes through ``from_json``, after its scalars have been wrapped to protect their text.
+* A payload of the usual layout is checked and read by one regular expression from ``json_patterns``.
+* Any other goes through Spark's parser, by way of ``json_exact``.
 
-Both tiers give the same fields. The first is several times faster and takes nearly all rows.
+Both tiers give the same fields. The first is faster and takes nearly all rows.
 """
 
-import re
 from collections.abc import Collection, Mapping, Sequence
 from functools import cache
 from itertools import pairwise
@@ -17,111 +16,25 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.json_exact import fields_at, parses, typed_keys
+from skyledger.functions.json_patterns import CHARACTERS, NUMBER, UNESCAPED_SCALAR, any_value, object_with
 from skyledger.functions.logic import column, once
-from skyledger.functions.text import json_string
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-_UNESCAPED = r'[^"\\\x00-\x1f]*'
-_CHARACTERS = rf'{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u\p{{XDigit}}{{4}}){_UNESCAPED})*+'
-_NUMBER = r"-?(?!0\d)\d+(?:\.\d+)?(?:[eE][+-]?\d+)?"
-_BARE_SCALAR = f"{_NUMBER}|true|false|null"
-
-# How deeply a payload may nest and still be read by the first tier.
-_DEPTH = 2
 # Valid JSON holds no raw control character, so this one can separate captured values.
 _SEPARATOR = "\x1f"
-# Put in front of every key and string, to tell them from numbers once those are quoted too.
-_STRING_TAG = "s"
-
-
-def _object_pattern(member: str) -> str:
-    return rf'\{{(?:"(?:{member})(?:, *(?=")|(?=\}})))*+\}}'
-
-
-def _value_pattern(depth: int) -> str:
-    """Matches valid JSON nested at most ``depth`` deep, with spaces only after colons and commas."""
-    scalar = f'"{_CHARACTERS}"|{_BARE_SCALAR}'
-    if depth == 0:
-        return f"(?:{scalar})"
-    inner = _value_pattern(depth - 1)
-    an_object = _object_pattern(f'{_UNESCAPED}": *{inner}')
-    return rf"(?:{scalar}|{an_object}|\[(?:{inner}(?:, *+(?!\])|(?=\])))*+\])"
-
-
-def _parses(text: Column) -> Column:
-    """Strict validity. Whatever trails the first value breaks one of the two wrappings."""
-
-    def is_one_element(opening: str, closing: str) -> Column:
-        wrapped = F.concat(F.lit(opening), text, F.lit(closing))
-        return F.array_size(F.from_json(wrapped, "array<string>", _STRICT)).eqNullSafe(1)
-
-    return is_one_element("[", "]") & is_one_element('[{"":', "}]")
-
-
-def is_invalid_json(text: Column) -> Column:
-    """Whether ``text`` is present but not one complete, strict JSON value. Never null."""
-    return ~(text.isNull() | text.rlike(rf"\A{_value_pattern(_DEPTH)}\z") | _parses(text))
-
-
-def _wrap_scalars(text: Column) -> Column:
-    """Valid JSON with its keys and strings tagged and its numbers quoted."""
-    tagged = F.regexp_replace(text, f'"({_CHARACTERS})"', f'"{_STRING_TAG}$1"')
-    return F.regexp_replace(tagged, f'"({_CHARACTERS})"|({_NUMBER})', '"$1$2"')
-
-
-def _unwrap_scalars(wrapped: Column) -> Column:
-    return F.regexp_replace(wrapped, f'"({_NUMBER})"|("){_STRING_TAG}({_CHARACTERS}")', "$1$2$3")
-
-
-def _members(wrapped: Column) -> Column:
-    """The ``(key, value)`` entries of a wrapped object, the last one first. Other values have none."""
-    entries = F.reverse(F.map_entries(F.from_json(wrapped, "map<string,string>")))
-    return F.when(wrapped.rlike(r"\A\s*\{"), entries).otherwise(F.array())
 
 
-def _parse(text: Column, paths: Sequence[str], as_json: Collection[str]) -> Column:
-    """An array of the fields at ``paths``, for a valid payload of any layout."""
-
-    def descend(wrapped: Column, key: Column) -> Column:
-        tagged = F.concat(F.lit(_STRING_TAG), key)
-        return F.get(F.filter(_members(wrapped), lambda member: member["key"] == tagged), 0)["value"]
-
-    def field(path: Column) -> Column:
-        def unwrap(wrapped: Column) -> Column:
-            string = F.substr(wrapped, F.lit(2))
-            if as_json:
-                string = F.when(path.isin(*as_json), json_string(string)).otherwise(string)
-            return F.when(wrapped.startswith(_STRING_TAG), string).otherwise(_unwrap_scalars(wrapped))
-
-        return F.aggregate(F.split(path, r"\."), _wrap_scalars(text), descend, unwrap)
-
-    return F.transform(F.lit(list(paths)), field)
-
-
-def _capturing_pattern(wanted: Mapping[str, str], depth: int) -> str:
-    """Matches an object whose value at each wanted path, where present, fits the path's pattern.
-
-    A group keeps its last capture, so the last of repeated keys counts. A repeated parent could leave
-    a stale capture behind, and is therefore not matched.
-    """
-    members = {}
-    for path, pattern in wanted.items():
-        key, nested, _ = path.partition(".")
-        name = re.escape(key)
-        if nested:
-            inside = {p.partition(".")[2]: wanted[p] for p in wanted if p.startswith(f"{key}.")}
-            pattern = f'(?!.*"{name}"){_capturing_pattern(inside, max(depth - 1, 1))}'
-        members[name] = f'{name}": *{pattern}'
-    others = f'(?!(?:{"|".join(members)})"){_UNESCAPED}": *{_value_pattern(depth - 1)}'
-    return _object_pattern("|".join([*members.values(), others]))
+@cache
+def is_invalid_json(source: str = "msg") -> Column:
+    """Whether the column is present but not one complete, strict JSON value. Never null."""
+    text = F.col(source)
+    return ~(text.isNull() | text.rlike(rf"\A{any_value()}\z") | parses(text))
 
 
 def _capture(text: Column, paths: Sequence[str], as_json: Collection[str]) -> Column:
     """The values at ``paths`` as written, each followed by the separator, and ``}`` if all was matched."""
-    plain_scalar = f'"{_UNESCAPED}"|{_BARE_SCALAR}'
-    wanted = {path: f"({_value_pattern(_DEPTH) if path in as_json else plain_scalar})" for path in paths}
-    pattern = rf"(?s)\A(?:{_capturing_pattern(wanted, _DEPTH)}\z(?<=(.))|.*)"
+    wanted = {path: f"({any_value() if path in as_json else UNESCAPED_SCALAR})" for path in paths}
+    pattern = rf"(?s)\A(?:{object_with(wanted)}\z(?<=(.))|.*)"
     return F.regexp_replace(text, pattern, _SEPARATOR.join(f"${n + 1}" for n in range(len(paths) + 1)))
 
 
@@ -133,7 +46,7 @@ def _reading_steps(paths: tuple[str, ...], as_json: frozenset[str]) -> tuple[dic
     text, matched = F.col("_text"), F.col("_captured").endswith("}")
     steps = {
         "_captured": _capture(text, paths, as_json),
-        "_parsed": F.when(~matched & _parses(text), _parse(text, paths, as_json)),
+        "_parsed": F.when(~matched & parses(text), fields_at(text, paths, as_json)),
         "_valid": text.isNull() | matched | F.isnotnull("_parsed"),
         "_tokens": once(F.split("_captured", _SEPARATOR)),
     }
@@ -176,7 +89,7 @@ def number(field: Column | str) -> Column:
     """The field as a double if its text is a finite JSON number, else null."""
     text = column(field)
     value = text.try_cast("double")
-    return F.when(text.rlike(rf"\A{_NUMBER}\z") & (F.abs(value) < float("inf")), value)
+    return F.when(text.rlike(rf"\A{NUMBER}\z") & (F.abs(value) < float("inf")), value)
 
 
 def small_integer(field: Column | str) -> Column:
@@ -185,51 +98,20 @@ def small_integer(field: Column | str) -> Column:
     return F.when(text.rlike(r"\A-?\d{1,9}\z"), text.try_cast("int"))
 
 
-def skeleton(text: Column) -> Column:
-    """The payload with every string value and number blanked, and its keys, types and validity kept.
+def skeleton(source: str = "msg") -> Column:
+    """The payload with every number turned into ``0`` and every string value into ``"0"``.
 
-    An emitter has few skeletons, so grouping by them leaves little to parse.
+    Keys, types and validity are kept. An emitter has few skeletons, so grouping by them leaves little to parse.
     """
-    kept = rf'(?:[^"\d-]+|"{_CHARACTERS}"\s*:)*+'
-    blanked = rf'("){_CHARACTERS}"|{_NUMBER}(?![-+.eE\d])'
-    return F.regexp_replace(text, rf"\G({kept})(?:{blanked})", r"$1$2\0$2")
-
-
-def _distinct_members(wrapped: Column) -> Column:
-    def first_of_each_key(entries: Column) -> Column:
-        return F.filter(entries, lambda entry, at: F.array_position(entries["key"], entry["key"]) == at + 1)
-
-    return F.flatten(F.transform(F.array(_members(wrapped)), first_of_each_key))
-
-
-def _json_type(wrapped: Column) -> Column:
-    return (
-        F.when(wrapped.isNull(), "null")
-        .when(wrapped.startswith(_STRING_TAG), "string")
-        .when(wrapped.startswith("{"), "object")
-        .when(wrapped.startswith("["), "array")
-        .when(wrapped.isin("true", "false"), "boolean")
-        .otherwise("number")
-    )
+    kept = rf'(?:[^"\d-]+|"{CHARACTERS}"\s*:)*+'
+    blanked = rf'("){CHARACTERS}"|{NUMBER}(?![-+.eE\d])'
+    return F.regexp_replace(source, rf"\G({kept})(?:{blanked})", r"$1$2\0$2")
 
 
 def explode_keys(rows: DataFrame, source: str = "msg") -> DataFrame:
     """One row per ``key_path`` and ``json_type`` of each valid object, two levels deep."""
-
-    def typed(prefix: Column, member: Column) -> Column:
-        path = F.concat(prefix, F.substr(member["key"], F.lit(2)))
-        return F.struct(path.alias("key_path"), _json_type(member["value"]).alias("json_type"))
-
-    def with_children(member: Column) -> Column:
-        own = typed(F.lit(""), member)
-        prefix = F.concat(own["key_path"], F.lit("."))
-        children = F.transform(_distinct_members(member["value"]), lambda child: typed(prefix, child))
-        return F.concat(F.array(own), children)
-
     text = F.col(source)
-    keys = F.flatten(F.transform(_distinct_members(F.col("_wrapped")), with_children))
-    wrapped = rows.withColumn("_wrapped", F.when(_parses(text), _wrap_scalars(text)))
-    return wrapped.select(*rows.columns, F.inline(F.array_distinct(keys)))
+    return rows.select("*", F.inline(F.when(parses(text), typed_keys(text))))
 
 
 def explode_numbers(rows: DataFrame, source: str = "msg") -> DataFrame:

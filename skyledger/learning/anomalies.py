@@ -56,9 +56,10 @@ def unusual_stretches(bins: DataFrame, baselines: DataFrame, threshold: float) -
         score = F.abs(F.col(extreme) - F.col("normal_value")) / F.col("normal_spread")
         return F.struct(score.alias("score"), F.col(extreme).alias("value"), F.col(f"{extreme}_at").alias("ts"))
 
-    scored = lookup(bins, baselines, SERIES, "inner").withColumn("peak", F.greatest(departure("lowest"), departure("highest")))
+    peak = F.greatest(departure("lowest"), departure("highest"))
+    flagged = lookup(bins, baselines, SERIES, "inner").withColumn("peak", peak).where(F.col("peak.score") > threshold)
     stretch = F.session_window("bin_start", f"{micros(2 * BIN)} microseconds")
-    stretches = scored.where(F.col("peak.score") > threshold).groupBy(*SERIES, stretch).agg(
+    stretches = flagged.groupBy(*SERIES, stretch).agg(
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
         F.sum("n_readings").alias("n_readings"),

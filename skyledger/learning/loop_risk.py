@@ -34,7 +34,8 @@ def fit(hours: DataFrame) -> LogisticRegressionModel | None:
     """
     counts = F.array(F.col("n_examples") - F.col("n_open"), F.col("n_open"))
     examples = hours.select("mean_seeing", F.posexplode(counts).alias("label", "weight")).where("weight > 0")
-    ranges = examples.groupBy("label").agg(F.min("mean_seeing").alias("low"), F.max("mean_seeing").alias("high")).collect()
+    extremes = F.min("mean_seeing").alias("low"), F.max("mean_seeing").alias("high")
+    ranges = examples.groupBy("label").agg(*extremes).collect()
     if len(ranges) < 2 or ranges[0].low >= ranges[1].high or ranges[1].low >= ranges[0].high:
         return None
     return LogisticRegression(weightCol="weight", regParam=0, tol=1e-8).fit(_with_features(examples))

@@ -37,7 +37,7 @@ def within_periods(
         F.struct(start.alias("ts"), F.lit(1).alias(COPIES)),
         F.struct((shifted(end, TICK) if closed == "both" else end).alias("ts"), F.lit(-1).alias(COPIES)),
     )
-    changes = usable.select(F.inline(steps)).unionByName(events.select("ts", F.lit(0).alias(COPIES)))
+    changes = checkpoint(usable.select(F.inline(steps))).unionByName(events.select("ts", F.lit(0).alias(COPIES)))
     depth = running_sum(dated(changes).groupBy("ts").agg(F.sum(COPIES).alias(COPIES)))
     covered = events.join(depth.select("ts", COPIES), "ts").select(*events.columns, COPIES)
     return repeat_rows(covered)

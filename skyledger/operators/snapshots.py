@@ -41,6 +41,7 @@ def snapshots_at(instants: DataFrame, reports: DataFrame, names: Sequence[str])
     changes = placed.groupBy("_next", "setting").agg(newest.alias("setting_value"))
 
     listed = small_frame(reports.sparkSession, list(enumerate(asked)), "_next double, _micros bigint")
-    grid = listed.select("_next", F.timestamp_micros("_micros").alias("ts"), F.explode(F.lit(list(names))).alias("setting"))
+    every_setting = F.explode(F.lit(list(names))).alias("setting")
+    grid = listed.select("_next", F.timestamp_micros("_micros").alias("ts"), every_setting)
     held = F.last("setting_value", ignorenulls=True).over(Window.partitionBy("setting").orderBy("_next"))
     return _pivot(grid.join(changes, ["_next", "setting"], "left").withColumn("setting_value", held), names)

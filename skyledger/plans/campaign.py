@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from skyledger.curation.loading import CuratedTable, select_telemetry, select_user_log
 from skyledger.curation.rules import TELEMETRY, USER_LOG, storable
-from skyledger.runtime import concurrently
 from skyledger.sources.archive import Archive
 from skyledger.tables.warehouse import Warehouse
 
@@ -39,21 +38,15 @@ def curated_user_log(archive: Archive) -> DataFrame:
     return storable(selected_user_log(archive), USER_LOG, USER_LOG_MONTHS)
 
 
-def backfill_telemetry(archive: Archive, warehouse: Warehouse, publish: bool = False, strict: bool = False) -> CuratedTable:
-    curated = CuratedTable(warehouse, TELEMETRY, publish)
+def backfill_telemetry(archive: Archive, warehouse: Warehouse, strict: bool = False) -> DataFrame:
+    """Rebuild the curated telemetry table, and return what it holds."""
+    curated = CuratedTable(warehouse, TELEMETRY)
     curated.rebuild(selected_telemetry(archive), TELEMETRY_MONTHS, strict)
-    return curated
+    return curated.table.read()
 
 
-def backfill_user_log(archive: Archive, warehouse: Warehouse, publish: bool = False, strict: bool = False) -> CuratedTable:
-    curated = CuratedTable(warehouse, USER_LOG, publish)
+def backfill_user_log(archive: Archive, warehouse: Warehouse, strict: bool = False) -> DataFrame:
+    """Rebuild the curated log, and return what it holds."""
+    curated = CuratedTable(warehouse, USER_LOG)
     curated.rebuild(selected_user_log(archive), USER_LOG_MONTHS, strict)
-    return curated
-
-
-def backfill_both(archive: Archive, warehouse: Warehouse, publish: bool = False) -> list[CuratedTable]:
-    """Rebuild the telemetry table and the log side by side, and return them in that order."""
-    return concurrently(
-        archive.spark,
-        [lambda: backfill_telemetry(archive, warehouse, publish), lambda: backfill_user_log(archive, warehouse, publish)],
-    )
+    return curated.table.read()

@@ -1,5 +1,6 @@
 """Batch loads and merges."""
 
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from skyledger.plans import campaign
 from skyledger.reports import logs, settings
 from skyledger.reports.events import comment_rows
 from skyledger.reports.nights import NightlyLogs
+from skyledger.runtime import concurrently
 from skyledger.sources.archive import Archive
 from skyledger.tables.base import LOAD_ID
 from skyledger.tables.monthly import MONTH, MonthlyTable
@@ -25,12 +27,12 @@ STATE_UPDATES = 3
 
 def telemetry_backfill(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Rebuild the monthly telemetry table from the allow-listed raw rows, and return what it holds."""
-    return campaign.backfill_telemetry(Archive(spark, data_dir), Warehouse.for_run(spark), strict=strict).table.read()
+    return campaign.backfill_telemetry(Archive(spark, data_dir), Warehouse.for_run(spark), strict)
 
 
 def user_log_backfill(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Rebuild the monthly operator log, one comment row per instant, and return what it holds."""
-    return campaign.backfill_user_log(Archive(spark, data_dir), Warehouse.for_run(spark), strict=strict).table.read()
+    return campaign.backfill_user_log(Archive(spark, data_dir), Warehouse.for_run(spark), strict)
 
 
 def curated_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,9 +128,8 @@ def nightly_log_export(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Curate both sources, write every night's log to a folder of its own, and summarize the nights."""
     archive = Archive(spark, data_dir)
     warehouse = Warehouse(spark, output_dir) if output_dir else Warehouse.for_run(spark)
-    telemetry, user_log = campaign.backfill_both(archive, warehouse)
+    backfills = campaign.backfill_telemetry, campaign.backfill_user_log
+    telemetry, user_log = concurrently(spark, [partial(backfill, archive, warehouse) for backfill in backfills])
     nights = NightlyLogs(warehouse)
-    nights.replace_nights(
-        logs.nightly_entries(user_log.table.read(), archive.read("active_observing"), telemetry.table.read())
-    )
+    nights.replace_nights(logs.nightly_entries(user_log, archive.read("active_observing"), telemetry))
     return nights.contents()

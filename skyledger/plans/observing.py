@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.curation.rules import TELEMETRY, fitting
 from skyledger.functions.clock import utc_text
 from skyledger.operators.filters import filter_between, routable
+from skyledger.operators.intervals import within_periods
 from skyledger.plans import campaign
 from skyledger.reports import comments, logs, nights, periods
-from skyledger.reports.events import OBSERVATION, observation_starts
+from skyledger.reports.events import OBSERVATION, markers, observation_starts
 from skyledger.reports.programs import programs
 from skyledger.sources.archive import Archive
 
@@ -34,6 +35,13 @@ def observing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.report_while_observing(telemetry, campaign.OBSERVING_MONTH, drop_invalid=True)
 
 
+def observing_report_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The instrument report for the time actually spent observing, with no row repeated on a border."""
+    telemetry = _unvalidated_telemetry(Archive(spark, data_dir))
+    observed = within_periods(telemetry, periods.periods_until_next_status(telemetry), closed="left", open_end=True)
+    return logs.instrument_report(observed, drop_invalid=True)
+
+
 def combined_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two days of the observing log in its older layout, which repeats the source rows with shifted columns."""
     archive = Archive(spark, data_dir)
@@ -48,6 +56,13 @@ def combined_log_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.observing_log(*_in_log_range(*sources))
 
 
+def combined_log_from_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observing log of the whole campaign for a site without heartbeats: markers stand in for them."""
+    archive = Archive(spark, data_dir)
+    telemetry = _unvalidated_telemetry(archive)
+    return logs.observing_log(campaign.curated_user_log(archive), markers(telemetry).select("ts", "msg"), telemetry)
+
+
 def combined_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw log row, heartbeat and telemetry row in one sparse table."""
     return logs.stacked_sources(*map(Archive(spark, data_dir).read, ("user_log", "active_observing", "telem")))

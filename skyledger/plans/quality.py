@@ -29,8 +29,8 @@ def unroutable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_log_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instants at which a delivered log batch would break the log's key."""
     archive = Archive(spark, data_dir)
-    delivered, stored = (filter_event_code(archive.read(name), COMMENT_CODE) for name in ("user_log_resend", "user_log"))
-    return audits.key_violations(delivered, stored)
+    delivered = filter_event_code(archive.read("user_log_resend"), COMMENT_CODE)
+    return audits.key_violations(delivered, stored=filter_event_code(archive.read("user_log"), COMMENT_CODE))
 
 
 def allowlist_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

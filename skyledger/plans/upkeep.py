@@ -1,6 +1,6 @@
 """Retention, compaction and table layout, and the health of the source database."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,17 +87,18 @@ def routing_under_rolling_retention(spark: SparkSession, data_dir: str) -> DataF
 def partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill every table of the partition catalog, and list each partition's rows and time span."""
     archive, warehouse = Archive(spark, data_dir), Warehouse.for_run(spark)
+    provisioned = archive.provisioned_months() or {TELEMETRY.name: []}
 
-    def fill_and_list(parent: str, months: Sequence[str]) -> DataFrame:
-        is_log = parent == USER_LOG.name
+    def fill_and_list(number: int, parent: str) -> DataFrame:
+        is_log, months = parent == USER_LOG.name, provisioned[parent]
         rows = one_per_instant(comment_rows(archive.read("user_log"))) if is_log else archive.read("telem")
-        table = MonthlyTable(warehouse, parent, USER_LOG.schema if is_log else TELEMETRY.schema)
+        table = MonthlyTable(warehouse, f"listed_{number}", USER_LOG.schema if is_log else TELEMETRY.schema)
         table.provision(months)
         table.append(routable(rows, months), "archive")
         return month_inventory(table).withColumn("parent_table", F.lit(parent))
 
-    tables = archive.provisioned_months() or {TELEMETRY.name: ()}
-    listed = reduce(DataFrame.unionByName, concurrently(spark, [partial(fill_and_list, *t) for t in tables.items()]))
+    inventories = concurrently(spark, [partial(fill_and_list, *table) for table in enumerate(provisioned)])
+    listed = reduce(DataFrame.unionByName, inventories)
     managed = F.col("partition_name").like(f"{MANAGED_PREFIX}%").alias("managed_name")
     return listed.join(archive.partitions(), ["parent_table", MONTH]).select(
         "partition_name", "parent_table", MONTH, "n_rows", "first_ts", "last_ts", managed

@@ -52,7 +52,5 @@ def loop_outages(telemetry: DataFrame, user_log: DataFrame) -> DataFrame:
     starts = stretches.select("ts", F.col("ts").alias("dropped_at"))
     placed = with_message(as_of_join(comment_rows(user_log).select("ts", "msg"), starts))
     written = placed.groupBy("dropped_at").agg(F.count("*").alias("n_comments"))
-    outages = drops.select(
-        F.col("ts").alias("dropped_at"), F.col(LOOP_STATE.name).alias("drop_state"), F.col("until").alias("recovered_at")
-    )
+    outages = drops.select("ts", LOOP_STATE.name, "until").toDF("dropped_at", "drop_state", "recovered_at")
     return outages.join(written, "dropped_at", "left").fillna({"n_comments": 0})

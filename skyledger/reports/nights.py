@@ -15,7 +15,7 @@ from skyledger.operators.quantiles import medians
 from skyledger.reports.events import OBSERVATION, OBSERVATION_FIELDS, comments, readings
 from skyledger.reports.logs import COMMENT, LOG_COLUMNS
 from skyledger.runtime import checkpoint
-from skyledger.tables.base import ManagedTable
+from skyledger.tables.base import Table
 from skyledger.tables.warehouse import Warehouse
 
 
@@ -62,7 +62,7 @@ def silences(telemetry: DataFrame, longer_than: timedelta = timedelta(minutes=15
     return timed.where(F.col("silent_us") > micros(longer_than))
 
 
-class NightlyLogs(ManagedTable):
+class NightlyLogs(Table):
     """One folder per night. Its files, taken by name, hold the night's entries in time order."""
 
     def __init__(self, warehouse: Warehouse):
@@ -71,7 +71,7 @@ class NightlyLogs(ManagedTable):
 
     def replace_nights(self, entries: DataFrame) -> None:
         """Store ``nightly_entries``. The nights they fall in are replaced, and others are not touched."""
-        self._insert(cluster_by(checkpoint(entries), ["night", "ts"]), replace_partitions=True)
+        self._replace_partitions(cluster_by(checkpoint(entries), ["night", "ts"]))
 
     def contents(self) -> DataFrame:
         """Per stored night, the number of entries of each kind and the first and last time."""

@@ -7,7 +7,7 @@ from skyledger.functions.clock import month_key
 from skyledger.operators.joins import lookup
 from skyledger.operators.sampling import sample_per_key
 from skyledger.runtime import checkpoint, shuffle_partitions
-from skyledger.tables.base import ManagedTable
+from skyledger.tables.base import Table
 from skyledger.tables.warehouse import Warehouse
 
 # 2^14 HyperLogLog registers give a standard error of 0.8% in at most 16 kB.
@@ -15,11 +15,12 @@ SKETCH_PRECISION = 14
 BUCKETS_PER_FREQUENT_PAIR = 16
 
 
-class PayloadSketches(ManagedTable):
+class PayloadSketches(Table):
     """A HyperLogLog sketch of each device's payloads per month, small enough to outlive the month."""
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse, "payload_sketches", "device string, n_rows bigint, sketch binary", "month_key string")
+        schema = "device string, n_rows bigint, sketch binary"
+        super().__init__(warehouse, "payload_sketches", schema, partition="month_key string")
 
     def replace_months(self, telemetry: DataFrame) -> None:
         """Summarize whole months of telemetry, replacing any earlier summaries of them.
@@ -34,7 +35,7 @@ class PayloadSketches(ManagedTable):
             .groupBy("device", month_key().alias("month_key"))
             .agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
         )
-        self._insert(summaries, replace_partitions=True)
+        self._replace_partitions(summaries)
 
     def estimates(self) -> DataFrame:
         """Distinct payloads per device and month, and per device under the month key ``all``."""

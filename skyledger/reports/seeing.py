@@ -90,7 +90,8 @@ def sigma_clipped(telemetry: DataFrame, sigmas: float = 3) -> DataFrame:
     """Each night's mean and deviation after removing outliers again and again until none is left.
 
     What remains of a night is always an interval of values, so its whole state is one row. Every pass
-    is one aggregation over the nights that are still shrinking, and only those rows are collected.
+    is one aggregation over the nights that are still shrinking. Only that one row per night is collected
+    and broadcast, so the readings of a busy night are never brought together.
     """
     spark = telemetry.sparkSession
     histogram = checkpoint(count_copies(readings(telemetry).select(night().alias("night"), "seeing")))
@@ -109,7 +110,7 @@ def sigma_clipped(telemetry: DataFrame, sigmas: float = 3) -> DataFrame:
 
     def measure(intervals: list[tuple]) -> list:
         bounds = small_frame(spark, intervals, "night date, low double, high double, centre double")
-        kept = histogram.join(bounds, "night").where(value.between(F.col("low"), F.col("high")))
+        kept = histogram.join(F.broadcast(bounds), "night").where(value.between(F.col("low"), F.col("high")))
         return kept.groupBy("night").agg(*moments).collect()
 
     whole = {row.night: row for row in histogram.groupBy("night").agg(*moments[:4]).collect()}

@@ -105,10 +105,10 @@ def exposure_times(telemetry: DataFrame) -> DataFrame:
     observing = carry_forward(instants).where(
         (F.col("status.observing") == OBSERVING) & (F.col("ts") < status.agg(F.max("ts")).scalar())
     )
+    is_open = {camera: F.col(shutter) == SHUTTER_OPEN for camera, shutter in shutters.items()}
     arms = [
-        F.struct(F.lit(camera).alias("camera"), F.col(wheel).alias("filter_name"), F.col(shutters[camera]).alias("shutter"))
+        F.struct(F.lit(camera).alias("camera"), F.col(wheel).alias("filter_name"), is_open[camera].alias("exposing"))
         for camera, wheel in FILTER_WHEELS.items()
     ]
     steps = observing.select("status.obsname", micros_between("ts", "until").alias("us"), F.inline(F.array(*arms)))
-    exposed = steps.where(F.col("shutter") == SHUTTER_OPEN)
-    return exposed.groupBy("obsname", "camera", "filter_name").agg(F.sum("us").alias("open_us"))
+    return steps.where("exposing").groupBy("obsname", "camera", "filter_name").agg(F.sum("us").alias("open_us"))

@@ -39,6 +39,11 @@ class Archive:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
 
+    def stream(self, table: str) -> DataFrame:
+        """The rows of the files that appear under the table's directory."""
+        reader = self.spark.readStream.schema(SCHEMAS[table])
+        return reader.parquet(f"{self.folder}/{table}.parquet", recursiveFileLookup=True)
+
     def partitions(self) -> DataFrame:
         """The partition catalog as ``partition_name``, ``parent_table`` and ``month_key``."""
         month = month_key_of_date(F.col("month_start")).alias("month_key")

@@ -28,7 +28,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     for one without a real ISO 8601 time. Only loaded lines have event columns.
     """
     line, loaded = F.col("raw_line"), F.isnotnull("ts")
-    not_an_object = ~line.rlike(r"\A\s*\{") | is_invalid_json(line)
+    not_an_object = ~line.rlike(r"\A\s*\{") | is_invalid_json("raw_line")
     outcome = F.when(loaded, LOADED).when(not_an_object, "bad_json").otherwise("bad_ts")
     events = with_event(lines.where(F.trim(line) != ""), "raw_line")
     return events.withColumns(

@@ -4,6 +4,7 @@ Their state is the stored table. A delivery reads back only the stretches of tim
 """
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +23,12 @@ from skyledger.tables.versioned import VersionedTable
 from skyledger.tables.warehouse import Warehouse
 
 
-def _dawn_of_time() -> Column:
-    return F.timestamp_micros(F.lit(-(2**62)))
+# Epoch microseconds long before any real event.
+_DAWN_OF_TIME = -(2**62)
+
+
+def _marks(rows: DataFrame, ts: Column | str, n_markers: Column | int, arrived: bool) -> DataFrame:
+    return rows.select(ts, F.lit(n_markers), F.lit(arrived)).toDF("ts", "n_markers", "arrived")
 
 
 class LivePeriods:
@@ -47,15 +52,16 @@ class LivePeriods:
         new = checkpoint(delivery.rows)
         # An outdated period may come along. Its ends are true markers, and it is never written back.
         split = self.table.read(delivery.number, Footprint.of(new).overlaps("observing_start", "observing_end"))
-
-        def instant(ts: Column, n_markers: Column | int, arrived: bool) -> Column:
-            return F.struct(ts.alias("ts"), F.lit(n_markers).alias("n_markers"), F.lit(arrived).alias("arrived"))
-
-        ends = [instant(F.col("observing_start"), F.col("n_markers"), False), instant(F.col("observing_end"), 0, False)]
-        known = split.select(F.inline(F.array(*ends))).union(new.select(F.inline(F.array(instant(F.col("ts"), 1, True)))))
+        marks = [
+            _marks(new, "ts", 1, arrived=True),
+            _marks(split, "observing_start", F.col("n_markers"), arrived=False),
+            _marks(split, "observing_end", 0, arrived=False),
+        ]
         if delivery.number == 0:
-            known = known.union(new.sparkSession.range(1).select(F.inline(F.array(instant(_dawn_of_time(), 0, True)))))
-        instants = dated(known).groupBy("ts").agg(F.sum("n_markers").alias("n_markers"), F.some("arrived").alias("arrived"))
+            marks.append(_marks(new.sparkSession.range(1), F.timestamp_micros(F.lit(_DAWN_OF_TIME)), 0, arrived=True))
+        instants = dated(reduce(DataFrame.union, marks)).groupBy("ts").agg(
+            F.sum("n_markers").alias("n_markers"), F.some("arrived").alias("arrived")
+        )
         chained = with_next(instants, {"observing_end": "ts", "end_arrived": "arrived"})
         changed = chained.where(F.col("arrived") | F.col("end_arrived"))
         self.table.upsert(changed.withColumnRenamed("ts", "observing_start"), delivery.number)
@@ -68,6 +74,8 @@ class CommentSeeing:
     Here a comment is stored at once, and corrected if a better reading turns up.
     """
 
+    _OUTCOME = ("reading_ts", "seeing", COPIES)
+
     def __init__(self, warehouse: Warehouse, max_age: timedelta = timedelta(minutes=10)):
         schema = f"ts timestamp, message string, reading_ts timestamp, seeing double, {COPIES} bigint"
         self.table = VersionedTable(warehouse, "comment_seeing", schema, ["ts", "message"])
@@ -83,26 +91,24 @@ class CommentSeeing:
 
     def _apply(self, delivery: Delivery) -> None:
         arrived = checkpoint(delivery.rows)
-        new_readings = arrived.where(F.isnotnull("seeing")).select("ts", "seeing")
-        new_comments = arrived.where(F.isnotnull("message")).select("ts", "message", F.lit(1).alias(COPIES))
-
         affected = Footprint.of(arrived).widened(later=self.max_age)
-        outcome = F.struct("reading_ts", "seeing", COPIES)
-        stored = self.table.read(delivery.number, affected.contains()).select("ts", "message", COPIES, outcome.alias("stored"))
-        in_question = (
-            stored.unionByName(new_comments, allowMissingColumns=True)
-            .groupBy("ts", "message")
-            .agg(F.sum(COPIES).alias(COPIES), F.max("stored").alias("stored"))
-        )
-        # The latest reading is the same however often it is seen, so readings may be stored twice.
-        in_reach = self.readings.stored_within(affected.widened(earlier=self.max_age)).select("ts", "seeing")
-        matched = as_of_join(in_question, in_reach.union(new_readings).withColumn("reading_ts", F.col("ts")))
-        fresh = micros_between("reading_ts", "ts") <= micros(self.max_age)
-        current = matched.withColumns({name: F.when(fresh, F.col(name)) for name in ("reading_ts", "seeing")})
-        concurrently(
+        # The latest reading is the same however often it is stored, so a repeated delivery needs no check.
+        _, in_question = concurrently(
             arrived.sparkSession,
             [
-                lambda: self.readings.append(new_readings, delivery.load_id),
-                lambda: self.table.upsert(current.where(~outcome.eqNullSafe(F.col("stored"))), delivery.number),
+                lambda: self.readings.append(arrived.where(F.isnotnull("seeing")), delivery.load_id),
+                lambda: checkpoint(self._comments_within(affected, arrived, delivery.number)),
             ],
         )
+        in_reach = self.readings.stored_within(affected.widened(earlier=self.max_age))
+        matched = as_of_join(in_question, in_reach.select("ts", F.col("ts").alias("reading_ts"), "seeing"))
+        fresh = micros_between("reading_ts", "ts") <= micros(self.max_age)
+        current = matched.withColumns({name: F.when(fresh, F.col(name)) for name in ("reading_ts", "seeing")})
+        self.table.upsert(current.where(~F.struct(*self._OUTCOME).eqNullSafe(F.col("stored"))), delivery.number)
+
+    def _comments_within(self, affected: Footprint, arrived: DataFrame, version: int) -> DataFrame:
+        """New and stored comments with their number of copies, and in ``stored`` what the table says so far."""
+        new = arrived.where(F.isnotnull("message")).select("ts", "message", F.lit(1).alias(COPIES))
+        stored = self.table.read(version, affected.contains()).withColumn("stored", F.struct(*self._OUTCOME))
+        both = stored.unionByName(new, allowMissingColumns=True)
+        return both.groupBy("ts", "message").agg(F.sum(COPIES).alias(COPIES), F.max("stored").alias("stored"))

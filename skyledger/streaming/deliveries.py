@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.tables.base import ManagedTable
+from skyledger.tables.base import Table
 
 # The arguments of ``DataStreamWriter.trigger``. Without any, a delivery is handled as soon as it is there.
 Trigger = Mapping[str, bool | str] | None
@@ -24,7 +24,7 @@ class Delivery:
 
 def for_each_delivery(
     stream: DataFrame,
-    target: ManagedTable,
+    target: Table,
     handle: Callable[[Delivery], None],
     trigger: Trigger = None,
     mode: str = "append",

@@ -22,7 +22,8 @@ class RelayIntake:
 
     def __init__(self, warehouse: Warehouse):
         self.table = MonthlyTable(warehouse, "relayed_telemetry", archive.TELEMETRY)
-        self.quarantine = AppendTable(warehouse, "relay_quarantine", "file_name string, raw_line string, outcome string")
+        schema = "file_name string, raw_line string, outcome string"
+        self.quarantine = AppendTable(warehouse, "relay_quarantine", schema)
 
     def start(self, folder: str, trigger: Trigger = None) -> StreamingQuery:
         return for_each_delivery(parse_lines(stream_lines(self.table.spark, folder)), self.table, self._load, trigger)

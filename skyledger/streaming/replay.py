@@ -39,7 +39,7 @@ class Replay:
         self.deliveries = deliveries
         self._folder = new_run_folder(self.spark)
         self._format = file_format
-        self._schemas = {name: table.drop(DELIVERY).schema for name, table in tables.items()}
+        self._names = list(tables)
         self._path = self.spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(self._folder).getFileSystem(self.spark._jsc.hadoopConfiguration())
         concurrently(self.spark, [partial(self._stage, name, table) for name, table in tables.items()])
@@ -49,11 +49,10 @@ class Replay:
         return cls({name: in_order_of_arrival(archive.read(name)) for name in names})
 
     def inbox(self, name: str) -> str:
-        return f"{self._folder}/delivered/{name}"
+        return f"{self._folder}/delivered/{name}.{self._format}"
 
     def stream(self, name: str) -> DataFrame:
-        reader = self.spark.readStream.format(self._format).schema(self._schemas[name])
-        return reader.load(self.inbox(name), recursiveFileLookup=True)
+        return Archive(self.spark, f"{self._folder}/delivered").stream(name)
 
     def play(self, start: Start) -> None:
         """Make all deliveries. The job is stopped after the first, and resumes from its checkpoint."""
@@ -77,7 +76,7 @@ class Replay:
         self._files.mkdirs(self._path(self.inbox(name)))
 
     def _deliver(self, number: int) -> None:
-        for name in self._schemas:
+        for name in self._names:
             pending = self._path(f"{self._folder}/pending/{name}/{DELIVERY}={number}")
             delivered = self._path(f"{self.inbox(name)}/{number}")
             if self._files.exists(pending) and not self._files.rename(pending, delivered):

@@ -1,53 +1,77 @@
-"""Managed Parquet tables, and appends that can be repeated after a crash."""
+"""Parquet tables in the catalog, and appends that can be repeated after a crash."""
 
 import re
 from collections.abc import Iterable
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import lookup
 from skyledger.operators.multiset import subtract
 from skyledger.tables.warehouse import Warehouse
 
 LOAD_ID = "load_id"
 
 
-class ManagedTable:
-    """A table that is created on first use. It may have one writer at a time."""
+class Table:
+    """A table that is created on first use. It may have one writer at a time.
+
+    A new table is a managed one, whose rows the catalog can remove. If its folder already holds files
+    that the catalog does not know, as after a restart without a metastore, they are attached as an
+    external table instead. That can be read and added to, but nothing is ever removed from it.
+    """
 
     def __init__(self, warehouse: Warehouse, name: str, schema: str, partition: str | None = None):
+        if not re.fullmatch("[a-z0-9_]+", name):
+            raise ValueError(f"{name!r} cannot name a table.")
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.name = name
-        self.identifier = f"{warehouse.database}.`{name.replace('`', '``')}`"
-        layout = f"PARTITIONED BY ({partition}) OPTIONS (partitionOverwriteMode 'dynamic')" if partition else ""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.identifier} ({schema}) USING parquet {layout}")
+        self.identifier = f"{warehouse.database}.`{name}`"
+        self.location = f"{warehouse.location}/{name}"
+        self._create(schema, partition)
         self._layout = self.spark.table(self.identifier).columns
 
-    @property
-    def location(self) -> str:
-        return f"{self.warehouse.location}/{self.name.lower()}"
-
     def stored(self) -> DataFrame:
         """All rows, bookkeeping columns included."""
         # Streams write through sessions of their own, which leaves this session's file listing stale.
         self.spark.catalog.refreshTable(self.identifier)
         return self.spark.table(self.identifier)
 
-    def clear(self) -> None:
-        """Remove all rows. Partitions stay."""
-        self.spark.sql(f"TRUNCATE TABLE {self.identifier}")
-
     def partitions(self) -> list[str]:
         """The partition values that the catalog lists, as text."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
         return sorted(row.partition.partition("=")[2] for row in listed)
 
+    def clear(self) -> None:
+        """Remove all rows. Partitions stay."""
+        self._require_managed()
+        self.spark.sql(f"TRUNCATE TABLE {self.identifier}")
+
     def drop(self, partitions: Iterable[str]) -> None:
         """Remove partitions together with their rows."""
         if clauses := ", ".join(map(self._partition_clause, partitions)):
+            self._require_managed()
             self._alter(f"DROP IF EXISTS {clauses}")
 
+    def _create(self, schema: str, partition: str | None) -> None:
+        statement = f"CREATE TABLE IF NOT EXISTS {self.identifier} ({schema}) USING parquet"
+        if partition:
+            statement += f" PARTITIONED BY ({partition}) OPTIONS (partitionOverwriteMode 'dynamic')"
+        try:
+            self.spark.sql(statement)
+        except SparkRuntimeException as error:
+            if error.getCondition() != "LOCATION_ALREADY_EXISTS":
+                raise
+            self.spark.sql(statement + " LOCATION {folder}", folder=self.location)
+            if partition:
+                self._alter("RECOVER PARTITIONS")
+
+    def _require_managed(self) -> None:
+        if self.spark.catalog.getTable(self.identifier).tableType != "MANAGED":
+            raise PermissionError(f"The catalog did not create {self.location}, so no rows are removed from it.")
+
     def _partition_clause(self, value: str) -> str:
         if not re.fullmatch(r"[\w+-]+", value):
             raise ValueError(f"{value!r} cannot name a partition.")
@@ -56,11 +80,16 @@ class ManagedTable:
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.identifier} {change}")
 
-    def _insert(self, rows: DataFrame, replace_partitions: bool = False) -> None:
-        rows.select(*self._layout).write.insertInto(self.identifier, overwrite=replace_partitions)
+    def _insert(self, rows: DataFrame, whole_partitions: bool = False) -> None:
+        """With ``whole_partitions``, each partition that the rows fall in appears at once with only them."""
+        rows.select(*self._layout).write.insertInto(self.identifier, overwrite=whole_partitions)
 
+    def _replace_partitions(self, rows: DataFrame) -> None:
+        self._require_managed()
+        self._insert(rows, whole_partitions=True)
 
-class AppendTable(ManagedTable):
+
+class AppendTable(Table):
     """A table whose rows remember the load that wrote them.
 
     Parquet has no transactions, so a crash can leave a load partly stored. Running it again with
@@ -77,19 +106,18 @@ class AppendTable(ManagedTable):
     def append(self, rows: DataFrame, load_id: str, resume: bool = False) -> None:
         tagged = rows.select(*self.columns, F.lit(load_id).alias(LOAD_ID))
         if resume:
-            tagged = self._without(tagged, self.stored().where(F.col(LOAD_ID) == load_id))
-        self._write(tagged)
+            tagged = _without(tagged, self.stored().where(F.col(LOAD_ID) == load_id))
+        self._insert(self._laid_out(tagged))
 
-    def append_loads(self, rows: DataFrame, resume: bool = False) -> None:
-        """Append many loads in one write. Each row names its load in ``load_id``."""
+    def append_loads(self, rows: DataFrame) -> None:
+        """Append or resume many loads in one write. Each row names its load in ``load_id``."""
         tagged = rows.select(*self.columns, LOAD_ID)
-        if resume:
-            tagged = self._without(tagged, self.stored().join(tagged.select(LOAD_ID).distinct(), LOAD_ID, "semi"))
-        self._write(tagged)
+        written = lookup(self.stored(), tagged.select(LOAD_ID).distinct(), [LOAD_ID], "left_semi")
+        self._insert(self._laid_out(_without(tagged, written)))
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows
 
-    @staticmethod
-    def _without(rows: DataFrame, written: DataFrame) -> DataFrame:
-        return rows if written.isEmpty() else subtract(rows, written)
 
-    def _write(self, tagged: DataFrame) -> None:
-        self._insert(tagged)
+def _without(rows: DataFrame, written: DataFrame) -> DataFrame:
+    return rows if written.isEmpty() else subtract(rows, written)

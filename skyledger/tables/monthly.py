@@ -68,7 +68,7 @@ class MonthlyTable(AppendTable):
 
     def replace_months(self, rows: DataFrame, load_id: str) -> None:
         """Replace the months that ``rows`` fall in. Other months are not touched."""
-        self._insert(self._laid_out(rows.withColumn(LOAD_ID, F.lit(load_id))), replace_partitions=True)
+        self._replace_partitions(self._laid_out(rows.withColumn(LOAD_ID, F.lit(load_id))))
 
     def rewrite(self, month: str, files: int) -> None:
         """Rewrite a month, in order, into at most that many files. Different months may go at the same time.
@@ -78,7 +78,7 @@ class MonthlyTable(AppendTable):
         """
         rows = self.stored().where(F.col(MONTH) == month).withColumn(MONTH, F.concat(MONTH, F.lit(_STAND_IN)))
         order = [MONTH, *(self.clustered_by or [self.time])]
-        self._insert(cluster_by(rows, order, files), replace_partitions=True)
+        self._replace_partitions(cluster_by(rows, order, files))
         self.drop([month])
         self._promote_stand_in(month)
 
@@ -97,6 +97,3 @@ class MonthlyTable(AppendTable):
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         rows = rows.withColumn(MONTH, F.coalesce(month_key(self.time), F.lit(UNDATED)))
         return cluster_by(rows, [MONTH, *self.clustered_by]) if self.clustered_by else rows
-
-    def _write(self, tagged: DataFrame) -> None:
-        self._insert(self._laid_out(tagged))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.ordering import first_per_key
-from skyledger.tables.base import ManagedTable
+from skyledger.tables.base import Table
 from skyledger.tables.warehouse import Warehouse
 
 LAYER = "layer"
@@ -18,11 +18,11 @@ def _layer(version: int) -> int:
     return 2 * version
 
 
-class VersionedTable(ManagedTable):
+class VersionedTable(Table):
     """Each update is a partition holding only the rows it changed, and readers take a key's newest row.
 
-    An update therefore costs what it changes, not what the table holds. One that is computed from the
-    versions before its own can be replayed after a crash: it overwrites its partition with the same rows.
+    An update therefore costs what it changes, not what the table holds. Its partition appears whole or
+    not at all, so an update that is replayed after a crash either finds itself done or starts afresh.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, schema: str, keys: Sequence[str]):
@@ -45,7 +45,11 @@ class VersionedTable(ManagedTable):
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Store at most one row per key. A row whose optional ``retracted`` is true removes its key."""
-        self._write_layer(changes, _layer(version))
+        if str(_layer(version)) not in self.partitions():
+            self._write_layer(changes, _layer(version))
+        else:
+            # A streaming aggregation saves its state only when its output is computed.
+            changes.write.format("noop").mode("append").save()
 
     def squash(self) -> None:
         """Fold old updates into one snapshot, to keep reads quick. The newest stays, as it may be replayed.
@@ -65,4 +69,4 @@ class VersionedTable(ManagedTable):
     def _write_layer(self, rows: DataFrame, layer: int) -> None:
         if RETRACTED not in rows.columns:
             rows = rows.withColumn(RETRACTED, F.lit(False))
-        self._insert(rows.withColumn(LAYER, F.lit(layer)), replace_partitions=True)
+        self._insert(rows.withColumn(LAYER, F.lit(layer)), whole_partitions=True)

@@ -1,4 +1,4 @@
-"""A folder of managed tables, known to the Spark catalog as one database."""
+"""A folder of tables, known to the Spark catalog as one database."""
 
 import hashlib
 import time
@@ -17,11 +17,7 @@ _WRITER_SETTINGS = {
 
 
 class Warehouse:
-    """The same location always gives the same database, so that a later run finds its tables again.
-
-    Tables are only ever emptied or trimmed through the catalog, and Spark refuses to create a managed
-    table over a folder that holds anything. Files that were not written as such a table are safe.
-    """
+    """The same location always gives the same database, so that a later run finds its tables again."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark

@@ -52,7 +52,9 @@ class _Maker:
         return self.pick(*ANCHORS) + timedelta(seconds=seconds, microseconds=self.pick(0, 0, 0, 1, -1, 900_000))
 
     def payload(self, **fields: str) -> str | None:
-        members = [(self.mostly(key, key, key.upper()), self.mostly(value, value, "null")) for key, value in fields.items()]
+        members = [
+            (self.mostly(key, key, key.upper()), self.mostly(value, value, "null")) for key, value in fields.items()
+        ]
         self.random.shuffle(members)
         colon, comma = self.pick((": ", ", "), (":", ","), (" :\n", " ,\t"))
         return self.mostly("{" + comma.join(f'"{key}"{colon}{value}' for key, value in members) + "}", *BROKEN)

@@ -3,8 +3,10 @@
 import itertools
 import json
 import math
+import shutil
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from skyledger.runtime import small_frame
 from skyledger.sources.archive import SCHEMAS
+from skyledger.tables.warehouse import Warehouse
 
 ORIGIN = datetime(2024, 11, 18)
 
@@ -100,6 +103,11 @@ def executed_plan(result: DataFrame) -> str:
         return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
+def without_catalog(warehouse: Warehouse, scratch: Path) -> Warehouse:
+    """A copy of the warehouse's files that the catalog has never seen, as a new process would find them."""
+    return Warehouse(warehouse.spark, str(shutil.copytree(warehouse.location.removeprefix("file:"), scratch / "copy")))
+
+
 class Crash(Exception):
     """Stands for the process dying at some point of a job."""
 

@@ -1,7 +1,6 @@
 """Loads, feeds and merges. The comments and the broken payloads are made up for the tests."""
 
 from datetime import datetime
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -63,11 +62,12 @@ def test_the_key_holds_within_and_across_loads_and_only_stored_rows_are_publishe
     curated = november(warehouse, USER_LOG, publish=True)
     kept, later = comment(at(), "a"), comment(at(1e-6), "c")
     first = [comment(at(), "b"), kept, kept, (at(), "desk", "user_log", None)]
-    for load_id, rows in [("first", first), ("first", first), ("second", [comment(at(), "A"), later]), ("third", [later])]:
+    second = [comment(at(), "A"), later]
+    for load_id, rows in [("first", first), ("first", first), ("second", second), ("third", [later])]:
         curated.load(frame(spark, rows, "user_log"), load_id)
     assert_same_rows(contents(curated.table), [kept, later])
     assert_same_rows(curated.feed.read().select("ts"), [kept[:1], later[:1]])
-    refused = [first[0], kept, first[3], comment(at(), "A"), later]
+    refused = [first[0], kept, first[3], *second]
     assert_same_rows(curated.rejects.read(), [(*row, "duplicate_key") for row in refused])
     with pytest.raises(LoadRefused):
         curated.load(frame(spark, [later], "user_log"), "fourth", strict=True)
@@ -158,7 +158,8 @@ def test_nightly_logs_are_in_time_order_and_a_rerun_replaces_them(spark, tmp_pat
 
     def entries(night):
         files = sorted((output / "nightly_log" / f"night={night}").glob("*.parquet"))
-        return [row for file in files for row in rows_of(pq.ParquetFile(file).read(["obsname", "comments_changes", "holoop_state"]))]
+        columns = ["obsname", "comments_changes", "holoop_state"]
+        return [row for file in files for row in rows_of(pq.ParquetFile(file).read(columns))]
 
     assert entries("2024-11-17") == [(None, None, "0"), (None, awkward, None), (None, None, "1"), ("A", None, None)]
     assert entries("2024-11-18") == [(None, None, "2"), ("A", None, None)]

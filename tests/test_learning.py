@@ -27,7 +27,8 @@ def test_forecasts_beat_repeating_the_last_bin_on_held_out_months(spark, data_ro
 def test_a_forecast_knows_nothing_of_its_own_bin_or_later_ones(spark):
     series = [reading(at(minutes=10 * n), 1 + math.sin(n / 5) / 2) for n in range(80)]
     altered = series[:70] + [reading(row[0], 9) for row in series[70:]]
-    plain, changed = (sorted(rows_of(forecast_seeing(frame(spark, rows, "telem"), at(minutes=600)))) for rows in (series, altered))
+    forecasts = [forecast_seeing(frame(spark, rows, "telem"), at(minutes=600)) for rows in (series, altered)]
+    plain, changed = (sorted(rows_of(forecast)) for forecast in forecasts)
     assert [row[3] for row in plain[:11]] == [row[3] for row in changed[:11]]
     assert plain[11][3] != changed[11][3]
 
@@ -39,8 +40,8 @@ def test_without_history_the_forecast_repeats_the_previous_bin(spark):
 
 @pytest.mark.parametrize("states", [(2, 0), (2, 2)])
 def test_no_risk_is_given_when_the_training_hours_allow_no_finite_fit(spark, states):
-    hours = list(enumerate(zip((0.5, 1.5, 1.0), (*states, 0))))
-    rows = [row for n, (seeing, state) in hours for row in (reading(at(hours=n), seeing), loop_state(at(hours=n), state))]
+    rows = [reading(at(hours=hour), seeing) for hour, seeing in enumerate((0.5, 1.5, 1.0))]
+    rows += [loop_state(at(hours=hour), state) for hour, state in enumerate((*states, 0))]
     assert rows_of(open_loop_risk(frame(spark, rows, "telem"), at(hours=2))) == [(at(hours=2), 1.0, 1, 1, None)]
 
 
@@ -51,7 +52,8 @@ def camera(exptime, gain) -> tuple:
 def test_planted_camera_modes_are_found_in_any_row_order(spark):
     rows = [camera(exptime * factor, gain) for exptime in (0.001, 10) for gain in (1, 500) for factor in (1, 1.2, 1.5)]
     found = rows_of(cluster_modes(frame(spark, rows, "telem")))
-    assert len({(exptime > 1, gain, mode) for exptime, gain, _, _, mode in found}) == len({row[4] for row in found}) == 4
+    assignments = {(exptime > 1, gain, mode) for exptime, gain, _, _, mode in found}
+    assert sorted(mode for *_, mode in assignments) == [0, 1, 2, 3]
     assert_same_rows(cluster_modes(frame(spark, rows[::-1], "telem").repartition(3)), found)
 
 
@@ -88,4 +90,5 @@ def test_planted_faults_are_the_only_anomalies(spark):
 
     rows = [event(device, normal, minute) for device, normal in [("rack", 40), ("oven", 55)] for minute in range(1500)]
     found = find_anomalies(frame(spark, rows, "telem")).select("device", "field", "first_ts", "last_ts")
-    assert_same_rows(found, [("rack", "air.celsius", at(minutes=a), at(minutes=b)) for a, b in [(300, 329), (700, 709)]])
+    stretches = [(at(minutes=300), at(minutes=329)), (at(minutes=700), at(minutes=709))]
+    assert_same_rows(found, [("rack", "air.celsius", *stretch) for stretch in stretches])

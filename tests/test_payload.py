@@ -5,7 +5,6 @@ import json
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from skyledger.functions.payload import (
     explode_keys,
@@ -78,13 +77,13 @@ def _keys(value, prefix=""):
 def assert_read_like_python(spark, payloads):
     rows = frame(spark, [(text,) for text in set(payloads)], "msg string")
     read = with_fields(rows, {f"field{n}": path for n, path in enumerate(PATHS)})
-    for text, *fields, invalid in rows_of(read.withColumn("invalid", is_invalid_json(F.col("msg")))):
+    for text, *fields, invalid in rows_of(read.withColumn("invalid", is_invalid_json())):
         assert invalid != brute_force.is_json(text), text
         for path, found in zip(PATHS, fields):
             wanted = brute_force.field(text, path)
             assert (brute_force.parse(found) if isinstance(wanted, dict | list) else found) == wanted, (text, path)
 
-    keys = explode_keys(rows.withColumn("shape", skeleton(F.col("msg"))), "shape").drop("shape")
+    keys = explode_keys(rows.withColumn("shape", skeleton()), "shape").drop("shape")
     valid = filter(brute_force.is_json, set(payloads))
     assert_same_rows(keys, {(text, *key) for text in valid for key in _keys(brute_force.parse(text))})
 

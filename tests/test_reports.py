@@ -9,7 +9,14 @@ from skyledger.reports.payloads import PayloadSketches
 from tests import brute_force
 from tests.support import assert_same_rows, at, comment, frame, loop_state, reading, rows_of, status
 
-EVENING = [status(at(0)), loop_state(at(10), 0), status(at(20), "true"), status(at(30), False), loop_state(at(40)), status(at(50))]
+EVENING = [
+    status(at(0)),
+    loop_state(at(10), 0),
+    status(at(20), "true"),
+    status(at(30), False),
+    loop_state(at(40)),
+    status(at(50)),
+]
 
 
 def test_only_the_strict_periods_end_when_observing_stops(spark):
@@ -62,10 +69,10 @@ def test_the_report_is_ordered_within_a_second(spark):
 
 def test_clipping_keeps_exact_ties_and_takes_as_many_passes_as_needed(spark):
     nights = [[0.7] * 9 + [1.3], [0.1] * 10 + [0.4], [0.3], [1.0] * 20 + [1 + 4.0**n for n in range(12)]]
-    telemetry = frame(spark, [reading(at(days=n), value) for n, values in enumerate(nights) for value in values], "telem")
+    rows = [reading(at(days=day), value) for day, values in enumerate(nights) for value in values]
     expected = [(len(values), *brute_force.sigma_clip(values)) for values in nights]
     assert [row[2] for row in expected] == [0, 1, 0, 12]
-    assert_same_rows(seeing.sigma_clipped(telemetry).drop("night"), expected)
+    assert_same_rows(seeing.sigma_clipped(frame(spark, rows, "telem")).drop("night"), expected)
 
 
 def test_payload_estimates_are_close_and_unmoved_by_repeats_and_order(spark, warehouse):
@@ -81,7 +88,8 @@ def test_payload_estimates_are_close_and_unmoved_by_repeats_and_order(spark, war
     for rows, partitions in [(60_000, 1), (180_000, 7)]:
         sketches.replace_months(telemetry(rows, partitions))
         estimates.append(dict(rows_of(sketches.estimates().select("month_key", "approx_payloads"))))
-    assert estimates[0] == estimates[1] == pytest.approx({"1970_01": 30_000, "1970_02": 30_000, "all": 45_000}, rel=0.03)
+    assert estimates[0] == estimates[1]
+    assert estimates[0] == pytest.approx({"1970_01": 30_000, "1970_02": 30_000, "all": 45_000}, rel=0.03)
 
 
 @pytest.mark.parametrize("words", [[], ["two words"], ["a|b"]])

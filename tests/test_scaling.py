@@ -28,8 +28,9 @@ AS_IF_LARGE = {
 def crowded(spark):
     """Events of which a third share one instant."""
     second = F.when(F.col("id") % 3 == 0, 45_000).otherwise(F.col("id"))
+    columns = F.timestamp_seconds(second).alias("ts"), F.sha1(F.hex("id")).alias("msg")
     with settings(spark, AS_IF_LARGE):
-        yield spark.range(0, 90_000, 1, 8).select(F.timestamp_seconds(second).alias("ts"), F.sha1(F.hex("id")).alias("msg"))
+        yield spark.range(0, 90_000, 1, 8).select(*columns)
 
 
 def largest_task_share(rows) -> float:

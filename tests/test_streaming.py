@@ -17,16 +17,27 @@ from skyledger.streaming.monitoring import DeviceRates, DeviceUptime
 from skyledger.streaming.replay import Replay
 from skyledger.streaming.routing import CurationService, route_telemetry
 from skyledger.tables.versioned import VersionedTable
-from tests.support import assert_same_rows, at, comment, crash_once, frame, loop_state, raw_tables, reading, status
+from tests.support import (
+    assert_same_rows,
+    at,
+    comment,
+    crash_once,
+    frame,
+    loop_state,
+    raw_tables,
+    reading,
+    status,
+    without_catalog,
+)
 
 ONCE = {"availableNow": True}
 
 
 def replay_of(spark, **deliveries: list[list[tuple]]) -> Replay:
-    tables = {
-        name: frame(spark, [(*row, n) for n, rows in enumerate(parts) for row in rows], f"{SCHEMAS[name]}, delivery int")
-        for name, parts in deliveries.items()
-    }
+    tables = {}
+    for name, parts in deliveries.items():
+        numbered = [(*row, number) for number, rows in enumerate(parts) for row in rows]
+        tables[name] = frame(spark, numbered, f"{SCHEMAS[name]}, delivery int")
     return Replay(tables, max(map(len, deliveries.values())))
 
 
@@ -43,7 +54,7 @@ def replay_of(spark, **deliveries: list[list[tuple]]) -> Replay:
     ],
 )
 def test_a_delivery_that_was_written_but_not_committed_counts_once(
-    spark, warehouse, odd_dir, monkeypatch, job, live_table, sources
+    spark, warehouse, odd_dir, tmp_path, monkeypatch, job, live_table, sources
 ):
     replay = Replay.of(Archive(spark, odd_dir), *sources)
 
@@ -53,6 +64,7 @@ def test_a_delivery_that_was_written_but_not_committed_counts_once(
     crash_once(monkeypatch, VersionedTable, "upsert", on_call=2, after=True)
     with pytest.raises(StreamingQueryException, match="Crash"):
         replay.run(start, [0, 1])
+    warehouse = without_catalog(warehouse, tmp_path)
     replay.run(start, [2])
     assert_same_rows(live_table(warehouse).read(), raw_tables(odd_dir).sql(specifications()[job]).to_arrow_table())
 
@@ -91,7 +103,8 @@ def test_routing_follows_the_provisioned_months_and_creates_none(spark, warehous
 
 def test_late_markers_split_and_precede_stored_periods(spark, warehouse):
     days = [[], [10, 90], [20], [50, 1], [90]]
-    replay, periods = replay_of(spark, telem=[[status(at(days=d)) for d in part] for part in days]), LivePeriods(warehouse)
+    replay = replay_of(spark, telem=[[status(at(days=day)) for day in part] for part in days])
+    periods = LivePeriods(warehouse)
     for deliveries in ([0, 1, 2], [3], [4]):
         replay.run(lambda: periods.start(replay.stream("telem")), deliveries)
         marks = [at(days=day) for part in days[: deliveries[-1] + 1] for day in part]

@@ -5,15 +5,24 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PySparkException
 
 from skyledger.maintenance import retention
 from skyledger.maintenance.compaction import compact, file_usage
 from skyledger.sources.archive import TELEMETRY, Archive
 from skyledger.tables.monthly import MonthlyTable
 from skyledger.tables.versioned import VersionedTable
-from skyledger.tables.warehouse import Warehouse
-from tests.support import Crash, assert_same_rows, at, crash_once, executed_plan, frame, loop_state, rows_of, settings
+from tests.support import (
+    Crash,
+    assert_same_rows,
+    at,
+    crash_once,
+    executed_plan,
+    frame,
+    loop_state,
+    rows_of,
+    settings,
+    without_catalog,
+)
 
 MONTHLY_ROWS = [loop_state(datetime(2024, month, day)) for month in (9, 10, 11) for day in (1, 1, 30)]
 
@@ -56,13 +65,21 @@ def test_files_staged_by_a_crashed_process_are_never_published(spark, scattered)
     assert_same_rows(contents(scattered), MONTHLY_ROWS * 4)
 
 
-def test_a_folder_with_other_files_is_not_taken_over(spark, tmp_path):
-    keepsake = tmp_path / "events" / "keepsake.txt"
-    keepsake.parent.mkdir()
-    keepsake.write_text("not ours")
-    with pytest.raises(PySparkException, match="LOCATION_ALREADY_EXISTS"):
-        MonthlyTable(Warehouse(spark, str(tmp_path)), "events", TELEMETRY)
-    assert keepsake.exists()
+def test_files_from_before_the_catalog_are_read_and_added_to_but_never_removed(spark, scattered, tmp_path):
+    scattered.provision(["2024_12"])
+    found = retention.telemetry_table(without_catalog(scattered.warehouse, tmp_path))
+    files, row = data_files(found), frame(spark, [loop_state(at())], "telem")
+    for removal in (
+        found.clear,
+        lambda: retention.roll_retention(found, "2024-12-01"),
+        lambda: compact(found, "2024-12-01"),
+        lambda: found.replace_months(row, "again"),
+    ):
+        with pytest.raises(PermissionError):
+            removal()
+    assert data_files(found) == files
+    found.append(row, "more")
+    assert found.row_counts() == {"2024_09": 9, "2024_10": 9, "2024_11": 10, "2024_12": 0}
 
 
 @pytest.mark.parametrize("keys", [("ts",), ("device", "ts")])
@@ -113,7 +130,8 @@ def test_a_dry_run_announces_the_sweep_and_changes_nothing(scattered):
 def test_compaction_rewrites_closed_months_once(scattered):
     open_files, stored = data_files(scattered, "2024_11"), rows_of(scattered.stored())
     compact(scattered, "2024-11-15")
-    assert {month: usage.n_files for month, usage in file_usage(scattered).items()} == {"2024_09": 1, "2024_10": 1, "2024_11": 3}
+    files = {month: usage.n_files for month, usage in file_usage(scattered).items()}
+    assert files == {"2024_09": 1, "2024_10": 1, "2024_11": 3}
     assert data_files(scattered, "2024_11") == open_files
     assert_same_rows(scattered.stored(), stored)
     compacted = data_files(scattered)
@@ -138,7 +156,12 @@ def test_replacing_a_month_leaves_the_others(spark, scattered):
 
 def test_versions_can_be_replayed_and_squashed(spark, warehouse, monkeypatch):
     table = VersionedTable(warehouse, "versions", "name string, value int", ["name"])
-    updates = [[("a", 1, False), (None, 1, False), ("b", 1, False)], [("b", 1, True)], [(None, 2, False)], [("a", 3, False)]]
+    updates = [
+        [("a", 1, False), (None, 1, False), ("b", 1, False)],
+        [("b", 1, True)],
+        [(None, 2, False)],
+        [("a", 3, False)],
+    ]
     for version in (0, 1, 2, 2, 3):
         table.upsert(frame(spark, updates[version], "name string, value int, retracted boolean"), version)
 

@@ -24,11 +24,14 @@ def instants(chance):
     """Sorted instants that crowd some cells, sit on the bounds of cells and days, and leave years empty."""
     steps = [0, 1e-6, -1e-6, 10, 10 - 1e-6, 1800, 1800 + 1e-6, 86400]
     offsets = [*steps, *(chance.uniform(-25, 25) for _ in range(12)), *(chance.uniform(0, 9000) for _ in range(12))]
-    return sorted({anchor + timedelta(seconds=s) for anchor in ANCHORS for s in chance.sample(offsets, 24)} | {at(days=99)})
+    clustered = {anchor + timedelta(seconds=offset) for anchor in ANCHORS for offset in chance.sample(offsets, 24)}
+    return sorted(clustered | {at(days=99)})
 
 
 def test_neighbours_are_found_across_cells_and_days(spark, chance, instants):
-    series = {key: [(key, ts, chance.choice([1, 2, None])) for ts in instants if chance.random() < 0.6] for key in ("a", None)}
+    series = {
+        key: [(key, ts, chance.choice([1, 2, None])) for ts in instants if chance.random() < 0.6] for key in ("a", None)
+    }
     rows = frame(spark, sum(series.values(), []), "key string, ts timestamp, value int")
     nothing = [(None, None, None)]
     wanted = {"other_ts": "ts", "other_value": "value"}
@@ -44,8 +47,11 @@ def test_neighbours_are_found_across_cells_and_days(spark, chance, instants):
 
 @pytest.mark.parametrize("restlessness", [0, 0.05, 0.6])
 def test_runs_merge_across_cells_and_days(spark, chance, instants, restlessness):
-    values = accumulate(instants[1:], lambda v, _: chance.choice([1, 2, None]) if chance.random() < restlessness else v, initial=1)
-    rows = [(ts, value, str(ts)) for ts, value in zip(instants, values)]
+    rows, value = [], 1
+    for ts in instants:
+        rows.append((ts, value, str(ts)))
+        if chance.random() < restlessness:
+            value = chance.choice([1, 2, None])
     groups = [list(group) for _, group in groupby(rows, lambda row: row[1])]
     ends = [group[0][0] for group in groups[1:]] + [None]
     found = timeline.runs(frame(spark, rows, "ts timestamp, value int, note string"), ["value"])
@@ -78,7 +84,8 @@ def test_as_of_join_takes_the_greatest_of_the_latest_reports(spark, chance, inst
         earlier = [report for report in reports if None not in (*report, moment) and report[0] <= moment]
         return max(earlier)[1] if earlier else None
 
-    joined = timeline.as_of_join(frame(spark, events, "ts timestamp, id int"), frame(spark, reports, "ts timestamp, v string"))
+    reported = frame(spark, reports, "ts timestamp, value string")
+    joined = timeline.as_of_join(frame(spark, events, "ts timestamp, id int"), reported)
     assert_same_rows(joined, [(ts, number, in_force(ts)) for ts, number in events])
 
 
@@ -89,7 +96,8 @@ def test_snapshots_are_the_same_for_few_and_many_instants(spark, chance, instant
     asked = chance.choices(instants[:-20], k=80)
 
     def in_force(name, moment):
-        return max(((ts, value) for setting, ts, value in reports if setting == name and ts <= moment), default=[None])[-1]
+        earlier = [(ts, value) for setting, ts, value in reports if setting == name and ts <= moment]
+        return max(earlier)[1] if earlier else None
 
     found = snapshots.snapshots_at(
         frame(spark, list(zip([None, *asked])), "ts timestamp"),
@@ -127,5 +135,6 @@ def test_events_match_every_period_that_contains_them(spark, chance, instants, c
 def test_marker_chains_agree_with_their_periods(spark, seconds):
     marks = [at(second) for second in seconds]
     events = [(at(second),) for second in range(11)] * 2
-    found = between_markers(frame(spark, [*events, (None,)], "ts timestamp"), frame(spark, list(zip(marks)), "ts timestamp"))
+    markers = frame(spark, [(mark,) for mark in marks], "ts timestamp")
+    found = between_markers(frame(spark, [*events, (None,)], "ts timestamp"), markers)
     assert_same_rows(found, [(ts,) for (ts,) in events for start, end in zip(marks, marks[1:]) if start <= ts <= end])
