@@ -20,8 +20,8 @@ from skyledger.tables.warehouse import Warehouse
 
 def _stored_copies(table: MonthlyTable, events: DataFrame) -> DataFrame:
     """A cheap superset of the stored rows that equal one of the events."""
-    months = [*Footprint.of(events).months, UNDATED]
-    return narrow_to(table.stored().where(F.col(MONTH).isin(months)), events, table.columns)
+    same_months = Footprint.of(events).contains_month(MONTH) | (F.col(MONTH) == UNDATED)
+    return narrow_to(table.stored().where(same_months), events, table.columns)
 
 
 def merge_backfill(table: MonthlyTable, events: DataFrame, start: Moment, end: Moment, load_id: str) -> None:

@@ -28,6 +28,10 @@ def as_utc(moment: Moment) -> datetime:
     return parsed.astimezone(UTC) if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
+def or_now(moment: Moment | None) -> Moment:
+    return datetime.now(UTC) if moment is None else moment
+
+
 def instant(moment: Moment) -> Column:
     """A timestamp literal."""
     return F.timestamp_micros(F.lit(micros(as_utc(moment) - EPOCH)))

@@ -16,7 +16,8 @@ BIN = timedelta(minutes=10)
 # The predictors are geometric means over this many of the preceding bins. Spikes barely move them.
 HORIZONS = (1, 3, 9)
 MIN_TRAINING_BINS = 30
-RIDGE_PENALTY = 0.01
+# Just enough to keep the fit unique where the predictors coincide.
+RIDGE_PENALTY = 1e-5
 
 
 def binned_history(telemetry: DataFrame) -> DataFrame:
@@ -43,12 +44,17 @@ def binned_history(telemetry: DataFrame) -> DataFrame:
 
 
 def _with_features(history: DataFrame) -> DataFrame:
-    return history.withColumn("features", array_to_vector(F.col("levels")))
+    departures = F.transform("levels", lambda level: level - F.col("previous_seeing"))
+    return history.withColumn("features", array_to_vector(departures))
 
 
 @dataclass(frozen=True)
 class SeeingForecaster:
-    """A ridge regression on the recent levels. With too little history it repeats the previous bin."""
+    """A ridge regression of the change from the previous bin on how far the recent levels lie from that bin.
+
+    Learning changes, not levels, keeps it sound on nights unlike any it was trained on. With too little
+    history it repeats the previous bin.
+    """
 
     model: LinearRegressionModel | None
 
@@ -56,15 +62,16 @@ class SeeingForecaster:
     def fit(cls, history: DataFrame) -> "SeeingForecaster":
         if history.count() < MIN_TRAINING_BINS:
             return cls(None)
-        regression = LinearRegression(labelCol="seeing", regParam=RIDGE_PENALTY, solver="normal")
-        return cls(regression.fit(_with_features(history)))
+        regression = LinearRegression(labelCol="change", regParam=RIDGE_PENALTY, standardization=False)
+        examples = _with_features(history).withColumn("change", F.col("seeing") - F.col("previous_seeing"))
+        return cls(regression.fit(examples))
 
     def predict(self, history: DataFrame) -> DataFrame:
         predicted = F.col("previous_seeing")
         if self.model:
             history = self.model.transform(_with_features(history))
             # Rounding hides the last bits, which depend on the order in which tasks add up their sums.
-            estimate = F.round("prediction", 6)
+            estimate = F.round(predicted + F.col("prediction"), 6)
             predicted = F.when((estimate > 0) & (estimate < float("inf")), estimate).otherwise(predicted)
         return history.select("bin_start", "seeing", "previous_seeing", predicted.alias("predicted"))
 

@@ -12,6 +12,8 @@ from skyledger.runtime import concurrently
 from skyledger.tables.monthly import MONTH, MonthlyTable
 
 TARGET_FILE_BYTES = 128 * 2**20
+# A month is worth rewriting once it has this many times the files it needs.
+TOLERANCE = 1.5
 
 
 @dataclass(frozen=True)
@@ -21,10 +23,10 @@ class FileUsage:
 
 
 def file_usage(table: MonthlyTable) -> dict[str, FileUsage]:
-    """The data files of every month that has rows."""
-    files = table.stored().select(MONTH, "_metadata.file_name", "_metadata.file_size").distinct()
-    totals = files.groupBy(MONTH).agg(F.count("*"), F.sum("file_size")).collect()
-    return {month: FileUsage(n_files, n_bytes) for month, n_files, n_bytes in totals}
+    """The data files of every month that has any. Files are listed, not opened."""
+    files = table.spark.read.load(table.location, format="binaryFile", recursiveFileLookup=True)
+    totals = files.groupBy(F.regexp_extract("path", f"{MONTH}=([^/]+)/[^/]+$", 1)).agg(F.count("*"), F.sum("length"))
+    return {month: FileUsage(n_files, n_bytes) for month, n_files, n_bytes in totals.collect()}
 
 
 def compact(table: MonthlyTable, as_of: Moment, target_bytes: int = TARGET_FILE_BYTES) -> dict[str, FileUsage]:
@@ -37,6 +39,6 @@ def compact(table: MonthlyTable, as_of: Moment, target_bytes: int = TARGET_FILE_
     usage = file_usage(table)
     needed = {month: math.ceil(used.n_bytes / target_bytes) for month, used in usage.items()}
     closed = [month for month in table.months() if month in usage and month < month_of(as_of)]
-    scattered = [month for month in closed if usage[month].n_files > needed[month]]
+    scattered = [month for month in closed if usage[month].n_files > TOLERANCE * needed[month]]
     concurrently(table.spark, [partial(table.rewrite, month, needed[month]) for month in scattered])
     return usage

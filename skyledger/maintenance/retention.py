@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from skyledger.curation.rules import TELEMETRY
-from skyledger.functions.clock import Moment, month_key
+from skyledger.functions.clock import Moment, month_key, or_now
 from skyledger.functions.months import add_months, first_day, in_months, month_of
 from skyledger.operators.filters import routable
 from skyledger.tables.monthly import MonthlyTable
@@ -51,9 +51,9 @@ def telemetry_table(warehouse: Warehouse, testing: bool = False) -> MonthlyTable
     return MonthlyTable(warehouse, REHEARSAL_TABLE if testing else TELEMETRY.name, TELEMETRY.schema)
 
 
-def roll_telemetry(warehouse: Warehouse, as_of: Moment, testing: bool = False) -> dict[str, str]:
-    """The monthly job: roll the telemetry table, or with ``testing`` only its twin."""
-    return roll_retention(telemetry_table(warehouse, testing), as_of)
+def roll_telemetry(warehouse: Warehouse, as_of: Moment | None = None, testing: bool = False) -> dict[str, str]:
+    """The monthly job: roll the telemetry table, or with ``testing`` only its twin. The date defaults to today."""
+    return roll_retention(telemetry_table(warehouse, testing), or_now(as_of))
 
 
 class MonthlyAccount(NamedTuple):

@@ -43,12 +43,11 @@ class Footprint:
     def contains(self, ts: str = "ts") -> Column:
         return any_of(F.col(ts).between(low, high) for low, high in self._bounds())
 
-    @property
-    def months(self) -> list[str]:
-        """The keys of all months that the ranges reach into."""
+    def contains_month(self, month_key: str) -> Column:
+        """Whether a month key names a month that the ranges reach into."""
         ends = np.array(self.ranges, "datetime64[us]").astype("datetime64[M]")
-        reached = {month for first, last in ends for month in np.arange(first, last + 1)}
-        return sorted(str(month).replace("-", "_") for month in reached)
+        spans = {tuple(str(month).replace("-", "_") for month in span) for span in ends}
+        return any_of(F.col(month_key).between(*span) for span in sorted(spans))
 
     def _bounds(self) -> list[tuple[Column, Column]]:
         return [(F.timestamp_micros(F.lit(low)), F.timestamp_micros(F.lit(high))) for low, high in self.ranges]

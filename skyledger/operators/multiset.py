@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.runtime import shuffle_partitions
+from skyledger.runtime import task_count
 
 COPIES = "n_copies"
 COPIES_IN_PLACE = 32
@@ -30,7 +30,7 @@ def repeat_rows(counted: DataFrame) -> DataFrame:
     copies = F.col(COPIES)
     offsets = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_CHUNK)))
     chunks = counted.where(copies > COPIES_IN_PLACE).withColumn("_offset", offsets)
-    scattered = chunks.repartition(shuffle_partitions(counted.sparkSession), *chunks.columns)
+    scattered = chunks.repartition(task_count(counted.sparkSession), *chunks.columns)
     sized = scattered.withColumn(COPIES, F.least(copies - F.col("_offset"), F.lit(COPIES_PER_CHUNK)))
     return repeat_in_place(counted.where(copies <= COPIES_IN_PLACE).unionByName(sized.drop("_offset")))
 

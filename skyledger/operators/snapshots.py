@@ -37,8 +37,10 @@ def snapshots_at(instants: DataFrame, reports: DataFrame, names: Sequence[str])
     placed = Bucketizer(splits=splits, inputCol="_micros", outputCol="_next").transform(
         reports.withColumn("_micros", F.unix_micros("ts").cast("double"))
     )
+    # Values repeat, so a hash aggregation leaves little for the sort that a maximum of structs needs.
+    last_seen = placed.groupBy("_next", "setting", "setting_value").agg(F.max("ts").alias("ts"))
     newest = F.max(F.struct("ts", "setting_value"))["setting_value"]
-    changes = placed.groupBy("_next", "setting").agg(newest.alias("setting_value"))
+    changes = last_seen.groupBy("_next", "setting").agg(newest.alias("setting_value"))
 
     listed = small_frame(reports.sparkSession, list(enumerate(asked)), "_next double, _micros bigint")
     every_setting = F.explode(F.lit(list(names))).alias("setting")

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import Moment
+from skyledger.functions.clock import Moment, or_now
 from skyledger.functions.logic import all_of
 from skyledger.functions.text import count_words
 from skyledger.instrument import COMMENT_CODE, LOOP_CLOSED, LOOP_STATE
@@ -20,10 +20,10 @@ from skyledger.runtime import checkpoint
 
 
 def newest_entries(
-    user_log: DataFrame, now: Moment, lookback: timedelta = timedelta(days=2), count: int = 20
+    user_log: DataFrame, now: Moment | None = None, lookback: timedelta = timedelta(days=2), count: int = 20
 ) -> DataFrame:
     """The newest comment rows of the recent past, newest first."""
-    recent = filter_recent(filter_event_code(user_log, COMMENT_CODE), now, lookback)
+    recent = filter_recent(filter_event_code(user_log, COMMENT_CODE), or_now(now), lookback)
     return latest(recent, count, ties=["msg", "device"])
 
 

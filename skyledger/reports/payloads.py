@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import month_key
 from skyledger.operators.joins import lookup
 from skyledger.operators.sampling import sample_per_key
-from skyledger.runtime import checkpoint, shuffle_partitions
+from skyledger.runtime import checkpoint, task_count
 from skyledger.tables.base import Table
 from skyledger.tables.warehouse import Warehouse
 
@@ -31,7 +31,7 @@ class PayloadSketches(Table):
         sketch = F.hll_sketch_agg(F.xxhash64("msg"), SKETCH_PRECISION)
         summaries = (
             telemetry.dropna(subset=["ts", "device", "msg"])
-            .coalesce(shuffle_partitions(self.spark))
+            .coalesce(task_count(self.spark))
             .groupBy("device", month_key().alias("month_key"))
             .agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
         )

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import MINUTE, month_key, night, slot, slot_start
@@ -11,13 +11,17 @@ from skyledger.operators.multiset import COPIES, count_copies
 from skyledger.operators.quantiles import medians
 from skyledger.operators.timeline import as_of_join, trailing_sums
 from skyledger.reports.events import OBSERVING, readings, seeing_rows, status_reports, with_seeing
-from skyledger.runtime import checkpoint, shuffle_partitions, small_frame
+from skyledger.runtime import checkpoint, task_count
 
 # Margins by which a value must pass a threshold, so that rounding never decides an exact tie.
 SPIKE_MARGIN = 1e-9
 CLIP_MARGIN = 1e-12
 
 
+def _weighted_mean() -> Column:
+    return F.sum(F.col("seeing") * F.col(COPIES)) / F.sum(COPIES)
+
+
 def per_observation(telemetry: DataFrame) -> DataFrame:
     """Statistics of the readings taken while each named observation was running."""
     placed = as_of_join(seeing_rows(telemetry), status_reports(telemetry))
@@ -26,7 +30,7 @@ def per_observation(telemetry: DataFrame) -> DataFrame:
     totals = histogram.groupBy("obsname").agg(
         F.sum(COPIES).alias("n_readings"),
         F.min("seeing").alias("min_seeing"),
-        (F.sum(F.col("seeing") * F.col(COPIES)) / F.sum(COPIES)).alias("mean_seeing"),
+        _weighted_mean().alias("mean_seeing"),
         F.max("seeing").alias("max_seeing"),
     )
     return totals.join(medians(histogram, ["obsname"], "seeing", "median_seeing"), "obsname").select(
@@ -79,54 +83,53 @@ def approximate_quantiles(telemetry: DataFrame, accuracy: int = 1000) -> DataFra
     estimates = F.percentile_approx("seeing", list(levels.values()), accuracy)
     return (
         readings(telemetry)
-        .coalesce(shuffle_partitions(telemetry.sparkSession))
+        .coalesce(task_count(telemetry.sparkSession))
         .select("seeing", F.inline(F.array(*groups)))
         .groupBy("grain", "label")
         .agg(F.count("*").alias("n_readings"), *(estimates[i].alias(name) for i, name in enumerate(levels)))
     )
 
 
+def _within_bounds(histogram: DataFrame, bounds: DataFrame) -> DataFrame:
+    """The count, extremes, mean and deviation of each night's readings from its ``low`` to its ``high``."""
+    value, weight = F.col("seeing"), F.col(COPIES)
+    # Squares are taken around the lower bound. It stays near the kept readings, so they do not cancel.
+    offset = value - F.col("low")
+    drift, square = (F.sum(moment * weight) / F.sum(weight) for moment in (offset, offset * offset))
+    all_equal = F.min(value) == F.max(value)
+    kept = histogram.join(F.broadcast(bounds), "night").where(value.between(F.col("low"), F.col("high")))
+    return kept.groupBy("night", "n_readings", "n_rounds").agg(
+        F.sum(weight).alias("n_kept"),
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
+        F.when(all_equal, F.min(value)).otherwise(_weighted_mean()).alias("mean"),
+        F.when(all_equal, 0).otherwise(F.sqrt(F.abs(square - drift * drift))).alias("deviation"),
+    )
+
+
 def sigma_clipped(telemetry: DataFrame, sigmas: float = 3) -> DataFrame:
     """Each night's mean and deviation after removing outliers again and again until none is left.
 
-    What remains of a night is always an interval of values, so its whole state is one row. Every pass
-    is one aggregation over the nights that are still shrinking. Only that one row per night is collected
-    and broadcast, so the readings of a busy night are never brought together.
+    What remains of a night is always an interval of values, so its whole state is one row. Those rows
+    are broadcast, and every pass is one aggregation in which a busy night stays spread over its tasks.
     """
-    spark = telemetry.sparkSession
     histogram = checkpoint(count_copies(readings(telemetry).select(night().alias("night"), "seeing")))
-    value, weight = F.col("seeing"), F.col(COPIES)
-    offset = value - F.col("centre")
-    count = F.sum(weight)
-    drift = F.sum(offset * weight) / count
-    spread = F.sqrt(F.greatest(F.sum(offset * offset * weight) / count - drift * drift, F.lit(0)))
-    moments = [
-        count.alias("n"),
-        F.min(value).alias("low"),
-        F.max(value).alias("high"),
-        (F.sum(value * weight) / count).alias("mean"),
-        spread.alias("deviation"),
-    ]
-
-    def measure(intervals: list[tuple]) -> list:
-        bounds = small_frame(spark, intervals, "night date, low double, high double, centre double")
-        kept = histogram.join(F.broadcast(bounds), "night").where(value.between(F.col("low"), F.col("high")))
-        return kept.groupBy("night").agg(*moments).collect()
-
-    whole = {row.night: row for row in histogram.groupBy("night").agg(*moments[:4]).collect()}
-    pending = [(row.night, row.low, row.high, row.mean) for row in whole.values()]
-    results, passes = [], 0
-    while pending:
-        measured, pending = measure(pending), []
-        for row in measured:
-            reach = sigmas * row.deviation * (1 + CLIP_MARGIN)
-            low, high = max(row.low, row.mean - reach), min(row.high, row.mean + reach)
-            if row.low == row.high:
-                results.append((row.night, whole[row.night].n, row.n, passes, row.low, 0.0))
-            elif (low, high) == (row.low, row.high):
-                results.append((row.night, whole[row.night].n, row.n, passes, row.mean, row.deviation))
-            else:
-                pending.append((row.night, low, high, row.mean))
-        passes += 1
-    schema = "night date, n_readings bigint, n_kept bigint, n_rounds int, clipped_mean double, clipped_stddev double"
-    return small_frame(spark, results, schema)
+    everything = histogram.groupBy("night").agg(
+        F.sum(COPIES).alias("n_readings"),
+        F.lit(0).alias("n_rounds"),
+        F.min("seeing").alias("low"),
+        F.max("seeing").alias("high"),
+        _weighted_mean().alias("mean"),
+    )
+    reach = F.col("deviation") * (sigmas * (1 + CLIP_MARGIN))
+    low, high = F.col("mean") - reach, F.col("mean") + reach
+    has_outliers = ~F.isnan(low) & ((F.col("low") < low) | (F.col("high") > high))
+    narrowed = {"low": F.greatest("low", low), "high": F.least("high", high), "n_rounds": F.col("n_rounds") + 1}
+
+    nights = checkpoint(_within_bounds(histogram, everything))
+    settled = nights.where(~has_outliers)
+    while not nights.where(has_outliers).isEmpty():
+        nights = checkpoint(_within_bounds(histogram, nights.where(has_outliers).withColumns(narrowed)))
+        settled = settled.unionByName(nights.where(~has_outliers))
+    named = settled.withColumnsRenamed({"mean": "clipped_mean", "deviation": "clipped_stddev"})
+    return named.select("night", "n_readings", "n_kept", "n_rounds", "clipped_mean", "clipped_stddev")

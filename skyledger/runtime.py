@@ -60,16 +60,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
+def task_count(spark: SparkSession) -> int:
     """The number of tasks that the cluster is sized for."""
-    return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
+    return max(int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING)), spark.sparkContext.defaultParallelism)
 
 
 @contextmanager
 def shuffle_partitions_of(spark: SparkSession, count: int) -> Iterator[None]:
     """A stream started in this block keeps ``count`` partitions. The session gets its own number back."""
     with _setting_lock:
-        usual = shuffle_partitions(spark)
+        usual = spark.conf.get(SHUFFLE_PARTITIONS_SETTING)
         spark.conf.set(SHUFFLE_PARTITIONS_SETTING, count)
         try:
             yield

@@ -92,4 +92,4 @@ class LiveLog:
         return stack([self.observations.read(), self.entries.read()]).select(*LOG_COLUMNS)
 
     def _append(self, delivery: Delivery) -> None:
-        self.entries.append(delivery.rows, delivery.load_id, delivery.may_be_repeat)
+        self.entries.append(delivery.rows, delivery.load_id, delivery.is_repeat)

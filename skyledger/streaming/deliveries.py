@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from skyledger.sources import files
 from skyledger.tables.base import Table
 
 # The arguments of ``DataStreamWriter.trigger``. Without any, a delivery is handled as soon as it is there.
@@ -19,7 +20,7 @@ class Delivery:
     rows: DataFrame
     number: int
     load_id: str
-    may_be_repeat: bool
+    is_repeat: bool
 
 
 def for_each_delivery(
@@ -29,16 +30,22 @@ def for_each_delivery(
     trigger: Trigger = None,
     mode: str = "append",
 ) -> StreamingQuery:
-    """Start the stream that writes to ``target``, or resume it where it stopped."""
-    just_started = True
+    """Start the stream that writes to ``target``, or resume it where it stopped.
+
+    Each delivery leaves a mark before anything is written. Only one that finds its own mark is a
+    repeat, so only then do the sinks have to search their tables for what they already stored.
+    """
+    progress = target.warehouse.stream_checkpoint(target.name)
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        nonlocal just_started
-        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(Delivery(rows, number, f"{query_id}-{number}", may_be_repeat=just_started))
-        just_started = False
+        spark = rows.sparkSession
+        load_id = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}"
+        mark = f"{progress}/begun/{number}"
+        is_repeat = files.exists(spark, mark)
+        files.make_folder(spark, mark)
+        handle(Delivery(rows, number, load_id, is_repeat))
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start(checkpointLocation=target.warehouse.stream_checkpoint(target.name))
+    return writer.start(checkpointLocation=progress)

@@ -33,8 +33,8 @@ class RelayIntake:
         concurrently(
             lines.sparkSession,
             [
-                lambda: self.table.append(lines.where(loaded), delivery.load_id, delivery.may_be_repeat),
-                lambda: self.quarantine.append(lines.where(~loaded), delivery.load_id, delivery.may_be_repeat),
+                lambda: self.table.append(lines.where(loaded), delivery.load_id, delivery.is_repeat),
+                lambda: self.quarantine.append(lines.where(~loaded), delivery.load_id, delivery.is_repeat),
             ],
         )
 
@@ -50,4 +50,4 @@ class Replica:
         return for_each_delivery(with_event(messages, "payload"), self.table, self._append, trigger)
 
     def _append(self, delivery: Delivery) -> None:
-        self.table.append(delivery.rows, delivery.load_id, delivery.may_be_repeat)
+        self.table.append(delivery.rows, delivery.load_id, delivery.is_repeat)

@@ -62,7 +62,7 @@ class DeviceRates(VersionedTable):
         concurrently(
             self.spark,
             [
-                lambda: self.seen.append(events.where("unseen"), delivery.load_id, delivery.may_be_repeat),
+                lambda: self.seen.append(events.where("unseen"), delivery.load_id, delivery.is_repeat),
                 lambda: self.upsert(totals.where("changed"), delivery.number),
             ],
         )

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.logic import whole_quotient
 from skyledger.runtime import concurrently, new_run_folder
+from skyledger.sources import files
 from skyledger.sources.archive import Archive
 
 DELIVERY = "delivery"
@@ -40,8 +41,6 @@ class Replay:
         self._folder = new_run_folder(self.spark)
         self._format = file_format
         self._names = list(tables)
-        self._path = self.spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(self._folder).getFileSystem(self.spark._jsc.hadoopConfiguration())
         concurrently(self.spark, [partial(self._stage, name, table) for name, table in tables.items()])
 
     @classmethod
@@ -73,11 +72,10 @@ class Replay:
 
     def _stage(self, name: str, table: DataFrame) -> None:
         table.write.format(self._format).partitionBy(DELIVERY).save(f"{self._folder}/pending/{name}")
-        self._files.mkdirs(self._path(self.inbox(name)))
+        files.make_folder(self.spark, self.inbox(name))
 
     def _deliver(self, number: int) -> None:
         for name in self._names:
-            pending = self._path(f"{self._folder}/pending/{name}/{DELIVERY}={number}")
-            delivered = self._path(f"{self.inbox(name)}/{number}")
-            if self._files.exists(pending) and not self._files.rename(pending, delivered):
-                raise OSError(f"Could not move {pending} to {delivered}.")
+            pending = f"{self._folder}/pending/{name}/{DELIVERY}={number}"
+            if files.exists(self.spark, pending):
+                files.move(self.spark, pending, f"{self.inbox(name)}/{number}")

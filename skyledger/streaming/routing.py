@@ -15,7 +15,7 @@ def route(events: DataFrame, curated: CuratedTable, trigger: Trigger = None) ->
     """Load a stream into a curated table. Its months are looked up anew for every delivery."""
 
     def load(delivery: Delivery) -> None:
-        curated.load(delivery.rows, delivery.load_id, resume=delivery.may_be_repeat)
+        curated.load(delivery.rows, delivery.load_id, resume=delivery.is_repeat)
 
     return for_each_delivery(events, curated.table, load, trigger)
 

@@ -116,7 +116,8 @@ class AppendTable(Table):
         self._insert(self._laid_out(_without(tagged, written)))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        return rows
+        """Gather the rows into files of a decent size. Each task of a large scan may find only a few."""
+        return rows.hint("rebalance")
 
 
 def _without(rows: DataFrame, written: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ class MonthlyTable(AppendTable):
         return super().stored().where(~F.col(MONTH).endswith(_STAND_IN))
 
     def stored_within(self, footprint: Footprint) -> DataFrame:
-        return self.stored().where(F.col(MONTH).isin(footprint.months) & footprint.contains(self.time))
+        return self.stored().where(footprint.contains_month(MONTH) & footprint.contains(self.time))
 
     def read_month(self, month: str) -> DataFrame:
         return self.stored().where(F.col(MONTH) == month).select(*self.columns)
@@ -95,5 +95,6 @@ class MonthlyTable(AppendTable):
         self._alter(f"{self._partition_clause(month + _STAND_IN)} RENAME TO {self._partition_clause(month)}")
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Events arrive roughly in time order, so a task writes to few months even without a shuffle."""
         rows = rows.withColumn(MONTH, F.coalesce(month_key(self.time), F.lit(UNDATED)))
         return cluster_by(rows, [MONTH, *self.clustered_by]) if self.clustered_by else rows

@@ -4,6 +4,7 @@ import json
 import math
 import random
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 
@@ -24,6 +25,14 @@ def test_forecasts_beat_repeating_the_last_bin_on_held_out_months(spark, data_ro
     assert tuple(row[3] for row in again) == predicted
 
 
+def test_forecasts_keep_up_where_repeating_the_last_bin_is_best(spark):
+    chance = random.Random(5)
+    walk = accumulate((chance.gauss(0, 0.02) for _ in range(900)), initial=2)
+    telemetry = frame(spark, [reading(at(minutes=10 * n), seeing) for n, seeing in enumerate(walk)], "telem")
+    _, actual, previous, predicted = zip(*rows_of(forecast_seeing(telemetry, at(minutes=5000))))
+    assert math.dist(predicted, actual) < 1.05 * math.dist(previous, actual)
+
+
 def test_a_forecast_knows_nothing_of_its_own_bin_or_later_ones(spark):
     series = [reading(at(minutes=10 * n), 1 + math.sin(n / 5) / 2) for n in range(80)]
     altered = series[:70] + [reading(row[0], 9) for row in series[70:]]

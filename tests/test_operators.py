@@ -75,12 +75,13 @@ def test_a_footprint_covers_its_events_and_skips_the_widest_gaps(spark):
     events = frame(spark, [(None,), *((at(hours=2**n, minutes=59),) for n in range(12))], "ts timestamp")
     footprint = Footprint.of(events)
     assert len(footprint.ranges) == MAX_RANGES
-    assert footprint.months == ["2024_11", "2024_12", "2025_02"]
+    months = frame(spark, [(key,) for key in ("2024_10", "2024_11", "2024_12", "2025_01", "2025_02")], "key string")
+    assert rows_of(months.where(footprint.contains_month("key"))) == [("2024_11",), ("2024_12",), ("2025_02",)]
     assert events.where(footprint.contains()).count() == 12
     between = frame(spark, [(at(hours=1500),)], "ts timestamp")
     assert between.where(footprint.contains()).isEmpty()
     assert between.where(footprint.widened(later=timedelta(hours=500)).contains()).count() == 1
-    assert Footprint.of(events.limit(0)).months == []
+    assert months.where(Footprint.of(events.limit(0)).contains_month("key")).isEmpty()
 
 
 def test_order_statistics_are_exact_for_64_bit_values(spark):

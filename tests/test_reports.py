@@ -69,9 +69,10 @@ def test_the_report_is_ordered_within_a_second(spark):
 
 def test_clipping_keeps_exact_ties_and_takes_as_many_passes_as_needed(spark):
     nights = [[0.7] * 9 + [1.3], [0.1] * 10 + [0.4], [0.3], [1.0] * 20 + [1 + 4.0**n for n in range(12)]]
+    nights += [[0.5, 0.6, 0.7] * 10 + [1e15], [0.9, 0.901] * 20 + [0.001]]
     rows = [reading(at(days=day), value) for day, values in enumerate(nights) for value in values]
     expected = [(len(values), *brute_force.sigma_clip(values)) for values in nights]
-    assert [row[2] for row in expected] == [0, 1, 0, 12]
+    assert [row[2] for row in expected] == [0, 1, 0, 12, 1, 1]
     assert_same_rows(seeing.sigma_clipped(frame(spark, rows, "telem")).drop("night"), expected)
 
 
