@@ -38,25 +38,22 @@ def _capture(text: Column, paths: Sequence[str], as_json: Collection[str]) -> Co
     return F.regexp_replace(text, pattern, _SEPARATOR.join(f"${n + 1}" for n in range(len(paths) + 1)))
 
 
+def _matched() -> Column:
+    """Whether the first tier read the payload. If not, its groups may still hold leftovers of the attempt."""
+    return F.endswith("_captured", F.lit("}"))
+
+
 @cache
-def _reading_steps(paths: tuple[str, ...], as_json: frozenset[str]) -> tuple[dict[str, Column], dict[str, Column]]:
-    """Working columns to derive from ``_text`` one after another, and each path's value in terms of them."""
-    if any(inner.startswith(f"{outer}.") for outer, inner in pairwise(paths)):
-        raise ValueError("Read an object and the fields inside it in separate calls.")
-    text, matched = F.col("_text"), F.col("_captured").endswith("}")
-    steps = {
-        "_captured": _capture(text, paths, as_json),
-        "_parsed": F.when(~matched & parses(text), fields_at(text, paths, as_json)),
-        "_valid": text.isNull() | matched | F.isnotnull("_parsed"),
-        "_tokens": once(F.split("_captured", _SEPARATOR)),
-    }
+def _second_tier(paths: tuple[str, ...], as_json: tuple[str, ...]) -> Column:
+    text = F.col("_text")
+    return F.when(~_matched() & parses(text), fields_at(text, paths, as_json))
 
-    def value(position: int, path: str) -> Column:
-        token = F.get("_tokens", position)
-        captured = F.when(~token.isin("", "null"), token if path in as_json else F.replace(token, F.lit('"')))
-        return F.when(matched, captured).otherwise(F.get("_parsed", position))
 
-    return steps, {path: value(position, path) for position, path in enumerate(paths)}
+@cache
+def _field(position: int, as_json: bool) -> Column:
+    token = F.get("_tokens", position)
+    captured = F.when(~token.isin("", "null"), token if as_json else F.replace(token, F.lit('"')))
+    return F.when(_matched(), captured).otherwise(F.get("_parsed", position))
 
 
 def with_fields(
@@ -76,13 +73,20 @@ def with_fields(
     ``drop_invalid`` removes rows with an invalid payload in the same pass.
     """
     paths = tuple(sorted(set(fields.values()), key=lambda path: path.split(".")))
-    steps, values = _reading_steps(paths, frozenset(as_json))
-    read = rows.withColumn("_text", column(source))
-    for name, step in steps.items():
-        read = read.withColumn(name, step)
-    found = F.struct(*(values[path].alias(name) for name, path in fields.items()), "_valid")
-    read = read.select(*rows.columns, F.inline_outer(F.array(found)))
-    return (read.where("_valid") if drop_invalid else read).drop("_valid")
+    if any(inner.startswith(f"{outer}.") for outer, inner in pairwise(paths)):
+        raise ValueError("Read an object and the fields inside it in separate calls.")
+    text = column(source)
+    read = (
+        rows.withColumns({"_text": text, "_captured": _capture(text, paths, as_json)})
+        .withColumn("_parsed", _second_tier(paths, tuple(as_json)))
+        .withColumn("_tokens", once(F.split("_captured", _SEPARATOR)))
+    )
+    found = F.array(F.struct(*(_field(paths.index(p), p in as_json).alias(name) for name, p in fields.items())))
+    if drop_invalid:
+        valid = F.isnull("_captured") | _matched() | F.isnotnull("_parsed")
+        found = F.when(valid, found)
+    # As a generator's output, the fields cannot draw a copy of the parse into later filters on them.
+    return read.select(*rows.columns, F.inline(found))
 
 
 def number(field: Column | str) -> Column:

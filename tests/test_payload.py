@@ -3,7 +3,7 @@
 import json
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
 from skyledger.functions.payload import (
@@ -92,7 +92,7 @@ def test_tricky_payloads(spark):
     assert_read_like_python(spark, TRICKY)
 
 
-@settings(max_examples=15, deadline=None, derandomize=True, database=None)
+@settings(max_examples=15, deadline=None, derandomize=True, database=None, phases=[Phase.generate])
 @given(st.lists(_payloads(), min_size=30, max_size=40))
 def test_generated_payloads(spark, payloads):
     assert_read_like_python(spark, payloads)
