@@ -57,7 +57,7 @@ class CuratedTable:
         nothing to a complete one. ``resume=False`` skips that check for an id known to be new. With
         ``strict``, a single bad row raises ``LoadRefused`` before anything is written.
         """
-        accepted, rejected = self._split(events, self.table.months(), beside_loads_other_than=load_id)
+        accepted, rejected = self._split(events, self.table.months(), load_id)
         if strict:
             self._refuse_any(rejected)
         self._store(accepted, rejected, load_id, resume)
@@ -81,20 +81,26 @@ class CuratedTable:
         self.rebuild(events, self.table.months())
 
     def _split(
-        self, events: DataFrame, months: Sequence[str], beside_loads_other_than: str | None = None
+        self, events: DataFrame, months: Sequence[str], load_id: str | None = None
     ) -> tuple[DataFrame, DataFrame]:
+        """The rows to store, and the others with their ``reason``. Without a load, the table counts as empty."""
         events = events.select(*self.table.columns)
         reason = rejection_reason(self.rules, months)
         accepted = storable(events, self.rules, months)
         if not self.rules.keyed:
             return accepted, events.withColumn("reason", reason).where(F.isnotnull("reason"))
-        if beside_loads_other_than is not None:
-            nearby = self.table.stored_within(Footprint.of(events))
-            taken = nearby.where(F.col(LOAD_ID) != beside_loads_other_than)
-            accepted = accepted.join(taken.select("ts"), "ts", "left_anti")
+        if load_id is not None:
+            accepted = self._with_free_keys(accepted, Footprint.of(events), load_id)
         accepted = checkpoint(accepted)
         return accepted, subtract(events, accepted).withColumn("reason", F.coalesce(reason, F.lit(DUPLICATE_KEY)))
 
+    def _with_free_keys(self, rows: DataFrame, footprint: Footprint, load_id: str) -> DataFrame:
+        """The rows whose key is not stored, or only by an earlier attempt of the same load."""
+        holders = self.table.stored_within(footprint).select("ts", LOAD_ID)
+        # An anti-join would be moved in front of the step that leaves one row per key, where a key can be hot.
+        claimed = rows.join(holders, "ts", "left")
+        return claimed.where(F.isnull(LOAD_ID) | (F.col(LOAD_ID) == load_id)).drop(LOAD_ID)
+
     def _refuse_any(self, rejected: DataFrame) -> None:
         if reasons := dict(rejected.groupBy("reason").count().collect()):
             raise LoadRefused(self.rules.name, reasons)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.reports.events import comments
-from skyledger.runtime import checkpoint
+from skyledger.runtime import checkpoint, task_count
 
 MAX_VOCABULARY = 1000
 # A term must be in this share of the comments. That leaves out the names of single targets.
@@ -65,7 +65,9 @@ class TopicModel:
         if not vocabulary:
             return cls([])
         vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="vector")
-        vectors = MLUtils.convertVectorColumnsFromML(vectorizer.transform(documents).select("vector"))
+        # Every task sums a matrix of its own, so their number must not grow with the input.
+        vectors = vectorizer.transform(documents.coalesce(task_count(documents.sparkSession))).select("vector")
+        vectors = MLUtils.convertVectorColumnsFromML(vectors)
         together = RowMatrix(vectors, numCols=len(vocabulary)).computeGramianMatrix().toArray()
         grouped: dict[int, list[str]] = {}
         for term, theme in zip(vocabulary, _cluster_terms(together, themes)):

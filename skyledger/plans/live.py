@@ -12,9 +12,10 @@ from skyledger.curation.rules import TELEMETRY, USER_LOG, TableRules
 from skyledger.plans import campaign
 from skyledger.sources.archive import Archive
 from skyledger.sources.lines import LOADED
-from skyledger.streaming.aggregates import InstrumentState, LiveLog, SeeingWindows
+from skyledger.streaming.aggregates import InstrumentState, SeeingWindows
 from skyledger.streaming.corrections import CommentSeeing, LivePeriods
 from skyledger.streaming.intake import RelayIntake, Replica
+from skyledger.streaming.log import LiveLog
 from skyledger.streaming.monitoring import DeviceRates, DeviceUptime
 from skyledger.streaming.replay import Replay, in_order_of_arrival
 from skyledger.streaming.routing import CurationService, route, route_telemetry, route_user_log

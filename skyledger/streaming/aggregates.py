@@ -7,13 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.clock import micros
-from skyledger.instrument import SETTING_NAMES
-from skyledger.operators.widening import setting_reports, setting_rows
-from skyledger.reports.events import OBSERVATION, comment_rows, observation_starts, readings
-from skyledger.reports.logs import COMMENT, LOG_COLUMNS, comment_entries, stack
+from skyledger.operators.widening import setting_reports
+from skyledger.reports.events import readings
 from skyledger.runtime import shuffle_partitions_of
 from skyledger.streaming.deliveries import Delivery, Trigger, for_each_delivery
-from skyledger.tables.monthly import MonthlyTable
 from skyledger.tables.versioned import VersionedTable
 from skyledger.tables.warehouse import Warehouse
 
@@ -63,33 +60,3 @@ class SeeingWindows(VersionedTable):
             F.max("seeing").alias("max_seeing"),
         )
         return _keep_current(windows.withColumn("window_start", F.col("window.start")), self, trigger)
-
-
-class LiveLog:
-    """The observing log of all time.
-
-    Comments and settings are appended. Observations are kept by key, since a late heartbeat can move
-    an observation's first appearance.
-    """
-
-    def __init__(self, warehouse: Warehouse):
-        texts = ", ".join(f"{column} string" for column in (COMMENT, *SETTING_NAMES))
-        self.entries = MonthlyTable(warehouse, "log_entries", f"ts timestamp, {texts}")
-        self.observations = VersionedTable(
-            warehouse, "log_observations", "obsname string, observer string, ts timestamp", OBSERVATION
-        )
-
-    def start(
-        self, user_log: DataFrame, heartbeats: DataFrame, telemetry: DataFrame, trigger: Trigger = None
-    ) -> list[StreamingQuery]:
-        entries = stack([comment_entries(comment_rows(user_log)), setting_rows(telemetry)]).drop("ts_utc")
-        return [
-            for_each_delivery(entries, self.entries, self._append, trigger),
-            _keep_current(observation_starts(heartbeats), self.observations, trigger),
-        ]
-
-    def read(self) -> DataFrame:
-        return stack([self.observations.read(), self.entries.read()]).select(*LOG_COLUMNS)
-
-    def _append(self, delivery: Delivery) -> None:
-        self.entries.append(delivery.rows, delivery.load_id, delivery.is_repeat)

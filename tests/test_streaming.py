@@ -10,9 +10,10 @@ from skyledger.curation.loading import CuratedTable
 from skyledger.curation.rules import TELEMETRY
 from skyledger.plans.catalog import specifications
 from skyledger.sources.archive import SCHEMAS, Archive
-from skyledger.streaming.aggregates import InstrumentState, LiveLog, SeeingWindows
+from skyledger.streaming.aggregates import InstrumentState, SeeingWindows
 from skyledger.streaming.corrections import CommentSeeing, LivePeriods
 from skyledger.streaming.intake import RelayIntake, Replica
+from skyledger.streaming.log import LiveLog
 from skyledger.streaming.monitoring import DeviceRates, DeviceUptime
 from skyledger.streaming.replay import Replay
 from skyledger.streaming.routing import CurationService, route_telemetry
