@@ -8,6 +8,12 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as an absolute path with its scheme."""
+    storage, path = _resolve(spark, location)
+    return storage.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     storage, path = _resolve(spark, location)
     return storage.exists(path)

@@ -6,6 +6,7 @@ import time
 from pyspark.sql import SparkSession
 
 from skyledger.runtime import new_run_folder
+from skyledger.sources import files
 
 _WRITER_SETTINGS = {
     # The default INT96 timestamps have no usable statistics, so no time filter could skip a file.
@@ -21,7 +22,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.location = location.rstrip("/")
+        self.location = files.qualified(spark, location)
         self.database = f"skyledger_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
         for setting, value in _WRITER_SETTINGS.items():
             spark.conf.set(setting, value)

@@ -11,6 +11,7 @@ from skyledger.maintenance.compaction import compact, file_usage
 from skyledger.sources.archive import TELEMETRY, Archive
 from skyledger.tables.monthly import MonthlyTable
 from skyledger.tables.versioned import VersionedTable
+from skyledger.tables.warehouse import Warehouse
 from tests.support import (
     Crash,
     assert_same_rows,
@@ -57,6 +58,14 @@ def test_a_resumed_load_adds_only_what_is_missing(spark, table):
         assert_same_rows(contents(table), rows + rows[:1])
 
 
+def test_any_spelling_of_a_location_finds_the_same_tables(spark, tmp_path):
+    folder = tmp_path / "two o'clock"
+    retention.telemetry_table(Warehouse(spark, f"{folder}/")).append(frame(spark, MONTHLY_ROWS, "telem"), "all")
+    again = retention.telemetry_table(Warehouse(spark, f"file:{folder}"))
+    again.drop(["2024_09"])
+    assert_same_rows(contents(again), MONTHLY_ROWS[3:])
+
+
 def test_files_staged_by_a_crashed_process_are_never_published(spark, scattered):
     orphans = data_files(scattered)[0].parents[1] / "_temporary/0/task_1_0001_m_000000/month_key=2024_09"
     orphans.mkdir(parents=True)
