@@ -14,7 +14,7 @@ from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.reports.events import comments
+from skyledger.reports.events import comment_rows, comments
 from skyledger.runtime import checkpoint, task_count
 
 MAX_VOCABULARY = 1000
@@ -65,9 +65,7 @@ class TopicModel:
         if not vocabulary:
             return cls([])
         vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="vector")
-        # Every task sums a matrix of its own, so their number must not grow with the input.
-        vectors = vectorizer.transform(documents.coalesce(task_count(documents.sparkSession))).select("vector")
-        vectors = MLUtils.convertVectorColumnsFromML(vectors)
+        vectors = MLUtils.convertVectorColumnsFromML(vectorizer.transform(documents).select("vector"))
         together = RowMatrix(vectors, numCols=len(vocabulary)).computeGramianMatrix().toArray()
         grouped: dict[int, list[str]] = {}
         for term, theme in zip(vocabulary, _cluster_terms(together, themes)):
@@ -87,5 +85,7 @@ class TopicModel:
 
 def tag_comments(user_log: DataFrame, themes: int = 6) -> DataFrame:
     """Every comment with its leading theme. A comment without any common term has none."""
-    documents = checkpoint(with_terms(comments(user_log)))
+    # Text takes much work per byte, and every task sums a matrix of its own: size the tasks by the cluster.
+    spread = comment_rows(user_log).repartition(task_count(user_log.sparkSession))
+    documents = checkpoint(with_terms(comments(spread)))
     return TopicModel.fit(documents, themes).tag(documents).drop("terms")

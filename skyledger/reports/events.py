@@ -66,6 +66,6 @@ def comments(user_log: DataFrame) -> DataFrame:
 
 
 def observation_starts(heartbeats: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
-    """The earliest ``ts`` of each name and observer, unless both are null. It also works on a stream."""
+    """The earliest ``ts`` of each name and observer, unless both are null, in each group of ``per``."""
     named = require_any(with_fields(dated(heartbeats), OBSERVATION_FIELDS), OBSERVATION)
     return named.groupBy(*per, *OBSERVATION).agg(F.min("ts").alias("ts"))
