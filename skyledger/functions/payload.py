@@ -67,7 +67,8 @@ def with_fields(
 
     A path is a case-sensitive key, or keys joined by dots. A string comes unquoted, a number as
     written, and an object or array as JSON text. A field is null if it is absent or JSON null, or if
-    the payload is not a valid object. Of repeated keys the last counts.
+    the payload is not a valid object. Of repeated keys the last counts. An escaped half of a surrogate
+    pair, which UTF-8 cannot hold, reads as ``?``.
 
     Paths listed in ``as_json`` stay JSON text whatever they hold, so strings keep their quotes.
     ``drop_invalid`` removes rows with an invalid payload in the same pass.

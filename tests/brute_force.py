@@ -12,9 +12,18 @@ def _refuse(constant):
     raise ValueError(constant)
 
 
+def _as_utf8(value):
+    """Python strings can hold half a surrogate pair. UTF-8 text cannot, and has a question mark there."""
+    if isinstance(value, dict):
+        return {_as_utf8(key): _as_utf8(inner) for key, inner in value.items()}
+    if isinstance(value, list):
+        return [_as_utf8(inner) for inner in value]
+    return value.encode(errors="replace").decode() if isinstance(value, str) else value
+
+
 def parse(text: str):
     """Strict JSON, with each number as a one-element tuple of its text."""
-    return json.loads(text, parse_int=lambda n: (n,), parse_float=lambda n: (n,), parse_constant=_refuse)
+    return _as_utf8(json.loads(text, parse_int=lambda n: (n,), parse_float=lambda n: (n,), parse_constant=_refuse))
 
 
 def is_json(text: str) -> bool:

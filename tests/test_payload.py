@@ -28,6 +28,7 @@ TRICKY = [
     '{"x": {"a": 1}, "h": 2}',
     '{"x": "\\"a\\": 1"}',
     '{"\\u0061": "\\u00e9\\n"}',
+    '{"a": "\\ud83d\\ue00a", "b": ["\\ude00", "\\ud83dx", "\\ud83d\\ude00"]}',
     '{"a": "null", "b": ""}',
     '{"a": "}", "b": "s"}',
     '{"roi.h": 1, "roi": {"h": 2}}',
