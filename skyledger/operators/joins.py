@@ -1,12 +1,15 @@
-"""Equi-joins that cope with hot keys and check a side's size before they broadcast it."""
+"""Equi-joins that cope with hot keys, and a filter of fixed size that keeps unmatched rows out of a shuffle."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Each broadcast key is one 64-bit number, which keeps the hash table near 100 MB.
-MAX_BROADCAST_KEYS = 2_000_000
+# The filter has at most this many 64-bit words, which keeps its broadcast under 64 MB.
+FILTER_WORDS = 1 << 20
+# The places in a key's hash of the three six-bit numbers that choose its bits.
+_BIT_FIELDS = (40, 46, 52)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -20,12 +23,30 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def _split_by_filter(rows: DataFrame, probes: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may equal a probe and those that cannot, told apart by a blocked Bloom filter."""
+    digest = F.col("_digest")
+    word = digest.bitwiseAND(FILTER_WORDS - 1)
+    places = (F.shiftrightunsigned(digest, field).bitwiseAND(63).cast("int") for field in _BIT_FIELDS)
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
+
+    hashed_probes, hashed_rows = (side.withColumn("_digest", F.xxhash64(*columns)) for side in (probes, rows))
+    words = hashed_probes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    tested = hashed_rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    scaffolding = ("_digest", "_word", "_bits")
+    return tested.where(passes).drop(*scaffolding), tested.where(~passes).drop(*scaffolding)
+
+
 def narrow_to(rows: DataFrame, probes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """At least those ``rows`` that equal one of the ``probes`` in the columns, found without a shuffle.
+    """At least those ``rows`` that equal one of the ``probes`` in the columns, found without shuffling ``rows``.
 
-    If the probes are too many to broadcast their hashes, all rows are returned.
+    Of the other rows, one in a thousand slips through at a million probes, and one in twenty at ten million.
     """
-    if probes.count() > MAX_BROADCAST_KEYS:
-        return rows
-    hashes = probes.select(F.xxhash64(*columns).alias("_hash"))
-    return rows.join(F.broadcast(hashes), F.xxhash64(*columns) == F.col("_hash"), "left_semi")
+    return _split_by_filter(rows, probes, columns)[0]
+
+
+def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left ``lookup`` for wide rows of which few match. Both sides are read twice to spare the others a shuffle."""
+    likely, unmatched = _split_by_filter(rows, table, keys)
+    return lookup(likely, table, keys).unionByName(unmatched, allowMissingColumns=True)

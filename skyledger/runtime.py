@@ -60,6 +60,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a Parquet table in the shared folder.
+
+    Unlike a checkpoint, the table lets later readers skip columns and tells the planner its size.
+    """
+    spark = rows.sparkSession
+    folder = new_run_folder(spark)
+    rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that the cluster is sized for."""
     return max(int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING)), spark.sparkContext.defaultParallelism)

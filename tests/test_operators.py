@@ -64,11 +64,20 @@ def test_subtraction_respects_copies_and_nulls(spark):
     assert_same_rows(remaining, [("a",), ("a",), (None,)])
 
 
-def test_narrowing_gives_up_when_the_probes_are_too_many(spark, monkeypatch):
-    rows, probes = spark.range(10), spark.range(3)
-    assert joins.narrow_to(rows, probes, ["id"]).count() == 3
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 2)
-    assert joins.narrow_to(rows, probes, ["id"]).count() == 10
+def test_narrowing_keeps_every_match_however_full_the_filter_is(spark, monkeypatch):
+    rows, probes = spark.range(5000), spark.range(0, 5000, 10)
+    assert joins.narrow_to(rows, probes, ["id"]).count() == 500
+    monkeypatch.setattr(joins, "FILTER_WORDS", 32)
+    narrowed = joins.narrow_to(rows, probes, ["id"])
+    assert 500 < narrowed.count() < 2500
+    assert probes.subtract(narrowed).isEmpty()
+
+
+def test_a_sparse_lookup_equals_a_left_join(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
+    rows = frame(spark, [(key,) for key in (*range(50), 3, None)], "id long")
+    table = frame(spark, [(key, str(key)) for key in (*range(0, 50, 3), None)], "id long, name string")
+    assert_same_rows(joins.sparse_lookup(rows, table, ["id"]), joins.lookup(rows, table, ["id"]))
 
 
 def test_a_footprint_covers_its_events_and_skips_the_widest_gaps(spark):
