@@ -31,7 +31,8 @@ def _bid(sample: int) -> Column:
     u, v = _uniforms(f"xxhash64(_term, {2 * sample})")
     x, y = _uniforms(f"xxhash64(_term, {2 * sample + 1})")
     level = f"floor(ln({v} / _weight) / ln({u} * {v}))"
-    return F.expr(f"-ln({x} * {y}) * {u} * if(_weight * {u} < 1, 1D, pow({u} * {v}, {level}))")
+    on_level_zero = f"_weight * {u} < 1 AND {v} <= _weight"
+    return F.expr(f"-ln({x} * {y}) * {u} * if({on_level_zero}, 1D, pow({u} * {v}, {level}))")
 
 
 def sample_terms(
