@@ -96,9 +96,10 @@ class _LineReader(HTMLParser):
         return _Element(tag, block_tag, block, parent, styling, furniture, article, main, unseen, link or tag == "a")
 
     def handle_starttag(self, tag, attrs):
-        if tag in BLOCKS and not self._open[-1].unseen:
+        inner = self._open[-1]
+        if tag in BLOCKS and (inner.tag in BLOCKS or not inner.unseen):
             self.end_line()
-            current = self._open[-1].block_tag
+            current = inner.block_tag
             if current == "p" and tag != "br" or current == tag and tag in PROSE and tag != "blockquote":
                 self.handle_endtag(current)
         if tag not in VOID:
