@@ -73,7 +73,7 @@ def features(value: Column, before: Column, after: Column, path: Column, diction
         "settings_path": _mentions(path, SETTINGS_WORDS),
         "secret_word_before": _mentions(spaced, SECRET_WORDS, just_before),
         "harmless_word_before": _mentions(spaced, HARMLESS_WORDS, just_before),
-        "sample_word_nearby": _mentions(F.concat_ws(" ", spaced, after), SAMPLE_WORDS),
+        "sample_word_nearby": _mentions(F.concat_ws(" ", spaced, after), SAMPLE_WORDS, r"(?!\.?[a-z])"),
         "in_url_login": before.rlike(r"://[^\s/:]*:\z") & after.startswith("@"),
     }
     return F.struct(*(number.cast("double").alias(name) for name, number in numbers.items()))
@@ -120,7 +120,8 @@ def _judged(docs: DataFrame, model: SecretModel, path: str | None) -> DataFrame:
     where = F.coalesce(F.col("row")[path].cast("string"), F.lit("")) if path else F.lit("")
 
     def candidate(value: Column, at: Column) -> Column:
-        before, after = F.right(F.get(gaps, at), near), F.left(F.get(gaps, at + 1), near)
+        before = F.right(F.concat_ws("", F.get(gaps, at - 1), F.get(values, at - 1), F.get(gaps, at)), near)
+        after = F.left(F.concat_ws("", F.get(gaps, at + 1), F.get(values, at + 1), F.get(gaps, at + 2)), near)
         return F.struct(value.alias("value"), before.alias("before"), after.alias("after"), where.alias("path"))
 
     def numbers(one: Column) -> Column:
@@ -157,7 +158,8 @@ def scan(docs: DataFrame, model: SecretModel, threshold: float = 0.5, path: str
     advances = F.transform(values, lambda value, at: F.length(F.get(gaps, at)) + F.length(value))
     judged = _judged(docs.drop("findings", "redacted"), model, path).withColumn("ends", _running_totals(advances))
     redacted = F.coalesce(F.array_join(F.transform(gaps, with_next_value), ""), "row.text")
-    return judged.select("row.*", F.transform("candidates", finding).alias("findings"), redacted.alias("redacted"))
+    results = judged.withColumns({"findings": F.transform("candidates", finding), "redacted": redacted})
+    return results.select("row.*", "findings", "redacted")
 
 
 def redact(docs: DataFrame, model: SecretModel, threshold: float = 0.5, path: str | None = "source") -> DataFrame:
