@@ -8,6 +8,9 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
+# The share of the features that a fork may choose from. MLlib ends a branch if none of them helps.
+FEATURES_PER_FORK = "0.6"
+
 _SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)")
 
 # A leaf is its vote. A fork is a feature, a threshold, the tree for values up to it, and the tree for the others.
@@ -21,7 +24,8 @@ def _read_tree(lines: Iterator[str], features: list[str]) -> Tree:
         return int(float(line.rpartition(" ")[2]))
     low = _read_tree(lines, features)
     next(lines)
-    return features[int(split[1])], float(split[2]), low, _read_tree(lines, features)
+    high = _read_tree(lines, features)
+    return low if low == high else (features[int(split[1])], float(split[2]), low, high)
 
 
 def _vote(tree: Tree, struct: str) -> str:
@@ -42,7 +46,8 @@ class Forest:
         """Learn a label of 0 or 1 from all other columns, which must be numbers without nulls."""
         features = examples.drop(label).columns
         vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
-        model = RandomForestClassifier(labelCol=label, numTrees=trees, maxDepth=depth, seed=seed).fit(vectors)
+        learner = RandomForestClassifier(labelCol=label, numTrees=trees, maxDepth=depth, seed=seed)
+        model = learner.setFeatureSubsetStrategy(FEATURES_PER_FORK).fit(vectors)
         return cls([_read_tree(iter(tree.toDebugString.splitlines()[1:]), features) for tree in model.trees])
 
     def share_sql(self, struct: str) -> str:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from skyledger.llm.forest import Forest
 
 MAX_TRAINING_FINDINGS = 100_000
-TREES = 40
-DEPTH = 10
+TREES = 21
+DEPTH = 12
 CONTEXT_LENGTH = 40
 MASK = "[SECRET]"
 
@@ -39,7 +39,7 @@ DICTIONARY = """access account admin api application article auth base buffer ca
 
 _ISSUER = "|".join(map(re.escape, ISSUER_PREFIXES))
 _PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s++[\w+/=]{16,}+)*+(?:[\s\w+/=]{0,40}-----END [A-Z ]++-----)?"
-_URL_PASSWORD = r"(?<=:)[^\s:/@]{4,}+(?=@)"
+_URL_PASSWORD = r"(?<=:)(?!/)[^\s:@]{4,}+(?=@)"
 _ASSIGNED = r"""(?<=[=:>][ \t]{0,2}["']?)(?<![^=]>[ \t]{0,2}["']?)[^\s"'`,;&=:>/][^\s"'`,;&]{5,}+"""
 _TOKEN = rf"(?=[\w+/-]{{16}})(?={_ISSUER}|[\w+/-]*?(?:\d|[a-z][A-Z]))[\w+/-]++(?:\.[\w-]{{10,}}+){{0,2}}(?:=++(?![\w\"']))?"
 CANDIDATE = rf"(?<![\w+/-])(?:{_PRIVATE_KEY}|{_URL_PASSWORD}|{_ASSIGNED}|{_TOKEN})"
