@@ -29,8 +29,10 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
 def _products(left: np.ndarray, here: np.ndarray, right: np.ndarray, there: np.ndarray) -> np.ndarray:
     """The inner products of ``left[here]`` with ``right[there]``. Equal pairs give equal bits wherever they stand."""
     step = max(NUMBERS_AT_ONCE // left.shape[1], 1)
-    parts = [(left[here[at : at + step]] * right[there[at : at + step]]).sum(axis=1) for at in range(0, len(here), step)]
-    return np.concatenate([np.empty(0), *parts])
+    products = np.empty(len(here))
+    for some in (slice(start, start + step) for start in range(0, len(here), step)):
+        products[some] = (left[here[some]] * right[there[some]]).sum(axis=1)
+    return products
 
 
 @dataclass(frozen=True)
@@ -78,7 +80,13 @@ class DimensionScan:
             yield np.argwhere(distances <= nearest[:, -1:] + _ROUNDING) + (0, start)
 
     def nearest(
-        self, query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+        self,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        floors: np.ndarray,
+        ids: np.ndarray,
+        vectors: np.ndarray,
+        k: int,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query id, row id and exact cosine of each query's k nearest other rows whose cosine reaches its floor."""
         queries, vectors = unit_rows(queries), unit_rows(vectors)

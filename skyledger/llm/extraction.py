@@ -87,7 +87,7 @@ def main_text(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
         return (_digest(title) if title else 0, list(map(_digest, texts))), needed, roles, families
 
     named = pages.select(F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"), "html")
-    parsed = named.select("page_id", "url", _sort_key().alias("key"), per_row(parse, _PARSED, utf8("html")).alias("page"))
+    parsed = named.withColumns({"key": _sort_key(), "page": per_row(parse, _PARSED, utf8("html"))}).drop("html")
     outline = F.struct("page_id", "key", "page.outline.title", "page.outline.hashes")
     paired = KeyRanges.of(named, _sort_key()).with_neighbours(parsed, F.col("key"), outline, F.col("page.outline"))
     schema = "page_id long, url string, text string, partner_id long, n_shared_lines int"

@@ -10,9 +10,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import bpe, extraction, language, near_duplicates, packing, repeats, secret_scan, sharding, vector_search
+from skyledger.llm import bpe, extraction, language, near_duplicates, packing, repeats, secret_scan, sharding
 from skyledger.llm.secret_examples import starter_findings
 from skyledger.llm.tasks import utf8
+from skyledger.llm.vector_search import build_index, search
 from skyledger.llm.word_tokens import WordTokenizer
 
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -108,7 +109,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest of all embeddings for each one whose id is a multiple of fifty."""
     vectors = read_table(spark, data_dir, "embeddings")
     queries = vectors.where(F.col("vec_id") % QUERY_SPACING == 0)
-    return vector_search.search(vector_search.build_index(vectors), queries, NEIGHBOURS)
+    return search(build_index(vectors), queries, NEIGHBOURS)
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,6 @@ Every credential here is made up from a hash of the row number.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +46,10 @@ def _joined(*parts: Column | str) -> Column:
     return F.concat(*map(F.lit, parts))
 
 
+def _named(column: Column, name: str) -> Column:
+    return column.alias(name)
+
+
 def _values() -> dict[str, Column]:
     digest, base64, letters, length = map(F.col, ("digest", "base64", "letters", "length"))
     first, second, third = (F.col(f"word_{n}") for n in range(3))
@@ -58,7 +61,7 @@ def _values() -> dict[str, Column]:
         "base64": F.left(base64, length),
         "uuid": F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5"),
         "number": F.left(F.regexp_replace(digest, "[a-f]", ""), 8 + _number("digits", 16)),
-        "password": _joined(letters.substr(1, 5), _one_of("sign", "!#$%*+?^"), F.right(letters, 3 + _number("more", 9))),
+        "password": _joined(letters.substr(1, 5), _one_of("sign", "!#$%*+?^"), F.right(letters, 3 + _number("n", 9))),
         "weak_password": _joined(F.initcap(first), year, _one_of("sign", ("", "!", "#"))),
         "issued": _joined(_one_of("issuer", ISSUER_PREFIXES), F.left(letters, length + 8)),
         "issued_capitals": _joined(_one_of("issuer", ("AKIA", "ASIA")), F.upper(letters.substr(1, 16))),
@@ -87,8 +90,9 @@ def _settings() -> dict[str, Column]:
         return _joined(prose, cased, _one_of("assign", ("=", " = ", ": ", " ")), quote)
 
     login = _joined(prose, _one_of("scheme", ("https", "postgres", "redis")), "://", F.col("word_4"), ":")
+    where_real = F.when(F.col("kind").contains("password"), live).otherwise(anywhere)
     settings = {
-        "secret_name": (named(SECRET_WORDS), rest, F.when(F.col("kind").contains("password"), live).otherwise(anywhere)),
+        "secret_name": (named(SECRET_WORDS), rest, where_real),
         "harmless_name": (named(HARMLESS_WORDS), rest, anywhere),
         "other_name": (named(("title", "note", "href", "class", "author", "result")), rest, anywhere),
         "url_login": (login, F.lit("@db.internal/main"), live),
@@ -96,11 +100,11 @@ def _settings() -> dict[str, Column]:
         "sample_file": (named(SECRET_WORDS), rest, _one_of("path", _SAMPLE_PATHS)),
         "sample_remark": (named(SECRET_WORDS), _joined(quote, _one_of("remark", (" # dummy", " (fake)"))), anywhere),
     }
-    return {name: F.array(*parts) for name, parts in settings.items()}
+    return {name: F.struct(*map(_named, parts, ("before", "after", "path"))) for name, parts in settings.items()}
 
 
-def _chosen(name: str, options: dict) -> Column:
-    return reduce(lambda cases, option: cases.when(F.col(name) == option[0], option[1]), options.items(), F)
+def _chosen(name: str, options: dict[str, Column]) -> Column:
+    return F.coalesce(*(F.when(F.col(name) == option, value) for option, value in options.items()))
 
 
 def starter_findings(spark: SparkSession, count: int = EXAMPLES) -> DataFrame:
@@ -120,5 +124,5 @@ def starter_findings(spark: SparkSession, count: int = EXAMPLES) -> DataFrame:
         (12 + _number("length", 53)).alias("length"),
         *(_one_of(f"word {n}", DICTIONARY).alias(f"word_{n}") for n in range(5)),
     )
-    made = drawn.select(_chosen("kind", _values()).alias("value"), _chosen("setting", _settings()).alias("at"), "is_secret")
-    return made.select("value", *(F.col("at")[n].alias(name) for n, name in enumerate(("before", "after", "path"))), "is_secret")
+    made = drawn.withColumns({"value": _chosen("kind", _values()), "context": _chosen("setting", _settings())})
+    return made.select("value", "context.*", "is_secret")

@@ -23,7 +23,8 @@ MASK = "[SECRET]"
 # How the tokens of well-known services begin.
 ISSUER_PREFIXES = "AIza AKIA ASIA eyJ gho_ ghp_ ghs_ github_pat_ glpat- hf_ npm_ sk- sk_live_ xoxb- xoxp-".split()
 # Words that introduce a credential, and words that introduce a harmless random-looking value.
-SECRET_WORDS = "apikey auth authorization bearer credential key pass passphrase passwd password pwd secret token".split()
+SECRET_WORDS = """apikey auth authorization bearer credential key pass passphrase passwd password pwd secret
+    token""".split()
 HARMLESS_WORDS = "build checksum commit digest etag hash id integrity md5 order revision sha sha1 sha256 uuid".split()
 # Words that mark a value, or a whole path, as an illustration; and words in paths that hold live settings.
 SAMPLE_WORDS = "demo doc docs dummy example examples fake fixture fixtures mock placeholder sample test tests".split()
@@ -38,10 +39,12 @@ DICTIONARY = """access account admin api application article auth base buffer ca
     string system table test text token true type unknown update user util value version view your""".split()
 
 _ISSUER = "|".join(map(re.escape, ISSUER_PREFIXES))
-_PRIVATE_KEY = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s++[\w+/=]{16,}+)*+(?:[\s\w+/=]{0,40}-----END [A-Z ]++-----)?"
+_KEY_LINES = r"(?:\s++[\w+/=]{16,}+)*+(?:[\s\w+/=]{0,40}-----END [A-Z ]++-----)?"
+_PRIVATE_KEY = "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----" + _KEY_LINES
 _URL_PASSWORD = r"(?<=:)(?!/)[^\s:@]{4,}+(?=@)"
 _ASSIGNED = r"""(?<=[=:>][ \t]{0,2}["']?)(?<![^=]>[ \t]{0,2}["']?)[^\s"'`,;&=:>/][^\s"'`,;&]{5,}+"""
-_TOKEN = rf"(?=[\w+/-]{{16}})(?={_ISSUER}|[\w+/-]*?(?:\d|[a-z][A-Z]))[\w+/-]++(?:\.[\w-]{{10,}}+){{0,2}}(?:=++(?![\w\"']))?"
+_LONG_AND_NO_WORD = rf"(?=[\w+/-]{{16}})(?={_ISSUER}|[\w+/-]*?(?:\d|[a-z][A-Z]))"
+_TOKEN = _LONG_AND_NO_WORD + r"""[\w+/-]++(?:\.[\w-]{10,}+){0,2}(?:=++(?![\w"']))?"""
 CANDIDATE = rf"(?<![\w+/-])(?:{_PRIVATE_KEY}|{_URL_PASSWORD}|{_ASSIGNED}|{_TOKEN})"
 
 

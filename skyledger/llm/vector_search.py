@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.dimension_scan import NUMBERS_AT_ONCE, DimensionScan, unit_rows
@@ -45,7 +45,7 @@ class VectorIndex:
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda number: F.abs(number) < math.inf)
     nonzero = F.exists("embedding", lambda number: number != 0)
-    return vectors.select(F.col("vec_id").cast("long"), "embedding").where(F.col("vec_id").isNotNull() & finite & nonzero)
+    return vectors.select(F.col("vec_id").cast("long"), "embedding").where(F.isnotnull("vec_id") & finite & nonzero)
 
 
 def _one_per_id(vectors: DataFrame, dimensions: int) -> DataFrame:
@@ -130,9 +130,11 @@ def _scan_lists(rows: DataFrame, probes: DataFrame, scan: DimensionScan, k: int)
     # One row per list, so at most MAX_LISTS.
     layout = F.broadcast(counts[0].join(counts[1], "list"))
 
-    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+    def tiles(side: DataFrame, own: str, other: str) -> GroupedData:
         dealt = side.join(layout, "list").withColumn(own, F.pmod(F.xxhash64("vec_id"), f"{own}s"))
-        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+        # Both sides descend from the layout, and a cogroup needs columns of their own.
+        return copied.toDF(*copied.columns).groupBy("list", "row_block", "query_block")
 
     def scan_tile(stored: pa.Table, asking: pa.Table) -> pa.Table:
         found = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
@@ -142,10 +144,8 @@ def _scan_lists(rows: DataFrame, probes: DataFrame, scan: DimensionScan, k: int)
             found = scan.nearest(*queries, stored["vec_id"].to_numpy(), _matrix(stored["embedding"]), k)
         return pa.table(list(found), ["query_id", "vec_id", "score"])
 
-    tile = ("list", "row_block", "query_block")
-    stored, asking = tiled(rows, "row_block", "query_block"), tiled(probes, "query_block", "row_block")
-    sides = (side.select(*(F.col(name).alias(name) for name in side.columns)).groupBy(*tile) for side in (stored, asking))
-    return next(sides).cogroup(next(sides)).applyInArrow(scan_tile, _MATCHES)
+    meetings = tiles(rows, "row_block", "query_block").cogroup(tiles(probes, "query_block", "row_block"))
+    return meetings.applyInArrow(scan_tile, _MATCHES)
 
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
@@ -161,15 +161,15 @@ def search(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
     """
     # Equal vectors tie, so only the least ids among them can be an answer: k of them, and one that may be asking.
     copy = F.row_number().over(Window.partitionBy("list", "embedding").orderBy("vec_id"))
-    rows = index.rows.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
-    asking = _one_per_id(queries, index.centroids.shape[1])
-    rows, asking = materialize(rows), materialize(asking.withColumn("lists", _nearest_lists(index.centroids, index.probes)))
+    rows = materialize(index.rows.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy"))
+    lists = _nearest_lists(index.centroids, index.probes)
+    asking = materialize(_one_per_id(queries, index.centroids.shape[1]).withColumn("lists", lists))
 
     homes = asking.select("vec_id", "embedding", F.lit(-1.0).alias("floor"), F.col("lists")[0].alias("list"))
     near_home = materialize(_ranked(_scan_lists(rows, homes, index.scan, k), k))
-    floors = near_home.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor"))
-    further = F.explode(F.slice("lists", 2, index.probes)).alias("list")
-    probes = asking.join(floors, "vec_id", "left").fillna({"floor": -1.0}).select("vec_id", "embedding", "floor", further)
+    floors = near_home.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "floor")
+    floored = asking.join(floors, "vec_id", "left").fillna({"floor": -1.0})
+    probes = floored.withColumn("list", F.explode(F.slice("lists", 2, index.probes))).drop("lists")
     return _ranked(near_home.drop("rank").union(_scan_lists(rows, probes, index.scan, k)), k)
 
 
