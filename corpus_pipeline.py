@@ -11,6 +11,9 @@ from skyledger.llm import jobs, language, near_duplicates, repeats, secret_scan
 from skyledger.llm.secret_examples import starter_findings
 from skyledger.runtime import materialize
 
+# Fifty short words with their spaces.
+MIN_PASSAGE_BYTES = 250
+
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
@@ -27,8 +30,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes or more that occurs twice, and drop the documents that had nothing else."""
-    return _recounted(repeats.remove_repeats(docs))
+    """Cut out every long passage that occurs twice, and drop the documents that had nothing else."""
+    return _recounted(repeats.remove_repeats(docs, MIN_PASSAGE_BYTES))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
