@@ -1,75 +1,104 @@
 """Stretches in which a numeric payload field strays far from what is normal for its emitter.
 
-The telemetry is read once, into a few numbers per series and ten-minute bin. Both learning and flagging
-work on those, so a chatty device weighs no more than a quiet one.
+Every series is fitted on all its readings, and every reading is scored. A minute is unusual if most of
+its readings are outlying, and a stretch is a run of such minutes. So single spikes are not reported, and the
+answer does not depend on how densely a device reports.
 """
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import floor_to, micros
+from skyledger.functions.clock import MINUTE, night, slot
 from skyledger.functions.payload import explode_numbers
 from skyledger.operators.joins import lookup
-from skyledger.runtime import checkpoint
+from skyledger.runtime import materialize
 
 SERIES = ("device", "ec", "field")
-BIN = timedelta(minutes=10)
-# A field with fewer distinct values is a switch, a mode, or too rarely sent to have a normal range.
-MIN_DISTINCT_VALUES = 30
+THRESHOLD = 6
+MIN_UNUSUAL_MINUTES = 3
+MAX_SILENCE = timedelta(minutes=30)
+# A far value is a mode of operation, not a fault, if it fills this share of its series and recurs in so many nights.
+MODE_SHARE = 0.02
+MODE_NIGHTS = 3
+
 # The distance from the 10th to the 90th percentile of a normal distribution, in standard deviations.
 NORMAL_DECILE_RANGE = 2.563
+# The least spreads: that of rounding to whole numbers, a share of a constant value, and one for a constant zero.
+ROUNDING_SPREAD = 1 / math.sqrt(12)
+RELATIVE_SPREAD = 1e-3
+LEAST_SPREAD = 1e-9
 
 
-def binned_numbers(telemetry: DataFrame) -> DataFrame:
-    """Per numeric field, emitter and bin: the first, lowest and highest value. No list of fields is needed."""
-    numbers = explode_numbers(telemetry.dropna(subset=["ts", "device"]))
-    return numbers.groupBy(*SERIES, floor_to("ts", BIN).alias("bin_start")).agg(
-        F.count("*").alias("n_readings"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.min_by("value", "ts").alias("opening"),
-        F.min("value").alias("lowest"),
-        F.min_by("ts", "value").alias("lowest_at"),
-        F.max("value").alias("highest"),
-        F.max_by("ts", "value").alias("highest_at"),
-    )
+def numeric_readings(telemetry: DataFrame) -> DataFrame:
+    """The ``value`` of every numeric field of every event that has a time. No list of fields is needed."""
+    return explode_numbers(telemetry.dropna(subset=["ts"])).select(*SERIES, "ts", "value")
 
 
-def fit_baselines(bins: DataFrame) -> DataFrame:
+def fit_baselines(readings: DataFrame) -> DataFrame:
     """Each series' ``normal_value`` and ``normal_spread``, from quantiles that the anomalies hardly move."""
-    deciles = F.percentile_approx("opening", [0.1, 0.5, 0.9])
-    baselines = bins.groupBy(*SERIES).agg(
-        deciles[1].alias("normal_value"),
-        ((deciles[2] - deciles[0]) / NORMAL_DECILE_RANGE).alias("normal_spread"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("opening"))).alias("variety"),
+    deciles = F.percentile_approx("value", [0.1, 0.5, 0.9], 1000)
+    spread = F.greatest(
+        (deciles[2] - deciles[0]) / NORMAL_DECILE_RANGE,
+        F.when(F.every(F.col("value") == F.rint("value")), ROUNDING_SPREAD),
+        F.abs(deciles[1]) * RELATIVE_SPREAD * (deciles[2] == deciles[0]).cast("int"),
+        F.lit(LEAST_SPREAD),
     )
-    varied = (F.col("variety") >= MIN_DISTINCT_VALUES) & (F.col("normal_spread") > 0)
-    return baselines.where(varied).drop("variety")
+    return readings.groupBy(*SERIES).agg(
+        deciles[1].alias("normal_value"), spread.alias("normal_spread"), F.count("*").alias("n_fitted")
+    )
+
+
+def _score() -> Column:
+    return F.abs(F.col("value") - F.col("normal_value")) / F.col("normal_spread")
 
 
-def unusual_stretches(bins: DataFrame, baselines: DataFrame, threshold: float) -> DataFrame:
-    """Bins with a value over ``threshold`` spreads from normal, merged where at most one bin parts them."""
+def _far_modes(compared: DataFrame, threshold: float) -> DataFrame:
+    far_values = compared.where(_score() > threshold).groupBy(*SERIES, "value")
+    recurs = (F.count("*") >= MODE_SHARE * F.max("n_fitted")) & (F.count_distinct(night()) >= MODE_NIGHTS)
+    return far_values.agg(recurs.alias("is_mode")).where("is_mode")
+
+
+def _scored_minutes(readings: DataFrame, baselines: DataFrame, threshold: float) -> DataFrame:
+    far_modes = _far_modes(lookup(readings, baselines, SERIES, "inner"), threshold)
+    normals = lookup(baselines, far_modes.groupBy(*SERIES).agg(F.collect_list("value").alias("modes")), SERIES)
+    compared = lookup(readings, materialize(normals), SERIES, "inner")
+    score = F.when(F.array_contains("modes", F.col("value")), 0.0).otherwise(_score())
+    outlier_ts = F.when(score > threshold, F.col("ts"))
+    return compared.groupBy(*baselines.columns, slot("ts", MINUTE).alias("minute")).agg(
+        F.count("*").alias("n_readings"),
+        F.count(outlier_ts).alias("n_outlying"),
+        F.min(outlier_ts).alias("first_ts"),
+        F.max(outlier_ts).alias("last_ts"),
+        F.max(F.struct(score.alias("score"), "ts", "value")).alias("peak"),
+    )
+
 
-    def departure(extreme: str) -> Column:
-        score = F.abs(F.col(extreme) - F.col("normal_value")) / F.col("normal_spread")
-        return F.struct(score.alias("score"), F.col(extreme).alias("value"), F.col(f"{extreme}_at").alias("ts"))
+def unusual_stretches(readings: DataFrame, baselines: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The runs of minutes in which most readings lie over ``threshold`` spreads from normal.
 
-    peak = F.greatest(departure("lowest"), departure("highest"))
-    flagged = lookup(bins, baselines, SERIES, "inner").withColumn("peak", peak).where(F.col("peak.score") > threshold)
-    stretch = F.session_window("bin_start", f"{micros(2 * BIN)} microseconds")
-    stretches = flagged.groupBy(*SERIES, stretch).agg(
+    A normal minute or a long silence ends a run. ``n_readings`` counts its outlying readings. The window
+    sees one row per minute of a series, so the calendar bounds it.
+    """
+    in_order = Window.partitionBy(*SERIES).orderBy("minute")
+    unusual = 2 * F.col("n_outlying") > F.col("n_readings")
+    after_silence = F.col("minute") - F.lag("minute").over(in_order) > MAX_SILENCE // MINUTE
+    minutes = _scored_minutes(readings, baselines, threshold).withColumn("breaks", ~unusual | after_silence)
+    runs = minutes.withColumn("run", F.count_if("breaks").over(in_order)).where(unusual).groupBy(*SERIES, "run")
+    stretches = runs.agg(
+        F.count("*").alias("n_minutes"),
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
-        F.sum("n_readings").alias("n_readings"),
+        F.sum("n_outlying").alias("n_readings"),
         *(F.max("peak")[part].alias(f"peak_{part}") for part in ("ts", "value", "score")),
         *(F.max(name).alias(name) for name in ("normal_value", "normal_spread")),
     )
-    return stretches.drop("session_window")
+    return stretches.where(F.col("n_minutes") >= MIN_UNUSUAL_MINUTES).drop("run", "n_minutes")
 
 
-def find_anomalies(telemetry: DataFrame, threshold: float = 6) -> DataFrame:
+def find_anomalies(telemetry: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Learn every series' normal behaviour from the telemetry itself, and list the departures from it."""
-    bins = checkpoint(binned_numbers(telemetry))
-    return unusual_stretches(bins, fit_baselines(bins), threshold)
+    readings = materialize(numeric_readings(telemetry))
+    return unusual_stretches(readings, materialize(fit_baselines(readings)), threshold)

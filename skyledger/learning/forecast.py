@@ -15,7 +15,6 @@ from skyledger.runtime import checkpoint
 BIN = timedelta(minutes=10)
 # The predictors are geometric means over this many of the preceding bins. Spikes barely move them.
 HORIZONS = (1, 3, 9)
-MIN_TRAINING_BINS = 30
 # Just enough to keep the fit unique where the predictors coincide.
 RIDGE_PENALTY = 1e-5
 
@@ -52,7 +51,7 @@ def _with_features(history: DataFrame) -> DataFrame:
 class SeeingForecaster:
     """A ridge regression of the change from the previous bin on how far the recent levels lie from that bin.
 
-    Learning changes, not levels, keeps it sound on nights unlike any it was trained on. With too little
+    Learning changes, not levels, keeps it sound on nights unlike any it was trained on. Without any
     history it repeats the previous bin.
     """
 
@@ -60,7 +59,7 @@ class SeeingForecaster:
 
     @classmethod
     def fit(cls, history: DataFrame) -> "SeeingForecaster":
-        if history.count() < MIN_TRAINING_BINS:
+        if history.isEmpty():
             return cls(None)
         regression = LinearRegression(labelCol="change", regParam=RIDGE_PENALTY, standardization=False)
         examples = _with_features(history).withColumn("change", F.col("seeing") - F.col("previous_seeing"))

@@ -1,8 +1,8 @@
-"""Recurring themes in operator comments, found by spectral clustering of the words they use together.
+"""Recurring themes in operator comments.
 
-Comments are a sentence or two long, too short for mixture models such as LDA to tell themes apart.
-Spark counts how often the common terms occur together. That matrix has a fixed size, and its leading
-eigenvectors sort the terms into themes. Each comment then goes to the theme that has most of its terms.
+Comments are a sentence or two long, too short for mixture models such as LDA to tell themes apart. A first
+guess comes from spectral clustering of how often words occur together, with all words hashed into a matrix
+of fixed size. The model itself is a distributed table: how the uses of every word divide among those guesses.
 """
 
 from dataclasses import dataclass
@@ -14,32 +14,29 @@ from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.joins import lookup
+from skyledger.operators.ordering import first_per_key
 from skyledger.reports.events import comment_rows, comments
-from skyledger.runtime import checkpoint, task_count
+from skyledger.runtime import materialize, task_count
 
-MAX_VOCABULARY = 1000
-# A term must be in this share of the comments. That leaves out the names of single targets.
-MIN_TERM_SHARE = 0.005
-# Added to every term's weight, as a share of the mean, so that a stray phrase does not become a theme.
-REGULARIZATION = 0.1
+SKETCH_BUCKETS = 2048
+# Added to every bucket's weight, as a share of a typical weight, so that a stray phrase does not become a theme.
+REGULARIZATION = 0.05
 LABEL_TERMS = 4
-
-
-def _among(words: list[str]) -> Column:
-    return F.filter("terms", lambda term: term.isin(words))
+WORDLESS_TOPIC, WORDLESS_LABEL = -1, "(no words)"
 
 
 def with_terms(rows: DataFrame) -> DataFrame:
     """Add ``terms``: the distinct lower-case words of ``message``, in any script, without stop words."""
-    words = F.regexp_extract_all(F.lower("message"), F.lit(r"\p{L}{3,}"), 0)
+    words = F.regexp_extract_all(F.lower("message"), F.lit(r"\p{L}{2,}"), 0)
     stop_words = StopWordsRemover.loadDefaultStopWords("english")
     return rows.withColumn("terms", F.filter(F.array_distinct(words), lambda word: ~word.isin(stop_words)))
 
 
-def _cluster_terms(together: np.ndarray, themes: int) -> np.ndarray:
-    """A theme number per term, by the pivoting method of Damle, Minden and Ying, which needs no random start."""
+def _cluster_buckets(together: np.ndarray, themes: int) -> np.ndarray:
+    """A theme per bucket, by the pivoting method of Damle, Minden and Ying, which needs no random start."""
     weight = together.sum(axis=1)
-    scale = 1 / np.sqrt(weight + REGULARIZATION * weight.mean())
+    scale = 1 / np.sqrt(weight + REGULARIZATION * np.average(weight, weights=weight))
     embedding = np.linalg.eigh(together * np.outer(scale, scale)).eigenvectors[:, -themes:]
     residual, pivots = embedding.copy(), []
     for _ in range(embedding.shape[1]):
@@ -50,42 +47,67 @@ def _cluster_terms(together: np.ndarray, themes: int) -> np.ndarray:
     return np.abs(embedding @ left @ right).argmax(axis=1)
 
 
+def _leading(scores: Column) -> Column:
+    return (F.array_position(scores, F.array_max(scores)) - 1).cast("int")
+
+
+def _with_guess(documents: DataFrame, themes: int) -> DataFrame:
+    """Add ``guess``: the cluster that has most of the buckets of the row's terms."""
+    buckets = F.transform("terms", lambda term: F.pmod(F.hash(term), F.lit(SKETCH_BUCKETS)).cast("string"))
+    hashed = documents.withColumn("buckets", buckets)
+    occupied = sorted(bucket for (bucket,) in hashed.select(F.explode("buckets")).distinct().collect())
+    if not occupied:
+        return documents.withColumn("guess", F.lit(0))
+    vectorizer = CountVectorizerModel.from_vocabulary(occupied, inputCol="buckets", outputCol="vector", binary=True)
+    vectors = MLUtils.convertVectorColumnsFromML(vectorizer.transform(hashed).select("vector"))
+    clusters = _cluster_buckets(RowMatrix(vectors, numCols=len(occupied)).computeGramianMatrix().toArray(), themes)
+
+    def hits(theme: int) -> Column:
+        members = [bucket for bucket, cluster in zip(occupied, clusters) if cluster == theme]
+        return F.size(F.filter("buckets", lambda bucket: bucket.isin(members)))
+
+    return hashed.withColumn("hits", F.array(*map(hits, range(themes)))).withColumn("guess", _leading(F.col("hits")))
+
+
 @dataclass(frozen=True)
 class TopicModel:
-    """The terms of each theme, the most frequent first."""
+    """``affinities`` has every ``term`` with its number of ``uses`` and their ``shares`` by theme."""
 
-    themes: list[list[str]]
+    affinities: DataFrame
+    labels: list[str]
 
     @classmethod
     def fit(cls, documents: DataFrame, themes: int) -> "TopicModel":
-        """Learn up to ``themes`` themes from rows with ``terms``."""
-        frequencies = documents.select(F.explode("terms").alias("term")).groupBy("term").count()
-        common = frequencies.where(F.col("count") >= MIN_TERM_SHARE * documents.count())
-        vocabulary = [row.term for row in common.orderBy(F.desc("count"), "term").take(MAX_VOCABULARY)]
-        if not vocabulary:
-            return cls([])
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="vector")
-        vectors = MLUtils.convertVectorColumnsFromML(vectorizer.transform(documents).select("vector"))
-        together = RowMatrix(vectors, numCols=len(vocabulary)).computeGramianMatrix().toArray()
-        grouped: dict[int, list[str]] = {}
-        for term, theme in zip(vocabulary, _cluster_terms(together, themes)):
-            grouped.setdefault(theme, []).append(term)
-        return cls(list(grouped.values()))
+        """Learn up to ``themes`` themes from rows with ``terms``. A theme is labelled by its most telling terms."""
+        uses = _with_guess(documents, themes).select("guess", F.explode("terms").alias("term"))
+        shares = F.array(*(F.avg((F.col("guess") == theme).cast("int")) for theme in range(themes)))
+        affinities = materialize(uses.groupBy("term").agg(F.count("*").alias("uses"), shares.alias("shares")))
+
+        order = [F.desc(F.col("uses") * F.array_max("shares") ** 2), F.col("term")]
+        homes = affinities.withColumn("theme", _leading(F.col("shares")))
+        leaders = first_per_key(homes, ["theme"], order, LABEL_TERMS).orderBy(order).collect()
+        labels = [", ".join(row.term for row in leaders if row.theme == theme) for theme in range(themes)]
+        return cls(affinities, labels)
 
     def tag(self, documents: DataFrame) -> DataFrame:
-        """Add ``topic_id``, ``topic_label`` and ``topic_share``, the theme's part of the row's known terms."""
-        hits = F.array(*(F.size(_among(theme)) for theme in self.themes))
-        labels = F.lit([", ".join(theme[:LABEL_TERMS]) for theme in self.themes]).cast("array<string>")
-        most = F.nullif(F.array_max("_hits"), F.lit(0))
-        topic = (F.array_position("_hits", most) - 1).cast("int")
-        known = F.aggregate("_hits", F.lit(0), lambda total, count: total + count)
-        tags = {"topic_id": topic, "topic_label": F.get(labels, topic), "topic_share": F.try_divide(most, known)}
-        return documents.withColumn("_hits", hits.cast("array<int>")).withColumns(tags).drop("_hits")
+        """Add ``topic_id``, ``topic_label`` and ``topic_share``, the theme's mean share in the row's terms."""
+        keyed = documents.withColumn("_wording", F.xxhash64("terms"))
+        uses = keyed.select("_wording", F.explode("terms").alias("term")).distinct()
+        # Rounding hides the last bits, which depend on the order in which tasks add up their sums.
+        means = F.array(*(F.round(F.avg(F.col("shares")[theme]), 9) for theme in range(len(self.labels))))
+        mixtures = lookup(uses, self.affinities, ["term"], "inner").groupBy("_wording").agg(means.alias("_means"))
+        topic = _leading(F.col("_means"))
+        tags = {
+            "topic_id": F.coalesce(topic, F.lit(WORDLESS_TOPIC)),
+            "topic_label": F.coalesce(F.get(F.lit(self.labels), topic), F.lit(WORDLESS_LABEL)),
+            "topic_share": F.coalesce(F.array_max("_means"), F.lit(1.0)),
+        }
+        return lookup(keyed, mixtures, ["_wording"]).withColumns(tags).drop("_wording", "_means")
 
 
 def tag_comments(user_log: DataFrame, themes: int = 6) -> DataFrame:
-    """Every comment with its leading theme. A comment without any common term has none."""
-    # Text takes much work per byte, and every task sums a matrix of its own: size the tasks by the cluster.
+    """Every comment with its leading theme. Those with no words but stop words have the theme ``(no words)``."""
+    # Text takes much work per byte: size the tasks by the cluster.
     spread = comment_rows(user_log).repartition(task_count(user_log.sparkSession))
-    documents = checkpoint(with_terms(comments(spread)))
+    documents = materialize(with_terms(comments(spread)))
     return TopicModel.fit(documents, themes).tag(documents).drop("terms")

@@ -4,15 +4,18 @@ import json
 import math
 import random
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, cycle, product
 
 import pytest
+from pyspark.sql import functions as F
 
-from skyledger.learning.anomalies import find_anomalies
+from skyledger.learning import topics
+from skyledger.learning.anomalies import find_anomalies, fit_baselines, numeric_readings
 from skyledger.learning.camera_modes import cluster_modes
 from skyledger.learning.forecast import forecast_seeing
 from skyledger.learning.loop_risk import open_loop_risk
 from skyledger.learning.topics import tag_comments
+from skyledger.reports.events import comments
 from skyledger.sources.archive import Archive
 from tests.support import assert_same_rows, at, comment, frame, loop_state, reading, rows_of
 
@@ -47,6 +50,13 @@ def test_without_history_the_forecast_repeats_the_previous_bin(spark):
     assert rows_of(forecast_seeing(telemetry, at())) == [(at(600), 0.75, 0.5, 0.5)]
 
 
+@pytest.mark.parametrize("training_bins", [1, 5])
+def test_a_few_training_bins_are_enough_for_a_model(spark, training_bins):
+    telemetry = frame(spark, [reading(at(minutes=10 * n), 1 + n / 10) for n in range(9)], "telem")
+    forecasts = rows_of(forecast_seeing(telemetry, at(minutes=10 * (training_bins + 1))))
+    assert forecasts and all(predicted == pytest.approx(actual, abs=0.01) for _, actual, _, predicted in forecasts)
+
+
 @pytest.mark.parametrize("states", [(2, 0), (2, 2)])
 def test_no_risk_is_given_when_the_training_hours_allow_no_finite_fit(spark, states):
     rows = [reading(at(hours=hour), seeing) for hour, seeing in enumerate((0.5, 1.5, 1.0))]
@@ -83,21 +93,62 @@ def test_planted_themes_are_recovered(spark):
         for theme, phrases in themes.items()
         for n in range(100)
     ]
-    tagged = tag_comments(frame(spark, [*rows, comment(at(), "xylophone", "other")], "user_log"), themes=3)
-    found = Counter(rows_of(tagged.select("device", "topic_id")))
-    assert found.pop(("other", None)) == 1
+    rare = [comment(at(), "xylophone", "rare"), comment(at(), "", "wordless"), comment(at(), "42, it is", "wordless")]
+    tagged = tag_comments(frame(spark, rows + rare, "user_log"), themes=3)
+    found = Counter(rows_of(tagged.where("device != 'rare'").select("device", "topic_id")))
+    assert found.pop(("wordless", -1)) == 2 and tagged.where("device = 'rare'").first().topic_id >= 0
     assert sorted(topic for _, topic in found) == [0, 1, 2] and set(found.values()) == {100}
 
 
-def test_planted_faults_are_the_only_anomalies(spark):
+def test_every_word_of_a_large_vocabulary_counts(spark, monkeypatch):
+    monkeypatch.setattr(topics, "SKETCH_BUCKETS", 256)
+    names = ["".join(letters) for letters in product("bcdfghjklmnpq", repeat=3)]
+    themes = {"sky": "cloud wind fog", "loop": "gain mirror opened"}
+    rows = [comment(at(), f"{themes[theme]} {name}", theme) for name, theme in zip(names, cycle(themes))]
+    documents = topics.with_terms(comments(frame(spark, rows, "user_log")))
+    model = topics.TopicModel.fit(documents, 2)
+    by_rare_word_alone = model.tag(documents.withColumn("terms", F.slice("terms", -1, 1)))
+    assert model.affinities.count() == len(names) + 6
+    assert sorted(topic for _, topic in set(rows_of(by_rare_word_alone.select("device", "topic_id")))) == [0, 1]
+
+
+def sensor_events(per_minute: int) -> list[tuple]:
+    """A day of two devices. The rack has a fault in each field, at different times, and both have single spikes."""
     chance = random.Random(4)
-    faults = dict.fromkeys(range(300, 325), 15) | {700: -20}
 
     def event(device, normal, minute):
-        celsius = chance.gauss(normal, 1) + (faults.get(minute, 0) if device == "rack" else 0)
-        return at(minutes=minute), device, json.dumps({"air": {"celsius": celsius}, "mode": 1000 * (minute == 5)}), None
+        def fault(start, size):
+            return size * (device == "rack" and start <= minute < start + 25)
+
+        celsius = chance.gauss(normal, 1) + fault(300, 15) + 40 * (chance.random() < 0.02)
+        whole = round(chance.gauss(normal, 0.3)) + fault(500, 500)
+        fields = {"air": {"celsius": celsius}, "whole": whole, "volts": 12.5 - fault(700, 1), "fan": minute // 100 % 2}
+        return at(minutes=minute), device, json.dumps(fields), None
+
+    steps = range(1440 * per_minute)
+    return [event(device, normal, n / per_minute) for device, normal in [("rack", 40), ("oven", 55)] for n in steps]
+
+
+@pytest.mark.parametrize("per_minute", [1, 10])
+def test_planted_faults_are_the_only_anomalies_at_any_density(spark, per_minute):
+    found = find_anomalies(frame(spark, sensor_events(per_minute), "telem"))
+    stretches = sorted(rows_of(found.select("first_ts", "device", "field", "n_readings")))
+    assert [row[1:3] for row in stretches] == [("rack", field) for field in ("air.celsius", "whole", "volts")]
+    for (first_ts, *_, n_readings), start in zip(stretches, (300, 500, 700)):
+        assert at(minutes=start - 1) <= first_ts <= at(minutes=start)
+        assert n_readings / per_minute == pytest.approx(25, abs=1)
+
+
+def test_a_level_that_recurs_night_after_night_is_normal(spark):
+    def exposure(day, minute):
+        seconds = 100 if minute < 5 else 300 if day == 2 and 50 <= minute < 55 else 0.25
+        return at(days=day, minutes=minute), "camera", json.dumps({"exptime": seconds}), None
+
+    rows = [exposure(day, minute) for day in range(4) for minute in range(100)]
+    assert rows_of(find_anomalies(frame(spark, rows, "telem")).select("peak_value", "n_readings")) == [(300.0, 5)]
+
 
-    rows = [event(device, normal, minute) for device, normal in [("rack", 40), ("oven", 55)] for minute in range(1500)]
-    found = find_anomalies(frame(spark, rows, "telem")).select("device", "field", "first_ts", "last_ts")
-    stretches = [(at(minutes=300), at(minutes=329)), (at(minutes=700), at(minutes=709))]
-    assert_same_rows(found, [("rack", "air.celsius", *stretch) for stretch in stretches])
+def test_every_numeric_series_has_a_baseline(spark, sample_dir):
+    readings = numeric_readings(Archive(spark, sample_dir).read("telem"))
+    fitted = fit_baselines(readings).where("normal_spread > 0")
+    assert fitted.count() == readings.select("device", "ec", "field").distinct().count()
