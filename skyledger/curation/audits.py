@@ -11,8 +11,8 @@ from skyledger.functions.logic import any_of, holds
 from skyledger.functions.payload import explode_keys, skeleton
 from skyledger.instrument import BACKFILL_ALLOWLIST, COMMENT_CODE, LIVE_ALLOWLIST
 from skyledger.operators.filters import dated, filter_allowlist, filter_event_code, sent_by, unroutable
-from skyledger.operators.joins import lookup
-from skyledger.operators.multiset import COPIES, count_copies
+from skyledger.operators.joins import lookup, narrow_to
+from skyledger.operators.multiset import COPIES, DIGEST, count_copies, with_digest
 from skyledger.operators.quantiles import order_statistics, percent_position
 
 
@@ -61,12 +61,15 @@ def emitter_coverage(telemetry: DataFrame) -> DataFrame:
 
 
 def repeated_events(telemetry: DataFrame) -> DataFrame:
-    """The instants at which an emitter has several rows, and whether their payloads differ."""
-    groups = (
-        count_copies(dated(telemetry))
-        .groupBy("device", "ec", "ts")
-        .agg(F.sum(COPIES).alias("n_rows"), F.count("*").alias("n_payloads"))
-    )
+    """The instants at which an emitter has several rows, and whether their payloads differ.
+
+    A first pass finds the repeated keys by their hashes. Only their payloads are compared, as digests.
+    """
+    key = ("device", "ec", "ts")
+    events = dated(telemetry).withColumn("_key", F.xxhash64(*key))
+    suspects = narrow_to(events, events.groupBy("_key").count().where("count > 1"), ["_key"])
+    payloads = count_copies(with_digest(suspects, ["msg"]).select(*key, *DIGEST))
+    groups = payloads.groupBy(*key).agg(F.sum(COPIES).alias("n_rows"), F.count("*").alias("n_payloads"))
     return groups.where(F.col("n_rows") > 1).withColumn("conflicting", F.col("n_payloads") > 1)
 
 

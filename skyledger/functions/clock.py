@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 Moment = datetime | date | str
 
+DAWN = datetime.min.replace(tzinfo=UTC)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 TICK = timedelta(microseconds=1)
 MINUTE = timedelta(minutes=1)

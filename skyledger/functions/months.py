@@ -26,6 +26,14 @@ def add_months(month: str, count: int) -> str:
     return month_of(date(year, index + 1, 1))
 
 
+def months_until(start: Moment, end: Moment) -> list[str]:
+    """The month of ``start``, and the following ones that begin before ``end``."""
+    months = [month_of(start)]
+    while as_utc(first_day(following := add_months(months[-1], 1))) < as_utc(end):
+        months.append(following)
+    return months
+
+
 def in_months(months: Iterable[str], ts: str = "ts") -> Column:
     """Whether ``ts`` lies in one of the months, written as ranges so that Parquet can skip data."""
     return any_of(

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import MINUTE, micros, micros_between
+from skyledger.functions.clock import DAY, MINUTE, micros, micros_between
 from skyledger.functions.logic import whole_quotient
 from skyledger.functions.text import statement_shape
 from skyledger.operators.timeline import with_previous
@@ -52,7 +52,7 @@ def scan_deltas(stats: DataFrame) -> DataFrame:
     """The scans and rows read between consecutive snapshots. After a reset, counting starts from zero."""
     snapshots = stats.select(*_TABLE, F.col("sampled_at").alias("ts"), "seq_scan", "seq_tup_read").distinct()
     earlier = {"previous_at": "ts", "scans_then": "seq_scan", "rows_then": "seq_tup_read"}
-    paired = with_previous(snapshots, earlier, _TABLE).where(F.isnotnull("previous_at"))
+    paired = with_previous(snapshots, earlier, _TABLE, spans=[DAY]).where(F.isnotnull("previous_at"))
     was_reset = (F.col("seq_scan") < F.col("scans_then")) | (F.col("seq_tup_read") < F.col("rows_then"))
     new_scans = F.col("seq_scan") - F.when(was_reset, 0).otherwise(F.col("scans_then"))
     new_rows = F.col("seq_tup_read") - F.when(was_reset, 0).otherwise(F.col("rows_then"))

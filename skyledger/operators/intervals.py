@@ -1,20 +1,65 @@
-"""Point-in-interval joins that never compare an event with a period.
+"""Point-in-interval joins whose cost grows with events plus periods, however densely the periods lie.
 
-The number of periods that contain an instant is the number begun minus the number ended, so the join
-is a running sum. Its cost grows with events plus periods, however densely the periods overlap.
+Only the periods pass through windows. The events meet them in one equi-join.
 """
 
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.clock import TICK, shifted
+from skyledger.functions.clock import DAY, MINUTE, TICK, shifted, slot, slot_start
+from skyledger.functions.logic import whole_quotient
 from skyledger.operators.filters import dated
 from skyledger.operators.joins import lookup
-from skyledger.operators.multiset import COPIES, count_copies, repeat_in_place, repeat_rows
+from skyledger.operators.multiset import COPIES, COPIES_IN_PLACE, LOT, count_copies, in_small_lots, repeat_rows
 from skyledger.operators.timeline import running_sum
-from skyledger.runtime import checkpoint
+from skyledger.runtime import materialize
+
+BOUNDS = ("observing_start", "observing_end")
+PERIODS_PER_CELL = 4
+
+
+def _crowded_minutes(periods: DataFrame) -> DataFrame:
+    """How to cut the minutes in which many periods begin. The calendar bounds it to half a million rows a year."""
+    start = F.unix_micros("_from")
+    minutes = periods.groupBy(slot("_from", MINUTE).alias("_minute")).agg(
+        F.min(start).alias("_origin"),
+        (F.max(start) - F.min(start) + 1).alias("_span"),
+        F.ceil(F.count("*") / PERIODS_PER_CELL).alias("_cells"),
+    )
+    return F.broadcast(minutes.where("_cells > 1"))
+
+
+def _cell(ts: str) -> Column:
+    """Which of its row's minute's cells an instant is in or nearest to. An uncrowded minute is one cell."""
+    into = F.greatest(F.least(F.unix_micros(ts) - F.col("_origin"), F.col("_span") - 1), F.lit(0))
+    return F.zeroifnull(whole_quotient(into * F.col("_cells"), F.col("_span")))
+
+
+def with_period(events: DataFrame, periods: DataFrame, bounds: tuple[str, str] = BOUNDS) -> DataFrame:
+    """The events that lie in one of some disjoint periods, each with the columns of that period.
+
+    A period holds its start but not its end, and without an end everything from its start on. Periods are
+    cut into minutes, on the days that have events, and crowded minutes into cells of a few periods each.
+    """
+    days = [day for (day,) in dated(events).select(slot("ts", DAY)).distinct().collect()]
+    start, end = map(F.col, bounds)
+    horizon = slot_start(F.lit(max(days, default=0) + 1).cast("long"), DAY)
+    spans = periods.withColumns({"_from": start, "_to": shifted(F.least(end, horizon), -TICK)})
+    spans = materialize(spans.where("_from <= _to"))
+    crowded = _crowded_minutes(spans)
+
+    daily = spans.withColumn("_day", F.explode(F.sequence(slot("_from", DAY), slot("_to", DAY))))
+    first = F.greatest(slot("_from", MINUTE), F.col("_day") * (DAY // MINUTE))
+    last = F.least(slot("_to", MINUTE), (F.col("_day") + 1) * (DAY // MINUTE) - 1)
+    minutes = daily.where(F.col("_day").isin(days)).withColumn("_minute", F.explode(F.sequence(first, last)))
+    cells = F.explode(F.sequence(_cell("_from"), _cell("_to"))).alias("_cell")
+    pieces = materialize(minutes.join(crowded, "_minute", "left").select(*spans.columns, "_minute", cells))
+
+    placed = dated(events).withColumn("_minute", slot("ts", MINUTE)).join(crowded, "_minute", "left")
+    met = placed.select(*events.columns, "_minute", _cell("ts").alias("_cell")).join(pieces, ["_minute", "_cell"])
+    return met.where(F.col("ts").between(F.col("_from"), F.col("_to"))).select(*events.columns, *periods.columns)
 
 
 def within_periods(
@@ -22,12 +67,13 @@ def within_periods(
     periods: DataFrame,
     closed: Literal["both", "left"] = "both",
     open_end: bool = False,
-    bounds: tuple[str, str] = ("observing_start", "observing_end"),
+    bounds: tuple[str, str] = BOUNDS,
 ) -> DataFrame:
     """Each event once for every period that contains its ``ts``.
 
     ``closed="left"`` excludes a period's end. A period without an end contains nothing, or with
-    ``open_end`` everything from its start on. Periods may overlap and repeat.
+    ``open_end`` everything from its start on. Periods may overlap and repeat: the number that contain
+    an instant is a running sum of those begun and ended.
     """
     if closed not in ("both", "left"):
         raise ValueError(f"closed must be 'both' or 'left', not {closed!r}.")
@@ -37,23 +83,26 @@ def within_periods(
         F.struct(start.alias("ts"), F.lit(1).alias(COPIES)),
         F.struct((shifted(end, TICK) if closed == "both" else end).alias("ts"), F.lit(-1).alias(COPIES)),
     )
-    changes = checkpoint(usable.select(F.inline(steps))).unionByName(events.select("ts", F.lit(0).alias(COPIES)))
-    depth = running_sum(dated(changes).groupBy("ts").agg(F.sum(COPIES).alias(COPIES)))
-    covered = events.join(depth.select("ts", COPIES), "ts").select(*events.columns, COPIES)
-    return repeat_rows(covered)
+    changes = dated(usable.select(F.inline(steps))).groupBy("ts").agg(F.sum(COPIES).alias(COPIES))
+    depths = running_sum(changes).where(F.col(COPIES) > 0).withColumnsRenamed({"ts": "_since", "until": "_until"})
+    return repeat_rows(with_period(events, depths, ("_since", "_until")).drop("_since", "_until"))
 
 
-def between_markers(events: DataFrame, markers: DataFrame) -> DataFrame:
-    """``within_periods`` for closed periods that run from each marker to the next, with no window at all.
+def copies_between_markers(events: DataFrame, markers: DataFrame) -> DataFrame:
+    """Events with ``n_copies``: how many of the closed periods from each marker to the next contain them.
 
-    Such periods cover every instant from the first marker to the last once, and each marker adds one
-    at its own instant, except the very first and the very last. Markers are events too, so an instant
-    that needs many copies has as many rows, which spreads the copying over tasks by itself.
+    Such periods cover every instant from the first marker to the last once, and each marker adds one at
+    its own instant, except the very first and the very last. So no window is needed. But k markers at one
+    instant ask for k² rows. There, equal events are counted and their copies come back in many small
+    numbered lots, so that every row of the result stands for about the same amount of work.
     """
-    instants = checkpoint(count_copies(dated(markers).select("ts")))
+    instants = materialize(dated(markers).groupBy("ts").agg(F.count("*").alias("_markers")))
     ends = instants.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first()
     first, last = (F.timestamp_micros(F.lit(end).cast("long")) for end in ends)
-    ts = F.col("ts")
-    copies = 1 + F.zeroifnull(COPIES) - (ts == first).cast("int") - (ts == last).cast("int")
-    covered = lookup(events.where(ts.between(first, last)), instants, ["ts"])
-    return repeat_in_place(covered.withColumn(COPIES, copies))
+    ts, n_markers = F.col("ts"), F.zeroifnull("_markers")
+    copies = 1 + n_markers - (ts == first).cast("int") - (ts == last).cast("int")
+    covered, is_hot = events.where(ts.between(first, last)), n_markers >= COPIES_IN_PLACE
+
+    usual = lookup(covered, instants, ["ts"]).where(~is_hot).withColumns({COPIES: copies, LOT: F.lit(0)})
+    hot = count_copies(lookup(covered, instants.where(is_hot), ["ts"], "inner"))
+    return usual.unionByName(in_small_lots(hot.withColumn(COPIES, F.col(COPIES) * copies))).drop("_markers")

@@ -23,7 +23,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def _split_by_filter(rows: DataFrame, probes: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def split_by_filter(rows: DataFrame, probes: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows that may equal a probe and those that cannot, told apart by a blocked Bloom filter."""
     digest = F.col("_digest")
     word = digest.bitwiseAND(FILTER_WORDS - 1)
@@ -43,10 +43,10 @@ def narrow_to(rows: DataFrame, probes: DataFrame, columns: Sequence[str]) -> Dat
 
     Of the other rows, one in a thousand slips through at a million probes, and one in twenty at ten million.
     """
-    return _split_by_filter(rows, probes, columns)[0]
+    return split_by_filter(rows, probes, columns)[0]
 
 
 def sparse_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left ``lookup`` for wide rows of which few match. Both sides are read twice to spare the others a shuffle."""
-    likely, unmatched = _split_by_filter(rows, table, keys)
+    likely, unmatched = split_by_filter(rows, table, keys)
     return lookup(likely, table, keys).unionByName(unmatched, allowMissingColumns=True)

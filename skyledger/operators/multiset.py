@@ -1,15 +1,25 @@
 """Counting, repeating and subtracting rows where exact copies are legal and must be preserved."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.runtime import task_count
 
 COPIES = "n_copies"
+DIGEST = ("digest_high", "digest_low")
+LOT = "lot"
 COPIES_IN_PLACE = 32
 COPIES_PER_CHUNK = 20_000
 
 
+def with_digest(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add a 128-bit hash of the columns, which can stand for them in a shuffle. Nulls are equal."""
+    content = [*columns, *map(F.isnull, columns)]
+    return rows.withColumns({half: F.xxhash64(F.lit(half), *content) for half in DIGEST})
+
+
 def count_copies(rows: DataFrame) -> DataFrame:
     """One row per distinct row, with ``n_copies``. Nulls are equal."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
@@ -21,18 +31,23 @@ def repeat_in_place(counted: DataFrame) -> DataFrame:
     return counted.withColumn("_copy", copy).drop(COPIES, "_copy")
 
 
+def _cut(counted: DataFrame, size: int) -> DataFrame:
+    start = F.col("_start")
+    pieces = counted.withColumn("_start", F.explode(F.sequence(F.lit(0), F.col(COPIES) - 1, F.lit(size))))
+    sized = pieces.withColumns({COPIES: F.least(F.col(COPIES) - start, F.lit(size)), LOT: F.col(LOT) + start})
+    return sized.drop("_start")
+
+
+def in_small_lots(counted: DataFrame) -> DataFrame:
+    """Scatter positive counts over the cluster in lots small enough to repeat in place. ``lot`` numbers them."""
+    chunks = _cut(counted.withColumn(LOT, F.lit(0)), COPIES_PER_CHUNK)
+    return _cut(chunks.repartition(task_count(counted.sparkSession), *chunks.columns), COPIES_IN_PLACE)
+
+
 def repeat_rows(counted: DataFrame) -> DataFrame:
-    """Each row ``n_copies`` times: the inverse of ``count_copies``.
-
-    A few copies are made in place. Larger counts are cut into chunks and scattered first, so that no
-    single task has to produce a hot row's copies.
-    """
-    copies = F.col(COPIES)
-    offsets = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_CHUNK)))
-    chunks = counted.where(copies > COPIES_IN_PLACE).withColumn("_offset", offsets)
-    scattered = chunks.repartition(task_count(counted.sparkSession), *chunks.columns)
-    sized = scattered.withColumn(COPIES, F.least(copies - F.col("_offset"), F.lit(COPIES_PER_CHUNK)))
-    return repeat_in_place(counted.where(copies <= COPIES_IN_PLACE).unionByName(sized.drop("_offset")))
+    """Each row ``n_copies`` times: the inverse of ``count_copies``. No single task makes a hot row's copies."""
+    few = F.col(COPIES) <= COPIES_IN_PLACE
+    return repeat_in_place(counted.where(few).unionByName(in_small_lots(counted.where(~few)).drop(LOT)))
 
 
 def shortfall(wanted: DataFrame, held: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.operators.multiset import COPIES, count_copies
+from skyledger.operators.joins import narrow_to
+from skyledger.operators.multiset import COPIES, DIGEST, count_copies, with_digest
 from skyledger.operators.ordering import ascending, first_per_key
+from skyledger.runtime import materialize
 
 
 def sample_per_key(rows: DataFrame, keys: Sequence[str], size: int, seed: int = 0) -> DataFrame:
@@ -15,16 +17,21 @@ def sample_per_key(rows: DataFrame, keys: Sequence[str], size: int, seed: int =
     Every row draws an exponential waiting time from a hash of its content, and the earliest rows win.
     Copies of a row would all draw the same, so they draw in turn: among n copies still waiting, the
     next one comes n times as fast. That gives each copy the chance of any other row.
+
+    The draw is made among digests, and only the winners' rows are fetched.
     """
 
     def wait(turn: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), turn, *rows.columns), 12) + 0.5) / 2**52
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), turn, *DIGEST), 12) + 0.5) / 2**52
         return -F.log(uniform) / (F.col(COPIES) - turn)
 
-    earliest = ascending(["_time", *rows.columns])
+    digested, earliest = with_digest(rows, rows.columns), ascending(["_time", *DIGEST])
     first_turn = F.lit(0).cast("long")
-    contenders = first_per_key(count_copies(rows).withColumn("_time", wait(first_turn)), keys, earliest, size)
+    counted = count_copies(digested.select(*keys, *DIGEST))
+    contenders = first_per_key(counted.withColumn("_time", wait(first_turn)), keys, earliest, size)
     turns = F.explode(F.sequence(first_turn, F.least(F.col(COPIES), F.lit(size)) - 1))
-    so_far = Window.partitionBy(*rows.columns).orderBy("_turn")
+    so_far = Window.partitionBy(*keys, *DIGEST).orderBy("_turn")
     copies = contenders.withColumn("_turn", turns).withColumn("_time", F.sum(wait(F.col("_turn"))).over(so_far))
-    return first_per_key(copies, keys, earliest, size).select(*rows.columns)
+    winners = materialize(first_per_key(copies, keys, earliest, size).select(*DIGEST))
+    fetched = narrow_to(digested, winners, DIGEST).distinct()
+    return fetched.join(winners, list(DIGEST)).select(*rows.columns)

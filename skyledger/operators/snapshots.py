@@ -1,49 +1,30 @@
-"""The state of many series at a few instants, without sorting their history."""
+"""The state of many series at some instants, without sorting their history."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.clock import DAWN, TICK, instant, shifted
 from skyledger.operators.filters import dated
-from skyledger.operators.timeline import values_at
-from skyledger.runtime import small_frame
-
-MAX_LISTED_INSTANTS = 20_000
-# Epoch microseconds are exact as doubles up to here, in the year 2255.
-_EXACT_AS_DOUBLE = 2**53
-
-
-def _pivot(reports: DataFrame, names: Sequence[str]) -> DataFrame:
-    setting, value = F.col("setting"), F.col("setting_value")
-    return reports.groupBy("ts").agg(*(F.max(F.when(setting == name, value)).alias(name) for name in names))
+from skyledger.operators.intervals import with_period
+from skyledger.operators.timeline import carry_forward, with_previous
 
 
 def snapshots_at(instants: DataFrame, reports: DataFrame, names: Sequence[str]) -> DataFrame:
     """For each distinct ``ts`` of ``instants``, a column per setting with its latest value up to then.
 
-    ``reports`` has ``setting``, ``ts`` and ``setting_value``. If the instants are few enough to hand to
-    every task, a report finds the first one it is in time for by binary search, and only the last report
-    before each is shuffled. Otherwise the general ``values_at`` does the work.
+    ``reports`` has ``setting``, ``ts`` and ``setting_value``. Each report finds the first instant that it is
+    in time for, where only the last of each setting is kept. So the windows see one row per instant.
     """
-    distinct = dated(instants).select(F.unix_micros("ts")).distinct()
-    asked = sorted(micros for (micros,) in distinct.take(MAX_LISTED_INSTANTS + 1))
-    if not 0 < len(asked) <= MAX_LISTED_INSTANTS or max(map(abs, asked)) >= _EXACT_AS_DOUBLE:
-        return values_at(instants, _pivot(reports, names))
+    asked = dated(instants).select("ts").distinct()
+    since = F.coalesce(shifted("_previous", TICK), instant(DAWN)).alias("_since")
+    waits = with_previous(asked, {"_previous": "ts"}).select(since, shifted("ts", TICK).alias("_until"))
+    placed = with_period(reports, waits, ("_since", "_until"))
 
-    splits = [-math.inf, *(micros + 1 for micros in asked), math.inf]
-    placed = Bucketizer(splits=splits, inputCol="_micros", outputCol="_next").transform(
-        reports.withColumn("_micros", F.unix_micros("ts").cast("double"))
-    )
     # Values repeat, so a hash aggregation leaves little for the sort that a maximum of structs needs.
-    last_seen = placed.groupBy("_next", "setting", "setting_value").agg(F.max("ts").alias("ts"))
-    newest = F.max(F.struct("ts", "setting_value"))["setting_value"]
-    changes = last_seen.groupBy("_next", "setting").agg(newest.alias("setting_value"))
-
-    listed = small_frame(reports.sparkSession, list(enumerate(asked)), "_next double, _micros bigint")
-    every_setting = F.explode(F.lit(list(names))).alias("setting")
-    grid = listed.select("_next", F.timestamp_micros("_micros").alias("ts"), every_setting)
-    held = F.last("setting_value", ignorenulls=True).over(Window.partitionBy("setting").orderBy("_next"))
-    return _pivot(grid.join(changes, ["_next", "setting"], "left").withColumn("setting_value", held), names)
+    last_seen = placed.groupBy("_until", "setting", "setting_value").agg(F.max("ts").alias("_seen"))
+    news = last_seen.withColumn("ts", shifted("_until", -TICK)).unionByName(asked, allowMissingColumns=True)
+    report = F.struct("_seen", "setting_value")
+    newest = (F.max(F.when(F.col("setting") == name, report))["setting_value"].alias(name) for name in names)
+    return carry_forward(news.groupBy("ts").agg(*newest)).drop("until")

@@ -38,15 +38,15 @@ def _from_reporters(telemetry: DataFrame, settings: Sequence[Setting]) -> DataFr
 
 
 def widen(
-    telemetry: DataFrame, settings: Sequence[Setting] = SETTINGS, drop_invalid: bool = False
+    telemetry: DataFrame, settings: Sequence[Setting] = SETTINGS, drop_invalid: bool = False, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """``ts`` and a text column per setting, one sparse row per event. Nothing is carried forward.
+    """``ts``, ``keep`` and a text column per setting, one sparse row per event. Nothing is carried forward.
 
     Payloads of other emitters are not read, unless ``drop_invalid`` asks to remove malformed ones.
     """
     wanted = F.when(sent_by(setting.emitter for setting in settings), F.col("msg"))
     read = with_fields(telemetry, _fields(settings), "msg" if drop_invalid else wanted, (), drop_invalid)
-    return read.select("ts", *(value.alias(name) for name, value in _values(*settings).items()))
+    return read.select("ts", *keep, *(value.alias(name) for name, value in _values(*settings).items()))
 
 
 def setting_rows(telemetry: DataFrame, settings: Sequence[Setting] = SETTINGS) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.curation.rules import TELEMETRY, fitting
 from skyledger.functions.clock import utc_text
 from skyledger.operators.filters import filter_between, routable
-from skyledger.operators.intervals import within_periods
 from skyledger.plans import campaign
 from skyledger.reports import comments, logs, nights, periods
 from skyledger.reports.events import OBSERVATION, markers, observation_starts
@@ -38,8 +37,7 @@ def observing_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def observing_report_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instrument report for the time actually spent observing, with no row repeated on a border."""
     telemetry = _unvalidated_telemetry(Archive(spark, data_dir))
-    observed = within_periods(telemetry, periods.periods_until_next_status(telemetry), closed="left", open_end=True)
-    return logs.instrument_report(observed, drop_invalid=True)
+    return logs.instrument_report(periods.events_while_observing(telemetry, telemetry), drop_invalid=True)
 
 
 def combined_log(spark: SparkSession, data_dir: str) -> DataFrame:

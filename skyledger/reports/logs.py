@@ -10,15 +10,19 @@ from skyledger.functions.clock import night, utc_text
 from skyledger.functions.payload import with_fields
 from skyledger.instrument import LOG_SETTINGS, OBSERVATION_NAME, SETTING_NAMES, SETTINGS
 from skyledger.operators.filters import routable
-from skyledger.operators.intervals import between_markers
-from skyledger.operators.ordering import chronological
+from skyledger.operators.intervals import copies_between_markers
+from skyledger.operators.multiset import COPIES, LOT, repeat_in_place
+from skyledger.operators.ordering import chronological, cluster_by
 from skyledger.operators.widening import setting_rows, widen
 from skyledger.reports.events import OBSERVATION, OBSERVATION_FIELDS, markers, observation_starts
+from skyledger.runtime import task_count
 
 COMMENT = "comments_changes"
 SOURCE_COLUMNS = ("ts_utc", COMMENT, *OBSERVATION, *SETTING_NAMES)
 LOG_COLUMNS = ("ts_utc", *OBSERVATION, COMMENT, *SETTING_NAMES)
 
+_REPORTED = (OBSERVATION_NAME, *SETTINGS)
+
 
 def stack(parts: Sequence[DataFrame]) -> DataFrame:
     """The rows of all parts with ``ts_utc`` added, each part padded with nulls for the others' columns."""
@@ -34,25 +38,35 @@ def comment_entries(user_log: DataFrame) -> DataFrame:
     return _comment_column(user_log).where(F.isnotnull(COMMENT))
 
 
+def _report_columns(wide: DataFrame) -> DataFrame:
+    return wide.select(utc_text().alias("ts_utc"), *(setting.name for setting in _REPORTED))
+
+
 def instrument_report(telemetry: DataFrame, drop_invalid: bool = False) -> DataFrame:
     """Every event as a row of 25 columns, in time order.
 
     ``drop_invalid`` leaves out malformed payloads, which spares raw input a validation pass of its own.
     """
     # Payloads are read after the sort, whose sampling pass would otherwise read them all a second time.
-    wide = widen(chronological(telemetry), (OBSERVATION_NAME, *SETTINGS), drop_invalid)
-    return wide.select(utc_text().alias("ts_utc"), *wide.columns[1:])
+    return _report_columns(widen(chronological(telemetry), _REPORTED, drop_invalid))
+
+
+def report_between_markers(telemetry: DataFrame, marks: DataFrame, drop_invalid: bool = False) -> DataFrame:
+    """``instrument_report`` with each event once per period from one mark to the next that contains it.
+
+    Both ends of a period are included. Rows are sorted and parsed first and repeated last.
+    """
+    # The number of tasks is fixed, because adaptive execution would size them before the rows are repeated.
+    lots = cluster_by(copies_between_markers(telemetry, marks), ["ts", LOT], task_count(telemetry.sparkSession))
+    return _report_columns(repeat_in_place(widen(lots, _REPORTED, drop_invalid, keep=[COPIES])))
 
 
 def report_while_observing(
     telemetry: DataFrame, marker_month: str | None = None, drop_invalid: bool = False
 ) -> DataFrame:
-    """``instrument_report`` with each event once per period between markers that contains it.
-
-    Both ends of a period are included. With ``marker_month``, only that month's markers count.
-    """
+    """``report_between_markers`` with the telemetry's own observing markers, or only those of one month."""
     marking = telemetry if marker_month is None else routable(telemetry, [marker_month])
-    return instrument_report(between_markers(marking, markers(marking)), drop_invalid)
+    return report_between_markers(marking, markers(marking), drop_invalid)
 
 
 def stacked_sources(user_log: DataFrame, heartbeats: DataFrame, telemetry: DataFrame) -> DataFrame:

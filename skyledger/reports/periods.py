@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import micros_between, month_key
 from skyledger.functions.logic import holds
-from skyledger.operators.filters import dated
+from skyledger.operators.intervals import with_period
 from skyledger.operators.multiset import COPIES, count_copies, repeat_rows
-from skyledger.operators.timeline import as_of_join, greatest_per_instant, runs, with_next
+from skyledger.operators.timeline import greatest_per_instant, runs, with_next
 from skyledger.reports.events import OBSERVATION, OBSERVING, markers, status_rows, statuses
 
 
@@ -37,8 +37,7 @@ def periods_until_next_status(telemetry: DataFrame) -> DataFrame:
 
 def events_while_observing(events: DataFrame, telemetry: DataFrame) -> DataFrame:
     """The events inside a period of ``periods_until_next_status``, each once, with its ``observing_start``."""
-    tagged = as_of_join(dated(events), _activity(telemetry).withColumn("observing_start", F.col("ts")))
-    return tagged.where("active").select(*events.columns, "observing_start")
+    return with_period(events, periods_until_next_status(telemetry)).drop("observing_end")
 
 
 def sessions(telemetry: DataFrame) -> DataFrame:

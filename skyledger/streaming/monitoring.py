@@ -13,9 +13,9 @@ from skyledger.functions.clock import floor_to, micros, micros_between
 from skyledger.operators.filters import dated
 from skyledger.operators.footprint import Footprint
 from skyledger.operators.joins import narrow_to
+from skyledger.operators.multiset import COPIES, DIGEST, count_copies, with_digest
 from skyledger.reports.nights import device_activity
-from skyledger.runtime import checkpoint, concurrently
-from skyledger.sources import archive
+from skyledger.runtime import concurrently, materialize
 from skyledger.streaming.deliveries import Delivery, Trigger, for_each_delivery
 from skyledger.tables.base import LOAD_ID
 from skyledger.tables.monthly import MonthlyTable
@@ -31,38 +31,40 @@ class DeviceRates(VersionedTable):
     """Rows and distinct rows per device and window.
 
     A copy may come weeks after its original. Remembering every event in a state store would not fit,
-    so the distinct events are kept in a monthly table beside the counts.
+    so the digests of the distinct events are kept in a monthly table beside the counts.
     """
 
     def __init__(self, warehouse: Warehouse, width: timedelta = timedelta(minutes=5)):
         schema = "window_start timestamp, device string, n_rows bigint, n_distinct bigint"
         super().__init__(warehouse, "device_rates", schema, ["window_start", "device"])
-        self.seen = MonthlyTable(warehouse, "device_rates_seen", archive.TELEMETRY)
+        digests = "window_start timestamp, " + ", ".join(f"{half} bigint" for half in DIGEST)
+        self.seen = MonthlyTable(warehouse, "device_rates_seen", digests, time="window_start")
         self.width = width
 
     def start(self, telemetry: DataFrame, trigger: Trigger = None) -> StreamingQuery:
-        return for_each_delivery(dated(telemetry), self, self._apply, trigger)
+        digested = with_digest(dated(telemetry), ["ts", "device", "msg", "ec"])
+        events = digested.select(floor_to("ts", self.width).alias("window_start"), "device", *DIGEST)
+        return for_each_delivery(events, self, self._apply, trigger)
 
     def _apply(self, delivery: Delivery) -> None:
-        footprint = Footprint.of(delivery.rows)
+        arrived = materialize(count_copies(delivery.rows))
+        # One row per window, so the calendar bounds this broadcast.
+        touched = arrived.select("window_start").distinct()
+        footprint = Footprint.of(touched.toDF("ts"))
         earlier = self.seen.stored_within(footprint).where(F.col(LOAD_ID) != delivery.load_id)
-        suspects = narrow_to(earlier, delivery.rows, ["ts"]).select(*self.seen.columns)
-        events = checkpoint(
-            _with_stored(delivery.rows, suspects)
-            .groupBy(*self.seen.columns)
-            .agg(F.count_if("arrived").alias("n_rows"), F.every("arrived").alias("unseen"))
-        )
-        added = events.groupBy(floor_to("ts", self.width).alias("window_start"), "device").agg(
-            F.sum("n_rows").alias("n_rows"), F.count_if("unseen").alias("n_distinct")
-        )
-        counted = self.read(delivery.number, footprint.widened(earlier=self.width).contains("window_start"))
+        suspects = narrow_to(earlier.join(F.broadcast(touched), "window_start", "left_semi"), arrived, DIGEST)
+        unseen = materialize(arrived.join(suspects.select(*DIGEST), list(DIGEST), "left_anti"))
+
+        rows = arrived.select(*self.keys, F.col(COPIES).alias("n_rows"), F.lit(0).alias("n_distinct"))
+        added = rows.union(unseen.select(*self.keys, F.lit(0), F.lit(1)))
+        counted = self.read(delivery.number, footprint.contains("window_start"))
         totals = _with_stored(added, counted).groupBy(*self.keys).agg(
             F.sum("n_rows").alias("n_rows"), F.sum("n_distinct").alias("n_distinct"), F.some("arrived").alias("changed")
         )
         concurrently(
             self.spark,
             [
-                lambda: self.seen.append(events.where("unseen"), delivery.load_id, delivery.is_repeat),
+                lambda: self.seen.append(unseen, delivery.load_id, delivery.is_repeat),
                 lambda: self.upsert(totals.where("changed"), delivery.number),
             ],
         )

@@ -7,7 +7,8 @@ from itertools import accumulate, groupby
 import pytest
 
 from skyledger.operators import snapshots, timeline
-from skyledger.operators.intervals import between_markers, within_periods
+from skyledger.operators.intervals import copies_between_markers, with_period, within_periods
+from skyledger.operators.multiset import repeat_in_place
 from tests.odd_tables import ANCHORS
 from tests.support import assert_same_rows, at, frame
 
@@ -89,9 +90,7 @@ def test_as_of_join_takes_the_greatest_of_the_latest_reports(spark, chance, inst
     assert_same_rows(joined, [(ts, number, in_force(ts)) for ts, number in events])
 
 
-@pytest.mark.parametrize("listed", [1000, 5])
-def test_snapshots_are_the_same_for_few_and_many_instants(spark, chance, instants, monkeypatch, listed):
-    monkeypatch.setattr(snapshots, "MAX_LISTED_INSTANTS", listed)
+def test_snapshots_hold_the_latest_value_of_every_setting(spark, chance, instants):
     reports = [(chance.choice("ab"), ts, chance.choice("xyz")) for ts in chance.choices(instants[20:], k=300)]
     asked = chance.choices(instants[:-20], k=80)
 
@@ -136,5 +135,13 @@ def test_marker_chains_agree_with_their_periods(spark, seconds):
     marks = [at(second) for second in seconds]
     events = [(at(second),) for second in range(11)] * 2
     markers = frame(spark, [(mark,) for mark in marks], "ts timestamp")
-    found = between_markers(frame(spark, [*events, (None,)], "ts timestamp"), markers)
+    counted = copies_between_markers(frame(spark, [*events, (None,)], "ts timestamp"), markers)
+    found = repeat_in_place(counted).select("ts")
     assert_same_rows(found, [(ts,) for (ts,) in events for start, end in zip(marks, marks[1:]) if start <= ts <= end])
+
+
+def test_events_find_their_period_among_dense_and_very_long_ones(spark, chance, instants):
+    edges = sorted(chance.sample(instants, len(instants) // 2))
+    periods = [period for period in zip(edges, [*edges[1:], None]) if chance.random() < 0.7 or period[1] is None]
+    found = with_period(frame(spark, list(zip([None, *instants])), "ts timestamp"), frame(spark, periods, PERIODS))
+    assert_same_rows(found, [(ts, a, b) for ts in instants for a, b in periods if a <= ts and (b is None or ts < b)])
