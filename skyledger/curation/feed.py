@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import iso_text
 from skyledger.functions.text import json_string
+from skyledger.sources.archive import file_stream
+from skyledger.tables.base import SOURCE_FILE, with_source_file
 from skyledger.tables.monthly import MonthlyTable
 from skyledger.tables.warehouse import Warehouse
 
@@ -24,9 +26,10 @@ def change_messages(events: DataFrame, channel: str) -> DataFrame:
 
     The stored ``msg`` is embedded as it is, so a listener sees numbers exactly as the device wrote them.
     """
-    members = [F.concat(F.lit(f'"{name}":'), F.coalesce(_as_json(name), F.lit("null"))) for name in events.columns]
+    names = events.drop(SOURCE_FILE).columns
+    members = [F.concat(F.lit(f'"{name}":'), F.coalesce(_as_json(name), F.lit("null"))) for name in names]
     payload = F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
-    return events.select(F.lit(channel).alias("channel"), "ts", payload.alias("payload"))
+    return with_source_file(events).select(F.lit(channel).alias("channel"), "ts", payload.alias("payload"), SOURCE_FILE)
 
 
 class ChangeFeed:
@@ -46,7 +49,7 @@ class ChangeFeed:
     def read(self) -> DataFrame:
         return self.table.read().select(*self.table.columns)
 
-    def listen(self) -> DataFrame:
-        """A stream of all messages, past and future."""
-        reader = self.table.spark.readStream.schema(MESSAGE_SCHEMA)
-        return reader.parquet(self.table.location, recursiveFileLookup=True)
+    def listen(self, max_bytes: int | None = None) -> DataFrame:
+        """A stream of all messages, past and future, in deliveries of about ``max_bytes`` at most."""
+        self.table.create()
+        return file_stream(self.table.spark, MESSAGE_SCHEMA, max_bytes).parquet(self.table.location)

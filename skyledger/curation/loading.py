@@ -1,21 +1,24 @@
 """Loading a curated table: validate, store, set aside what cannot be stored, and publish."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.curation.feed import ChangeFeed
-from skyledger.curation.rules import DUPLICATE_KEY, TableRules, rejection_reason, storable
+from skyledger.curation.rules import DUPLICATE_KEY, TableRules, one_per_instant, rejection_reason
 from skyledger.functions.clock import Moment
+from skyledger.functions.logic import holds
 from skyledger.instrument import BACKFILL_ALLOWLIST, COMMENT_CODE, Emitters
 from skyledger.operators.filters import filter_allowlist, filter_between, filter_event_code, filter_since, sent_by
 from skyledger.operators.footprint import Footprint
-from skyledger.operators.joins import lookup
+from skyledger.operators.joins import lookup, split_by_filter
 from skyledger.operators.multiset import subtract
-from skyledger.runtime import checkpoint, concurrently
-from skyledger.tables.base import LOAD_ID, AppendTable
+from skyledger.runtime import cached, checkpoint, concurrently, materialize
+from skyledger.tables.base import LOAD_ID, SOURCE_FILE, AppendTable, with_source_file
 from skyledger.tables.monthly import MonthlyTable
 from skyledger.tables.warehouse import Warehouse
 
@@ -57,19 +60,24 @@ class CuratedTable:
         nothing to a complete one. ``resume=False`` skips that check for an id known to be new. With
         ``strict``, a single bad row raises ``LoadRefused`` before anything is written.
         """
-        accepted, rejected = self._split(events, self.table.months(), load_id)
-        if strict:
-            self._refuse_any(rejected)
-        self._store(accepted, rejected, load_id, resume)
+        with self._judged(events, self.table.months(), strict, load_id) as (accepted, rejected):
+
+            def store_then_publish() -> None:
+                self.table.append(accepted, load_id, resume)
+                if self.feed:
+                    self.feed.publish(accepted, load_id, resume)
+
+            set_aside = partial(self.rejects.append, rejected, load_id, resume)
+            concurrently(events.sparkSession, [store_then_publish, set_aside])
 
     def rebuild(self, events: DataFrame, months: Sequence[str], strict: bool = False) -> None:
-        """Replace the table with one that has these months and holds these events."""
-        accepted, rejected = self._split(events, months)
-        if strict:
-            self._refuse_any(rejected)
-        self.table.reset(months)
-        self.rejects.clear()
-        self._store(accepted, rejected, f"rebuild-{uuid.uuid4().hex}", resume=False)
+        """Replace the table with one that has these months and holds these events. On failure the old rows stay."""
+        load_id = f"rebuild-{uuid.uuid4().hex}"
+        with self._judged(events, months, strict) as (accepted, rejected):
+            writes = partial(self.table.stage_load, accepted), partial(self.rejects.stage_load, rejected)
+            stored, set_aside = concurrently(events.sparkSession, [partial(write, load_id) for write in writes])
+        self.table.switch(stored, dropped=self.table.partitions(), ensured=months)
+        self.rejects.switch(set_aside)
 
     def clear(self) -> None:
         """Empty the table. Its months stay provisioned."""
@@ -80,40 +88,39 @@ class CuratedTable:
         """Replace the contents and keep the months."""
         self.rebuild(events, self.table.months())
 
-    def _split(
-        self, events: DataFrame, months: Sequence[str], load_id: str | None = None
-    ) -> tuple[DataFrame, DataFrame]:
-        """The rows to store, and the others with their ``reason``. Without a load, the table counts as empty."""
-        events = events.select(*self.table.columns)
-        reason = rejection_reason(self.rules, months)
-        accepted = storable(events, self.rules, months)
-        if not self.rules.keyed:
-            return accepted, events.withColumn("reason", reason).where(F.isnotnull("reason"))
-        if load_id is not None:
-            accepted = self._with_free_keys(accepted, Footprint.of(events), load_id)
-        accepted = checkpoint(accepted)
-        return accepted, subtract(events, accepted).withColumn("reason", F.coalesce(reason, F.lit(DUPLICATE_KEY)))
+    @contextmanager
+    def _judged(
+        self, events: DataFrame, months: Sequence[str], strict: bool, load_id: str | None = None
+    ) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """The rows to store, and the others with their ``reason``. Without a load, the table counts as empty.
 
-    def _with_free_keys(self, rows: DataFrame, footprint: Footprint, load_id: str) -> DataFrame:
-        """The rows whose key is not stored, or only by an earlier attempt of the same load."""
-        holders = self.table.stored_within(footprint).select("ts", LOAD_ID)
+        The events are read and their payloads checked once, however many writes use the result.
+        """
+        offered = with_source_file(events).select(*self.table.columns, SOURCE_FILE)
+        with cached(offered.withColumn("reason", rejection_reason(self.rules, months))) as checked:
+            accepted, rejected = checked.where(F.isnull("reason")).drop("reason"), checked.where(F.isnotnull("reason"))
+            if self.rules.keyed:
+                accepted, losers = self._settle_keys(accepted, load_id)
+                rejected = rejected.unionByName(losers.withColumn("reason", F.lit(DUPLICATE_KEY)))
+            if strict and (reasons := dict(rejected.groupBy("reason").count().collect())):
+                raise LoadRefused(self.rules.name, reasons)
+            yield accepted, rejected
+
+    def _settle_keys(self, rows: DataFrame, load_id: str | None) -> tuple[DataFrame, DataFrame]:
+        """The rows that get their key, and those that lose it. Only rows with a contested key are shuffled.
+
+        A key that an earlier attempt of the same load has stored counts as free.
+        """
+        claims = rows.select("ts", F.lit(False).alias("taken"))
+        if load_id is not None:
+            holders = self.table.stored_within(Footprint.of(rows)).where(F.col(LOAD_ID) != load_id)
+            claims = claims.union(holders.select("ts", F.lit(True)))
+        counted = claims.groupBy("ts").agg(F.count("*").alias("n_claims"), F.max("taken").alias("taken"))
+        contested = materialize(counted.where("n_claims > 1").drop("n_claims"))
+        rivals, unrivalled = split_by_filter(rows, contested, ["ts"])
         # An anti-join would be moved in front of the step that leaves one row per key, where a key can be hot.
-        claimed = rows.join(holders, "ts", "left")
-        return claimed.where(F.isnull(LOAD_ID) | (F.col(LOAD_ID) == load_id)).drop(LOAD_ID)
-
-    def _refuse_any(self, rejected: DataFrame) -> None:
-        if reasons := dict(rejected.groupBy("reason").count().collect()):
-            raise LoadRefused(self.rules.name, reasons)
-
-    def _store(self, accepted: DataFrame, rejected: DataFrame, load_id: str, resume: bool) -> None:
-        def store_then_publish() -> None:
-            self.table.append(accepted, load_id, resume)
-            if self.feed:
-                self.feed.publish(accepted, load_id, resume)
-
-        concurrently(
-            accepted.sparkSession, [store_then_publish, lambda: self.rejects.append(rejected, load_id, resume)]
-        )
+        winners = one_per_instant(rivals).join(contested, "ts", "left").where(~holds(F.col("taken"))).drop("taken")
+        return unrivalled.unionByName(winners), subtract(rivals, winners)
 
 
 def load_batches_atomically(

@@ -8,22 +8,16 @@ from skyledger.functions.clock import Moment
 from skyledger.operators.filters import filter_between
 from skyledger.operators.footprint import Footprint
 from skyledger.operators.joins import lookup, narrow_to
-from skyledger.operators.multiset import COPIES, count_copies, repeat_rows, shortfall, subtract
+from skyledger.operators.multiset import COPIES, DIGEST, count_copies, repeat_rows, subtract, with_digest
 from skyledger.operators.ordering import ascending, first_per_key
-from skyledger.runtime import checkpoint, concurrently
+from skyledger.runtime import checkpoint, concurrently, materialize
 from skyledger.sources import archive
-from skyledger.tables.base import LOAD_ID, AppendTable
+from skyledger.tables.base import AppendTable
 from skyledger.tables.monthly import MONTH, UNDATED, MonthlyTable
 from skyledger.tables.versioned import VersionedTable
 from skyledger.tables.warehouse import Warehouse
 
 
-def _stored_copies(table: MonthlyTable, events: DataFrame) -> DataFrame:
-    """A cheap superset of the stored rows that equal one of the events."""
-    same_months = Footprint.of(events).contains_month(MONTH) | (F.col(MONTH) == UNDATED)
-    return narrow_to(table.stored().where(same_months), events, table.columns)
-
-
 def merge_backfill(table: MonthlyTable, events: DataFrame, start: Moment, end: Moment, load_id: str) -> None:
     """Make a keyless table hold each event of a closed time range as often as ``events`` has it.
 
@@ -33,26 +27,24 @@ def merge_backfill(table: MonthlyTable, events: DataFrame, start: Moment, end: M
     table.append(subtract(wanted, table.read_between(start, end)), load_id)
 
 
-def merge_resent(table: MonthlyTable, deliveries: DataFrame, load_id: str) -> None:
+def merge_resent(table: MonthlyTable, deliveries: DataFrame, load_id: str) -> DataFrame:
     """Make a keyless table hold each event as often as any single batch has it.
 
     Copies within a batch are true repeats, while copies in different batches are one event sent twice.
     Only missing copies are added, so the order of batches does not matter, and neither does a rerun.
+    Returns the events that gained copies, with ``n_before`` and ``n_after``. Of the stored rows, only the
+    digests of those that may have been re-sent are shuffled.
     """
     per_batch = count_copies(deliveries.select("batch_id", *table.columns))
-    wanted = checkpoint(per_batch.groupBy(*table.columns).agg(F.max(COPIES).alias(COPIES)))
-    table.append(repeat_rows(shortfall(wanted, _stored_copies(table, wanted))), load_id)
-
+    most = per_batch.groupBy(*table.columns).agg(F.max(COPIES).alias("n_after"))
+    wanted = materialize(with_digest(most, table.columns))
+    same_months = table.stored().where(Footprint.of(wanted).contains_month(MONTH) | (F.col(MONTH) == UNDATED))
+    held = count_copies(narrow_to(with_digest(same_months, table.columns).select(*DIGEST), wanted, DIGEST))
 
-def copies_gained(table: MonthlyTable, load_id: str) -> DataFrame:
-    """The events that a load added, with their counts in the table without and with that load."""
-    added = F.col(LOAD_ID) == load_id
-    counted = (
-        _stored_copies(table, table.stored().where(added))
-        .groupBy(*table.columns)
-        .agg(F.count_if(~added).alias("n_before"), F.count("*").alias("n_after"))
-    )
-    return counted.where(F.col("n_after") > F.col("n_before"))
+    counts = wanted.join(held, list(DIGEST), "left").withColumn("n_before", F.zeroifnull(COPIES))
+    gains = materialize(counts.where("n_after > n_before").select(*table.columns, "n_before", "n_after"))
+    table.append(repeat_rows(gains.withColumn(COPIES, F.col("n_after") - F.col("n_before"))), load_id)
+    return gains
 
 
 class MergedLog:
@@ -64,9 +56,9 @@ class MergedLog:
 
     def start_from(self, comments: DataFrame) -> None:
         """Replace the log with one of the given rows per instant."""
-        self.table.reset([])
+        staged = self.table.stage_load(one_per_instant(comments).withColumn("batch_id", F.lit(None)), "start")
+        self.table.switch(staged, dropped=self.table.partitions())
         self.conflicts.clear()
-        self.table.append(one_per_instant(comments).withColumn("batch_id", F.lit(None)), "start")
 
     def merge(self, deliveries: DataFrame, load_id: str) -> None:
         """Give each new instant its earliest delivered row, and set aside rows that differ from the stored one."""

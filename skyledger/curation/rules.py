@@ -32,6 +32,8 @@ USER_LOG = TableRules("user_log_partition", archive.USER_LOG, "user_log_update",
 # Of rows that compete for one key, the least by these columns is stored.
 KEY_TIE_BREAK = ("msg", "device")
 DUPLICATE_KEY = "duplicate_key"
+# The reasons that mean that no month is there to take the row.
+NO_MONTH = ("no_ts", "no_partition")
 
 
 def faults(rules: TableRules) -> dict[str, Column]:

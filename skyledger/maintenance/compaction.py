@@ -24,8 +24,12 @@ class FileUsage:
 
 def file_usage(table: MonthlyTable) -> dict[str, FileUsage]:
     """The data files of every month that has any. Files are listed, not opened."""
-    files = table.spark.read.load(table.location, format="binaryFile", recursiveFileLookup=True)
-    totals = files.groupBy(F.regexp_extract("path", f"{MONTH}=([^/]+)/[^/]+$", 1)).agg(F.count("*"), F.sum("length"))
+    folders = table.folders()
+    if not folders:
+        return {}
+    files = table.spark.read.load(folders, format="binaryFile", recursiveFileLookup=True)
+    month = F.regexp_extract("path", f"{MONTH}=([^/]+)/[^/]+/[^/]+$", 1)
+    totals = files.groupBy(month).agg(F.count("*"), F.sum("length"))
     return {month: FileUsage(n_files, n_bytes) for month, n_files, n_bytes in totals.collect()}
 
 
@@ -33,9 +37,9 @@ def compact(table: MonthlyTable, as_of: Moment, target_bytes: int = TARGET_FILE_
     """Rewrite the months before ``as_of`` into few files in time order, and return the usage before.
 
     Months that are compact already are left alone, and so is the change feed. If the job is stopped at
-    any point, running it again finishes the work without losing or doubling a row.
+    any point, readers still see every row once, and running it again finishes the work.
     """
-    table.finish_rewrites()
+    table.tidy()
     usage = file_usage(table)
     needed = {month: math.ceil(used.n_bytes / target_bytes) for month, used in usage.items()}
     closed = [month for month in table.months() if month in usage and month < month_of(as_of)]

@@ -34,12 +34,11 @@ def plan_retention(months: Iterable[str], as_of: Moment, sweep: bool = False) ->
 
 def roll_retention(table: MonthlyTable, as_of: Moment, sweep: bool = False, dry_run: bool = False) -> dict[str, str]:
     """Carry out ``plan_retention`` on a table and return the actions. No row is read or rewritten."""
-    if not dry_run:
-        table.finish_rewrites()
     actions = plan_retention(table.months(), as_of, sweep)
     if not dry_run:
-        table.drop(month for month, action in actions.items() if action == DROPPED)
-        table.provision(month for month, action in actions.items() if action == CREATED)
+        dropped, created = ([month for month in actions if actions[month] == action] for action in (DROPPED, CREATED))
+        table.switch({}, dropped, created)
+        table.tidy()
     for month, action in actions.items():
         if action != KEPT:
             log.info("%s: month %s %s %s", table.name, month, "would be" if dry_run else "was", action)
@@ -51,9 +50,11 @@ def telemetry_table(warehouse: Warehouse, testing: bool = False) -> MonthlyTable
     return MonthlyTable(warehouse, REHEARSAL_TABLE if testing else TELEMETRY.name, TELEMETRY.schema)
 
 
-def roll_telemetry(warehouse: Warehouse, as_of: Moment | None = None, testing: bool = False) -> dict[str, str]:
+def roll_telemetry(
+    warehouse: Warehouse, as_of: Moment | None = None, testing: bool = False, sweep: bool = False, dry_run: bool = False
+) -> dict[str, str]:
     """The monthly job: roll the telemetry table, or with ``testing`` only its twin. The date defaults to today."""
-    return roll_retention(telemetry_table(warehouse, testing), or_now(as_of))
+    return roll_retention(telemetry_table(warehouse, testing), or_now(as_of), sweep, dry_run)
 
 
 class MonthlyAccount(NamedTuple):

@@ -17,7 +17,7 @@ from skyledger.streaming.corrections import CommentSeeing, LivePeriods
 from skyledger.streaming.intake import RelayIntake, Replica
 from skyledger.streaming.log import LiveLog
 from skyledger.streaming.monitoring import DeviceRates, DeviceUptime
-from skyledger.streaming.replay import Replay, in_order_of_arrival
+from skyledger.streaming.replay import Replay, whole_files
 from skyledger.streaming.routing import CurationService, route, route_telemetry, route_user_log
 from skyledger.tables.monthly import MONTH
 from skyledger.tables.warehouse import Warehouse
@@ -121,8 +121,7 @@ def feed_listener_replica(spark: SparkSession, data_dir: str) -> DataFrame:
 def telemetry_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the relays' lines as text files, load them, and return what became of every line."""
     intake = RelayIntake(Warehouse.for_run(spark))
-    lines = in_order_of_arrival(Archive(spark, data_dir).read("telem_lines")).drop("file_name")
-    replay = Replay({"relays": lines}, file_format="text")
+    replay = Replay({"relays": whole_files(Archive(spark, data_dir).read("telem_lines"))}, as_text=["relays"])
     replay.play(lambda: intake.start(replay.inbox("relays")))
     loaded = intake.table.read().select(F.lit(LOADED).alias("outcome"), *intake.table.columns)
     return loaded.unionByName(intake.quarantine.read().select("outcome"), allowMissingColumns=True)

@@ -71,7 +71,7 @@ class NightlyLogs(Table):
 
     def replace_nights(self, entries: DataFrame) -> None:
         """Store ``nightly_entries``. The nights they fall in are replaced, and others are not touched."""
-        self._replace_partitions(cluster_by(checkpoint(entries), ["night", "ts"]))
+        self.replace_partitions(cluster_by(checkpoint(entries), ["night", "ts"]))
 
     def contents(self) -> DataFrame:
         """Per stored night, the number of entries of each kind and the first and last time."""

@@ -35,7 +35,7 @@ class PayloadSketches(Table):
             .groupBy("device", month_key().alias("month_key"))
             .agg(F.count("*").alias("n_rows"), sketch.alias("sketch"))
         )
-        self._replace_partitions(summaries)
+        self.replace_partitions(summaries)
 
     def estimates(self) -> DataFrame:
         """Distinct payloads per device and month, and per device under the month key ``all``."""

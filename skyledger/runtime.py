@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,10 +23,11 @@ MAX_CONCURRENT_JOBS = 8
 _setting_lock = threading.Lock()
 
 
-def build_session(name: str = "skyledger") -> SparkSession:
+def build_session(name: str = "skyledger", web_ui: bool = False) -> SparkSession:
     """A session for the command line. The master and all sizing come from ``spark-submit``."""
     return (
         SparkSession.builder.appName(name)
+        .config("spark.ui.enabled", web_ui)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
@@ -71,6 +72,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows``, computed once for all actions of a block. What a lost executor held is computed again."""
+    try:
+        yield rows.persist(StorageLevel.MEMORY_AND_DISK)
+    finally:
+        rows.unpersist()
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that the cluster is sized for."""
     return max(int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING)), spark.sparkContext.defaultParallelism)

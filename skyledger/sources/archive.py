@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from skyledger.functions.clock import month_key_of_date
 
@@ -11,9 +12,12 @@ TELEMETRY = "ts timestamp, device string, msg string, ec string"
 USER_LOG = "ts timestamp, device string, ec string, msg string"
 HEARTBEATS = "ts timestamp, msg string"
 _DELIVERY = "batch_id bigint, received_at timestamp"
+# By default, Spark ignores a file that was last changed over a week before the newest one.
+_ANY_AGE = "36500d"
 
 SCHEMAS = {
     "telem": TELEMETRY,
+    "telem_sensors": TELEMETRY,
     "user_log": USER_LOG,
     "active_observing": HEARTBEATS,
     "telem_resend": f"{_DELIVERY}, {TELEMETRY}",
@@ -31,6 +35,15 @@ SCHEMAS = {
 }
 
 
+def file_stream(spark: SparkSession, schema: str, max_bytes: int | None = None) -> DataStreamReader:
+    """A reader of the files that appear anywhere under a folder.
+
+    ``max_bytes`` cuts a backlog into deliveries of that size. A larger file is a delivery of its own.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True).option("maxFileAge", _ANY_AGE)
+    return reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader
+
+
 @dataclass(frozen=True)
 class Archive:
     spark: SparkSession
@@ -39,10 +52,9 @@ class Archive:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
 
-    def stream(self, table: str) -> DataFrame:
+    def stream(self, table: str, max_bytes: int | None = None) -> DataFrame:
         """The rows of the files that appear under the table's directory."""
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        return reader.parquet(f"{self.folder}/{table}.parquet", recursiveFileLookup=True)
+        return file_stream(self.spark, SCHEMAS[table], max_bytes).parquet(f"{self.folder}/{table}.parquet")
 
     def partitions(self) -> DataFrame:
         """The partition catalog as ``partition_name``, ``parent_table`` and ``month_key``."""

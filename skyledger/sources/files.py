@@ -1,10 +1,13 @@
 """The few file operations that DataFrames do not offer, on whatever storage the cluster uses."""
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -29,3 +32,33 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
     storage, path = _resolve(spark, source)
     if not storage.rename(path, _resolve(spark, destination)[1]):
         raise OSError(f"Could not move {source} to {destination}.")
+
+
+def names_in(spark: SparkSession, location: str) -> list[str]:
+    """What a folder holds, in order. A folder that does not exist holds nothing."""
+    storage, path = _resolve(spark, location)
+    return sorted(entry.getPath().getName() for entry in storage.listStatus(path)) if storage.exists(path) else []
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    storage, path = _resolve(spark, location)
+    with closing(storage.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_new_text(spark: SparkSession, location: str, text: str) -> None:
+    """Make a small file appear whole. It must not exist yet."""
+    folder, _, name = location.rpartition("/")
+    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    storage, path = _resolve(spark, draft)
+    with closing(storage.create(path, False)) as stream:
+        stream.write(text.encode())
+    if exists(spark, location):
+        raise FileExistsError(location)
+    move(spark, draft, location)
+
+
+def remove(spark: SparkSession, location: str) -> None:
+    """Remove a file or folder. Only for what the calling run has made itself."""
+    storage, path = _resolve(spark, location)
+    storage.delete(path, True)

@@ -1,18 +1,34 @@
 """JSON-lines telemetry, as relays send it: one object with ``ts``, ``device``, ``msg`` and ``ec`` per line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.clock import parse_iso
 from skyledger.functions.payload import is_invalid_json, with_fields
+from skyledger.sources.archive import file_stream
 
-LOADED = "loaded"
+LOADED, BLANK = "loaded", "blank"
 
+# What Spark writes into a folder's name for an empty partition value.
+_UNNAMED = "__HIVE_DEFAULT_PARTITION__"
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+
+def _unescaped(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
+def file_name() -> Column:
+    """The name of a row's file. A file may also come in parts, within a folder ``file_name=<its name>``."""
+    path = F.split(_unescaped(F.col("_metadata.file_path")), "/")
+    folder = F.element_at(path, -2)
+    named = _unescaped(F.regexp_replace(folder, f"^file_name=({_UNNAMED}$)?", ""))
+    return F.when(folder.startswith("file_name="), named).otherwise(F.element_at(path, -1))
+
+
+def stream_lines(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
     """``file_name`` and ``raw_line`` of the text files that appear anywhere under a folder."""
-    files = spark.readStream.schema("raw_line string").text(folder, lineSep="\n", recursiveFileLookup=True)
-    return files.select(F.col("_metadata.file_name").alias("file_name"), "raw_line")
+    lines = file_stream(spark, "raw_line string", max_bytes).text(folder, lineSep="\n")
+    return lines.select(file_name().alias("file_name"), "raw_line")
 
 
 def with_event(rows: DataFrame, source: str) -> DataFrame:
@@ -22,15 +38,15 @@ def with_event(rows: DataFrame, source: str) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the event of every line that is not blank, and its ``outcome``.
+    """Add the event of every line, and its ``outcome``.
 
-    The outcome is ``loaded``, ``bad_json`` for a line that is not one strict JSON object, or ``bad_ts``
+    The outcome is ``loaded``, ``blank``, ``bad_json`` for a line that is not one strict JSON object, or ``bad_ts``
     for one without a real ISO 8601 time. Only loaded lines have event columns.
     """
     line, loaded = F.col("raw_line"), F.isnotnull("ts")
     not_an_object = ~line.rlike(r"\A\s*\{") | is_invalid_json("raw_line")
-    outcome = F.when(loaded, LOADED).when(not_an_object, "bad_json").otherwise("bad_ts")
-    events = with_event(lines.where(F.trim(line) != ""), "raw_line")
+    outcome = F.when(loaded, LOADED).when(F.trim(line) == "", BLANK).when(not_an_object, "bad_json").otherwise("bad_ts")
+    events = with_event(lines, "raw_line")
     return events.withColumns(
         {"outcome": outcome, **{name: F.when(loaded, F.col(name)) for name in ("device", "msg", "ec")}}
     )

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.curation.feed import ChangeFeed
-from skyledger.runtime import checkpoint, concurrently
+from skyledger.runtime import cached, concurrently
 from skyledger.sources import archive
-from skyledger.sources.lines import LOADED, parse_lines, stream_lines, with_event
+from skyledger.sources.lines import BLANK, LOADED, parse_lines, stream_lines, with_event
 from skyledger.streaming.deliveries import Delivery, Trigger, for_each_delivery
 from skyledger.tables.base import AppendTable
 from skyledger.tables.monthly import MonthlyTable
@@ -25,18 +25,20 @@ class RelayIntake:
         schema = "file_name string, raw_line string, outcome string"
         self.quarantine = AppendTable(warehouse, "relay_quarantine", schema)
 
-    def start(self, folder: str, trigger: Trigger = None) -> StreamingQuery:
-        return for_each_delivery(parse_lines(stream_lines(self.table.spark, folder)), self.table, self._load, trigger)
+    def start(self, folder: str, trigger: Trigger = None, max_bytes: int | None = None) -> StreamingQuery:
+        lines = parse_lines(stream_lines(self.table.spark, folder, max_bytes)).where(F.col("outcome") != BLANK)
+        return for_each_delivery(lines, self.table, self._load, trigger)
 
     def _load(self, delivery: Delivery) -> None:
-        lines, loaded = checkpoint(delivery.rows), F.col("outcome") == LOADED
-        concurrently(
-            lines.sparkSession,
-            [
-                lambda: self.table.append(lines.where(loaded), delivery.load_id, delivery.is_repeat),
-                lambda: self.quarantine.append(lines.where(~loaded), delivery.load_id, delivery.is_repeat),
-            ],
-        )
+        loaded = F.col("outcome") == LOADED
+        with cached(delivery.rows) as lines:
+            concurrently(
+                lines.sparkSession,
+                [
+                    lambda: self.table.append(lines.where(loaded), delivery.load_id, delivery.is_repeat),
+                    lambda: self.quarantine.append(lines.where(~loaded), delivery.load_id, delivery.is_repeat),
+                ],
+            )
 
 
 class Replica:

@@ -1,6 +1,6 @@
 """Playing archived tables through the live jobs, one delivery after another."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -25,6 +25,11 @@ def in_order_of_arrival(table: DataFrame, deliveries: int = DELIVERIES) -> DataF
     return table.withColumn(DELIVERY, whole_quotient(position * deliveries, longest))
 
 
+def whole_files(lines: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
+    """Number the lines of relay files with ``delivery``, so that each file arrives in one."""
+    return lines.withColumn(DELIVERY, F.pmod(F.xxhash64("file_name"), F.lit(deliveries)))
+
+
 def _catch_up(query: StreamingQuery) -> None:
     # The first wait can be ended by a listing that began before the delivery was made.
     query.processAllAvailable()
@@ -34,13 +39,12 @@ def _catch_up(query: StreamingQuery) -> None:
 class Replay:
     """Copies of some tables, cut into deliveries that appear in watched folders one at a time."""
 
-    def __init__(self, tables: Mapping[str, DataFrame], deliveries: int = DELIVERIES, file_format: str = "parquet"):
-        """Every table has a column ``delivery``, counted from zero."""
+    def __init__(self, tables: Mapping[str, DataFrame], deliveries: int = DELIVERIES, as_text: Collection[str] = ()):
+        """Every table has a column ``delivery``, counted from zero. Those ``as_text`` are lines of named files."""
         self.spark = next(iter(tables.values())).sparkSession
         self.deliveries = deliveries
         self._folder = new_run_folder(self.spark)
-        self._format = file_format
-        self._names = list(tables)
+        self._formats = {name: "text" if name in as_text else "parquet" for name in tables}
         concurrently(self.spark, [partial(self._stage, name, table) for name, table in tables.items()])
 
     @classmethod
@@ -48,7 +52,7 @@ class Replay:
         return cls({name: in_order_of_arrival(archive.read(name)) for name in names})
 
     def inbox(self, name: str) -> str:
-        return f"{self._folder}/delivered/{name}.{self._format}"
+        return f"{self._folder}/delivered/{name}.{self._formats[name]}"
 
     def stream(self, name: str) -> DataFrame:
         return Archive(self.spark, f"{self._folder}/delivered").stream(name)
@@ -71,11 +75,12 @@ class Replay:
                 query.stop()
 
     def _stage(self, name: str, table: DataFrame) -> None:
-        table.write.format(self._format).partitionBy(DELIVERY).save(f"{self._folder}/pending/{name}")
+        folders = [DELIVERY, "file_name"] if self._formats[name] == "text" else [DELIVERY]
+        table.write.format(self._formats[name]).partitionBy(*folders).save(f"{self._folder}/pending/{name}")
         files.make_folder(self.spark, self.inbox(name))
 
     def _deliver(self, number: int) -> None:
-        for name in self._names:
+        for name in self._formats:
             pending = f"{self._folder}/pending/{name}/{DELIVERY}={number}"
             if files.exists(self.spark, pending):
                 files.move(self.spark, pending, f"{self.inbox(name)}/{number}")

@@ -1 +1 @@
-"""Parquet tables in the Spark catalog, written so that a repeated write does no harm."""
+"""Parquet tables that outlive their process, written so that a stopped or repeated write does no harm."""

@@ -1,25 +1,37 @@
-"""Parquet tables in the catalog, and appends that can be repeated after a crash."""
+"""Parquet tables whose partitions are replaced at one stroke, and appends that can be repeated after a crash."""
 
 import re
-from collections.abc import Iterable
+import threading
+from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.operators.joins import lookup
 from skyledger.operators.multiset import subtract
+from skyledger.runtime import small_frame
+from skyledger.sources import files
+from skyledger.tables.record import Record
 from skyledger.tables.warehouse import Warehouse
 
 LOAD_ID = "load_id"
+SOURCE_FILE = "source_file"
+GENERATION = "generation"
+# Parquet readers skip folders whose name starts like this.
+SUPERSEDED = "_superseded-"
+
+# The name of the only partition of a table without a partition column.
+_WHOLE = ""
 
 
 class Table:
-    """A table that is created on first use. It may have one writer at a time.
+    """A table that is created by its first write. Its rows may have one writer at a time.
 
-    A new table is a managed one, whose rows the catalog can remove. If its folder already holds files
-    that the catalog does not know, as after a restart without a metastore, they are attached as an
-    external table instead. That can be read and added to, but nothing is ever removed from it.
+    New contents are written beside the old, and a switch of the table's record then makes them current.
+    Readers therefore see a whole table wherever a writer stops. Files that are no longer current are removed
+    if this very run wrote them. Those of other runs are never removed: they are marked as superseded, which
+    hides them from plain Parquet readers too.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, schema: str, partition: str | None = None):
@@ -28,97 +40,191 @@ class Table:
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.name = name
-        self.identifier = f"{warehouse.database}.`{name}`"
         self.location = f"{warehouse.location}/{name}"
-        self._create(schema, partition)
-        self._layout = self.spark.table(self.identifier).columns
-
-    def stored(self) -> DataFrame:
-        """All rows, bookkeeping columns included."""
-        # Streams write through sessions of their own, which leaves this session's file listing stale.
-        self.spark.catalog.refreshTable(self.identifier)
-        return self.spark.table(self.identifier)
+        self._schema = f"{schema}, {partition}" if partition else schema
+        self._layout = StructType.fromDDL(self._schema)
+        self._partitioned_by = self._layout.names[-1:] if partition else []
+        self._switching = threading.RLock()
+
+    def exists(self) -> bool:
+        return self._record().number > 0
+
+    def create(self) -> None:
+        """Make sure that the table exists, be it empty."""
+        if not self.exists():
+            self._own_record()
+
+    def folders(self, wanted: Callable[[str], bool] | None = None) -> list[str]:
+        """Where the current files of all partitions, or of the ``wanted`` ones, are."""
+        current = self._generations(self._record()).items()
+        return [self._folder(name, generation) for name, generation in current if not wanted or wanted(name)]
+
+    def stored(self, wanted: Callable[[str], bool] | None = None) -> DataFrame:
+        """The rows of all partitions, or of the ``wanted`` ones, bookkeeping columns included."""
+        folders = self.folders(wanted)
+        if not folders:
+            return small_frame(self.spark, [], self._schema)
+        reader = self.spark.read.schema(f"{self._schema}, {GENERATION} string").option("basePath", self.location)
+        return reader.parquet(*folders).drop(GENERATION)
 
     def partitions(self) -> list[str]:
-        """The partition values that the catalog lists, as text."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
-        return sorted(row.partition.partition("=")[2] for row in listed)
+        """The partition values, as text."""
+        return sorted(self._generations(self._record()))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make these rows the table's only ones."""
+        self.switch(self.stage(rows), dropped=self.partitions())
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that the rows fall in. Others are not touched."""
+        self.switch(self.stage(rows))
 
     def clear(self) -> None:
         """Remove all rows. Partitions stay."""
-        self._require_managed()
-        self.spark.sql(f"TRUNCATE TABLE {self.identifier}")
+        names = self.partitions()
+        self.switch({}, dropped=names, ensured=names)
 
     def drop(self, partitions: Iterable[str]) -> None:
         """Remove partitions together with their rows."""
-        if clauses := ", ".join(map(self._partition_clause, partitions)):
-            self._require_managed()
-            self._alter(f"DROP IF EXISTS {clauses}")
-
-    def _create(self, schema: str, partition: str | None) -> None:
-        statement = f"CREATE TABLE IF NOT EXISTS {self.identifier} ({schema}) USING parquet"
-        if partition:
-            statement += f" PARTITIONED BY ({partition}) OPTIONS (partitionOverwriteMode 'dynamic')"
-        try:
-            self.spark.sql(statement)
-        except SparkRuntimeException as error:
-            if error.getCondition() != "LOCATION_ALREADY_EXISTS":
-                raise
-            self.spark.sql(statement + " LOCATION {folder}", folder=self.location)
-            if partition:
-                self._alter("RECOVER PARTITIONS")
-
-    def _require_managed(self) -> None:
-        if self.spark.catalog.getTable(self.identifier).tableType != "MANAGED":
-            raise PermissionError(f"The catalog did not create {self.location}, so no rows are removed from it.")
-
-    def _partition_clause(self, value: str) -> str:
-        if not re.fullmatch(r"[\w+-]+", value):
-            raise ValueError(f"{value!r} cannot name a partition.")
-        return f"PARTITION ({self._layout[-1]} = '{value}')"
-
-    def _alter(self, change: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.identifier} {change}")
-
-    def _insert(self, rows: DataFrame, whole_partitions: bool = False) -> None:
-        """With ``whole_partitions``, each partition that the rows fall in appears at once with only them."""
-        rows.select(*self._layout).write.insertInto(self.identifier, overwrite=whole_partitions)
-
-    def _replace_partitions(self, rows: DataFrame) -> None:
-        self._require_managed()
-        self._insert(rows, whole_partitions=True)
+        self.switch({}, dropped=partitions)
+
+    def stage(self, rows: DataFrame) -> dict[str, str]:
+        """Write rows where no reader looks. The result, which names their partitions, is for ``switch``."""
+        generation = self._own_record().new_generation()
+        staging = self._staging(generation)
+        self._conformed(rows).write.partitionBy(*self._partitioned_by).parquet(staging)
+        staged = dict.fromkeys(self._partitions_in(staging), generation)
+        if not staged:
+            files.remove(self.spark, staging)
+        return staged
+
+    def switch(self, staged: Mapping[str, str], dropped: Iterable[str] = (), ensured: Iterable[str] = ()) -> None:
+        """At one stroke: drop partitions, add those ``ensured`` that are then missing, and put staged ones in place."""
+        dropped, ensured = set(dropped), set(ensured)
+        if invalid := [name for name in ensured if not re.fullmatch(r"[\w+-]*", name)]:
+            raise ValueError(f"{invalid} cannot name partitions.")
+        with self._switching:
+            record = self._own_record()
+            before = self._generations(record)
+            kept = {name: generation for name, generation in before.items() if name not in dropped}
+            empty = dict.fromkeys(ensured - kept.keys() - staged.keys(), record.new_generation())
+            for name, generation in empty.items():
+                files.make_folder(self.spark, self._folder(name, generation))
+            self._move_in(staged)
+            if (current := {**kept, **empty, **staged}) != before:
+                record = record.succeed(self.spark, self.location, current)
+            self._tidy(record, current, dropped | staged.keys())
+
+    def tidy(self) -> None:
+        """Put away the generations that a stopped switch left behind. The library's readers never saw them."""
+        with self._switching:
+            record = self._record()
+            self._tidy(record, self._generations(record), self._partitions_in(self.location))
+
+    def _record(self) -> Record:
+        return Record.latest(self.spark, self.location)
+
+    def _own_record(self) -> Record:
+        """The record, once it names this run as the writer."""
+        with self._switching:
+            record = self._record()
+            if record.run == self.warehouse.run:
+                return record
+            current = self._generations(record)
+            return record.taken_over_by(self.warehouse.run).succeed(self.spark, self.location, current)
+
+    def _generations(self, record: Record) -> dict[str, str]:
+        """The current generation of each partition, also of those that appends have made since the record."""
+        unrecorded = (name for name in self._partitions_in(self.location) if name not in record.current)
+        new = [name for name in unrecorded if files.exists(self.spark, self._folder(name, record.default))]
+        return record.current | dict.fromkeys(new, record.default)
+
+    def _partitions_in(self, folder: str) -> list[str]:
+        if not self._partitioned_by:
+            return [_WHOLE]
+        return _values_of(self._partitioned_by[0], files.names_in(self.spark, folder))
+
+    def _within(self, folder: str, partition: str) -> str:
+        return "/".join([folder, *(f"{column}={partition}" for column in self._partitioned_by)])
+
+    def _folder(self, partition: str, generation: str) -> str:
+        return f"{self._within(self.location, partition)}/{GENERATION}={generation}"
+
+    def _staging(self, generation: str) -> str:
+        return f"{self.location}/_staged-{generation}"
+
+    def _move_in(self, staged: Mapping[str, str]) -> None:
+        for name, generation in staged.items():
+            files.make_folder(self.spark, self._within(self.location, name))
+            files.move(self.spark, self._within(self._staging(generation), name), self._folder(name, generation))
+        for generation in set(staged.values()):
+            files.remove(self.spark, self._staging(generation))
+
+    def _tidy(self, record: Record, current: Mapping[str, str], partitions: Iterable[str]) -> None:
+        for name in partitions:
+            parent = self._within(self.location, name)
+            for generation in set(_values_of(GENERATION, files.names_in(self.spark, parent))) - {current.get(name)}:
+                if record.run == self.warehouse.run and record.made_in_tenure(generation):
+                    files.remove(self.spark, self._folder(name, generation))
+                else:
+                    files.move(self.spark, self._folder(name, generation), f"{parent}/{SUPERSEDED}{generation}")
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.to(self._layout)
+
+    def _insert(self, rows: DataFrame) -> None:
+        """Add files to the current generation of each partition that the rows fall in."""
+        record = self._own_record()
+        partition = F.col(*self._partitioned_by).cast("string") if self._partitioned_by else F.lit(_WHOLE)
+        recorded = (F.when(partition == name, generation) for name, generation in record.current.items())
+        placed = self._conformed(rows).withColumn(GENERATION, F.coalesce(*recorded, F.lit(record.default)))
+        placed.write.partitionBy(*self._partitioned_by, GENERATION).parquet(self.location, mode="append")
 
 
 class AppendTable(Table):
-    """A table whose rows remember the load that wrote them.
+    """A table whose rows remember the load that wrote them and, if they name it in ``source_file``, their file.
 
     Parquet has no transactions, so a crash can leave a load partly stored. Running it again with
     ``resume`` adds just the missing rows, and keeps rows that truly come more than once.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, schema: str, partition: str | None = None):
-        super().__init__(warehouse, name, f"{schema}, {LOAD_ID} string", partition)
-        self.columns = self._layout[: self._layout.index(LOAD_ID)]
+        super().__init__(warehouse, name, f"{schema}, {LOAD_ID} string, {SOURCE_FILE} string", partition)
+        self.columns = self._layout.names[: self._layout.names.index(LOAD_ID)]
 
     def read(self) -> DataFrame:
-        return self.stored().drop(LOAD_ID)
+        return self.stored().drop(LOAD_ID, SOURCE_FILE)
 
     def append(self, rows: DataFrame, load_id: str, resume: bool = False) -> None:
-        tagged = rows.select(*self.columns, F.lit(load_id).alias(LOAD_ID))
+        tagged = self._tagged(rows.withColumn(LOAD_ID, F.lit(load_id)))
         if resume:
             tagged = _without(tagged, self.stored().where(F.col(LOAD_ID) == load_id))
         self._insert(self._laid_out(tagged))
 
     def append_loads(self, rows: DataFrame) -> None:
         """Append or resume many loads in one write. Each row names its load in ``load_id``."""
-        tagged = rows.select(*self.columns, LOAD_ID)
-        written = lookup(self.stored(), tagged.select(LOAD_ID).distinct(), [LOAD_ID], "left_semi")
-        self._insert(self._laid_out(_without(tagged, written)))
+        written = lookup(self.stored(), rows.select(LOAD_ID).distinct(), [LOAD_ID], "left_semi")
+        self._insert(self._laid_out(_without(self._tagged(rows), written)))
+
+    def stage_load(self, rows: DataFrame, load_id: str) -> dict[str, str]:
+        """``stage`` for rows as ``append`` takes them."""
+        return self.stage(self._laid_out(self._tagged(rows.withColumn(LOAD_ID, F.lit(load_id)))))
+
+    def _tagged(self, rows: DataFrame) -> DataFrame:
+        return with_source_file(rows).select(*self.columns, LOAD_ID, SOURCE_FILE)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Gather the rows into files of a decent size. Each task of a large scan may find only a few."""
         return rows.hint("rebalance")
 
 
+def with_source_file(rows: DataFrame) -> DataFrame:
+    return rows if SOURCE_FILE in rows.columns else rows.withColumn(SOURCE_FILE, F.lit(None).cast("string"))
+
+
+def _values_of(column: str, folders: Iterable[str]) -> list[str]:
+    return [name.removeprefix(f"{column}=") for name in folders if name.startswith(f"{column}=")]
+
+
 def _without(rows: DataFrame, written: DataFrame) -> DataFrame:
     return rows if written.isEmpty() else subtract(rows, written)

@@ -9,18 +9,15 @@ from skyledger.functions.clock import Moment, instant, month_key
 from skyledger.functions.months import month_of
 from skyledger.operators.footprint import Footprint
 from skyledger.operators.ordering import cluster_by
-from skyledger.tables.base import LOAD_ID, AppendTable
+from skyledger.tables.base import AppendTable
 from skyledger.tables.warehouse import Warehouse
 
 MONTH = "month_key"
 UNDATED = "undated"
 
-# Ends the name of a partition that is about to take a month's place. Readers do not see it.
-_STAND_IN = "_rewritten"
-
 
 class MonthlyTable(AppendTable):
-    """A month is provisioned while the catalog has a partition for it, even an empty one.
+    """A month is provisioned while the table has a partition for it, even an empty one.
 
     The table stores whatever it is given, creating months as needed and keeping rows without a time in
     the partition ``undated``. Callers that must stay within ``months()`` select their rows first.
@@ -34,22 +31,19 @@ class MonthlyTable(AppendTable):
         self.time = time
         self.clustered_by = clustered_by
 
-    def stored(self) -> DataFrame:
-        return super().stored().where(~F.col(MONTH).endswith(_STAND_IN))
-
     def stored_within(self, footprint: Footprint) -> DataFrame:
         return self.stored().where(footprint.contains_month(MONTH) & footprint.contains(self.time))
 
     def read_month(self, month: str) -> DataFrame:
-        return self.stored().where(F.col(MONTH) == month).select(*self.columns)
+        return self.stored(lambda name: name == month).select(*self.columns)
 
     def read_between(self, start: Moment, end: Moment) -> DataFrame:
         """The rows of a closed time range. Only the months that overlap it are listed and read."""
-        overlapping = self.stored().where(F.col(MONTH).between(month_of(start), month_of(end)))
+        overlapping = self.stored(lambda month: month_of(start) <= month <= month_of(end))
         return overlapping.where(F.col(self.time).between(instant(start), instant(end))).select(*self.columns)
 
     def months(self) -> list[str]:
-        return [name for name in self.partitions() if name != UNDATED and not name.endswith(_STAND_IN)]
+        return [name for name in self.partitions() if name != UNDATED]
 
     def row_counts(self) -> dict[str, int]:
         """The number of rows of every provisioned month."""
@@ -57,42 +51,23 @@ class MonthlyTable(AppendTable):
         return {month: counted.get(month, 0) for month in self.months()}
 
     def provision(self, months: Iterable[str]) -> None:
-        if clauses := " ".join(map(self._partition_clause, months)):
-            self._alter(f"ADD IF NOT EXISTS {clauses}")
+        self.switch({}, ensured=months)
 
-    def reset(self, months: Sequence[str]) -> None:
+    def reset(self, months: Iterable[str]) -> None:
         """Leave the table with exactly these months, all empty."""
-        self.drop(name for name in self.partitions() if name not in months)
-        self.clear()
-        self.provision(months)
+        self.switch({}, dropped=self.partitions(), ensured=months)
 
     def replace_months(self, rows: DataFrame, load_id: str) -> None:
         """Replace the months that ``rows`` fall in. Other months are not touched."""
-        self._replace_partitions(self._laid_out(rows.withColumn(LOAD_ID, F.lit(load_id))))
+        self.switch(self.stage_load(rows, load_id))
 
     def rewrite(self, month: str, files: int) -> None:
-        """Rewrite a month, in order, into at most that many files. Different months may go at the same time.
-
-        The rows go to a stand-in partition, which the catalog lists only once it is complete. The month
-        is dropped after that, so a whole copy of it exists at every moment.
-        """
-        rows = self.stored().where(F.col(MONTH) == month).withColumn(MONTH, F.concat(MONTH, F.lit(_STAND_IN)))
-        order = [MONTH, *(self.clustered_by or [self.time])]
-        self._replace_partitions(cluster_by(rows, order, files))
-        self.drop([month])
-        self._promote_stand_in(month)
-
-    def finish_rewrites(self) -> None:
-        """After a crash, give each stand-in its month's name, or discard it if the month is still there."""
-        partitions = self.partitions()
-        for month in (name.removesuffix(_STAND_IN) for name in partitions if name.endswith(_STAND_IN)):
-            if month in partitions:
-                self.drop([month + _STAND_IN])
-            else:
-                self._promote_stand_in(month)
-
-    def _promote_stand_in(self, month: str) -> None:
-        self._alter(f"{self._partition_clause(month + _STAND_IN)} RENAME TO {self._partition_clause(month)}")
+        """Rewrite a month, in order, into at most that many files. Different months may go at the same time."""
+        rows = self.stored(lambda name: name == month)
+        staged = self.stage(cluster_by(rows, [MONTH, *(self.clustered_by or [self.time])], files))
+        if set(self.read_month(month).inputFiles()) != set(rows.inputFiles()):
+            raise RuntimeError(f"{month} of {self.name} got new rows while it was rewritten, and is left as it is.")
+        self.switch(staged)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Events arrive roughly in time order, so a task writes to few months even without a shuffle."""

@@ -11,6 +11,7 @@ from skyledger.tables.warehouse import Warehouse
 
 LAYER = "layer"
 RETRACTED = "retracted"
+MAX_LAYERS = 16
 
 
 def _layer(version: int) -> int:
@@ -23,6 +24,7 @@ class VersionedTable(Table):
 
     An update therefore costs what it changes, not what the table holds. Its partition appears whole or
     not at all, so an update that is replayed after a crash either finds itself done or starts afresh.
+    The writer folds the updates together whenever there are more than ``MAX_LAYERS``.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, schema: str, keys: Sequence[str]):
@@ -45,28 +47,22 @@ class VersionedTable(Table):
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Store at most one row per key. A row whose optional ``retracted`` is true removes its key."""
-        if str(_layer(version)) not in self.partitions():
-            self._write_layer(changes, _layer(version))
+        layers = self.partitions()
+        if str(_layer(version)) not in layers:
+            self.switch(self._stage_layer(changes, _layer(version)))
         else:
             # A streaming aggregation saves its state only when its output is computed.
             changes.write.format("noop").mode("append").save()
+        if len(layers) >= MAX_LAYERS:
+            self.squash()
 
     def squash(self) -> None:
-        """Fold old updates into one snapshot, to keep reads quick. The newest stays, as it may be replayed.
+        """Fold old updates into one snapshot, to keep reads quick. The newest stays, as it may be replayed."""
+        *older, newest = sorted(map(int, self.partitions())) or [0]
+        if len(older) > 1:
+            self.switch(self._stage_layer(self.read(before=newest // 2), newest - 1), dropped=map(str, older))
 
-        They are dropped oldest first, so that a retraction never goes before the row it hides.
-        """
-        layers = sorted(map(int, self.partitions()))
-        if len(layers) < 3:
-            return
-        snapshot = layers[-1] - 1
-        if snapshot not in layers:
-            self._write_layer(self.read(before=layers[-1] // 2), snapshot)
-        for layer in layers:
-            if layer < snapshot:
-                self.drop([str(layer)])
-
-    def _write_layer(self, rows: DataFrame, layer: int) -> None:
+    def _stage_layer(self, rows: DataFrame, layer: int) -> dict[str, str]:
         if RETRACTED not in rows.columns:
             rows = rows.withColumn(RETRACTED, F.lit(False))
-        self._insert(rows.withColumn(LAYER, F.lit(layer)), whole_partitions=True)
+        return self.stage(rows.withColumn(LAYER, F.lit(layer)))

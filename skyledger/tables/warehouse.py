@@ -1,7 +1,7 @@
-"""A folder of tables, known to the Spark catalog as one database."""
+"""A folder of tables."""
 
-import hashlib
 import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -18,15 +18,14 @@ _WRITER_SETTINGS = {
 
 
 class Warehouse:
-    """The same location always gives the same database, so that a later run finds its tables again."""
+    """One run's handle on a folder of tables. The folder is all that a later run needs: there is no metastore."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = files.qualified(spark, location)
-        self.database = f"skyledger_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
+        self.run = uuid.uuid4().hex
         for setting, value in _WRITER_SETTINGS.items():
             spark.conf.set(setting, value)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {{at}}", at=self.location)
 
     @classmethod
     def for_run(cls, spark: SparkSession) -> "Warehouse":

@@ -146,11 +146,15 @@ def odd_rows(seed: int = 0) -> dict[str, list[tuple]]:
     }
     return {
         "telem": make.repeated(telemetry[:2200]),
+        "telem_sensors": telemetry[1000:],
         "user_log": make.repeated(log[:480]),
         "active_observing": make.repeated([(make.mostly(make.instant(), None), make.status()) for _ in range(150)]),
         "telem_resend": make.delivered(telemetry[2050:]),
         "user_log_resend": make.delivered(log[400:]),
-        "telem_lines": make.repeated([("relay.jsonl", make.line()) for _ in range(300)]),
+        "telem_lines": [
+            *make.repeated([(name, make.line()) for name in ("relay.jsonl", "a/b c+%41=.txt", "") * 100]),
+            ("blank.jsonl", " "),
+        ],
         "db_activity": make.repeated([make.session(pid, ts) for pid in range(8) for ts in snapshots]),
         "table_stats": make.repeated([make.counters(name, ts) for name in ("t", "T", "") for ts in snapshots]),
         "partition_catalog": [

@@ -3,7 +3,7 @@
 import itertools
 import json
 import math
-import shutil
+import re
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -103,9 +103,41 @@ def executed_plan(result: DataFrame) -> str:
         return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
-def without_catalog(warehouse: Warehouse, scratch: Path) -> Warehouse:
-    """A copy of the warehouse's files that the catalog has never seen, as a new process would find them."""
-    return Warehouse(warehouse.spark, str(shutil.copytree(warehouse.location.removeprefix("file:"), scratch / "copy")))
+def later_run(warehouse: Warehouse) -> Warehouse:
+    """The warehouse as a new process finds it, from its location alone."""
+    return Warehouse(warehouse.spark, warehouse.location)
+
+
+def files_under(table_location: str) -> set[tuple[str, str]]:
+    """The partition and name of every Parquet file in a table's folder, current or not."""
+    return {(file.parents[1].name, file.name) for file in Path(table_location.removeprefix("file:")).rglob("*.parquet")}
+
+
+@contextmanager
+def shuffled_rows(spark, column: str):
+    """Count, into the list that is yielded, the rows of each shuffle in the block that carries a column."""
+    history, counts = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions() -> set[int]:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return {execution.executionId() for execution in _elements(history.executionsList())}
+
+    earlier = executions()
+    yield counts
+    for execution in executions() - earlier:
+        values, plan = history.executionMetrics(execution), history.execution(execution).get().physicalPlanDescription()
+        carriers = re.findall(rf"Exchange\nInput .*\b{column}#.*\nArguments: .*(\[plan_id=\d+\])", plan)
+        written = {pair._1(): pair._2() for pair in _elements(values)}
+        for node in _elements(history.planGraph(execution).allNodes()):
+            if node.name() == "Exchange" and node.desc().endswith(tuple(carriers)):
+                (metric,) = (m for m in _elements(node.metrics()) if m.name() == "shuffle records written")
+                counts.append(int(written.get(metric.accumulatorId(), "0").replace(",", "")))
+
+
+def _elements(collection):
+    iterator = collection.iterator()
+    while iterator.hasNext():
+        yield iterator.next()
 
 
 class Crash(Exception):

@@ -7,12 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger import runtime
+from skyledger.curation import audits, merging
+from skyledger.curation.rules import TELEMETRY
+from skyledger.operators import intervals
 from skyledger.operators.joins import lookup
 from skyledger.operators.multiset import repeat_rows
 from skyledger.operators.ordering import chronological, first_per_key
 from skyledger.operators.timeline import as_of_join
 from skyledger.plans.catalog import jobs
-from tests.support import executed_plan, frame, settings
+from skyledger.reports import logs, payloads, periods
+from skyledger.streaming.monitoring import DeviceRates
+from skyledger.streaming.replay import Replay
+from skyledger.tables.monthly import MonthlyTable
+from tests.support import executed_plan, frame, settings, shuffled_rows
 
 # Shrinks the sizes at which Spark reacts to skew, so that small inputs behave like large ones.
 AS_IF_LARGE = {
@@ -33,6 +40,21 @@ def crowded(spark):
         yield spark.range(0, 90_000, 1, 8).select(*columns)
 
 
+@pytest.fixture
+def telemetry(spark):
+    """Distinct events of three devices, of which the first ninety come twice."""
+    number = F.col("id") % 30_000
+    columns = F.timestamp_seconds(number), (number % 3).cast("string"), F.sha1(F.hex(number)), F.lit("code")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield spark.range(0, 30_090, 1, 4).select(*columns).toDF("ts", "device", "msg", "ec")
+
+
+def status_events(rows, ts, is_status, observing):
+    device = F.when(is_status, "observers").otherwise("holoop")
+    msg = F.to_json(F.struct(observing.alias("observing"), F.hex("id").alias("obsName")))
+    return rows.select(ts, device, msg, F.lit("code")).toDF("ts", "device", "msg", "ec")
+
+
 def largest_task_share(rows) -> float:
     tasks = rows.select("*", F.spark_partition_id().alias("task")).toArrow()["task"]
     return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
@@ -56,6 +78,60 @@ def test_a_hot_row_is_repeated_by_several_tasks(spark):
     assert largest_task_share(repeat_rows(frame(spark, [(1, 4_000_000)], "id int, n_copies bigint"))) < 0.25
 
 
+@pytest.mark.parametrize("sizing", [{}, AS_IF_LARGE])
+def test_the_report_spreads_the_copies_of_a_crowded_marker_instant(spark, sizing):
+    is_crowd = F.col("id").between(45_000, 47_999)
+    ts = F.timestamp_seconds(F.when(is_crowd, 45_000).otherwise(F.col("id")))
+    with settings(spark, sizing):
+        report = logs.report_while_observing(status_events(spark.range(0, 90_000, 1, 8), ts, F.lit(True), F.lit(True)))
+        sizes = dict(report.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()).values()
+    assert sum(sizes) == 3000 * 3001 + 2 * 87_000 - 2
+    assert max(sizes) < sum(sizes) / 4
+
+
+def test_only_statuses_enter_the_windows_and_events_are_joined_once(spark):
+    number = F.col("id")
+    events = status_events(spark.range(0, 60_000, 1, 4), F.timestamp_millis("id"), number % 10 == 0, number % 20 == 0)
+    with settings(spark, AS_IF_LARGE), shuffled_rows(spark, "ts") as counts:
+        observed = periods.events_while_observing(events, events)
+        assert "Window" not in executed_plan(observed)
+    assert sorted(counts)[-1] == 60_000 and sorted(counts)[-2] <= 6000
+    assert observed.count() == 30_000
+
+
+def test_dense_periods_are_cut_into_cells_of_a_few(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(intervals, "materialize", lambda rows: written.append(rows) or rows)
+    bounds = spark.range(20_000).select(F.timestamp_millis("id"), F.timestamp_millis(F.col("id") + 1))
+    intervals.with_period(bounds.toDF("ts", "other"), bounds.toDF(*intervals.BOUNDS))
+    (fullest,) = written[-1].groupBy("_minute", "_cell").count().agg(F.max("count")).first()
+    assert fullest <= intervals.PERIODS_PER_CELL + 2
+
+
+@pytest.mark.parametrize("report", [audits.repeated_events, payloads.sample_of_devices])
+def test_reports_on_few_rows_shuffle_few_payloads(spark, telemetry, report):
+    with shuffled_rows(spark, "msg") as counts:
+        assert len(report(telemetry).collect()) >= 90
+    assert sum(counts) < 1000
+
+
+def test_a_merge_shuffles_only_the_payloads_that_were_delivered(spark, warehouse, telemetry):
+    table = MonthlyTable(warehouse, "raw", TELEMETRY.schema)
+    table.append(telemetry, "original")
+    resent = telemetry.where("unix_seconds(ts) BETWEEN 100 AND 199").withColumn("batch_id", F.lit(1))
+    with shuffled_rows(spark, "msg") as counts:
+        assert merging.merge_resent(table, resent.union(resent), "resent").count() == 100
+    assert 100 <= sum(counts) < 1000
+
+
+def test_live_rates_neither_shuffle_nor_store_payloads(spark, warehouse, telemetry):
+    replay, rates = Replay({"telem": telemetry.withColumn("delivery", F.lit(0))}), DeviceRates(warehouse)
+    with shuffled_rows(spark, "msg") as counts:
+        replay.run(lambda: rates.start(replay.stream("telem")), [0])
+    assert not counts and "msg" not in rates.seen.columns
+    assert tuple(rates.read().agg(F.sum("n_rows"), F.sum("n_distinct")).first()) == (30_090, 30_000)
+
+
 @pytest.mark.parametrize(
     "job, scans",
     [
@@ -69,7 +145,6 @@ def test_a_hot_row_is_repeated_by_several_tasks(spark):
         ("filled_telemetry_report", 1),
         ("seeing_minute_grid", 1),
         ("combined_log_clean", 3),
-        ("telemetry_while_observing", 3),
         ("comment_context", 4),
     ],
 )

@@ -1,16 +1,18 @@
 import shutil
-from datetime import datetime
+from datetime import UTC, datetime
 from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from skyledger.functions.months import add_months, month_of
 from skyledger.maintenance import retention
 from skyledger.maintenance.compaction import compact, file_usage
+from skyledger.sources import files
 from skyledger.sources.archive import TELEMETRY, Archive
 from skyledger.tables.monthly import MonthlyTable
-from skyledger.tables.versioned import VersionedTable
+from skyledger.tables.versioned import MAX_LAYERS, VersionedTable
 from skyledger.tables.warehouse import Warehouse
 from tests.support import (
     Crash,
@@ -18,11 +20,12 @@ from tests.support import (
     at,
     crash_once,
     executed_plan,
+    files_under,
     frame,
+    later_run,
     loop_state,
     rows_of,
     settings,
-    without_catalog,
 )
 
 MONTHLY_ROWS = [loop_state(datetime(2024, month, day)) for month in (9, 10, 11) for day in (1, 1, 30)]
@@ -42,7 +45,7 @@ def scattered(spark, table):
 
 
 def data_files(table, month="*") -> list[Path]:
-    return sorted(Path(table.location.removeprefix("file:")).glob(f"month_key={month}/*.parquet"))
+    return sorted(Path(table.location.removeprefix("file:")).glob(f"month_key={month}/generation=*/*.parquet"))
 
 
 def contents(table):
@@ -67,28 +70,63 @@ def test_any_spelling_of_a_location_finds_the_same_tables(spark, tmp_path):
 
 
 def test_files_staged_by_a_crashed_process_are_never_published(spark, scattered):
-    orphans = data_files(scattered)[0].parents[1] / "_temporary/0/task_1_0001_m_000000/month_key=2024_09"
+    generation, month, folder, *_ = data_files(scattered)[0].parents
+    orphans = folder / "_temporary/0/task_1_0001_m_000000" / month.name / generation.name
     orphans.mkdir(parents=True)
     shutil.copy(data_files(scattered)[0], orphans / "part-orphan.parquet")
     scattered.append(frame(spark, MONTHLY_ROWS, "telem"), "next")
     assert_same_rows(contents(scattered), MONTHLY_ROWS * 4)
 
 
-def test_files_from_before_the_catalog_are_read_and_added_to_but_never_removed(spark, scattered, tmp_path):
-    scattered.provision(["2024_12"])
-    found = retention.telemetry_table(without_catalog(scattered.warehouse, tmp_path))
-    files, row = data_files(found), frame(spark, [loop_state(at())], "telem")
-    for removal in (
-        found.clear,
-        lambda: retention.roll_retention(found, "2024-12-01"),
-        lambda: compact(found, "2024-12-01"),
-        lambda: found.replace_months(row, "again"),
+def test_later_runs_maintain_a_table_without_removing_the_files_of_others(spark, scattered):
+    def found():
+        return retention.telemetry_table(later_run(scattered.warehouse))
+
+    written, row = files_under(scattered.location), frame(spark, [loop_state(at())], "telem")
+    found().append(row, "more")
+    retention.roll_retention(found(), "2024-12-01")
+    compact(found(), "2024-12-01")
+    assert found().row_counts() == {"2024_09": 9, "2024_11": 10, "2024_12": 0, "2025_01": 0}
+    assert len(data_files(scattered)) == 2
+    found().replace_months(row, "again")
+    assert spark.read.parquet(scattered.location).count() == found().read().count() == 10
+    found().clear()
+    assert found().read().isEmpty() and len(found().months()) == 4
+    assert written < files_under(scattered.location)
+
+
+def test_a_run_removes_its_own_files_unless_another_has_written_beside_them(spark, scattered):
+    written = files_under(scattered.location)
+    scattered.drop(["2024_09"])
+    assert len(written - files_under(scattered.location)) == 3
+    theirs = retention.telemetry_table(later_run(scattered.warehouse))
+    theirs.append(frame(spark, [loop_state(at())], "telem"), "more")
+    written = files_under(scattered.location)
+    scattered.drop(["2024_11"])
+    assert scattered.months() == ["2024_10"] and files_under(scattered.location) == written
+
+
+def test_a_foreign_folder_is_refused(spark, tmp_path):
+    rows = frame(spark, MONTHLY_ROWS, "telem")
+    table = retention.telemetry_table(Warehouse(spark, str(tmp_path)))
+    rows.write.parquet(f"{table.location}/month_key=2024_10")
+    before = sorted(tmp_path.rglob("*"))
+    for use in (
+        table.read,
+        table.clear,
+        lambda: table.append(rows, "more"),
+        lambda: retention.roll_retention(table, "2024-12-01"),
+        lambda: compact(table, "2024-12-01"),
+        lambda: table.replace_months(rows, "again"),
     ):
         with pytest.raises(PermissionError):
-            removal()
-    assert data_files(found) == files
-    found.append(row, "more")
-    assert found.row_counts() == {"2024_09": 9, "2024_10": 9, "2024_11": 10, "2024_12": 0}
+            use()
+    assert sorted(tmp_path.rglob("*")) == before
+
+
+def test_a_roll_defaults_to_today(warehouse):
+    this_month = month_of(datetime.now(UTC))
+    assert list(retention.roll_telemetry(warehouse)) == [this_month, add_months(this_month, 1)]
 
 
 @pytest.mark.parametrize("keys", [("ts",), ("device", "ts")])
@@ -96,9 +134,9 @@ def test_clustered_files_cover_ranges_of_their_own(spark, warehouse, sample_dir,
     table = MonthlyTable(warehouse, "clustered", TELEMETRY, clustered_by=keys)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         table.append(Archive(spark, sample_dir).read("telem").dropna(), "all")
-    files = [rows_of(pq.ParquetFile(file).read().select(keys)) for file in data_files(table, "2024_11")]
-    assert len(files) > 2 and all(rows == sorted(rows) for rows in files)
-    assert all(earlier[-1] < later[0] for earlier, later in pairwise(files))
+    parts = [rows_of(pq.ParquetFile(file).read().select(keys)) for file in data_files(table, "2024_11")]
+    assert len(parts) > 2 and all(rows == sorted(rows) for rows in parts)
+    assert all(earlier[-1] < later[0] for earlier, later in pairwise(parts))
     assert pq.ParquetFile(data_files(table)[0]).metadata.row_group(0).column(0).statistics.has_min_max
 
 
@@ -139,8 +177,8 @@ def test_a_dry_run_announces_the_sweep_and_changes_nothing(scattered):
 def test_compaction_rewrites_closed_months_once(scattered):
     open_files, stored = data_files(scattered, "2024_11"), rows_of(scattered.stored())
     compact(scattered, "2024-11-15")
-    files = {month: usage.n_files for month, usage in file_usage(scattered).items()}
-    assert files == {"2024_09": 1, "2024_10": 1, "2024_11": 3}
+    counts = {month: usage.n_files for month, usage in file_usage(scattered).items()}
+    assert counts == {"2024_09": 1, "2024_10": 1, "2024_11": 3}
     assert data_files(scattered, "2024_11") == open_files
     assert_same_rows(scattered.stored(), stored)
     compacted = data_files(scattered)
@@ -148,16 +186,32 @@ def test_compaction_rewrites_closed_months_once(scattered):
     assert data_files(scattered) == compacted
 
 
-@pytest.mark.parametrize("step, after", [("_insert", False), ("_insert", True), ("drop", True)])
-def test_interrupted_compaction_loses_and_doubles_nothing(scattered, monkeypatch, step, after):
-    crash_once(monkeypatch, scattered, step, after=after)
+@pytest.mark.parametrize("after", [False, True])
+@pytest.mark.parametrize("step, call", [("write_new_text", 1), ("move", 2), ("write_new_text", 2), ("move", 4)])
+def test_interrupted_compaction_hides_and_doubles_nothing(spark, scattered, monkeypatch, step, call, after):
+    stopped, reader, resumed = (retention.telemetry_table(later_run(scattered.warehouse)) for _ in range(3))
+    crash_once(monkeypatch, files, step, call, after)
     with pytest.raises(Crash):
-        compact(scattered, "2024-12-15")
-    compact(scattered, "2024-12-15")
-    assert_same_rows(contents(scattered), MONTHLY_ROWS * 3)
+        compact(stopped, "2024-12-15")
+    assert_same_rows(contents(reader), MONTHLY_ROWS * 3)
+    compact(resumed, "2024-12-15")
+    assert_same_rows(spark.read.parquet(scattered.location).select(scattered.columns), MONTHLY_ROWS * 3)
     assert scattered.partitions() == ["2024_09", "2024_10", "2024_11"] and len(data_files(scattered)) == 3
 
 
+def test_a_month_that_gets_rows_during_compaction_keeps_them(spark, scattered, monkeypatch):
+    stage = scattered.stage
+
+    def stage_while_a_row_arrives(rows):
+        scattered.append(frame(spark, MONTHLY_ROWS[:1], "telem"), "late")
+        return stage(rows)
+
+    monkeypatch.setattr(scattered, "stage", stage_while_a_row_arrives)
+    with pytest.raises(RuntimeError, match="new rows"):
+        compact(scattered, "2024-10-15")
+    assert scattered.row_counts()["2024_09"] == 10
+
+
 def test_replacing_a_month_leaves_the_others(spark, scattered):
     scattered.replace_months(frame(spark, [loop_state(at())], "telem"), "again")
     assert scattered.row_counts() == {"2024_09": 9, "2024_10": 9, "2024_11": 1}
@@ -174,7 +228,7 @@ def test_versions_can_be_replayed_and_squashed(spark, warehouse, monkeypatch):
     for version in (0, 1, 2, 2, 3):
         table.upsert(frame(spark, updates[version], "name string, value int, retracted boolean"), version)
 
-    crash_once(monkeypatch, table, "drop", after=True)
+    crash_once(monkeypatch, files, "write_new_text")
     with pytest.raises(Crash):
         table.squash()
     assert_same_rows(table.read(), [("a", 3), (None, 2)])
@@ -182,3 +236,11 @@ def test_versions_can_be_replayed_and_squashed(spark, warehouse, monkeypatch):
     assert table.stored().count() == 3
     assert_same_rows(table.read(), [("a", 3), (None, 2)])
     assert_same_rows(table.read(before=3), [("a", 1), (None, 2)])
+
+
+def test_layers_and_files_stay_bounded_over_many_updates(spark, warehouse):
+    table = VersionedTable(warehouse, "versions", "name int, value int", ["name"])
+    for version in range(40):
+        table.upsert(frame(spark, [(version % 3, version)], "name int, value int"), version)
+        assert len(table.partitions()) <= MAX_LAYERS and len(files_under(table.location)) <= MAX_LAYERS
+    assert_same_rows(table.read(), [(0, 39), (1, 37), (2, 38)])
