@@ -8,11 +8,13 @@ from skyledger.sources.archive import Archive
 from skyledger.tables.warehouse import Warehouse
 
 # Dates stand for their midnight in UTC, and ranges include both ends.
+FIRST_CURATED_DAY = "2024-10-01"
 BACKFILL_RANGE = ("2024-11-01", "2025-01-01")
 TELEMETRY_MONTHS = ("2024_10", "2024_11", "2024_12")
 USER_LOG_MONTHS = ("2024_11", "2024_12")
 OBSERVING_MONTH = "2024_11"
 LOG_RANGE = ("2024-11-18", "2024-11-20")
+REPORT_RANGE = ("2024-11-20", "2024-12-11")
 LIVE_SINCE = "2024-11-18"
 TRAIN_UNTIL = "2024-12-01"
 ROLL_DATE = "2024-12-15"

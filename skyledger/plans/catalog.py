@@ -6,11 +6,11 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans import conditions, live, loads, models, observing, quality, upkeep
+from skyledger.plans import conditions, live, loads, models, observing, quality, standing, upkeep
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-AREAS = (loads, live, observing, conditions, quality, upkeep, models)
+AREAS = (loads, live, standing, observing, conditions, quality, upkeep, models)
 
 _SQL = files(__package__) / "sql"
 _SHARED_VIEWS = "shared_views.sql"

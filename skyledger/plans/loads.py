@@ -12,7 +12,7 @@ from skyledger.curation.rules import TELEMETRY, USER_LOG
 from skyledger.instrument import COMMENT_CODE, LIVE_ALLOWLIST
 from skyledger.operators.filters import dated, filter_allowlist, filter_event_code, filter_since
 from skyledger.plans import campaign
-from skyledger.reports import logs, settings
+from skyledger.reports import logbook, logs, settings
 from skyledger.reports.events import comment_rows
 from skyledger.reports.nights import NightlyLogs
 from skyledger.runtime import concurrently
@@ -83,8 +83,7 @@ def telemetry_resend_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     table = MonthlyTable(Warehouse.for_run(spark), "telem", TELEMETRY.schema)
     table.append(archive.read("telem"), "original")
-    merging.merge_resent(table, archive.read("telem_resend"), "resent")
-    return merging.copies_gained(table, "resent")
+    return merging.merge_resent(table, archive.read("telem_resend"), "resent")
 
 
 def user_log_resend_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,3 +132,11 @@ def nightly_log_export(spark: SparkSession, data_dir: str, output_dir: str | Non
     nights = NightlyLogs(warehouse)
     nights.replace_nights(logs.nightly_entries(user_log, archive.read("active_observing"), telemetry))
     return nights.contents()
+
+
+def observation_logbook(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write each observer's logbook of setups, changes and comments, session by session, and read them back."""
+    archive = Archive(spark, data_dir)
+    logbooks = logbook.Logbooks(Warehouse(spark, output_dir) if output_dir else Warehouse.for_run(spark))
+    logbooks.write(logbook.entries(archive.read("telem"), archive.read("user_log")))
+    return logbooks.read()

@@ -34,3 +34,8 @@ def comment_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def telemetry_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a device's numbers were far from its own normal."""
     return find_anomalies(Archive(spark, data_dir).read("telem"))
+
+
+def sensor_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which an engineering sensor misbehaved for minutes on end."""
+    return find_anomalies(Archive(spark, data_dir).read("telem_sensors"))

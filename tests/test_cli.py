@@ -1,9 +1,20 @@
+"""The command line. The relay line is made up for the test."""
+
+import json
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from skyledger import cli
+from skyledger import cli, operations
 from skyledger.plans.catalog import jobs
-from tests.support import assert_same_rows
+from skyledger.tables.warehouse import Warehouse
+from tests.support import assert_same_rows, rows_of
+
+
+@pytest.fixture
+def session(spark, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda name, web_ui: spark)
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -12,11 +23,42 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert list(listed) == list(jobs()) and all(purpose.endswith(".") for purpose in listed.values())
 
 
-def test_a_result_is_written_to_a_new_folder_only(spark, sample_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+def test_a_result_is_written_to_a_new_folder_only(spark, sample_dir, tmp_path, session):
     output = str(tmp_path / "result")
     command = ["run", "allowlist_coverage", "--data", sample_dir, "--output", output]
     cli.main(command)
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         cli.main(command)
     assert_same_rows(spark.read.parquet(output), jobs()["allowlist_coverage"](spark, sample_dir))
+
+
+def test_separate_commands_operate_one_warehouse_and_can_be_repeated(spark, sample_dir, tmp_path, session):
+    warehouse, relays, log, output = (tmp_path / name for name in ("warehouse", "relays", "log", "reports"))
+
+    def twice(command: str) -> dict[str, int]:
+        stock = []
+        for _ in range(2):
+            cli.main([*command.split(), "--warehouse", str(warehouse)])
+            stock.append(rows_of(operations.inventory(Warehouse(spark, str(warehouse)))))
+        assert_same_rows(*stock)
+        return {month: n_rows for table, month, n_rows, *_ in stock[0] if table == "telem_partition"}
+
+    filled = twice(f"backfill --data {sample_dir} --since 2024-10-01 --until 2025-01-01")
+    assert sorted(filled) == ["2024_10", "2024_11", "2024_12"] and all(filled.values())
+    routed = twice(f"route --data {sample_dir}")
+    assert routed["2024_11"] > filled["2024_11"]
+
+    log.mkdir()
+    relays.mkdir()
+    (relays / "new.jsonl").write_text(json.dumps({"ts": "2024-11-18T00:00:00Z", "device": "observers", "msg": {}}))
+    served = twice(f"serve --relays {relays} --user-log {log} --once")
+    assert served == routed | {"2024_11": routed["2024_11"] + 1}
+    assert twice("compact --as-of 2024-12-15") == served
+
+    untouched = sorted(warehouse.rglob("*"))
+    twice(f"report --since 2024-11-01 --until 2024-11-30T23:59:59.999999 --output {output}")
+    files = sorted(output.glob("telemetry_report/generation=*/*.parquet"))
+    times = [ts for file in files for ts in pq.ParquetFile(file).read()["ts_utc"].to_pylist()]
+    assert times == sorted(times) and len(times) == served["2024_11"]
+    assert sorted(warehouse.rglob("*")) == untouched
+    assert sorted(twice("roll --as-of 2024-12-15")) == ["2024_11", "2024_12", "2025_01"]

@@ -4,16 +4,29 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from skyledger.curation import merging
 from skyledger.curation.feed import change_messages
 from skyledger.curation.loading import CuratedTable, LoadRefused, load_batches_atomically
 from skyledger.curation.rules import TELEMETRY, USER_LOG
 from skyledger.maintenance.compaction import compact
-from skyledger.plans.loads import nightly_log_export
+from skyledger.plans.loads import nightly_log_export, observation_logbook
 from skyledger.tables.monthly import MonthlyTable
 from tests.odd_tables import write_tables
-from tests.support import assert_same_rows, at, comment, frame, loop_state, rows_of
+from tests.support import (
+    Crash,
+    assert_same_rows,
+    at,
+    comment,
+    crash_once,
+    frame,
+    later_run,
+    loop_state,
+    rows_of,
+    status,
+)
 
 GOOD = [loop_state(at()), loop_state(at()), (at(), None, None, None)]
 BAD = {
@@ -45,6 +58,34 @@ def test_every_row_is_stored_or_set_aside_with_its_reason(spark, warehouse):
         assert_same_rows(curated.rejects.read(), [(*row, reason) for reason, row in BAD.items()])
 
 
+def test_a_failed_rebuild_leaves_the_old_rows(spark, warehouse, monkeypatch):
+    november(warehouse, TELEMETRY).load(frame(spark, [*GOOD, BAD["no_ts"]], "telem"), "first")
+    curated, new = CuratedTable(later_run(warehouse), TELEMETRY), frame(spark, GOOD[:1], "telem")
+    with pytest.raises(PySparkException):
+        curated.rebuild(new.withColumn("msg", F.raise_error("unreadable").cast("string")), ["2024_10"])
+    crash_once(monkeypatch, curated.rejects, "stage", after=True)
+    with pytest.raises(Crash):
+        curated.rebuild(new, ["2024_10"])
+    assert curated.table.row_counts() == {"2024_11": len(GOOD)} and curated.rejects.read().count() == 1
+    curated.reload(new)
+    assert curated.table.row_counts() == {"2024_11": 1} and curated.rejects.read().isEmpty()
+
+
+@pytest.mark.parametrize("rules", [TELEMETRY, USER_LOG])
+def test_a_load_reads_each_payload_once(spark, warehouse, rules):
+    reads = spark.sparkContext.accumulator(0)
+
+    def payload(number):
+        reads.add(1)
+        return "{" if number % 10 == 0 else "{}"
+
+    ts = F.timestamp_seconds(F.col("id") % 70 + 1_731_888_000).alias("ts")
+    events = spark.range(0, 100, 1, 2).select(ts, F.lit("d").alias("device"), F.lit("e").alias("ec"), "id")
+    curated = november(warehouse, rules, publish=True)
+    curated.load(events.withColumn("msg", F.udf(payload)("id")), "only")
+    assert reads.value == curated.table.read().count() + curated.rejects.read().count() == 100
+
+
 def test_a_strict_load_with_bad_rows_changes_nothing(spark, warehouse):
     curated = november(warehouse, TELEMETRY, publish=True)
     curated.load(frame(spark, GOOD, "telem"), "first", strict=True)
@@ -108,7 +149,7 @@ def test_one_bad_row_refuses_its_batch_only(spark, warehouse):
     for _ in range(2):
         report = load_batches_atomically(deliveries, curated)
         assert_same_rows(report, [(1, "loaded", 2, 0, 2), (2, "refused", 2, 1, 0), (3, "loaded", 0, 0, 0)])
-        assert_same_rows(curated.rejects.stored(), [(*BAD["bad_json"], "bad_json", "batch-2")])
+        assert_same_rows(curated.rejects.stored(), [(*BAD["bad_json"], "bad_json", "batch-2", None)])
 
 
 def test_resent_events_are_neither_doubled_nor_lost(spark, warehouse):
@@ -117,12 +158,12 @@ def test_resent_events_are_neither_doubled_nor_lost(spark, warehouse):
     table.append(frame(spark, [known, known, repeated, undated], "telem"), "original")
     batches = {1: [known, repeated, repeated, undated], 2: [repeated, repeated, undated, undated]}
     deliveries = frame(spark, [(batch, at(), *row) for batch in batches for row in batches[batch]], "telem_resend")
-    for load_id in ("merge", "merge again"):
-        merging.merge_resent(table, deliveries, load_id)
+    for load_id, gains in [("merge", [(*repeated, 1, 2), (*undated, 1, 2)]), ("merge again", [])]:
+        assert_same_rows(merging.merge_resent(table, deliveries, load_id), gains)
         assert_same_rows(contents(table), [known, repeated, undated] * 2)
     for _ in range(2):
         merging.merge_backfill(table, frame(spark, [known, *[repeated] * 3], "telem"), at(), at(2), "backfill")
-        assert_same_rows(merging.copies_gained(table, "backfill"), [(*repeated, 2, 3)])
+        assert_same_rows(contents(table), [known, repeated, undated] * 2 + [repeated])
 
 
 def test_the_merged_log_keeps_stored_rows_and_sets_conflicts_aside(spark, warehouse):
@@ -157,9 +198,25 @@ def test_nightly_logs_are_in_time_order_and_a_rerun_replaces_them(spark, tmp_pat
     assert_same_rows(first, second)
 
     def entries(night):
-        files = sorted((output / "nightly_log" / f"night={night}").glob("*.parquet"))
+        files = sorted((output / "nightly_log" / f"night={night}").glob("generation=*/*.parquet"))
         columns = ["obsname", "comments_changes", "holoop_state"]
         return [row for file in files for row in rows_of(pq.ParquetFile(file).read(columns))]
 
     assert entries("2024-11-17") == [(None, None, "0"), (None, awkward, None), (None, None, "1"), ("A", None, None)]
     assert entries("2024-11-18") == [(None, None, "2"), ("A", None, None)]
+
+
+def test_each_observer_has_a_folder_in_time_order_and_a_rerun_replaces_it(spark, tmp_path):
+    observers = ["a/b", "a b", "", None]
+    telemetry = [loop_state(at(-5), 0), *(status(at(100 * n), observer=name) for n, name in enumerate(observers))]
+    remarks = [comment(at(second), f"at {second}") for second in (30, 0, 10)]
+    tables = {"telem": [*telemetry, loop_state(at(20), 1)], "user_log": remarks}
+    data_dir, output = write_tables(tmp_path, tables), tmp_path / "export"
+    first, second = (rows_of(observation_logbook(spark, data_dir, str(output))) for _ in range(2))
+    assert_same_rows(first, second)
+    books = [
+        [row for file in sorted(folder.glob("*.parquet")) for row in rows_of(pq.ParquetFile(file).read())]
+        for folder in output.glob("logbooks/logbook=*/generation=*")
+    ]
+    texts = {book[0][2]: [entry[-1] for entry in book] for book in books}
+    assert texts == {"a/b": ["0", "at 0", "at 10", "1", "at 30"], "a b": ["1"], "": ["1"], None: ["1"]}

@@ -17,6 +17,7 @@ from skyledger.streaming.log import LiveLog
 from skyledger.streaming.monitoring import DeviceRates, DeviceUptime
 from skyledger.streaming.replay import Replay
 from skyledger.streaming.routing import CurationService, route_telemetry
+from skyledger.streaming.service import FolderService
 from skyledger.tables.versioned import VersionedTable
 from tests.support import (
     assert_same_rows,
@@ -24,11 +25,11 @@ from tests.support import (
     comment,
     crash_once,
     frame,
+    later_run,
     loop_state,
     raw_tables,
     reading,
     status,
-    without_catalog,
 )
 
 ONCE = {"availableNow": True}
@@ -55,7 +56,7 @@ def replay_of(spark, **deliveries: list[list[tuple]]) -> Replay:
     ],
 )
 def test_a_delivery_that_was_written_but_not_committed_counts_once(
-    spark, warehouse, odd_dir, tmp_path, monkeypatch, job, live_table, sources
+    spark, warehouse, odd_dir, monkeypatch, job, live_table, sources
 ):
     replay = Replay.of(Archive(spark, odd_dir), *sources)
 
@@ -65,7 +66,7 @@ def test_a_delivery_that_was_written_but_not_committed_counts_once(
     crash_once(monkeypatch, VersionedTable, "upsert", on_call=2, after=True)
     with pytest.raises(StreamingQueryException, match="Crash"):
         replay.run(start, [0, 1])
-    warehouse = without_catalog(warehouse, tmp_path)
+    warehouse = later_run(warehouse)
     replay.run(start, [2])
     assert_same_rows(live_table(warehouse).read(), raw_tables(odd_dir).sql(specifications()[job]).to_arrow_table())
 
@@ -158,3 +159,32 @@ def test_a_listener_resumes_without_doubling(spark, warehouse, monkeypatch):
         replica.start([curated.feed], ONCE).awaitTermination()
     replica.start([curated.feed], ONCE).awaitTermination()
     assert_same_rows(replica.table.read().select("ts", "device", "msg", "ec"), [event] * 2)
+
+
+@pytest.mark.parametrize("after_publishing", [False, True])
+def test_a_backlog_is_worked_off_in_bounded_deliveries_across_a_crash(
+    spark, warehouse, tmp_path, monkeypatch, after_publishing
+):
+    def line(device="holoop", day="2024-11-18", ec="telem_loopgain"):
+        return json.dumps({"ts": f"{day}T00:00:00Z", "device": device, "msg": {"state": 2}, "ec": ec})
+
+    relays, log = tmp_path / "relays", tmp_path / "log"
+    relays.mkdir()
+    for name in ("a.jsonl", "b c.jsonl"):
+        lines = [line(), line(), "", "{", line("rack"), line(day="2023-01-01"), line("observers", ec="e" * 21)]
+        (relays / name).write_text("\n".join(lines))
+    frame(spark, [comment(at(), "once")] * 2, "user_log").coalesce(1).write.parquet(str(log))
+
+    failing, resumed = FolderService(warehouse), FolderService(later_run(warehouse))
+    for curated in failing.curation.tables:
+        curated.table.provision(["2024_11"])
+        crash_once(monkeypatch, curated.feed, "publish", after=after_publishing)
+    for query in failing.start(str(relays), str(log), 10, ONCE):
+        with pytest.raises(StreamingQueryException, match="Crash"):
+            query.awaitTermination()
+    for query in resumed.start(str(relays), str(log), 10, ONCE):
+        query.awaitTermination()
+
+    per_file = [("telem_updated", name, 6, 1, 1, 1, 1, 2, 2) for name in ("a.jsonl", "b c.jsonl")]
+    assert_same_rows(resumed.account(), [*per_file, ("user_log_update", None, 2, 0, 0, 0, 1, 1, 1)])
+    assert resumed.curation.telemetry.table.stored().select("load_id").distinct().count() == 2
