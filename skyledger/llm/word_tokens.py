@@ -1,7 +1,7 @@
-"""Token ids from a ``tokenizers`` file whose tokens never span white space."""
+"""Token ids from a ``tokenizers`` file that ignores case, drops white space and marks the ends of words."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from pathlib import Path
 
@@ -10,47 +10,74 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-BYTES_AT_ONCE = 4 << 20
-WORDS_PER_CALL = 512
-# A task remembers the ids of about this many words, in some 100 MB, and then starts afresh.
-MEMO_ENTRIES = 600_000
+BYTES_AT_ONCE = 8 << 20
+WORDS_PER_CALL = 1024
+# A task remembers the ids of about this many words, in some 50 MB, and then starts afresh.
+MEMO_ENTRIES = 1_000_000
 
 ID_TYPE = np.dtype("<u4")
 
+# Latin-1 letters, which no normalisation changes but for their case, and the signs that usually follow a word.
+_PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<signs>[!#$%&*,.:;?]*)$"
+
+
+class _Memo:
+    """Maps arrays of byte strings through a function, which is asked only about those it has not seen."""
+
+    def __init__(self):
+        self.keys = self.values = pa.array([], pa.binary())
+
+    def map(self, function: Callable[[pa.Array], pa.Array], keys: pa.Array) -> pa.Array:
+        known = len(self.keys) if len(self.keys) < MEMO_ENTRIES else 0
+        # Keys are numbered in order of appearance, so the known ones keep their numbers.
+        coded = pa.concat_arrays([self.keys[:known], keys.view(pa.binary())]).dictionary_encode()
+        self.keys = coded.dictionary
+        new = (self.keys[start : start + WORDS_PER_CALL] for start in range(known, len(self.keys), WORDS_PER_CALL))
+        self.values = pa.concat_arrays([self.values[:known], *map(function, new)])
+        return self.values.take(coded.indices[known:])
+
 
 class WordTokenizer:
     """Gives the ids that the tokenizer gives for a whole text, but asks it only once for each distinct word."""
 
     def __init__(self, path: str):
-        self.definition = Path(path).read_text(encoding="utf-8")
-        if not json.loads(self.definition)["model"].get("end_of_word_suffix"):
-            raise ValueError(f"{path} does not mark word ends, so its ids may depend on the white space.")
-        self.memo: dict[bytes, bytes] = {}
+        self._definition = Path(path).read_text(encoding="utf-8")
+        suffix = json.loads(self._definition)["model"].get("end_of_word_suffix")
+        tokenizer = Tokenizer.from_str(self._definition)
+        if not suffix or tokenizer.encode("Éa,\nWord?!").ids != tokenizer.encode("éa , word ?!").ids:
+            raise ValueError(f"The ids of {path} depend on case or white space, or do not mark the ends of words.")
+        vocabulary = tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        self._letters, self._others = _Memo(), _Memo()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
-    def _learn(self, words: list[bytes]) -> None:
-        spelled = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = (np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize).tolist()
-        self.memo.update(zip(words, (ids[start:end] for start, end in zip(bounds, bounds[1:]))))
+    def _ids_of_texts(self, texts: pa.Array) -> pa.Array:
+        spelled = [text.decode(errors="replace") for text in texts.to_pylist()]
+        encodings = self._tokenizer.encode_batch_fast(spelled, add_special_tokens=False)
+        return pa.array([np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings], pa.binary())
+
+    def _ids_of_letters(self, runs: pa.Array) -> pa.Array:
+        """Encode runs of letters as one text. Each that is not empty has one word end, where its ids are cut off."""
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(runs)], runs), b" ")
+        ids = self._ids_of_texts(joined)[0].as_buffer()
+        ends = np.r_[0, np.flatnonzero(self._ends_word[np.frombuffer(ids, ID_TYPE)]) + 1] * ID_TYPE.itemsize
+        offsets = ends[np.r_[0, np.cumsum(pc.binary_length(runs).to_numpy() > 0)]].astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(runs), [None, pa.py_buffer(offsets), ids])
 
     def _encode_some(self, texts: pa.Array) -> list[bytes]:
         split = pc.ascii_split_whitespace(texts.view(pa.string()))
-        coded = split.values.view(pa.binary()).dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.memo) >= MEMO_ENTRIES:
-            self.memo.clear()
-        new = [word for word in words if word not in self.memo]
-        for start in range(0, len(new), WORDS_PER_CALL):
-            self._learn(new[start : start + WORDS_PER_CALL])
-        ids = pa.array([self.memo[word] for word in words], pa.binary()).take(coded.indices)
+        words = split.values.dictionary_encode()
+        letters, signs = pc.extract_regex(words.dictionary, _PLAIN_WORD).flatten()
+        heads = self._letters.map(self._ids_of_letters, pc.utf8_lower(letters.fill_null("")))
+        tails = self._others.map(self._ids_of_texts, pc.coalesce(signs, words.dictionary))
+        ids = pc.binary_join_element_wise(heads, tails, b"").take(words.indices)
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
