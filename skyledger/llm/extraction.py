@@ -3,9 +3,11 @@
 Neighbouring URLs usually share a template, so the lines in a longest common subsequence of the two pages
 are deleted. Differencing alone cannot see adverts and comments, which change from page to page, and it
 would delete a paragraph that two articles both quote. Where the markup declares either, it has the last word.
+Where it declares nothing, the lines that differencing leaves show which container is the article.
 """
 
 from collections.abc import Iterator
+from itertools import accumulate
 from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
@@ -13,12 +15,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from skyledger.llm.alignment import common_subsequence
-from skyledger.llm.html_lines import Role, read_lines
+from skyledger.llm.html_lines import MIN_ARTICLE_SHARE, Role, read_lines
 from skyledger.llm.key_ranges import KeyRanges
 from skyledger.llm.tasks import flat_map, per_row, utf8
 
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(?i:www\.)?([^/?#:\s]*)[^/?#]*([^?#\s]*)"
-_PARSED = "outline struct<title: int, hashes: array<int>>, texts array<string>, roles array<byte>, families array<int>"
+_PARSED = (
+    "outline struct<title: int, hashes: array<int>>, "
+    "texts array<string>, roles array<byte>, families array<int>, distances array<int>"
+)
 
 
 def _sort_key() -> Column:
@@ -46,15 +51,30 @@ def _is_same_article(page: dict, partner: dict, shared: set[int]) -> bool:
     return shared.issuperset(lines) or page["outline"]["title"] == partner["title"] != 0 and longest in shared
 
 
+def _near_the_headline(page: dict, lines: list[int], shared: set[int]) -> list[int]:
+    """The lines of the smallest container around the headline that holds a fair share of the page's own text."""
+    own = sorted((page["distances"][line], len(page["texts"][line])) for line in lines if line not in shared)
+    totals = list(accumulate(size for _, size in own))
+    for (reach, _), total in zip(own[1:], totals[1:]):
+        if total >= MIN_ARTICLE_SHARE * totals[-1]:
+            return [line for line in lines if page["distances"][line] <= reach]
+    return lines
+
+
 def _surviving_lines(page: dict, shared: set[int]) -> Iterator[str]:
-    """A shared line stays if it is declared article prose, or stands between the page's own lines of its family."""
-    lines = [line for line, role in enumerate(page["roles"]) if role != Role.FURNITURE]
+    """The page's own lines near the headline, and the shared ones that are quoted in the article after all.
+
+    Those are declared article prose, or have own lines in their family: on both sides, or on either side
+    if the rest of the template lies outside their container.
+    """
+    allowed = [line for line, role in enumerate(page["roles"]) if role != Role.FURNITURE]
+    lines = _near_the_headline(page, allowed, shared)
     own = [(page["families"][line], line) for line in lines if line not in shared]
-    first, last = dict(reversed(own)), dict(own)
+    first, last, set_apart = dict(reversed(own)), dict(own), not shared.isdisjoint(set(allowed) - set(lines))
     for line in lines:
         family = page["families"][line]
-        enclosed = first.get(family, line) < line < last.get(family, line)
-        if line not in shared or page["roles"][line] == Role.ARTICLE or enclosed:
+        quoted = family in first and (set_apart or first[family] < line < last[family])
+        if line not in shared or page["roles"][line] == Role.ARTICLE or quoted:
             yield page["texts"][line]
 
 
@@ -81,10 +101,11 @@ def main_text(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
     """
 
     def parse(html: bytes) -> tuple:
-        title, texts, roles, families = read_lines(html.decode(errors="replace"))
-        roles = roles if trust_markup else [Role.UNKNOWN] * len(roles)
+        title, texts, roles, families, distances = read_lines(html.decode(errors="replace"))
+        if not trust_markup:
+            roles, distances = [Role.UNKNOWN] * len(texts), [0] * len(texts)
         needed = [None if role == Role.FURNITURE else text for text, role in zip(texts, roles)]
-        return (_digest(title) if title else 0, list(map(_digest, texts))), needed, roles, families
+        return (_digest(title) if title else 0, list(map(_digest, texts))), needed, roles, families, distances
 
     named = pages.select(F.col("page_id").cast("long"), F.make_valid_utf8("url").alias("url"), "html")
     parsed = named.withColumns({"key": _sort_key(), "page": per_row(parse, _PARSED, utf8("html"))}).drop("html")

@@ -51,6 +51,20 @@ class _Element(NamedTuple):
     link: bool = False
 
 
+class Page(NamedTuple):
+    """A page's title, and four facts about each of its lines.
+
+    Lines of one family are blocks of the same kind and class under the same parent. A line's distance is
+    the number of containers around the headline that one must leave to get to it.
+    """
+
+    title: str
+    texts: list[str]
+    roles: list[Role]
+    families: list[int]
+    distances: list[int]
+
+
 @dataclass
 class _Line:
     text: str
@@ -65,6 +79,7 @@ class _LineReader(HTMLParser):
         super().__init__()
         self.lines: list[_Line] = []
         self.title = ""
+        self.blocks: dict[int, _Element] = {}
         self.landmarks = set()
         self._open, self._open_tags, self._count = [_Element()], Counter(), 0
         self._parts, self._linked = [], 0
@@ -103,7 +118,8 @@ class _LineReader(HTMLParser):
             if current == "p" and tag != "br" or current == tag and tag in PROSE and tag != "blockquote":
                 self.handle_endtag(current)
         if tag not in VOID:
-            self._open.append(self._child(tag, dict(attrs)))
+            self._open.append(child := self._child(tag, dict(attrs)))
+            self.blocks.setdefault(child.block, child)
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag):
@@ -167,11 +183,29 @@ def _roles(reader: _LineReader) -> list[Role]:
     return list(map(role, reader.lines))
 
 
-def read_lines(html: str) -> tuple[str, list[str], list[Role], list[int]]:
-    """The page's title, and for each line its text, its role and its family.
-
-    Lines of one family are blocks of the same kind and class under the same parent.
-    """
+def _distances(reader: _LineReader, roles: list[Role]) -> list[int]:
+    """The headline is the last one before the longest line. All are 0 without one, or if markup names the article."""
+    content = [line for line, role in zip(reader.lines, roles) if role != Role.FURNITURE]
+    longest = max(range(len(content)), key=lambda number: len(content[number].text), default=0)
+    headlines = [line.place for line in content[: longest + 1] if line.place.block_tag == "h1"]
+    if not headlines or Role.ARTICLE in roles:
+        return [0] * len(roles)
+
+    twins = Counter((block.parent, block.tag, block.styling) for block in reader.blocks.values())
+    distances, distance, number = {}, 0, headlines[-1].parent
+    while number:
+        distances[number], container = distance, reader.blocks[number]
+        number = container.parent
+        has_class = container.styling != reader.blocks.get(number, _Element()).styling
+        is_chapter = (container.tag == "section" or has_class) and twins[number, container.tag, container.styling] > 1
+        distance += not is_chapter
+    distances[0] = distance
+    for number, block in reader.blocks.items():
+        distances.setdefault(number, distances[block.parent])
+    return [distances[line.place.block] for line in reader.lines]
+
+
+def read_lines(html: str) -> Page:
     reader = _LineReader()
     reader.feed(html)
     reader.close()
@@ -179,4 +213,5 @@ def read_lines(html: str) -> tuple[str, list[str], list[Role], list[int]]:
     families = {}
     kinds = ((line.place.parent, line.place.block_tag, line.place.styling) for line in reader.lines)
     numbers = [families.setdefault(kind, len(families)) for kind in kinds]
-    return reader.title, [line.text for line in reader.lines], _roles(reader), numbers
+    roles = _roles(reader)
+    return Page(reader.title, [line.text for line in reader.lines], roles, numbers, _distances(reader, roles))

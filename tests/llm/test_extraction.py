@@ -43,7 +43,7 @@ def test_the_subsequence_is_common_and_longest(left, right):
     ids=["spacing", "unseen", "hidden", "landmarks", "class names", "page-wide form", "menus", "nesting"],
 )
 def test_lines_and_what_markup_declares(html, lines):
-    _, texts, roles, _ = read_lines(html)
+    _, texts, roles, *_ = read_lines(html)
     assert [text for text, role in zip(texts, roles) if role != Role.FURNITURE] == lines
 
 
@@ -81,6 +81,26 @@ def test_declared_article_prose_survives_being_shared(spark):
     assert_same_rows(found.select("text"), [(f"Title {n}\n{prose(n, 9)}\nLicence.",) for n in range(2)])
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><h1>{}</h1><p>{}<p>{}<p>{}</div>",
+        '<div class="a"><div class="b"><h1>{}</h1></div><div class="c"><p>{}<p>{}<p>{}</div></div>',
+        "<div><section><h1>{}</h1><p>{}</section><section><p>{}<p>{}</section></div>",
+        "<table><tr><td><h1>{}</h1>{}<br>{}<br>{}<td>Side column</table>",
+    ],
+    ids=["flat", "nested", "chapters", "table"],
+)
+def test_unmarked_adverts_and_comments_fall_outside_the_article(spark, layout):
+    articles = [(f"Title {n}", prose(n, 60), prose(-n, 40), "Licence.") for n in range(1, 4)]
+    rows = []
+    for n, article in enumerate(articles):
+        comments = "".join(f"<div><p>{prose(f'{n} {reader}', 30)}</div>" for reader in range(4))
+        html = bare_page("site", article[0], prose(f"advert {n}", 9), layout.format(*article), comments)
+        rows.append((n, f"http://site.test/{n}", html))
+    assert_same_rows(main_text(frame(spark, rows, PAGES)).select("text"), [("\n".join(lines),) for lines in articles])
+
+
 def test_odd_pages(spark):
     long = [prose(n, 5) for n in range(20_000)]
     rows = [
