@@ -35,22 +35,21 @@ def shard_of(key: Column, weights: Sequence[float]) -> Column:
 def assign_shards(records: DataFrame, weights: Sequence[float], key: str = "doc_id") -> DataFrame:
     """Every record with its ``shard``, and its ``slot`` there, gapless from 0. Columns of those names are replaced.
 
-    Slots follow the hash of the key, which shuffles each shard reproducibly. A shard is numbered in
-    stripes, so no task sees the whole of it. Records with equal or null keys share a shard, and each gets
-    a slot of its own; repeated rows are kept.
+    Slots follow the hash of the record, which shuffles each shard reproducibly. A shard is numbered in
+    stripes, so no task sees the whole of it, or of a hot key. Records with equal or null keys share a
+    shard, and each gets a slot of its own; repeated rows are kept.
     """
     rest = records.drop("shard", "slot")
-    identity = F.coalesce(F.col(key).cast("string"), F.to_json(F.struct("*")))
     placed = rest.select(
         F.struct("*").alias("record"),
         shard_of(F.col(key), weights).alias("shard"),
-        F.xxhash64(identity).alias("draw"),
+        F.xxhash64(F.to_json(F.struct("*"))).alias("draw"),
     ).withColumn("stripe", F.pmod("draw", F.lit(math.ceil(STRIPES / len(weights)))))
 
     sizes = placed.groupBy("shard", "stripe").count()
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("stripe")) - F.col("count")
     offsets = sizes.select("shard", "stripe", before.alias("offset"))
-    within = Window.partitionBy("shard", "stripe").orderBy("draw", F.xxhash64(F.to_json("record")))
+    within = Window.partitionBy("shard", "stripe").orderBy("draw")
     numbered = placed.withColumn("number", F.row_number().over(within)).join(F.broadcast(offsets), ["shard", "stripe"])
     return numbered.select("record.*", "shard", (F.col("offset") + F.col("number") - 1).alias("slot"))
 
