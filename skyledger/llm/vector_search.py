@@ -74,14 +74,14 @@ def _nearest_lists(centroids: np.ndarray, count: int) -> Column:
 
 
 def _cluster(sample: np.ndarray, lists: int) -> np.ndarray:
-    """Spherical k-means, started from the first rows. A centroid that nothing pulls at stays where it is."""
+    """Spherical k-means, started from the first rows. Centroids that end up without a row are left out."""
     centroids = sample[:lists].copy()
     for _ in range(_CLUSTERING_STEPS):
         sums = np.zeros_like(centroids)
         np.add.at(sums, _best(sample, centroids, 1)[:, 0], sample)
         pulled = sums.any(axis=1)
         centroids[pulled] = unit_rows(sums[pulled])
-    return centroids
+    return centroids[np.unique(_best(sample, centroids, 1))]
 
 
 def _probes_needed(trials: np.ndarray, sample: np.ndarray, centroids: np.ndarray, recall: float) -> int:
@@ -162,14 +162,15 @@ def search(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
     # Equal vectors tie, so only the least ids among them can be an answer: k of them, and one that may be asking.
     copy = F.row_number().over(Window.partitionBy("list", "embedding").orderBy("vec_id"))
     rows = materialize(index.rows.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy"))
-    lists = _nearest_lists(index.centroids, index.probes)
+    # No list is empty, so k + 1 of them hold k answers.
+    lists = _nearest_lists(index.centroids, max(index.probes, k + 1))
     asking = materialize(_one_per_id(queries, index.centroids.shape[1]).withColumn("lists", lists))
 
     homes = asking.select("vec_id", "embedding", F.lit(-1.0).alias("floor"), F.col("lists")[0].alias("list"))
     near_home = materialize(_ranked(_scan_lists(rows, homes, index.scan, k), k))
     floors = near_home.where(F.col("rank") == k).select("query_id", "score").toDF("vec_id", "floor")
     floored = asking.join(floors, "vec_id", "left").fillna({"floor": -1.0})
-    probes = floored.withColumn("list", F.explode(F.slice("lists", 2, index.probes))).drop("lists")
+    probes = floored.withColumn("list", F.explode(F.slice("lists", 2, MAX_LISTS))).drop("lists")
     return _ranked(near_home.drop("rank").union(_scan_lists(rows, probes, index.scan, k)), k)
 
 

@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -36,6 +37,13 @@ def test_recall_against_brute_force_with_a_hot_vector_and_small_blocks(spark, mo
     assert vector_search.measure_recall(index, queries, 5) == pytest.approx(len(hits) / 750)
 
 
+def test_a_query_far_from_all_others_still_gets_k_answers(spark):
+    chance = np.random.default_rng(3)
+    vectors = np.repeat(np.eye(12), [1] + [40] * 11, axis=0) + 0.01 * chance.normal(size=(441, 12))
+    rows = frame(spark, list(enumerate(vectors.tolist())), VECTORS)
+    assert vector_search.search(replace(vector_search.build_index(rows), probes=1), rows, 50).count() == 441 * 50
+
+
 def test_far_candidates_are_abandoned_after_their_first_block():
     chance = np.random.default_rng(1)
     scan = DimensionScan(np.linalg.qr(chance.normal(size=(64, 64)))[0], 16, 2.1)
