@@ -2,8 +2,6 @@ import random
 from collections import Counter
 from itertools import groupby
 
-import pytest
-
 from skyledger.llm import jobs, language
 from tests.llm.support import ODD_TEXTS, docs_of, odd_docs, odd_rows, with_clashing_columns
 from tests.support import assert_same_rows, frame, rows_of
