@@ -121,9 +121,9 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     tokens = vocabulary.tokens()
 
     def join_tokens(lists):
-        ids = lists.values
+        ids, offsets = lists.flatten(), np.r_[0, np.cumsum(lists.value_lengths().fill_null(0))]
         known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
-        spelled = pa.ListArray.from_arrays(lists.offsets, tokens.take(pc.if_else(known, ids, None)))
+        spelled = pa.ListArray.from_arrays(offsets, tokens.take(pc.if_else(known, ids, None)))
         return pc.if_else(lists.is_valid(), pc.binary_join(spelled, b""), None)
 
     return rows.withColumn("decoded", per_batch(join_tokens, "binary", "ids"))

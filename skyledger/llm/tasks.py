@@ -1,6 +1,6 @@
 """Running small Python functions inside Spark tasks, with rows moved in Arrow batches."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, islice, starmap
 
 import pyarrow as pa
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
-ROWS_UNPACKED_AT_ONCE = 256
+BYTES_AT_ONCE = 2 << 20
 ROWS_PER_OUTPUT_BATCH = 4096
 
 
@@ -18,16 +18,23 @@ def utf8(text: str = "text") -> Column:
     return F.coalesce(F.col(text).cast("binary"), F.lit(b""))
 
 
-def _unpacked(arrays: Iterable[pa.Array], length: int) -> Iterator[tuple]:
-    for start in range(0, length, ROWS_UNPACKED_AT_ONCE):
-        yield from zip(*(array.slice(start, ROWS_UNPACKED_AT_ONCE).to_pylist() for array in arrays))
+def _slices(arrays: Sequence[pa.Array]) -> Iterator[list[pa.Array]]:
+    """Cut a batch into pieces of about ``BYTES_AT_ONCE``, so that what is made from it stays small."""
+    length = len(arrays[0])
+    step = max(length * BYTES_AT_ONCE // (1 + sum(array.nbytes for array in arrays)), 1)
+    return ([array[start : start + step] for array in arrays] for start in range(0, length, step))
+
+
+def _rows(arrays: Sequence[pa.Array]) -> Iterator[tuple]:
+    return chain.from_iterable(zip(*(array.to_pylist() for array in some)) for some in _slices(arrays))
 
 
 def per_batch(function: Callable[..., pa.Array], returns: str, *columns: Column | str) -> Column:
-    """``function`` of whole Arrow arrays, evaluated once however often the plan uses its result."""
+    """``function`` of slices of Arrow arrays, evaluated once however often the plan uses its result."""
 
-    def each_batch(*arrays: pa.Array) -> pa.Array:
-        return function(*arrays)
+    def each_batch(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for arrays in batches:
+            yield from starmap(function, _slices(arrays if isinstance(arrays, tuple) else [arrays]))
 
     # The optimizer copies a deterministic expression into every filter and projection that reads it.
     return F.arrow_udf(each_batch, returns).asNondeterministic()(*columns)
@@ -38,7 +45,7 @@ def per_row(function: Callable[..., object], returns: str, *columns: Column | st
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     def each_row(*arrays):
-        return pa.array(list(starmap(function, _unpacked(arrays, len(arrays[0])))), arrow_type)
+        return pa.array(list(starmap(function, _rows(arrays))), arrow_type)
 
     return per_batch(each_row, returns, *columns)
 
@@ -59,6 +66,6 @@ def flat_map(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema:
     """The tuples that ``function`` yields when it is called with each row's values."""
 
     def each_row(batch):
-        return chain.from_iterable(starmap(function, _unpacked(batch.columns, len(batch))))
+        return chain.from_iterable(starmap(function, _rows(batch.columns)))
 
     return flat_map_batches(rows, each_row, schema)
