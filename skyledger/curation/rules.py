@@ -60,7 +60,8 @@ def fitting(events: DataFrame, rules: TableRules, months: Iterable[str]) -> Data
 
 
 def one_per_instant(events: DataFrame) -> DataFrame:
-    return first_per_key(events, ["ts"], ascending(KEY_TIE_BREAK))
+    """The order is total, so every evaluation and every resumed load picks the same row."""
+    return first_per_key(events, ["ts"], ascending([*KEY_TIE_BREAK, *events.drop("ts", *KEY_TIE_BREAK).columns]))
 
 
 def storable(events: DataFrame, rules: TableRules, months: Iterable[str]) -> DataFrame:

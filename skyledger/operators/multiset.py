@@ -50,13 +50,7 @@ def repeat_rows(counted: DataFrame) -> DataFrame:
     return repeat_in_place(counted.where(few).unionByName(in_small_lots(counted.where(~few)).drop(LOT)))
 
 
-def shortfall(wanted: DataFrame, held: DataFrame) -> DataFrame:
-    """How many copies of each ``wanted`` row, given with ``n_copies``, the rows of ``held`` lack."""
-    columns = wanted.drop(COPIES).columns
-    balance = wanted.unionByName(held.select(*columns, F.lit(-1).alias(COPIES)))
-    return balance.groupBy(*columns).agg(F.sum(COPIES).alias(COPIES)).where(F.col(COPIES) > 0)
-
-
 def subtract(rows: DataFrame, others: DataFrame) -> DataFrame:
     """Like ``exceptAll``, which builds all surviving copies of a row in the memory of one task."""
-    return repeat_rows(shortfall(rows.withColumn(COPIES, F.lit(1)), others))
+    balance = rows.withColumn(COPIES, F.lit(1)).unionByName(others.select(*rows.columns, F.lit(-1).alias(COPIES)))
+    return repeat_rows(balance.groupBy(*rows.columns).agg(F.sum(COPIES).alias(COPIES)).where(F.col(COPIES) > 0))

@@ -2,7 +2,8 @@
 
 import re
 import threading
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,8 @@ class Table:
     hides them from plain Parquet readers too.
     """
 
+    clustered_by: Sequence[str] = ()
+
     def __init__(self, warehouse: Warehouse, name: str, schema: str, partition: str | None = None):
         if not re.fullmatch("[a-z0-9_]+", name):
             raise ValueError(f"{name!r} cannot name a table.")
@@ -125,13 +128,13 @@ class Table:
         return Record.latest(self.spark, self.location)
 
     def _own_record(self) -> Record:
-        """The record, once it names this run as the writer."""
+        """The record, once it names this run as the writer. If another run gets in first, it is read anew."""
         with self._switching:
-            record = self._record()
-            if record.run == self.warehouse.run:
-                return record
-            current = self._generations(record)
-            return record.taken_over_by(self.warehouse.run).succeed(self.spark, self.location, current)
+            while (record := self._record()).run != self.warehouse.run:
+                current = self._generations(record)
+                with suppress(FileExistsError):
+                    return record.taken_over_by(self.warehouse.run).succeed(self.spark, self.location, current)
+            return record
 
     def _generations(self, record: Record) -> dict[str, str]:
         """The current generation of each partition, also of those that appends have made since the record."""
@@ -178,7 +181,9 @@ class Table:
         partition = F.col(*self._partitioned_by).cast("string") if self._partitioned_by else F.lit(_WHOLE)
         recorded = (F.when(partition == name, generation) for name, generation in record.current.items())
         placed = self._conformed(rows).withColumn(GENERATION, F.coalesce(*recorded, F.lit(record.default)))
-        placed.write.partitionBy(*self._partitioned_by, GENERATION).parquet(self.location, mode="append")
+        folders = (*self._partitioned_by, GENERATION)
+        ordered = placed.sortWithinPartitions(*folders, *self.clustered_by)
+        ordered.write.partitionBy(*folders).parquet(self.location, mode="append")
 
 
 class AppendTable(Table):
