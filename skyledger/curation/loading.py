@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.curation.feed import ChangeFeed
-from skyledger.curation.rules import DUPLICATE_KEY, TableRules, one_per_instant, rejection_reason
+from skyledger.curation.rules import DUPLICATE_KEY, KEY_TIE_BREAK, TableRules, rejection_reason
 from skyledger.functions.clock import Moment
-from skyledger.functions.logic import holds
 from skyledger.instrument import BACKFILL_ALLOWLIST, COMMENT_CODE, Emitters
 from skyledger.operators.filters import filter_allowlist, filter_between, filter_event_code, filter_since, sent_by
 from skyledger.operators.footprint import Footprint
-from skyledger.operators.joins import lookup, split_by_filter
+from skyledger.operators.joins import lookup, narrow_to
 from skyledger.operators.multiset import subtract
 from skyledger.runtime import cached, checkpoint, concurrently, materialize
 from skyledger.tables.base import LOAD_ID, SOURCE_FILE, AppendTable, with_source_file
@@ -107,20 +106,23 @@ class CuratedTable:
             yield accepted, rejected
 
     def _settle_keys(self, rows: DataFrame, load_id: str | None) -> tuple[DataFrame, DataFrame]:
-        """The rows that get their key, and those that lose it. Only rows with a contested key are shuffled.
+        """The rows that get their key, and those that lose it, which are looked for under contested keys only.
 
-        A key that an earlier attempt of the same load has stored counts as free.
+        A key that an earlier attempt of the same load has stored counts as free. Ties are broken by all
+        columns, so every attempt picks the same row.
         """
-        claims = rows.select("ts", F.lit(False).alias("taken"))
+        columns = [*KEY_TIE_BREAK, *rows.drop("ts", *KEY_TIE_BREAK).columns]
+        nulls_last = F.struct(*(part for name in columns for part in (F.isnull(name), F.col(name))))
+        claims = rows.select("ts", nulls_last.alias("claim"))
         if load_id is not None:
             holders = self.table.stored_within(Footprint.of(rows)).where(F.col(LOAD_ID) != load_id)
-            claims = claims.union(holders.select("ts", F.lit(True)))
-        counted = claims.groupBy("ts").agg(F.count("*").alias("n_claims"), F.max("taken").alias("taken"))
-        contested = materialize(counted.where("n_claims > 1").drop("n_claims"))
-        rivals, unrivalled = split_by_filter(rows, contested, ["ts"])
-        # An anti-join would be moved in front of the step that leaves one row per key, where a key can be hot.
-        winners = one_per_instant(rivals).join(contested, "ts", "left").where(~holds(F.col("taken"))).drop("taken")
-        return unrivalled.unionByName(winners), subtract(rivals, winners)
+            claims = claims.unionByName(holders.select("ts"), allowMissingColumns=True)
+        settled = claims.groupBy("ts").agg(
+            F.min("claim").alias("best"), F.every(F.isnotnull("claim")).alias("free"), F.count("*").alias("n_claims")
+        )
+        keys = materialize(settled.where(F.isnotnull("best")).select("ts", "best.*", "free", "n_claims"))
+        winners, contested = keys.where("free").select(*rows.columns), keys.where("n_claims > 1")
+        return winners, subtract(*(narrow_to(side, contested, ["ts"]) for side in (rows, winners)))
 
 
 def load_batches_atomically(

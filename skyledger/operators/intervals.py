@@ -97,12 +97,13 @@ def copies_between_markers(events: DataFrame, markers: DataFrame) -> DataFrame:
     numbered lots, so that every row of the result stands for about the same amount of work.
     """
     instants = materialize(dated(markers).groupBy("ts").agg(F.count("*").alias("_markers")))
-    ends = instants.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first()
-    first, last = (F.timestamp_micros(F.lit(end).cast("long")) for end in ends)
     ts, n_markers = F.col("ts"), F.zeroifnull("_markers")
+    is_hot = n_markers >= COPIES_IN_PLACE
+    any_hot, *ends = instants.agg(F.some(is_hot), F.unix_micros(F.min(ts)), F.unix_micros(F.max(ts))).first()
+    first, last = (F.timestamp_micros(F.lit(end).cast("long")) for end in ends)
     copies = 1 + n_markers - (ts == first).cast("int") - (ts == last).cast("int")
-    covered, is_hot = events.where(ts.between(first, last)), n_markers >= COPIES_IN_PLACE
+    covered = events.where(ts.between(first, last))
 
     usual = lookup(covered, instants, ["ts"]).where(~is_hot).withColumns({COPIES: copies, LOT: F.lit(0)})
-    hot = count_copies(lookup(covered, instants.where(is_hot), ["ts"], "inner"))
+    hot = count_copies(lookup(covered, instants.where(is_hot & bool(any_hot)), ["ts"], "inner"))
     return usual.unionByName(in_small_lots(hot.withColumn(COPIES, F.col(COPIES) * copies))).drop("_markers")
