@@ -5,6 +5,7 @@ Two signatures agree in a sample with the probability sum(min(a, b)) / sum(max(a
 a and b of all terms, which is their generalised Jaccard similarity.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,59 +13,74 @@ from pyspark.sql import functions as F
 
 # With its keys, a row of this many aggregates still fits whole-stage code generation.
 SAMPLES = 64
+# The lowest bid times the total weight is exponentially distributed, so it exceeds this once in 10^14 samples.
+BID_CEILING = 32.0
 
 
-def _uniforms(seed: str) -> tuple[str, str]:
-    """Two independent numbers strictly between 0 and 1, from the halves of one hash."""
-    halves = f"shiftrightunsigned({seed}, 32)", f"({seed} & {2**32 - 1})"
-    return tuple(f"(({half} + 0.5D) * {2.0**-32}D)" for half in halves)
+def _uniform(seed: str, start: int, bits: int) -> str:
+    """A number strictly between 0 and 1, from some of the bits of a hash."""
+    return f"(((shiftrightunsigned({seed}, {start}) & {2**bits - 1}L) + 0.5D) * {2.0**-bits}D)"
 
 
-def _bid(sample: int) -> Column:
-    """A term's bid for one sample. The lowest bid wins.
+def _bid(seed: str) -> Column:
+    """A term's bid for one sample, or null if it cannot be the lowest.
 
     The method draws r and c from Gamma(2, 1) and a uniform b, puts the weight on the level
-    t = floor(ln(weight) / r + b), and bids c / exp(r * (t - b + 1)). Here r = -ln(u * v), and b = -ln(v) / r,
-    which is uniform and independent of r. The bid is then c * u * (u * v) ** t, and the usual level 0
-    costs no further logarithm. A bid depends only on term and level, so it also names the winner.
+    t = floor(ln(weight) / r + b), and bids c / exp(r * (t - b + 1)). Here c = -ln(x * y), r = -ln(u * v) and
+    b = -ln(v) / r, which is uniform and independent of r. The bid is then c * u * (u * v) ** t. It depends
+    only on term and level, so it also names the winner.
+
+    If weight * u < 1, then t <= 0 and the bid is above (1 - x * y) * u. That rules out most terms without a logarithm.
     """
-    u, v = _uniforms(f"xxhash64(_term, {2 * sample})")
-    x, y = _uniforms(f"xxhash64(_term, {2 * sample + 1})")
+    u, x, y = _uniform(seed, 32, 32), _uniform(seed, 16, 16), _uniform(seed, 0, 16)
+    v = _uniform(f"xxhash64({seed})", 0, 52)
+    hopeful = f"_weight * {u} >= 1 OR (1 - {x} * {y}) * {u} <= _ceiling"
     level = f"floor(ln({v} / _weight) / ln({u} * {v}))"
-    on_level_zero = f"_weight * {u} < 1 AND {v} <= _weight"
-    return F.expr(f"-ln({x} * {y}) * {u} * if({on_level_zero}, 1D, pow({u} * {v}, {level}))")
+    step = f"if(_weight * {u} < 1 AND {v} <= _weight, 1D, pow({u} * {v}, {level}))"
+    return F.expr(f"if({hopeful}, -ln({x} * {y}) * {u} * {step}, NULL)")
 
 
 def sample_terms(
-    terms: DataFrame, keys: Sequence[str], term: Column, weight: Column, samples: int = SAMPLES
+    terms: DataFrame,
+    keys: Sequence[str],
+    term: Column,
+    weight: Column,
+    samples: int = SAMPLES,
+    least_total: Column | float = 0.0,
 ) -> DataFrame:
     """The ``keys`` and a ``signature`` of ``samples`` integers, from a table with one row per weighted term.
 
     Null terms and weights that are null, NaN, infinite or not positive count as absent. Of a repeated
-    term the greatest weight counts. All keys without any term have the same signature.
+    term the greatest weight counts. All keys without any term have the same signature. ``least_total``
+    is a lower bound on the sum of the key's weights, and only saves work.
     """
-    usable = term.isNotNull() & (weight > 0) & (weight < float("inf"))
-    weighted = terms.select(*keys, F.xxhash64(term).alias("_term"), F.when(usable, weight).alias("_weight"))
-    names = [f"_bid_{sample}" for sample in range(samples)]
-    present = F.col("_weight").isNotNull()
-    lowest = weighted.groupBy(*keys).agg(*(F.min(F.when(present, _bid(n))).alias(name) for n, name in enumerate(names)))
-    return lowest.select(*keys, F.array(*map(F.hash, names)).alias("signature"))
+    usable = term.isNotNull() & (weight > 0) & (weight < math.inf)
+    weighted = terms.select(
+        *keys,
+        F.xxhash64(term).alias("_term"),
+        F.when(usable, weight).alias("_weight"),
+        F.coalesce(F.try_divide(F.lit(BID_CEILING), F.lit(least_total)), F.lit(math.inf)).alias("_ceiling"),
+    )
+    seeds = {f"_sample_{number}": F.expr(f"xxhash64(_term ^ {number})") for number in range(samples)}
+    lowest = weighted.withColumns(seeds).groupBy(*keys).agg(*(F.min(_bid(name)).alias(name) for name in seeds))
+    return lowest.select(*keys, F.array(*map(F.hash, seeds)).alias("signature"))
 
 
 def word_counts(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``keys`` with each lower-cased ``_word`` and its ``_count``. A text without words has one row of nulls.
+    """The ``keys`` with the hash of each lower-cased ``_word``, its ``_count``, and the text's ``_variety`` of words.
 
-    Words are sorted and counted within their row, so they never reach a shuffle.
+    Words are sorted and counted within their row, so they never reach a shuffle. A text without words has
+    one row with a null word.
     """
     words, ends = F.col("_words"), F.col("_ends")
-    listed = docs.select(*keys, F.sort_array(F.array_remove(F.split(F.lower("text"), r"\s"), "")).alias("_words"))
+    hashes = F.transform(F.array_remove(F.split(F.lower("text"), r"\s"), ""), lambda word: F.xxhash64(word))
     run_ends = F.transform(words, lambda word, at: F.when(word == F.get(words, at + 1), -1).otherwise(at))
 
     def counted(end: Column, run: Column) -> Column:
         count = end - F.coalesce(F.get(ends, run - 1), F.lit(-1))
-        return F.struct(F.get(words, end).alias("_word"), count.alias("_count"))
+        return F.struct(F.get(words, end).alias("_word"), count.alias("_count"), F.size(ends).alias("_variety"))
 
-    runs = listed.withColumn("_ends", F.array_remove(run_ends, -1))
+    runs = docs.select(*keys, F.sort_array(hashes).alias("_words")).withColumn("_ends", F.array_remove(run_ends, -1))
     return runs.select(*keys, F.inline_outer(F.transform(ends, counted)))
 
 
@@ -75,7 +91,8 @@ def fingerprint(docs: DataFrame, keys: Sequence[str] = ("doc_id",), samples: int
     blank texts share one signature. A null key is a key like any other. Rows with equal keys give one
     row, in which each word has the greatest of its weights, so a repeated row changes nothing.
     """
-    return sample_terms(word_counts(docs, keys), keys, F.col("_word"), 1 + F.log("_count"), samples)
+    weight = F.when(F.col("_count") == 1, 1.0).otherwise(1 + F.log("_count"))
+    return sample_terms(word_counts(docs, keys), keys, F.col("_word"), weight, samples, F.col("_variety"))
 
 
 def as_hex(signature: Column) -> Column:
