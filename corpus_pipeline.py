@@ -1,7 +1,11 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before kept, and the corpus folder. All but the
-last return the columns of ``documents``.
+last return the columns of ``documents``, with any extra columns unchanged whatever their names.
+
+Null and empty texts go in the first stage, and repeated rows in the second. Given to a later stage directly,
+such texts pass unchanged and are packed as the end id alone. A null ``doc_id``, ``lang``, ``source`` or
+``n_chars`` is no reason to drop a row. Texts of any length are read whole, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
