@@ -1,46 +1,45 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Connected components by moving both ends of every edge to their least neighbours.
 
-The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The
-edges never grow in number, and a chain of n nodes takes about log n steps.
+The steps are connect, shortcut and alter of Liu and Tarjan, "Simple Concurrent Labeling Algorithms for
+Connected Components" (SOSA 2019), done in one pass. The edges never grow in number, and a chain of n nodes
+takes about log n passes.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import lookup
-from skyledger.runtime import checkpoint
+from skyledger.runtime import materialize
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("least"))
+def _edges(links: DataFrame, one: Column | str, other: Column | str) -> DataFrame:
+    pairs = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
+    return materialize(pairs.where(F.col("high") != F.col("low")).distinct())
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hand each node's greater neighbours over to its least neighbour."""
-    linked = lookup(edges, _least_neighbours(edges).withColumnRenamed("high", "low"), ["low"])
-    return linked.select("high", F.coalesce("least", "low").alias("low"))
+def _unsettled(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that has a lesser neighbour and a further edge, with its least neighbour as ``parent``.
 
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Attach each node and its lesser neighbours to the least of them."""
-    linked = lookup(edges, _least_neighbours(edges), ["high"], "inner")
-    moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return linked.select(moved.alias("high"), F.col("least").alias("low")).distinct()
+    Only their edges can move. Without such nodes, every component is a star around its least node.
+    """
+    ends = edges.select(F.explode(F.array("low", "high")).alias("node"), "low")
+    nodes = ends.groupBy("node").agg(F.min("low").alias("parent"), F.count("*").alias("degree"))
+    return materialize(nodes.where("parent < node and degree > 1").drop("degree"))
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lesser neighbour has no other edge."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    return ends.groupBy("node").agg((F.max("is_high") * F.count("*")).alias("n")).where("n > 1").isEmpty()
+def _moved(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    """A node's edge to its parent now leads to its grandparent. Any other edge joins the parents of its ends."""
+    for end in ("low", "high"):
+        edges = edges.join(parents.toDF(end, f"{end}_parent"), end, "left")
+    high = F.when(F.col("high_parent") != F.col("low"), F.col("high_parent")).otherwise(F.col("high"))
+    return _edges(edges, high, F.coalesce("low_parent", "low"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the least node it is connected to, for a two-column table of links.
 
-    The least node of each component has no row.
+    The least node of each component has no row. Links with a null end, or from a node to itself, join nothing.
     """
-    pairs = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
-    edges = checkpoint(pairs.where(F.col("high") != F.col("low")).distinct())
-    while not _are_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+    edges = _edges(links, *links.columns)
+    while not (parents := _unsettled(edges)).isEmpty():
+        edges = _moved(edges, parents)
     return edges.toDF("node", "component")
