@@ -5,22 +5,22 @@ the most frequent letter n-grams in order, and a text gets the language in whose
 are least out of place.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.llm.tasks import flat_map_batches, per_row, utf8
+from skyledger.llm.tasks import BYTES_AT_ONCE, flat_map_batches, per_row, utf8
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
 MIN_SCORE = 0.15
 
-CHARACTERS_AT_ONCE = 1 << 20
+CHARACTERS_AT_ONCE = 1 << 17
 _POINT_BITS = 21
 _GAP = ord(" ")
 
@@ -73,14 +73,12 @@ class Profiles:
 
 
 def _counts_by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, int, int]]:
-    texts = defaultdict(list)
-    for language, text in zip(*batch.to_pydict().values()):
-        texts[language].append(text)
-    for language, some in texts.items():
-        parts = np.cumsum([len(text) for text in some]) // (4 * CHARACTERS_AT_ONCE)
-        starts = np.flatnonzero(np.diff(parts, prepend=-1)).tolist()
-        for start, end in zip(starts, [*starts[1:], len(some)]):
-            grams, counts = gram_counts(b" ".join(some[start:end]).decode(errors="replace"))
+    sizes = pc.binary_length(batch["text"]).to_numpy()
+    for language in batch["lang"].unique().to_pylist():
+        rows = np.flatnonzero(pc.equal(batch["lang"], language).to_numpy(zero_copy_only=False))
+        parts = np.cumsum(sizes[rows]) // BYTES_AT_ONCE
+        for some in np.split(rows, np.flatnonzero(np.diff(parts)) + 1):
+            grams, counts = gram_counts(b" ".join(batch["text"].take(some).to_pylist()).decode(errors="replace"))
             yield from ((language, gram, count) for gram, count in zip(grams.tolist(), counts.tolist()))
 
 

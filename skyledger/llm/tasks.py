@@ -1,5 +1,7 @@
 """Running small Python functions inside Spark tasks, with rows moved in Arrow batches."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, islice, starmap
 
@@ -18,6 +20,19 @@ def utf8(text: str = "text") -> Column:
     return F.coalesce(F.col(text).cast("binary"), F.lit(b""))
 
 
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def _releasing(batches: Iterator) -> Iterator:
+    """Hand freed memory back before and after a task's batches. A reused worker would stay at its greatest size."""
+    _release_memory()
+    yield from batches
+    _release_memory()
+
+
 def _slices(arrays: Sequence[pa.Array]) -> Iterator[list[pa.Array]]:
     """Cut a batch into pieces of about ``BYTES_AT_ONCE``, so that what is made from it stays small."""
     length = len(arrays[0])
@@ -33,7 +48,7 @@ def per_batch(function: Callable[..., pa.Array], returns: str, *columns: Column
     """``function`` of slices of Arrow arrays, evaluated once however often the plan uses its result."""
 
     def each_batch(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for arrays in batches:
+        for arrays in _releasing(batches):
             yield from starmap(function, _slices(arrays if isinstance(arrays, tuple) else [arrays]))
 
     # The optimizer copies a deterministic expression into every filter and projection that reads it.
@@ -55,7 +70,7 @@ def flat_map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], Itera
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def each_batch(batches):
-        made = chain.from_iterable(map(function, batches))
+        made = chain.from_iterable(map(function, _releasing(batches)))
         while some := list(islice(made, ROWS_PER_OUTPUT_BATCH)):
             yield pa.record_batch(list(map(pa.array, zip(*some), arrow_schema.types)), schema=arrow_schema)
 
