@@ -6,11 +6,13 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, islice, starmap
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BYTES_PER_BATCH = 4 << 20
 BYTES_AT_ONCE = 2 << 20
 ROWS_PER_OUTPUT_BATCH = 4096
 
@@ -20,6 +22,15 @@ def utf8(text: str = "text") -> Column:
     return F.coalesce(F.col(text).cast("binary"), F.lit(b""))
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Have the session send small Arrow batches from now on, unless a size was chosen for it.
+
+    An executor holds each task's batch several times outside its heap, and the Python worker holds it again.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BYTES_PER_BATCH)
+
+
 def _release_memory() -> None:
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
@@ -51,6 +62,7 @@ def per_batch(function: Callable[..., pa.Array], returns: str, *columns: Column
         for arrays in _releasing(batches):
             yield from starmap(function, _slices(arrays if isinstance(arrays, tuple) else [arrays]))
 
+    _bound_batches(SparkSession.active())
     # The optimizer copies a deterministic expression into every filter and projection that reads it.
     return F.arrow_udf(each_batch, returns).asNondeterministic()(*columns)
 
@@ -74,6 +86,7 @@ def flat_map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], Itera
         while some := list(islice(made, ROWS_PER_OUTPUT_BATCH)):
             yield pa.record_batch(list(map(pa.array, zip(*some), arrow_schema.types)), schema=arrow_schema)
 
+    _bound_batches(rows.sparkSession)
     return rows.mapInArrow(each_batch, schema)
 
 
