@@ -1,8 +1,8 @@
 """Stretches in which a numeric payload field strays far from what is normal for its emitter.
 
-Every series is fitted on all its readings, and every reading is scored. A minute is unusual if most of
-its readings are outlying, and a stretch is a run of such minutes. So single spikes are not reported, and the
-answer does not depend on how densely a device reports.
+Every series is fitted on all its readings, and every reading is scored against the nearest of the series' normal
+levels. A minute is unusual if most of its readings are outlying, and a stretch is a run of such minutes. So single
+spikes are not reported, and the answer does not depend on how densely a device reports.
 """
 
 import math
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import MINUTE, night, slot
 from skyledger.functions.payload import explode_numbers
+from skyledger.learning.levels import PERCENTILES, band, level_borders
 from skyledger.operators.joins import lookup
 from skyledger.runtime import materialize
 
@@ -26,6 +27,8 @@ MODE_NIGHTS = 3
 
 # The distance from the 10th to the 90th percentile of a normal distribution, in standard deviations.
 NORMAL_DECILE_RANGE = 2.563
+# The same from the 25th to the 75th.
+NORMAL_QUARTILE_RANGE = 1.349
 # The least spreads: that of rounding to whole numbers, a share of a constant value, and one for a constant zero.
 ROUNDING_SPREAD = 1 / math.sqrt(12)
 RELATIVE_SPREAD = 1e-3
@@ -37,22 +40,57 @@ def numeric_readings(telemetry: DataFrame) -> DataFrame:
     return explode_numbers(telemetry.dropna(subset=["ts"])).select(*SERIES, "ts", "value")
 
 
-def fit_baselines(readings: DataFrame) -> DataFrame:
-    """Each series' ``normal_value`` and ``normal_spread``, from quantiles that the anomalies hardly move."""
-    deciles = F.percentile_approx("value", [0.1, 0.5, 0.9], 1000)
+def _quantile(values: str, share: float) -> Column:
+    return F.get(values, (F.size(values) * share).cast("int"))
+
+
+def _fit_levels(readings: DataFrame) -> DataFrame:
+    """Each level of each series. Its deciles leave out what is far by its quartiles, so a fault cannot widen them."""
+    placed = lookup(readings, materialize(level_borders(readings, SERIES)), SERIES, "inner")
+    levels = placed.groupBy(*SERIES, "resolution", band()).agg(
+        F.percentile_approx("value", PERCENTILES, 1000).alias("values"), F.count("*").alias("n_fitted")
+    )
+    rough = F.greatest((_quantile("values", 0.75) - _quantile("values", 0.25)) / NORMAL_QUARTILE_RANGE, "resolution")
+    near = F.filter("values", lambda value: F.abs(value - _quantile("values", 0.5)) <= THRESHOLD * rough)
+    low, middle, high = (_quantile("near", share) for share in (0.1, 0.5, 0.9))
     spread = F.greatest(
-        (deciles[2] - deciles[0]) / NORMAL_DECILE_RANGE,
-        F.when(F.every(F.col("value") == F.rint("value")), ROUNDING_SPREAD),
-        F.abs(deciles[1]) * RELATIVE_SPREAD * (deciles[2] == deciles[0]).cast("int"),
+        (high - low) / NORMAL_DECILE_RANGE,
+        F.when(F.col("resolution") == 1, ROUNDING_SPREAD),
+        F.abs(middle) * RELATIVE_SPREAD * (high == low).cast("int"),
         F.lit(LEAST_SPREAD),
     )
-    return readings.groupBy(*SERIES).agg(
-        deciles[1].alias("normal_value"), spread.alias("normal_spread"), F.count("*").alias("n_fitted")
+    level = F.struct("n_fitted", middle.alias("normal_value"), spread.alias("normal_spread"))
+    return levels.withColumn("near", near).select(*SERIES, level.alias("level"))
+
+
+def fit_baselines(readings: DataFrame) -> DataFrame:
+    """The ``normal_value`` and ``normal_spread`` of each series' commonest level, and those of its ``other_levels``."""
+    levels = F.sort_array(F.collect_list("level"), asc=False)
+    return (
+        _fit_levels(readings)
+        .groupBy(*SERIES)
+        .agg(
+            *(levels[0][name].alias(name) for name in ("normal_value", "normal_spread")),
+            F.slice(levels, 2, F.size(levels)).alias("other_levels"),
+            F.sum("level.n_fitted").alias("n_fitted"),
+        )
     )
 
 
+def _compare(readings: DataFrame, baselines: DataFrame) -> DataFrame:
+    """Add the baseline, and as ``nearest`` the level that the reading is the fewest spreads from, with that score."""
+
+    def against(normal: Column, spread: Column) -> Column:
+        score = F.abs(F.col("value") - normal) / spread
+        return F.struct(score.alias("score"), normal.alias("normal_value"), spread.alias("normal_spread"))
+
+    others = F.transform("other_levels", lambda level: against(level["normal_value"], level["normal_spread"]))
+    nearest = F.least(against(F.col("normal_value"), F.col("normal_spread")), F.array_min(others))
+    return lookup(readings, baselines, SERIES, "inner").withColumn("nearest", nearest)
+
+
 def _score() -> Column:
-    return F.abs(F.col("value") - F.col("normal_value")) / F.col("normal_spread")
+    return F.col("nearest.score")
 
 
 def _far_modes(compared: DataFrame, threshold: float) -> DataFrame:
@@ -62,17 +100,17 @@ def _far_modes(compared: DataFrame, threshold: float) -> DataFrame:
 
 
 def _scored_minutes(readings: DataFrame, baselines: DataFrame, threshold: float) -> DataFrame:
-    far_modes = _far_modes(lookup(readings, baselines, SERIES, "inner"), threshold)
+    far_modes = _far_modes(_compare(readings, baselines), threshold)
     normals = lookup(baselines, far_modes.groupBy(*SERIES).agg(F.collect_list("value").alias("modes")), SERIES)
-    compared = lookup(readings, materialize(normals), SERIES, "inner")
+    compared = _compare(readings, materialize(normals))
     score = F.when(F.array_contains("modes", F.col("value")), 0.0).otherwise(_score())
     outlier_ts = F.when(score > threshold, F.col("ts"))
-    return compared.groupBy(*baselines.columns, slot("ts", MINUTE).alias("minute")).agg(
+    return compared.groupBy(*SERIES, slot("ts", MINUTE).alias("minute")).agg(
         F.count("*").alias("n_readings"),
         F.count(outlier_ts).alias("n_outlying"),
         F.min(outlier_ts).alias("first_ts"),
         F.max(outlier_ts).alias("last_ts"),
-        F.max(F.struct(score.alias("score"), "ts", "value")).alias("peak"),
+        F.max(F.struct(score.alias("score"), "ts", "value", "nearest")).alias("peak"),
     )
 
 
@@ -93,7 +131,7 @@ def unusual_stretches(readings: DataFrame, baselines: DataFrame, threshold: floa
         F.max("last_ts").alias("last_ts"),
         F.sum("n_outlying").alias("n_readings"),
         *(F.max("peak")[part].alias(f"peak_{part}") for part in ("ts", "value", "score")),
-        *(F.max(name).alias(name) for name in ("normal_value", "normal_spread")),
+        *(F.max("peak")["nearest"][name].alias(name) for name in ("normal_value", "normal_spread")),
     )
     return stretches.where(F.col("n_minutes") >= MIN_UNUSUAL_MINUTES).drop("run", "n_minutes")
 

@@ -139,6 +139,23 @@ def test_planted_faults_are_the_only_anomalies_at_any_density(spark, per_minute)
         assert n_readings / per_minute == pytest.approx(25, abs=1)
 
 
+def test_faults_below_between_and_above_two_normal_levels_are_found(spark):
+    chance = random.Random(6)
+    faults = {100: 10, 280: 70, 460: 105}
+
+    def event(minute):
+        normal = 94 if minute // 30 % 3 == 2 else 47
+        watts = next((watts for start, watts in faults.items() if start <= minute < start + 30), normal)
+        return at(minutes=minute), "heater", json.dumps({"watts": round(chance.gauss(watts, 0.6), 1)}), None
+
+    # One night of readings, made up for the test.
+    found = find_anomalies(frame(spark, [event(n / 2) for n in range(1260)], "telem"))
+    stretches = sorted(rows_of(found.select("first_ts", "n_readings", "normal_value", "normal_spread")))
+    assert [row[:2] for row in stretches] == [(at(minutes=start), 60) for start in faults]
+    assert [row[2] for row in stretches[::2]] == pytest.approx([47, 94], abs=0.2)
+    assert [row[3] for row in stretches] == pytest.approx([0.6] * 3, abs=0.1)
+
+
 def test_a_level_that_recurs_night_after_night_is_normal(spark):
     def exposure(day, minute):
         seconds = 100 if minute < 5 else 300 if day == 2 and 50 <= minute < 55 else 0.25
