@@ -2,7 +2,8 @@
 
 Every series is fitted on all its readings, and every reading is scored against the nearest of the series' normal
 levels. A minute is unusual if most of its readings are outlying, and a stretch is a run of such minutes. So single
-spikes are not reported, and the answer does not depend on how densely a device reports.
+spikes are not reported. Only minutes with readings count: three unusual ones in a row make a stretch, whether the
+device reports every second or once an hour.
 """
 
 import math
@@ -20,7 +21,9 @@ from skyledger.runtime import materialize
 SERIES = ("device", "ec", "field")
 THRESHOLD = 6
 MIN_UNUSUAL_MINUTES = 3
-MAX_SILENCE = timedelta(minutes=30)
+# A silence ends a run if it is longer both than this and than so many of its series' reporting intervals.
+SHORT_SILENCE = timedelta(minutes=30)
+SILENT_INTERVALS = 5
 # A far value is a mode of operation, not a fault, if it fills this share of its series and recurs in so many nights.
 MODE_SHARE = 0.02
 MODE_NIGHTS = 3
@@ -117,13 +120,18 @@ def _scored_minutes(readings: DataFrame, baselines: DataFrame, threshold: float)
 def unusual_stretches(readings: DataFrame, baselines: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The runs of minutes in which most readings lie over ``threshold`` spreads from normal.
 
-    A normal minute or a long silence ends a run. ``n_readings`` counts its outlying readings. The window
-    sees one row per minute of a series, so the calendar bounds it.
+    A normal minute ends a run, and so does a silence that is long for the series. Its reporting interval is the
+    upper quartile of the gaps between its reported minutes. ``n_readings`` counts a run's outlying readings. The
+    windows see one row per minute of a series, so the calendar bounds them.
     """
-    in_order = Window.partitionBy(*SERIES).orderBy("minute")
+    whole = Window.partitionBy(*SERIES)
+    in_order = whole.orderBy("minute")
     unusual = 2 * F.col("n_outlying") > F.col("n_readings")
-    after_silence = F.col("minute") - F.lag("minute").over(in_order) > MAX_SILENCE // MINUTE
-    minutes = _scored_minutes(readings, baselines, threshold).withColumn("breaks", ~unusual | after_silence)
+    interval = F.percentile_approx("gap", 0.75, 1000).over(whole)
+    after_silence = F.col("gap") > F.greatest(F.lit(SHORT_SILENCE // MINUTE), SILENT_INTERVALS * interval)
+    minutes = _scored_minutes(readings, baselines, threshold)
+    minutes = minutes.withColumn("gap", F.col("minute") - F.lag("minute").over(in_order))
+    minutes = minutes.withColumn("breaks", ~unusual | after_silence)
     runs = minutes.withColumn("run", F.count_if("breaks").over(in_order)).where(unusual).groupBy(*SERIES, "run")
     stretches = runs.agg(
         F.count("*").alias("n_minutes"),

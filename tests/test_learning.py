@@ -156,6 +156,20 @@ def test_faults_below_between_and_above_two_normal_levels_are_found(spark):
     assert [row[3] for row in stretches] == pytest.approx([0.6] * 3, abs=0.1)
 
 
+def test_the_silence_that_ends_a_stretch_follows_the_reporting_interval(spark):
+    chance = random.Random(7)
+
+    def events(device, interval):
+        for n in [*range(150), *range(200, 260)]:
+            celsius = chance.gauss(20, 0.5) + 30 * (n == 20 or 60 <= n < 70 or 148 <= n < 202)
+            yield at(minutes=n * interval), device, json.dumps({"celsius": celsius}), None
+
+    # Made up for the test: a spike, a fault of ten readings, and two far readings on either side of an outage.
+    found = find_anomalies(frame(spark, [*events("hourly", 60), *events("minutely", 1)], "telem"))
+    expected = [("hourly", at(hours=60), at(hours=69), 10), ("minutely", at(minutes=60), at(minutes=69), 10)]
+    assert_same_rows(found.select("device", "first_ts", "last_ts", "n_readings"), expected)
+
+
 def test_a_level_that_recurs_night_after_night_is_normal(spark):
     def exposure(day, minute):
         seconds = 100 if minute < 5 else 300 if day == 2 and 50 <= minute < 55 else 0.25
