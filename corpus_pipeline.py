@@ -15,8 +15,9 @@ from skyledger.llm import jobs, language, near_duplicates, repeats, secret_scan
 from skyledger.llm.secret_examples import starter_findings
 from skyledger.runtime import materialize
 
-# Fifty short words with their spaces.
+# A passage is long if it has this many bytes, or this many words however short they are.
 MIN_PASSAGE_BYTES = 250
+MIN_PASSAGE_WORDS = 51
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every long passage that occurs twice, and drop the documents that had nothing else."""
-    return _recounted(repeats.remove_repeats(docs, MIN_PASSAGE_BYTES))
+    return _recounted(repeats.remove_repeats(docs, MIN_PASSAGE_BYTES, MIN_PASSAGE_WORDS))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

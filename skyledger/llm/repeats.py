@@ -10,8 +10,10 @@
 """
 
 import math
+import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,11 @@ BYTES_PER_SORT = 1 << 17
 _FIRST_CHOICE = 0.64
 _NARROWING = 16
 
+# The white space that ``str.split`` knows, of which U+3000 is the last.
+_SPACES = [character.encode() for character in map(chr, range(0x3001)) if character.isspace()]
+_WIDE_SPACE = re.compile(b"|".join(space for space in _SPACES if len(space) > 1))
+_IN_WORD = bytes(bytes([byte]) not in _SPACES for byte in range(256))
+
 
 def _shared_segments(texts: DataFrame, length: int, choices: int) -> DataFrame:
     """Where each segment that may hold a repeat lies in its ``owner``, with its ``bucket`` and content ``key``."""
@@ -94,20 +101,83 @@ def _merged(runs: Column) -> Column:
     return F.zip_with(openers, closers, lambda a, b: F.struct(a["first"].alias("start"), b["stop"].alias("end")))
 
 
-def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_limit: int = SEGMENTS_PER_BUCKET) -> DataFrame:
+def _word_edges(body: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The first byte and the end of each run of characters other than white space."""
+    plain = body if body.isascii() else _WIDE_SPACE.sub(lambda space: b" " * len(space[0]), body)
+    in_word = np.frombuffer((b" " + plain + b" ").translate(_IN_WORD), bool)
+    (edges,) = (in_word[1:] != in_word[:-1]).nonzero()
+    return edges[::2], edges[1::2]
+
+
+def _dense_stretches(body: bytes, words: int, length: int) -> Iterator[tuple[int, int]]:
+    """The disjoint byte ranges that hold every passage of under ``length`` bytes and at least ``words`` words."""
+    starts, ends = _word_edges(body)
+    # The shortest such passages reach from the last byte of one word to the first byte of another.
+    stops = starts[words - 1 :] + 1
+    firsts = ends[: len(stops)] - 1
+    short = stops - firsts < length
+    if short.any():
+        lows, highs = np.maximum(stops[short] - length, 0), np.minimum(firsts[short] + length, len(body))
+        apart = np.r_[True, lows[1:] > highs[:-1], True]
+        yield from zip(lows[apart[:-1]].tolist(), highs[apart[1:]].tolist())
+
+
+def _wordy_runs(texts: DataFrame, words: int, length: int, limit: int) -> DataFrame:
+    """``key``, ``first`` and ``stop`` of the repeats that fit ``words`` words into under ``length`` bytes.
+
+    They need windows as short as that many words of one letter, so only text with short enough words is searched.
+    """
+    window = 2 * words - 1
+
+    def cut(owner: bytes, body: bytes, copies: int) -> Iterator[tuple]:
+        for start, end in _dense_stretches(body, words, length):
+            yield owner, start, xxh3_128_digest(body[start:end]), body[start:end], copies
+
+    def wordy(owner: bytes, base: int, body: bytes, starts: list[int], ends: list[int]) -> Iterator[tuple]:
+        for start, end in zip(starts, ends):
+            stop = end + window - 1
+            if len(_word_edges(body[start:stop])[0]) >= words:
+                yield owner, base + start, base + stop
+
+    excerpts = materialize(flat_map(texts, cut, "owner binary, base int, key binary, body binary, copies long"))
+    runs = _repeated_runs(excerpts, window, math.ceil(window * _FIRST_CHOICE), limit)
+    # Runs are joined by where their windows start, so the words of two repeats that only touch are not added up.
+    openings = F.struct("first", (F.col("stop") - window + 1).alias("stop"))
+    listed = runs.groupBy("key").agg(F.sort_array(F.collect_set(openings)).alias("runs"))
+    found = lookup(excerpts, listed.select("key", _merged(F.col("runs")).alias("spans")), ["key"], "inner")
+    spans = found.select("owner", "base", "body", "spans.start", "spans.end")
+    return flat_map(spans, wordy, "key binary, first long, stop long")
+
+
+def _unnested(runs: Column) -> Column:
+    """Sorted runs that cover the same bytes, with none inside another."""
+    return F.arrays_zip(runs["first"].alias("first"), F.sort_array(runs["stop"]).alias("stop"))
+
+
+def find_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_limit: int = SEGMENTS_PER_BUCKET, min_words: int | None = None
+) -> DataFrame:
     """Every row with its ``repeats``: the maximal byte ranges ``start`` to ``end`` of ``text`` that are repeated.
 
     A byte is repeated if it lies in ``min_bytes`` bytes that also start anywhere else, in any document or
     overlapping in the same one. All occurrences count, the first too. Null, empty and shorter texts have no
     repeats. Only ``text`` is read, so a repeated row repeats its whole text. A column ``repeats`` is replaced.
     ``bucket_limit`` sets how many segments of one bucket a task takes, and does not affect the result.
+
+    With ``min_words``, a shorter repeat counts too if it has that many words, parted by white space. It is
+    recognised by all its windows of ``2 * min_words - 1`` bytes being repeated.
     """
     if min_bytes < 1 or bucket_limit < 1:
         raise ValueError("The length of a repeat and the bucket limit must be positive.")
+    if min_words is not None and min_words < 2:
+        raise ValueError("A repeat that is measured in words needs at least two.")
     key = F.unhex(F.sha2(utf8(), 256).substr(1, 32)).alias("key")
     texts = docs.select(key, utf8().alias("body"), F.lit(1).alias("copies"))
     runs = _repeated_runs(texts, min_bytes, math.ceil(min_bytes * _FIRST_CHOICE), bucket_limit)
-    listed = runs.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("first", "stop"))).alias("runs"))
+    in_order = F.sort_array(F.collect_set(F.struct("first", "stop")))
+    if min_words is not None:
+        runs, in_order = runs.union(_wordy_runs(texts, min_words, min_bytes, bucket_limit)), _unnested(in_order)
+    listed = runs.groupBy("key").agg(in_order.alias("runs"))
     spans = materialize(listed.select("key", _merged(F.col("runs")).alias("repeats")))
     rows = sparse_lookup(docs.drop("repeats").select(F.struct("*").alias("row"), key), spans, ["key"])
     return rows.select("row.*", F.coalesce("repeats", F.array()).alias("repeats"))
@@ -122,7 +192,7 @@ def remaining_bytes() -> Column:
     return per_row(lambda *cuts: b"".join(_between(*cuts)), "binary", utf8(), "repeats.start", "repeats.end")
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, min_words: int | None = None) -> DataFrame:
     """The rows with all repeats cut out of ``text``, and without the rows whose whole text was repeated.
 
     A character that a cut splits goes with it. Rows without repeats, and all other columns, are unchanged.
@@ -131,7 +201,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     def remaining_text(*cuts) -> str:
         return "".join(part.decode(errors="ignore") for part in _between(*cuts))
 
-    found = find_repeats(docs.select(F.struct("*").withField("text", F.lit("")).alias("document"), "text"), min_bytes)
+    wrapped = docs.select(F.struct("*").withField("text", F.lit("")).alias("document"), "text")
+    found = find_repeats(wrapped, min_bytes, min_words=min_words)
     cut = found.withColumn("rest", per_row(remaining_text, "string", utf8(), "repeats.start", "repeats.end"))
     untouched = F.size("repeats") == 0
     document = F.col("document").withField("text", F.when(untouched, F.col("text")).otherwise(F.col("rest")))

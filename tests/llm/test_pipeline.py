@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from skyledger.llm import jobs
 from skyledger.runtime import materialize
-from tests.llm.support import with_clashing_columns
+from tests.llm.support import docs_of, prose, with_clashing_columns
 from tests.support import frame, rows_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -42,6 +42,25 @@ def test_every_stage_acts_on_what_was_planted_for_it(spark, sample_dir):
     assert pack(spark, docs, sample_dir).where("start = 0").count() == docs.count()
 
 
+def test_repeats_of_over_fifty_words_go_however_short_the_words(spark):
+    def short(seed, words, letters, space=" "):
+        return space.join(word[:letters] for word in prose(seed, words).split())
+
+    # The passages are made up for the test.
+    long = [short(1, 51, 1), short(2, 51, 3), short(3, 60, 2, "\n"), short(4, 51, 2, "\xa0"), prose(5, 99)[:250]]
+    long.append(f"{prose(6, 90)} {short(7, 60, 1)} {prose(8, 90)}")
+    brief = [short(9, 50, 1), short(10, 50, 3), prose(11, 30)]
+    texts, expected = [], []
+    for n, passage in enumerate(long + brief):
+        for mark in ":;":
+            before, after = prose(f"{n}{mark}", 60) + mark, mark + prose(f"{mark}{n}", 60)
+            texts.append(before + passage + after)
+            expected.append(before + after if passage in long else texts[-1])
+    untouched = [short(12, 80, 2), "", None]
+    cleaned = corpus_pipeline.remove_repeated_passages(spark, docs_of(spark, texts + untouched), "")
+    assert dict(rows_of(cleaned.select("doc_id", "text"))) == dict(enumerate(expected + untouched))
+
+
 @pytest.mark.parametrize("rows", [[], [(None, "the one text", "en", None, None)]], ids=["empty", "one row"])
 def test_tiny_corpora_run_through(spark, tmp_path, rows):
     frame(spark, rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
