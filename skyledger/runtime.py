@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import TypeVar
 
 import pyarrow as pa
@@ -18,9 +19,23 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 MAX_CONCURRENT_JOBS = 8
+MAX_OPEN_FILES = 64
+
+
+@dataclass
+class _Writes:
+    """The running writes of one session, the setting that they share, and the session's own."""
+
+    open_files: int
+    usual: str
+    count: int = 0
+
 
 _setting_lock = threading.Lock()
+_writes: dict[object, _Writes] = {}
+_writes_changed = threading.Condition()
 
 
 def build_session(name: str = "skyledger", web_ui: bool = False) -> SparkSession:
@@ -98,6 +113,36 @@ def shuffle_partitions_of(spark: SparkSession, count: int) -> Iterator[None]:
             spark.conf.set(SHUFFLE_PARTITIONS_SETTING, usual)
 
 
+@contextmanager
+def _open_files_of(spark: SparkSession, count: int) -> Iterator[None]:
+    """Spark takes the number from the session, so blocks that agree on it run together and others wait their turn."""
+    session = spark._jsparkSession
+    with _writes_changed:
+        _writes_changed.wait_for(lambda: session not in _writes or _writes[session].open_files == count)
+        running = _writes.setdefault(session, _Writes(count, spark.conf.get(OPEN_FILES_SETTING)))
+        running.count += 1
+    try:
+        spark.conf.set(OPEN_FILES_SETTING, count)
+        yield
+    finally:
+        with _writes_changed:
+            running.count -= 1
+            if not running.count:
+                del _writes[session]
+                _writes_changed.notify_all()
+                spark.conf.set(OPEN_FILES_SETTING, running.usual)
+
+
+def write_partitioned(rows: DataFrame, location: str, folders: Sequence[str], sort: bool = False, **options) -> None:
+    """Write rows into one folder per value of the ``folders`` columns. ``options`` are those of ``save``.
+
+    A task keeps a file open in each folder and holds no rows back, unless it meets ``MAX_OPEN_FILES`` folders.
+    With ``sort`` it sorts all its rows by folder instead, which is free and keeps their order if they come sorted.
+    """
+    with _open_files_of(rows.sparkSession, 0 if sort else MAX_OPEN_FILES):
+        rows.write.format("parquet").partitionBy(*folders).save(location, **options)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few local rows as a DataFrame. Sent as Arrow they become part of the plan, and Spark knows their size."""
     struct = StructType.fromDDL(schema)

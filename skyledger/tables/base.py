@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.operators.joins import lookup
 from skyledger.operators.multiset import subtract
-from skyledger.runtime import small_frame
+from skyledger.runtime import small_frame, write_partitioned
 from skyledger.sources import files
 from skyledger.tables.record import Record
 from skyledger.tables.warehouse import Warehouse
@@ -182,8 +182,9 @@ class Table:
         recorded = (F.when(partition == name, generation) for name, generation in record.current.items())
         placed = self._conformed(rows).withColumn(GENERATION, F.coalesce(*recorded, F.lit(record.default)))
         folders = (*self._partitioned_by, GENERATION)
-        ordered = placed.sortWithinPartitions(*folders, *self.clustered_by)
-        ordered.write.partitionBy(*folders).parquet(self.location, mode="append")
+        if self.clustered_by:
+            placed = placed.sortWithinPartitions(*folders, *self.clustered_by)
+        write_partitioned(placed, self.location, folders, sort=bool(self.clustered_by), mode="append")
 
 
 class AppendTable(Table):

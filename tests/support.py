@@ -113,18 +113,29 @@ def files_under(table_location: str) -> set[tuple[str, str]]:
     return {(file.parents[1].name, file.name) for file in Path(table_location.removeprefix("file:")).rglob("*.parquet")}
 
 
+def _executions(spark, history) -> set[int]:
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    return {execution.executionId() for execution in _elements(history.executionsList())}
+
+
+@contextmanager
+def sort_keys(spark, column: str):
+    """Gather, into the set that is yielded, the leading key of each sort in the block that carries a column."""
+    history, keys = spark._jsparkSession.sharedState().statusStore(), set()
+    earlier = _executions(spark, history)
+    yield keys
+    for execution in _executions(spark, history) - earlier:
+        plan = history.execution(execution).get().physicalPlanDescription()
+        keys.update(re.findall(rf"\) Sort\b.*\nInput .*\b{column}#.*\nArguments: \[(\w+)", plan))
+
+
 @contextmanager
 def shuffled_rows(spark, column: str):
     """Count, into the list that is yielded, the rows of each shuffle in the block that carries a column."""
     history, counts = spark._jsparkSession.sharedState().statusStore(), []
-
-    def executions() -> set[int]:
-        spark._jsc.sc().listenerBus().waitUntilEmpty()
-        return {execution.executionId() for execution in _elements(history.executionsList())}
-
-    earlier = executions()
+    earlier = _executions(spark, history)
     yield counts
-    for execution in executions() - earlier:
+    for execution in _executions(spark, history) - earlier:
         values, plan = history.executionMetrics(execution), history.execution(execution).get().physicalPlanDescription()
         carriers = re.findall(rf"Exchange\nInput .*\b{column}#.*\nArguments: .*(\[plan_id=\d+\])", plan)
         written = {pair._1(): pair._2() for pair in _elements(values)}
