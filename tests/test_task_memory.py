@@ -12,6 +12,7 @@ from tests.support import settings, sort_keys
 
 APPENDING_JOBS = [
     "monthly_retention_roll",
+    "retention_sweep",
 ]
 
 
