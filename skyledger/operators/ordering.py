@@ -1,10 +1,16 @@
 """Sorting, file layout and top rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# What one task sorts. Spark sizes its tasks by compressed bytes, which take many times that room in memory.
+SORT_BYTES = 256 * 2**20
+_ROW_BYTES = 48
+_FIELD_BYTES = 12
+
 
 def ascending(columns: Sequence[str]) -> list[Column]:
     """Sort keys with nulls last. Spark's default puts them first."""
@@ -43,3 +49,16 @@ def cluster_by(rows: DataFrame, keys: Sequence[str], files: int | None = None) -
     count = [] if files is None else [files]
     ranges = _with_origin(rows).repartitionByRange(*count, *keys, "_origin")
     return ranges.drop("_origin").sortWithinPartitions(*keys)
+
+
+def sort_tasks(rows: DataFrame) -> int:
+    """How many tasks it takes to sort the rows with about ``SORT_BYTES`` of memory each. Reads the rows once."""
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary"))
+    size = sum(texts, F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns)).cast("long"))
+    return math.ceil(rows.agg(F.zeroifnull(F.sum(size))).first()[0] / SORT_BYTES)
+
+
+def cluster_in_pieces(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``cluster_by`` with as many ranges as keep each task's sort small. The rows should be cheap to read again."""
+    tasks, cores = sort_tasks(rows), rows.sparkSession.sparkContext.defaultParallelism
+    return cluster_by(rows, keys, max(tasks, cores) if tasks > 1 else None)

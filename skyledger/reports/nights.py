@@ -10,7 +10,7 @@ from skyledger.functions.payload import with_fields
 from skyledger.instrument import SETTING_NAMES
 from skyledger.operators.filters import dated
 from skyledger.operators.multiset import count_copies
-from skyledger.operators.ordering import cluster_by
+from skyledger.operators.ordering import cluster_in_pieces
 from skyledger.operators.quantiles import medians
 from skyledger.reports.events import OBSERVATION, OBSERVATION_FIELDS, comments, readings
 from skyledger.reports.logs import COMMENT, LOG_COLUMNS
@@ -71,14 +71,16 @@ class NightlyLogs(Table):
 
     def replace_nights(self, entries: DataFrame) -> None:
         """Store ``nightly_entries``. The nights they fall in are replaced, and others are not touched."""
-        self.replace_partitions(cluster_by(checkpoint(entries), ["night", "ts"]))
+        self.replace_partitions(cluster_in_pieces(checkpoint(entries), ["night", "ts"]))
 
     def contents(self) -> DataFrame:
         """Per stored night, the number of entries of each kind and the first and last time."""
+        # For the least of a text Spark would sort all rows, but not for that of a time.
+        written = F.col("ts_utc").cast("timestamp_ntz")
         return self.stored().groupBy("night").agg(
             F.count(F.coalesce(*OBSERVATION)).alias("n_observations"),
             F.count(COMMENT).alias("n_comments"),
             F.count(F.coalesce(*SETTING_NAMES)).alias("n_setting_rows"),
-            F.min("ts_utc").alias("first_ts_utc"),
-            F.max("ts_utc").alias("last_ts_utc"),
+            F.min(written).cast("string").alias("first_ts_utc"),
+            F.max(written).cast("string").alias("last_ts_utc"),
         )

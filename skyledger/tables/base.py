@@ -76,11 +76,11 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the table's only ones."""
-        self.switch(self.stage(rows), dropped=self.partitions())
+        self.switch(self.stage(rows, sort=True), dropped=self.partitions())
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall in. Others are not touched."""
-        self.switch(self.stage(rows))
+        self.switch(self.stage(rows, sort=True))
 
     def clear(self) -> None:
         """Remove all rows. Partitions stay."""
@@ -91,11 +91,14 @@ class Table:
         """Remove partitions together with their rows."""
         self.switch({}, dropped=partitions)
 
-    def stage(self, rows: DataFrame) -> dict[str, str]:
-        """Write rows where no reader looks. The result, which names their partitions, is for ``switch``."""
+    def stage(self, rows: DataFrame, sort: bool = False) -> dict[str, str]:
+        """Write rows where no reader looks. The result, which names their partitions, is for ``switch``.
+
+        ``sort`` suits rows that come sorted by partition, of which a task may then write any number.
+        """
         generation = self._own_record().new_generation()
         staging = self._staging(generation)
-        self._conformed(rows).write.partitionBy(*self._partitioned_by).parquet(staging)
+        write_partitioned(self._conformed(rows), staging, self._partitioned_by, sort)
         staged = dict.fromkeys(self._partitions_in(staging), generation)
         if not staged:
             files.remove(self.spark, staging)
@@ -214,7 +217,8 @@ class AppendTable(Table):
 
     def stage_load(self, rows: DataFrame, load_id: str) -> dict[str, str]:
         """``stage`` for rows as ``append`` takes them."""
-        return self.stage(self._laid_out(self._tagged(rows.withColumn(LOAD_ID, F.lit(load_id)))))
+        tagged = self._tagged(rows.withColumn(LOAD_ID, F.lit(load_id)))
+        return self.stage(self._laid_out(tagged), sort=bool(self.clustered_by))
 
     def _tagged(self, rows: DataFrame) -> DataFrame:
         return with_source_file(rows).select(*self.columns, LOAD_ID, SOURCE_FILE)

@@ -1,14 +1,21 @@
 """What a task holds in memory while it writes must not grow with the table. All rows are made up for the tests."""
 
 from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from skyledger import runtime
+from skyledger.functions.clock import night, utc_text
+from skyledger.operators import ordering
 from skyledger.plans.catalog import jobs
-from tests.support import settings, sort_keys
+from skyledger.reports.nights import NightlyLogs
+from skyledger.sources.archive import TELEMETRY
+from skyledger.tables.monthly import MonthlyTable
+from tests.support import rows_of, settings, sort_keys
 
 APPENDING_JOBS = [
     "monthly_retention_roll",
@@ -18,6 +25,21 @@ APPENDING_JOBS = [
 ]
 
 
+@pytest.fixture
+def events(spark, monkeypatch):
+    """20,000 shuffled events of one night, of which one task may sort about a sixth."""
+    monkeypatch.setattr(ordering, "SORT_BYTES", 600_000, raising=False)
+    second = F.col("id") * 7919 % 20_000
+    columns = F.timestamp_seconds(second), (second % 3).cast("string"), F.sha1(F.hex("id")), F.lit("code")
+    return spark.range(0, 20_000, 1, 4).select(*columns).toDF("ts", "device", "msg", "ec")
+
+
+def file_contents(table, *columns: str) -> list[list[tuple]]:
+    (folder,) = table.folders()
+    files = sorted(Path(folder.removeprefix("file:")).glob("*.parquet"))
+    return [rows_of(pq.ParquetFile(file).read().select(columns)) for file in files]
+
+
 @pytest.mark.parametrize("job", APPENDING_JOBS)
 def test_rows_reach_their_months_without_a_sort(spark, odd_dir, job):
     with sort_keys(spark, "load_id") as keys:
@@ -39,3 +61,20 @@ def test_writes_side_by_side_keep_their_own_way_and_restore_the_session(spark, t
         assert spark.conf.get(runtime.OPEN_FILES_SETTING) == "3"
     assert keys == {"b", "d"}
     assert [spark.read.parquet(str(tmp_path / name)).count() for name in ways] == [700] * 4
+
+
+def test_replacing_months_sorts_nothing(spark, warehouse, events):
+    table = MonthlyTable(warehouse, "raw", TELEMETRY)
+    with sort_keys(spark, "msg") as keys:
+        table.replace_months(events, "all")
+    assert not keys and table.row_counts() == {"1970_01": 20_000}
+
+
+def test_a_long_night_is_sorted_in_pieces_and_summarized_without_a_sort(spark, warehouse, events):
+    logs = NightlyLogs(warehouse)
+    logs.replace_nights(events.select("ts", night(), utc_text(), "ec").toDF("ts", "night", "ts_utc", "fwsci1"))
+    parts = file_contents(logs, "ts_utc")
+    assert max(map(len, parts)) < 3000 and sum(parts, []) == sorted(sum(parts, []))
+    with sort_keys(spark, "ts_utc") as keys:
+        (summary,) = rows_of(logs.contents().drop("night"))
+    assert not keys and summary == (0, 0, 20_000, "1970-01-01 00:00:00", "1970-01-01 05:33:19")
