@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import Moment, instant, month_key
 from skyledger.functions.months import month_of
 from skyledger.operators.footprint import Footprint
-from skyledger.operators.ordering import cluster_by
+from skyledger.operators.ordering import cluster_by, sort_tasks
+from skyledger.runtime import checkpoint
 from skyledger.tables.base import AppendTable
 from skyledger.tables.warehouse import Warehouse
 
@@ -62,9 +63,15 @@ class MonthlyTable(AppendTable):
         self.switch(self.stage_load(rows, load_id))
 
     def rewrite(self, month: str, files: int) -> None:
-        """Rewrite a month, in order, into at most that many files. Different months may go at the same time."""
-        rows = self.stored(lambda name: name == month)
-        staged = self.stage(cluster_by(rows, [MONTH, *(self.clustered_by or [self.time])], files))
+        """Rewrite a month, in order, into at most that many files. Different months may go at the same time.
+
+        A file too large for one sort is put together from ranges that are sorted apart. Spark joins neighbouring
+        ranges, unless the shared folder is on storage such as HDFS, where it prefers those of one machine.
+        """
+        rows, keys = self.stored(lambda name: name == month), [MONTH, *(self.clustered_by or [self.time])]
+        ranges = max(files, sort_tasks(rows))
+        ordered = cluster_by(rows, keys, ranges)
+        staged = self.stage(checkpoint(ordered).coalesce(files) if ranges > files else ordered)
         if set(self.read_month(month).inputFiles()) != set(rows.inputFiles()):
             raise RuntimeError(f"{month} of {self.name} got new rows while it was rewritten, and is left as it is.")
         self.switch(staged)

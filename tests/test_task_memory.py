@@ -78,3 +78,18 @@ def test_a_long_night_is_sorted_in_pieces_and_summarized_without_a_sort(spark, w
     with sort_keys(spark, "ts_utc") as keys:
         (summary,) = rows_of(logs.contents().drop("night"))
     assert not keys and summary == (0, 0, 20_000, "1970-01-01 00:00:00", "1970-01-01 05:33:19")
+
+
+def test_a_large_file_is_put_together_from_small_sorts(spark, warehouse, events, monkeypatch):
+    table, sizes, sort = MonthlyTable(warehouse, "raw", TELEMETRY), [], type(events).sortWithinPartitions
+
+    def counted_sort(rows, *keys):
+        sizes.extend(size for _, size in rows.select(F.spark_partition_id().alias("n")).groupBy("n").count().collect())
+        return sort(rows, *keys)
+
+    table.append(events, "all")
+    monkeypatch.setattr(type(events), "sortWithinPartitions", counted_sort)
+    table.rewrite("1970_01", 2)
+    parts = file_contents(table, *events.columns)
+    assert max(sizes) < 5000
+    assert len(parts) == 2 and sum(parts, []) == sorted(rows_of(events))
