@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.clock import MINUTE, night, slot
 from skyledger.functions.payload import explode_numbers
-from skyledger.learning.levels import PERCENTILES, band, level_borders
+from skyledger.learning.levels import PERCENTILES, band, level_borders, reported_minutes
+from skyledger.learning.packs import packed, unpacked
 from skyledger.operators.joins import lookup
 from skyledger.runtime import materialize
 
@@ -47,9 +48,9 @@ def _quantile(values: str, share: float) -> Column:
     return F.get(values, (F.size(values) * share).cast("int"))
 
 
-def _fit_levels(readings: DataFrame) -> DataFrame:
+def _fit_levels(packs: DataFrame, minutes: DataFrame) -> DataFrame:
     """Each level of each series. Its deciles leave out what is far by its quartiles, so a fault cannot widen them."""
-    placed = lookup(readings, materialize(level_borders(readings, SERIES)), SERIES, "inner")
+    placed = unpacked(lookup(packs, materialize(level_borders(minutes, SERIES)), SERIES, "inner"))
     levels = placed.groupBy(*SERIES, "resolution", band()).agg(
         F.percentile_approx("value", PERCENTILES, 1000).alias("values"), F.count("*").alias("n_fitted")
     )
@@ -66,11 +67,16 @@ def _fit_levels(readings: DataFrame) -> DataFrame:
     return levels.withColumn("near", near).select(*SERIES, level.alias("level"))
 
 
-def fit_baselines(readings: DataFrame) -> DataFrame:
-    """The ``normal_value`` and ``normal_spread`` of each series' commonest level, and those of its ``other_levels``."""
+def fit_baselines(readings: DataFrame, minutes: DataFrame | None = None) -> DataFrame:
+    """The ``normal_value`` and ``normal_spread`` of each series' commonest level, and those of its ``other_levels``.
+
+    The readings may be ``packed``. ``minutes`` are their ``reported_minutes``, if those are at hand.
+    """
+    packs = packed(readings, SERIES)
+    minutes = reported_minutes(unpacked(packs), SERIES) if minutes is None else minutes
     levels = F.sort_array(F.collect_list("level"), asc=False)
     return (
-        _fit_levels(readings)
+        _fit_levels(packs, minutes)
         .groupBy(*SERIES)
         .agg(
             *(levels[0][name].alias(name) for name in ("normal_value", "normal_spread")),
@@ -80,56 +86,66 @@ def fit_baselines(readings: DataFrame) -> DataFrame:
     )
 
 
-def _compare(readings: DataFrame, baselines: DataFrame) -> DataFrame:
-    """Add the baseline, and as ``nearest`` the level that the reading is the fewest spreads from, with that score."""
+def _far_readings(packs: DataFrame, baselines: DataFrame, threshold: float) -> DataFrame:
+    """The readings that are far from every level, with their ``score`` against the one that is the fewest spreads off.
 
-    def against(normal: Column, spread: Column) -> Column:
-        score = F.abs(F.col("value") - normal) / spread
-        return F.struct(score.alias("score"), normal.alias("normal_value"), spread.alias("normal_spread"))
+    Most readings are near the commonest level, so only the others are compared with all.
+    """
 
-    others = F.transform("other_levels", lambda level: against(level["normal_value"], level["normal_spread"]))
-    nearest = F.least(against(F.col("normal_value"), F.col("normal_spread")), F.array_min(others))
-    return lookup(readings, baselines, SERIES, "inner").withColumn("nearest", nearest)
+    def score(normal: Column, spread: Column) -> Column:
+        return (F.abs(F.col("value") - normal) / spread).alias("score")
 
+    def against(normal: Column, spread: Column) -> Column:
+        return F.struct(score(normal, spread), normal.alias("normal_value"), spread.alias("normal_spread"))
 
-def _score() -> Column:
-    return F.col("nearest.score")
+    commonest = F.col("normal_value"), F.col("normal_spread")
+    others = F.transform("other_levels", lambda level: against(level["normal_value"], level["normal_spread"]))
+    nearest = F.least(against(*commonest), F.array_min(others))
+    strays = unpacked(lookup(packs, baselines, SERIES, "inner")).where(score(*commonest) > threshold)
+    scored = strays.select(*SERIES, "ts", "value", "n_fitted", F.inline(F.array(nearest)))
+    return scored.where(F.col("score") > threshold)
 
 
-def _far_modes(compared: DataFrame, threshold: float) -> DataFrame:
-    far_values = compared.where(_score() > threshold).groupBy(*SERIES, "value")
+def _far_modes(far: DataFrame) -> DataFrame:
     recurs = (F.count("*") >= MODE_SHARE * F.max("n_fitted")) & (F.count_distinct(night()) >= MODE_NIGHTS)
-    return far_values.agg(recurs.alias("is_mode")).where("is_mode")
-
-
-def _scored_minutes(readings: DataFrame, baselines: DataFrame, threshold: float) -> DataFrame:
-    far_modes = _far_modes(_compare(readings, baselines), threshold)
-    normals = lookup(baselines, far_modes.groupBy(*SERIES).agg(F.collect_list("value").alias("modes")), SERIES)
-    compared = _compare(readings, materialize(normals))
-    score = F.when(F.array_contains("modes", F.col("value")), 0.0).otherwise(_score())
-    outlier_ts = F.when(score > threshold, F.col("ts"))
-    return compared.groupBy(*SERIES, slot("ts", MINUTE).alias("minute")).agg(
-        F.count("*").alias("n_readings"),
-        F.count(outlier_ts).alias("n_outlying"),
-        F.min(outlier_ts).alias("first_ts"),
-        F.max(outlier_ts).alias("last_ts"),
-        F.max(F.struct(score.alias("score"), "ts", "value", "nearest")).alias("peak"),
+    modes = far.groupBy(*SERIES, "value").agg(recurs.alias("is_mode")).where("is_mode")
+    return modes.groupBy(*SERIES).agg(F.collect_list("value").alias("modes"))
+
+
+def _outlying_minutes(packs: DataFrame, baselines: DataFrame, threshold: float) -> DataFrame:
+    """The number, span and peak of the outlying readings, for each minute of a series that has any."""
+    far = materialize(_far_readings(packs, baselines, threshold))
+    score = F.when(F.array_contains("modes", F.col("value")), 0.0).otherwise(F.col("score"))
+    scored = lookup(far, materialize(_far_modes(far)), SERIES).withColumn("score", score)
+    return scored.where(F.col("score") > threshold).groupBy(*SERIES, slot("ts", MINUTE).alias("minute")).agg(
+        F.count("ts").alias("n_outlying"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.max(F.struct("score", "ts", "value", "normal_value", "normal_spread")).alias("peak"),
     )
 
 
-def unusual_stretches(readings: DataFrame, baselines: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def unusual_stretches(
+    readings: DataFrame, baselines: DataFrame, threshold: float = THRESHOLD, minutes: DataFrame | None = None
+) -> DataFrame:
     """The runs of minutes in which most readings lie over ``threshold`` spreads from normal.
 
     A normal minute ends a run, and so does a silence that is long for the series. Its reporting interval is the
     upper quartile of the gaps between its reported minutes. ``n_readings`` counts a run's outlying readings. The
-    windows see one row per minute of a series, so the calendar bounds them.
+    windows see one row per minute of a series, so the calendar bounds them. ``readings`` and ``minutes`` are as in
+    ``fit_baselines``.
     """
     whole = Window.partitionBy(*SERIES)
     in_order = whole.orderBy("minute")
-    unusual = 2 * F.col("n_outlying") > F.col("n_readings")
+    unusual = 2 * F.zeroifnull("n_outlying") > F.col("n_readings")
     interval = F.percentile_approx("gap", 0.75, 1000).over(whole)
     after_silence = F.col("gap") > F.greatest(F.lit(SHORT_SILENCE // MINUTE), SILENT_INTERVALS * interval)
-    minutes = _scored_minutes(readings, baselines, threshold)
+    packs = packed(readings, SERIES)
+    outlying = materialize(_outlying_minutes(packs, baselines, threshold))
+    suspects = outlying.groupBy(*SERIES).count().where(F.col("count") >= MIN_UNUSUAL_MINUTES)
+    minutes = reported_minutes(unpacked(packs), SERIES) if minutes is None else minutes
+    minutes = lookup(minutes.select(*SERIES, "minute", "n_readings"), suspects, SERIES, "left_semi")
+    minutes = lookup(minutes, outlying, [*SERIES, "minute"])
     minutes = minutes.withColumn("gap", F.col("minute") - F.lag("minute").over(in_order))
     minutes = minutes.withColumn("breaks", ~unusual | after_silence)
     runs = minutes.withColumn("run", F.count_if("breaks").over(in_order)).where(unusual).groupBy(*SERIES, "run")
@@ -139,12 +155,13 @@ def unusual_stretches(readings: DataFrame, baselines: DataFrame, threshold: floa
         F.max("last_ts").alias("last_ts"),
         F.sum("n_outlying").alias("n_readings"),
         *(F.max("peak")[part].alias(f"peak_{part}") for part in ("ts", "value", "score")),
-        *(F.max("peak")["nearest"][name].alias(name) for name in ("normal_value", "normal_spread")),
+        *(F.max("peak")[name].alias(name) for name in ("normal_value", "normal_spread")),
     )
     return stretches.where(F.col("n_minutes") >= MIN_UNUSUAL_MINUTES).drop("run", "n_minutes")
 
 
 def find_anomalies(telemetry: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Learn every series' normal behaviour from the telemetry itself, and list the departures from it."""
-    readings = materialize(numeric_readings(telemetry))
-    return unusual_stretches(readings, materialize(fit_baselines(readings)), threshold)
+    readings = materialize(packed(numeric_readings(telemetry), SERIES))
+    minutes = materialize(reported_minutes(unpacked(readings), SERIES))
+    return unusual_stretches(readings, materialize(fit_baselines(readings, minutes)), threshold, minutes)

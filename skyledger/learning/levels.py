@@ -39,18 +39,26 @@ def band() -> Column:
     return F.size(F.filter("borders", lambda border: border < F.col("value"))).alias("band")
 
 
-def level_borders(readings: DataFrame, series: Sequence[str]) -> DataFrame:
+def _median_and_resolution() -> tuple[Column, Column]:
+    return F.percentile_approx("value", 0.5, 1000).alias("value"), F.min("resolution").alias("resolution")
+
+
+def reported_minutes(readings: DataFrame, series: Sequence[str]) -> DataFrame:
+    """For every series and ``minute`` with readings: their median ``value``, ``resolution`` and ``n_readings``."""
+    resolved = readings.withColumn("resolution", _resolution(F.col("value")))
+    minutes = resolved.groupBy(*series, slot("ts", MINUTE).alias("minute"))
+    return minutes.agg(*_median_and_resolution(), F.count("*").alias("n_readings")).drop("_hash")
+
+
+def level_borders(minutes: DataFrame, series: Sequence[str]) -> DataFrame:
     """For every series, the ``borders`` between its levels, if it has several, and the ``resolution`` of its values.
 
-    The windows see one row per minute of a series, so the calendar bounds them.
+    It takes ``reported_minutes``. The windows see one row per minute of a series, so the calendar bounds them.
     """
-    value, median = F.col("value"), F.percentile_approx("value", 0.5, 1000).alias("value")
-    resolution = F.min("resolution").alias("resolution")
+    value, (median, resolution) = F.col("value"), _median_and_resolution()
     whole = Window.partitionBy(*series)
     in_order, in_band = whole.orderBy("minute"), Window.partitionBy(*series, "band").orderBy("minute")
 
-    minutes = readings.withColumn("resolution", _resolution(value))
-    minutes = minutes.groupBy(*series, slot("ts", MINUTE).alias("minute")).agg(median, resolution)
     minutes = minutes.withColumns(
         {"step": F.abs(value - F.lag(value).over(in_order)), "position": F.row_number().over(in_order)}
     )

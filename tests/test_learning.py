@@ -14,10 +14,11 @@ from skyledger.learning.anomalies import find_anomalies, fit_baselines, numeric_
 from skyledger.learning.camera_modes import cluster_modes
 from skyledger.learning.forecast import forecast_seeing
 from skyledger.learning.loop_risk import open_loop_risk
+from skyledger.learning.packs import PACK, PACK_READINGS, packed, unpacked
 from skyledger.learning.topics import tag_comments
 from skyledger.reports.events import comments
 from skyledger.sources.archive import Archive
-from tests.support import assert_same_rows, at, comment, frame, loop_state, reading, rows_of
+from tests.support import assert_same_rows, at, comment, frame, loop_state, reading, rows_of, sort_keys
 
 
 def test_forecasts_beat_repeating_the_last_bin_on_held_out_months(spark, data_root):
@@ -183,3 +184,22 @@ def test_every_numeric_series_has_a_baseline(spark, sample_dir):
     readings = numeric_readings(Archive(spark, sample_dir).read("telem"))
     fitted = fit_baselines(readings).where("normal_spread > 0")
     assert fitted.count() == readings.select("device", "ec", "field").distinct().count()
+
+
+def test_normal_readings_are_not_sorted_to_be_scored(spark):
+    # Made up for the test: a steady sensor without a name, with one fault of five minutes.
+    rows = [(at(minutes=n), None, json.dumps({"volts": 90 if 40 <= n < 45 else 12}), None) for n in range(200)]
+    with sort_keys(spark, "nearest") as keys:
+        found = rows_of(find_anomalies(frame(spark, rows, "telem")).select("first_ts", "n_readings", "peak_value"))
+    assert not keys and found == [(at(minutes=40), 5, 90.0)]
+
+
+def test_packs_are_small_and_keep_every_reading(spark, monkeypatch):
+    monkeypatch.setattr("skyledger.learning.packs.GATHERED_READINGS", 15_000)
+    names = [("rack", "a"), ("rack", "b"), (None, "a"), ("", "a"), ("rack", None), (None, None)]
+    rows = [(*name, at(n // 12), n // 12 / 4) for n, name in zip(range(24_000), cycle(names))]
+    readings = frame(spark, rows, "device string, field string, ts timestamp, value double").coalesce(1)
+    packs = packed(readings, ["device", "field"])
+    sizes = [len(pack) for (pack,) in rows_of(packs.select(PACK))]
+    assert max(sizes) == PACK_READINGS and len(sizes) < 70
+    assert_same_rows(unpacked(packs).select(readings.columns), rows)
