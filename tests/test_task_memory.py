@@ -22,6 +22,7 @@ APPENDING_JOBS = [
     "retention_sweep",
     "partition_inventory",
     "telemetry_resend_merge",
+    "feed_listener_replica",
 ]
 
 
