@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.clock import Moment, instant, month_key
 from skyledger.functions.months import month_of
 from skyledger.operators.footprint import Footprint
-from skyledger.operators.ordering import cluster_by, sort_tasks
+from skyledger.operators.ordering import cluster_by, cluster_in_pieces, sort_tasks
 from skyledger.runtime import checkpoint
 from skyledger.tables.base import AppendTable
 from skyledger.tables.warehouse import Warehouse
@@ -79,4 +79,4 @@ class MonthlyTable(AppendTable):
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Events arrive roughly in time order, so a task writes to few months even without a shuffle."""
         rows = rows.withColumn(MONTH, F.coalesce(month_key(self.time), F.lit(UNDATED)))
-        return cluster_by(rows, [MONTH, *self.clustered_by]) if self.clustered_by else rows
+        return cluster_in_pieces(rows, [MONTH, *self.clustered_by]) if self.clustered_by else rows

@@ -94,3 +94,10 @@ def test_a_large_file_is_put_together_from_small_sorts(spark, warehouse, events,
     parts = file_contents(table, *events.columns)
     assert max(sizes) < 5000
     assert len(parts) == 2 and sum(parts, []) == sorted(rows_of(events))
+
+
+def test_a_clustered_table_is_sorted_in_pieces(spark, warehouse, events):
+    table = MonthlyTable(warehouse, "clustered", TELEMETRY, clustered_by=["device", "ts"])
+    table.append(events, "all")
+    parts = file_contents(table, "device", "ts")
+    assert max(map(len, parts)) < 5000 and sum(parts, []) == sorted(rows_of(events.select("device", "ts")))
