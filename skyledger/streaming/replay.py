@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.logic import whole_quotient
-from skyledger.runtime import concurrently, new_run_folder
+from skyledger.runtime import concurrently, new_run_folder, write_partitioned
 from skyledger.sources import files
 from skyledger.sources.archive import Archive
 
@@ -76,7 +76,7 @@ class Replay:
 
     def _stage(self, name: str, table: DataFrame) -> None:
         folders = [DELIVERY, "file_name"] if self._formats[name] == "text" else [DELIVERY]
-        table.write.format(self._formats[name]).partitionBy(*folders).save(f"{self._folder}/pending/{name}")
+        write_partitioned(table, f"{self._folder}/pending/{name}", folders, format=self._formats[name])
         files.make_folder(self.spark, self.inbox(name))
 
     def _deliver(self, number: int) -> None:

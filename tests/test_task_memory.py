@@ -14,6 +14,7 @@ from skyledger.operators import ordering
 from skyledger.plans.catalog import jobs
 from skyledger.reports.nights import NightlyLogs
 from skyledger.sources.archive import TELEMETRY
+from skyledger.streaming.replay import DELIVERY, Replay
 from skyledger.tables.monthly import MonthlyTable
 from tests.support import rows_of, settings, sort_keys
 
@@ -24,6 +25,9 @@ APPENDING_JOBS = [
     "telemetry_resend_merge",
     "feed_listener_replica",
 ]
+REPLAYING_JOBS = [
+    "live_combined_log",
+]
 
 
 @pytest.fixture
@@ -101,3 +105,11 @@ def test_a_clustered_table_is_sorted_in_pieces(spark, warehouse, events):
     table.append(events, "all")
     parts = file_contents(table, "device", "ts")
     assert max(map(len, parts)) < 5000 and sum(parts, []) == sorted(rows_of(events.select("device", "ts")))
+
+
+@pytest.mark.parametrize("job", REPLAYING_JOBS)
+def test_tables_are_cut_into_deliveries_without_a_sort(spark, odd_dir, monkeypatch, job):
+    monkeypatch.setattr(Replay, "play", lambda replay, start: None)
+    with sort_keys(spark, "msg") as keys:
+        jobs()[job](spark, odd_dir)
+    assert DELIVERY not in keys
