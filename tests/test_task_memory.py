@@ -27,6 +27,7 @@ APPENDING_JOBS = [
 ]
 REPLAYING_JOBS = [
     "live_combined_log",
+    "live_comment_seeing",
 ]
 
 
