@@ -29,6 +29,7 @@ REPLAYING_JOBS = [
     "live_combined_log",
     "live_comment_seeing",
     "live_device_rates",
+    "live_device_uptime",
 ]
 
 
