@@ -30,6 +30,7 @@ REPLAYING_JOBS = [
     "live_comment_seeing",
     "live_device_rates",
     "live_device_uptime",
+    "live_observing_periods",
 ]
 
 
