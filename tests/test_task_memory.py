@@ -32,6 +32,7 @@ REPLAYING_JOBS = [
     "live_device_uptime",
     "live_observing_periods",
     "telemetry_live_routing",
+    "telemetry_change_feed",
 ]
 
 
