@@ -15,6 +15,7 @@ from skyledger.llm.secret_examples import starter_findings
 from skyledger.llm.tasks import utf8
 from skyledger.llm.vector_search import build_index, search
 from skyledger.llm.word_tokens import WordTokenizer
+from skyledger.runtime import sequential_reader
 
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -28,7 +29,7 @@ NEIGHBOURS = 5
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+    return sequential_reader(spark).parquet(f"{data_dir}/{table}.parquet")
 
 
 def _vocabulary_file(name: str, tokenizer_dir: str | None) -> str:

@@ -63,14 +63,12 @@ def _distinct_segments(texts: DataFrame, places: DataFrame, limit: int) -> DataF
     crowds = places.groupBy("bucket").agg((F.count_distinct("key") > limit).alias("crowded")).where("crowded")
     request = F.struct("at.start", "at.end", "key", "copies", "bucket", F.col("crowded").isNotNull().alias("crowded"))
     requests = lookup(variants, crowds, ["bucket"]).groupBy("at.owner").agg(F.collect_list(request).alias("wanted"))
-
-    def fetch(body: bytes, *wanted: list) -> Iterator[tuple]:
-        return ((body[start:end], end - start, *facts) for start, end, *facts in zip(*wanted))
-
     bodies = narrow_to(texts.select(F.col("key").alias("owner"), "body"), places, ["owner"]).dropDuplicates(["owner"])
-    fields = (f"wanted.{field}" for field in ("start", "end", "key", "copies", "bucket", "crowded"))
-    schema = "body binary, size int, key binary, copies long, bucket long, crowded boolean"
-    return flat_map(bodies.join(requests, "owner").select("body", *fields), fetch, schema)
+    # A text meets all its requests in one row, so it is copied once however many segments are cut from it.
+    wanted = bodies.join(requests, "owner").select("body", F.inline("wanted"))
+    size = F.col("end") - F.col("start")
+    segment = F.substring("body", F.col("start") + 1, size)
+    return wanted.select(segment.alias("body"), size.alias("size"), "key", "copies", "bucket", "crowded")
 
 
 def _sort_buckets(segments: DataFrame, length: int, sorts: int) -> DataFrame:

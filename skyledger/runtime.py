@@ -11,7 +11,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import StorageLevel, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,7 @@ T = TypeVar("T")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+VECTORED_READS_OPTION = "parquet.hadoop.vectored.io.enabled"
 MAX_CONCURRENT_JOBS = 8
 MAX_OPEN_FILES = 64
 
@@ -76,6 +77,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def sequential_reader(spark: SparkSession) -> DataFrameReader:
+    """A Parquet reader whose tasks fetch their columns themselves, one after another.
+
+    Vectored reads of a mounted folder go through a pool of threads, and each of those keeps a buffer
+    outside the heap, as large as the largest column chunk that it has read.
+    """
+    return spark.read.option(VECTORED_READS_OPTION, False)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table in the shared folder.
 
@@ -84,7 +94,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_run_folder(spark)
     rows.write.parquet(folder, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(folder)
+    return sequential_reader(spark).schema(rows.schema).parquet(folder)
 
 
 @contextmanager
