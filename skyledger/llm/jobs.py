@@ -7,7 +7,7 @@ digests, for auditing; the operators behind them return the texts and ids themse
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import bpe, extraction, language, near_duplicates, packing, repeats, secret_scan, sharding
@@ -26,6 +26,7 @@ FOLDS = 4
 HELD_OUT_FOLD = 2
 QUERY_SPACING = 50
 NEIGHBOURS = 5
+PASSAGE_WORDS = 51
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -93,16 +94,23 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_classes(read_table(spark, data_dir))
 
 
+def _bytes_in(spans: str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document is repeated passages, and a digest of the rest."""
-    found = repeats.find_repeats(read_table(spark, data_dir).select("doc_id", "text"))
-    removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    """How much of every document is repeats of 400 bytes or more, and a digest of the rest.
+
+    ``n_passage_bytes`` counts the bytes in repeats of over 50 words, also in those that are too short to be removed.
+    """
+    found = repeats.find_repeats(read_table(spark, data_dir).select("doc_id", "text"), passage_words=PASSAGE_WORDS)
     return found.select(
         "doc_id",
         F.length(utf8()).cast("long").alias("n_bytes"),
-        removed.alias("n_removed"),
+        _bytes_in("repeats").alias("n_removed"),
         F.size("repeats").cast("long").alias("n_spans"),
         F.sha2(repeats.remaining_bytes(), 256).alias("kept_sha256"),
+        _bytes_in("passages").alias("n_passage_bytes"),
     )
 
 

@@ -7,17 +7,21 @@
 3. Tasks sort the suffixes of whole buckets by bucket-pointer refinement, down to ``min_bytes``.
 4. A bucket with too many different segments for a task goes through the same steps with longer q-grams.
    That ends when the q-gram is the whole window, because then a bucket has only one segment.
+
+Passages that are measured in whole words take the same steps, with only the suffixes that start at a word.
+Their windows can have any number of bytes, so in step 3 they are compared by their hashes.
 """
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from skyledger.llm import suffixes
 from skyledger.llm.tasks import flat_map, per_row, utf8
@@ -30,6 +34,7 @@ BYTES_PER_SORT = 1 << 17
 
 # At first the q-grams may start anywhere in this share of a window. Each further level divides the choice.
 _FIRST_CHOICE = 0.64
+_FIRST_WORD_CHOICE = 0.8
 _NARROWING = 16
 
 # The white space that ``str.split`` knows, of which U+3000 is the last.
@@ -38,15 +43,58 @@ _WIDE_SPACE = re.compile(b"|".join(space for space in _SPACES if len(space) > 1)
 _IN_WORD = bytes(bytes([byte]) not in _SPACES for byte in range(256))
 
 
-def _shared_segments(texts: DataFrame, length: int, choices: int) -> DataFrame:
-    """Where each segment that may hold a repeat lies in its ``owner``, with its ``bucket`` and content ``key``."""
+class _Unit(NamedTuple):
+    """What a window's length counts: how a text is cut into segments, and how repeats are found among those."""
+
+    segments: Callable[[bytes, int, int], Iterator[tuple[int, int, int, bool]]]
+    repeated_runs: Callable[[list[bytes], np.ndarray, int], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+def _byte_segments(body: bytes, length: int, choices: int) -> Iterator[tuple[int, int, int, bool]]:
+    """The bucket, first byte and end of each segment, and whether it may hold one window twice."""
     gram = length - choices + 1
+    for bucket, start, end in suffixes.segments(body, length, choices):
+        # Two equal windows in one segment overlap, and so the stretch that all its windows have recurs in it.
+        core = end - length
+        yield bucket, start, end, body.find(body[core : core + gram], core + 1, end) >= 0
+
+
+def _word_segments(body: bytes, length: int, choices: int) -> Iterator[tuple[int, int, int, bool]]:
+    """The same for windows of ``length`` words. A checksum of one byte stands for each word in the q-grams."""
+    starts, ends = _word_edges(body)
+    sums = np.frombuffer(bytes(1) + body, np.uint8).cumsum(dtype=np.uint8)
+    for bucket, first, stop, periodic in _byte_segments((sums[ends] - sums[starts]).tobytes(), length, choices):
+        start, end = starts.item(first), ends.item(stop - 1)
+        # Different windows can have equal checksums, so the last level parts them by their bytes.
+        yield bucket if choices > 1 else xxh3_64_intdigest(body[start:end]) >> 1, start, end, periodic
+
+
+def _word_runs(texts: list[bytes], copies: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, first byte and end of each run of windows of ``length`` words that occur twice or more."""
+    owners, firsts, stops, windows = [], [], [], []
+    for owner, text in enumerate(texts):
+        starts, ends = _word_edges(text)
+        ends = ends[length - 1 :].tolist()
+        starts = starts[: len(ends)].tolist()
+        owners += [owner] * len(starts)
+        firsts += starts
+        stops += ends
+        windows += [xxh3_128_digest(text[start:end]) for start, end in zip(starts, ends)]
+    owners, firsts, stops = map(np.array, (owners, firsts, stops))
+    buckets = pa.array(windows, pa.binary()).dictionary_encode().indices.to_numpy()
+    first, last = suffixes.repeated_windows(buckets, owners, copies)
+    return owners[first], firsts[first], stops[last]
+
+
+_BYTES = _Unit(_byte_segments, suffixes.repeated_runs)
+_WORDS = _Unit(_word_segments, _word_runs)
+
+
+def _shared_segments(texts: DataFrame, length: int, choices: int, unit: _Unit) -> DataFrame:
+    """Where each segment that may hold a repeat lies in its ``owner``, with its ``bucket`` and content ``key``."""
 
     def cut(owner: bytes, body: bytes, copies: int) -> Iterator[tuple]:
-        for bucket, start, end in suffixes.segments(body, length, choices):
-            # Two equal windows in one segment overlap, and so the stretch that all its windows have recurs in it.
-            core = end - length
-            periodic = body.find(body[core : core + gram], core + 1, end) >= 0
+        for bucket, start, end, periodic in unit.segments(body, length, choices):
             yield owner, start, end, bucket, xxh3_128_digest(body[start:end]), copies, periodic
 
     schema = "owner binary, start int, end int, bucket long, key binary, copies long, periodic boolean"
@@ -71,23 +119,24 @@ def _distinct_segments(texts: DataFrame, places: DataFrame, limit: int) -> DataF
     return wanted.select(segment.alias("body"), size.alias("size"), "key", "copies", "bucket", "crowded")
 
 
-def _sort_buckets(segments: DataFrame, length: int, sorts: int) -> DataFrame:
+def _sort_buckets(segments: DataFrame, length: int, sorts: int, unit: _Unit) -> DataFrame:
     def sort_suffixes(rows: pa.Table) -> pa.Table:
-        which, starts, ends = suffixes.repeated_runs(rows["body"].to_pylist(), rows["copies"].to_numpy(), length)
+        which, starts, ends = unit.repeated_runs(rows["body"].to_pylist(), rows["copies"].to_numpy(), length)
         return pa.table({"key": rows["key"].take(which), "first": starts, "stop": ends})
 
     dealt = segments.select("key", "body", "copies", F.pmod(F.xxhash64("bucket"), F.lit(sorts)).alias("sort"))
     return dealt.groupBy("sort").applyInArrow(sort_suffixes, "key binary, first long, stop long")
 
 
-def _repeated_runs(texts: DataFrame, length: int, choices: int, limit: int) -> DataFrame:
+def _repeated_runs(texts: DataFrame, length: int, choices: int, limit: int, unit: _Unit = _BYTES) -> DataFrame:
     """``key``, ``first`` and ``stop`` of the runs of repeated windows in a table of ``key``, ``body``, ``copies``."""
-    places = materialize(_shared_segments(texts, length, choices))
+    places = materialize(_shared_segments(texts, length, choices, unit))
     segments = materialize(_distinct_segments(texts, places, limit))
     size, any_crowded = segments.agg(F.sum("size"), F.bool_or("crowded")).first()
-    runs = _sort_buckets(segments.where("not crowded"), length, math.ceil((size or 1) / BYTES_PER_SORT))
+    runs = _sort_buckets(segments.where("not crowded"), length, math.ceil((size or 1) / BYTES_PER_SORT), unit)
     if any_crowded:
-        runs = runs.union(_repeated_runs(segments.where("crowded"), length, math.ceil(choices / _NARROWING), limit))
+        fewer = math.ceil(choices / _NARROWING)
+        runs = runs.union(_repeated_runs(segments.where("crowded"), length, fewer, limit, unit))
     shifted = ((F.col("start") + F.col(edge)).alias(edge) for edge in ("first", "stop"))
     return lookup(places, runs, ["key"], "inner").select(F.col("owner").alias("key"), *shifted)
 
@@ -152,8 +201,19 @@ def _unnested(runs: Column) -> Column:
     return F.arrays_zip(runs["first"].alias("first"), F.sort_array(runs["stop"]).alias("stop"))
 
 
+def _spans(runs: DataFrame, name: str, nested: bool = False) -> DataFrame:
+    """For each ``key``, the maximal ranges that its runs cover. ``nested`` says that one may lie inside another."""
+    in_order = F.sort_array(F.collect_set(F.struct("first", "stop")))
+    listed = runs.groupBy("key").agg((_unnested(in_order) if nested else in_order).alias("runs"))
+    return materialize(listed.select("key", _merged(F.col("runs")).alias(name)))
+
+
 def find_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_limit: int = SEGMENTS_PER_BUCKET, min_words: int | None = None
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    bucket_limit: int = SEGMENTS_PER_BUCKET,
+    min_words: int | None = None,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Every row with its ``repeats``: the maximal byte ranges ``start`` to ``end`` of ``text`` that are repeated.
 
@@ -164,21 +224,26 @@ def find_repeats(
 
     With ``min_words``, a shorter repeat counts too if it has that many words, parted by white space. It is
     recognised by all its windows of ``2 * min_words - 1`` bytes being repeated.
+
+    With ``passage_words``, ``repeats`` stays as it is and a column ``passages`` is added or replaced. It has the
+    maximal ranges covered by that many whole words in a row that also stand anywhere else, byte for byte.
     """
     if min_bytes < 1 or bucket_limit < 1:
         raise ValueError("The length of a repeat and the bucket limit must be positive.")
-    if min_words is not None and min_words < 2:
+    if any(words is not None and words < 2 for words in (min_words, passage_words)):
         raise ValueError("A repeat that is measured in words needs at least two.")
     key = F.unhex(F.sha2(utf8(), 256).substr(1, 32)).alias("key")
     texts = docs.select(key, utf8().alias("body"), F.lit(1).alias("copies"))
     runs = _repeated_runs(texts, min_bytes, math.ceil(min_bytes * _FIRST_CHOICE), bucket_limit)
-    in_order = F.sort_array(F.collect_set(F.struct("first", "stop")))
     if min_words is not None:
-        runs, in_order = runs.union(_wordy_runs(texts, min_words, min_bytes, bucket_limit)), _unnested(in_order)
-    listed = runs.groupBy("key").agg(in_order.alias("runs"))
-    spans = materialize(listed.select("key", _merged(F.col("runs")).alias("repeats")))
-    rows = sparse_lookup(docs.drop("repeats").select(F.struct("*").alias("row"), key), spans, ["key"])
-    return rows.select("row.*", F.coalesce("repeats", F.array()).alias("repeats"))
+        runs = runs.union(_wordy_runs(texts, min_words, min_bytes, bucket_limit))
+    spans = _spans(runs, "repeats", nested=min_words is not None)
+    if passage_words is not None:
+        runs = _repeated_runs(texts, passage_words, math.ceil(passage_words * _FIRST_WORD_CHOICE), bucket_limit, _WORDS)
+        spans = spans.join(_spans(runs, "passages"), "key", "full")
+    added = spans.drop("key").columns
+    rows = sparse_lookup(docs.drop(*added).select(F.struct("*").alias("row"), key), spans, ["key"])
+    return rows.select("row.*", *(F.coalesce(name, F.array()).alias(name) for name in added))
 
 
 def _between(body: bytes, starts: list[int], ends: list[int]) -> Iterator[bytes]:

@@ -76,6 +76,13 @@ def bucket_pointers(data: bytes, depth: int) -> np.ndarray:
     return pointers[: len(data)]
 
 
+def repeated_windows(buckets: np.ndarray, owners: np.ndarray, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last of each run of one owner's windows that occur twice or more. Equal ones share a bucket."""
+    repeated = np.bincount(buckets, copies[owners])[buckets] > 1
+    joined = np.r_[False, repeated[1:] & repeated[:-1] & (owners[1:] == owners[:-1]), False]
+    return np.flatnonzero(repeated & ~joined[:-1]), np.flatnonzero(repeated & ~joined[1:])
+
+
 def repeated_runs(texts: list[bytes], copies: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, first byte and end of each run of windows that occur twice or more. A text counts ``copies`` times."""
     sizes = np.array([len(text) for text in texts])
@@ -83,7 +90,5 @@ def repeated_runs(texts: list[bytes], copies: np.ndarray, length: int) -> tuple[
     owners = np.repeat(np.arange(len(texts)), counts)
     starts = np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]
     buckets = bucket_pointers(b"".join(texts), length)[bases[owners] + starts]
-    repeated = np.bincount(buckets, copies[owners])[buckets] > 1
-    joined = np.r_[False, repeated[1:] & repeated[:-1] & (starts[1:] > 0), False]
-    first, last = np.flatnonzero(repeated & ~joined[:-1]), np.flatnonzero(repeated & ~joined[1:])
+    first, last = repeated_windows(buckets, owners, copies)
     return owners[first], starts[first], starts[last] + length

@@ -1,14 +1,17 @@
 import random
+import re
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from skyledger.llm import repeats, suffixes
-from tests.llm.support import docs_of, odd_docs, odd_rows, prose, with_clashing_columns
-from tests.support import assert_same_rows, rows_of
+from tests.llm.support import DOCS, docs_of, odd_docs, odd_rows, prose, with_clashing_columns
+from tests.support import assert_same_rows, frame, rows_of
 
 
 def by_counting_windows(rows: list[tuple], length: int) -> list[tuple]:
@@ -26,6 +29,25 @@ def by_counting_windows(rows: list[tuple], length: int) -> list[tuple]:
     return found
 
 
+def by_counting_word_windows(rows: list[tuple], length: int) -> list[tuple]:
+    def windows(text):
+        edges = np.cumsum([0, *(len(character.encode()) for character in text)]).tolist()
+        words = [word.span() for word in re.finditer(r"\S+", text)]
+        return [(text[start:end], edges[start], edges[end]) for (start, _), (_, end) in zip(words, words[length - 1 :])]
+
+    listed = [(doc_id, windows(text or "")) for doc_id, text in rows]
+    counts = Counter(window for _, own in listed for window, _, _ in own)
+    found = []
+    for doc_id, own in listed:
+        spans = []
+        for window, start, end in own:
+            if counts[window] > 1:
+                overlaps = spans and spans[-1]["end"] >= start
+                spans.append({"start": spans.pop()["start"] if overlaps else start, "end": end})
+        found.append((doc_id, spans))
+    return found
+
+
 def found_in(docs, *arguments):
     return repeats.find_repeats(docs, *arguments).select("doc_id", "repeats", repeats.remaining_bytes())
 
@@ -62,6 +84,29 @@ def test_odd_documents(spark):
     assert found_in(docs_of(spark, [])).isEmpty()
 
 
+@pytest.mark.parametrize("words, bucket_limit", [(2, 3), (9, 1000), (25, 2)])
+def test_passages_in_texts_of_few_words(spark, words, bucket_limit):
+    chance = random.Random(words)
+    anagrams = list(map("".join, permutations("abé")))
+    tokens = [word + space for word in (*anagrams, "x", "🙂") for space in (" ", " \n", "\u3000")]
+    parts = ["".join(chance.choices(tokens, k=chance.randrange(1, 25))) for _ in range(12)]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(120)]
+    texts += [" ".join(chance.choices(anagrams, k=words + 3)) for _ in range(10)]
+    found = repeats.find_repeats(docs_of(spark, texts), bucket_limit=bucket_limit, passage_words=words)
+    assert_same_rows(found.select("doc_id", "passages"), by_counting_word_windows(list(enumerate(texts)), words))
+
+
+def test_passages_leave_the_repeats_of_odd_documents_as_they_are(spark):
+    brief, long, own = prose(1, 50), prose(2, 51), prose(3, 55)
+    texts = [f"A {brief} B", f"C {brief} D", f"É {long} F", long, f"{own} 1 {own} 2", "q " * 51, "z " * 52]
+    rows = [*odd_rows(), *enumerate(texts, 200)]
+    docs = with_clashing_columns(frame(spark, rows, DOCS)).withColumn("passages", F.lit("other"))
+    found = repeats.find_repeats(docs, passage_words=51)
+    assert_same_rows(found.select("doc_id", "passages"), by_counting_word_windows(rows, 51))
+    assert_same_rows(found.select("doc_id", "repeats", repeats.remaining_bytes()), by_counting_windows(rows, 400))
+    assert repeats.find_repeats(docs_of(spark, []), passage_words=51).isEmpty()
+
+
 def test_removal_leaves_valid_text_and_drops_emptied_rows(spark):
     passage = prose(1, 100)
     docs = with_clashing_columns(docs_of(spark, [f"one:{passage}é!", f"two;{passage}è?", passage, "", None, "clean"]))
